@@ -1,0 +1,24 @@
+"""Dropping repeats from a stream, however late they come."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def drop_repeats(stream: DataFrame, *keys: str) -> DataFrame:
+    """Let through the first row of each key. The state holds the keys and nothing else.
+
+    On a stream, `dropDuplicates` shuffles every row to its key's task, so a key that holds much of
+    a batch would overload one. Repeats are therefore first dropped where they were read.
+    """
+
+    # Defined in here, the function is sent to executors whole, and they need not have this package.
+    def first_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table({**{key: batch[key] for key in keys}, "row": np.arange(len(batch))})
+            first = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(first["row_min"].to_numpy())
+
+    return stream.mapInArrow(first_of_each_key, stream.schema).dropDuplicates(list(keys))

@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ def customer_clusters(star: Star, output: TableFolder, clusters: int = 5, seed:
         return {"mean": F.avg(name), "std_dev": F.stddev_pop(name)}
 
     scaling = output.write("scaling", per_column(customers, FEATURES, spread))
-    points = customers.groupBy(*FEATURES).count().select(_point(scaling).alias("features"), "count")
+    points = customers.groupBy(*FEATURES).count().select(array_to_vector(_point(scaling)).alias("features"), "count")
     found = _fit_centres(checkpoint(points), clusters, seed)
     table = {"cluster": np.arange(len(found), dtype="int32"), **dict(zip(FEATURES, found.T))}
     centres = output.write("centres", output.spark.createDataFrame(pa.table(table)))

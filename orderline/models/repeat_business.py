@@ -85,7 +85,7 @@ def _followed_purchases(star: Star, horizon_days: int) -> DataFrame:
             F.sum("net_sales").cast("double").alias("net_sales"),
         )
     )
-    in_time = Window.partitionBy("customer_id").orderBy("order_date")
+    in_time = Window.partitionBy("customer_id").orderBy(F.unix_date("order_date"))
     # Order days in the year before, in bands that double: 0, 1 to 2, 3 to 6 and so on.
     recent_activity = F.floor(F.log2(1 + F.count("*").over(in_time.rangeBetween(-365, -1))))
     days = materialize(days, "customer_days").withColumns(

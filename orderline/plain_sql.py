@@ -1,7 +1,7 @@
 """Each exact query stated a second time, in plain DuckDB SQL that the tests compare it with.
 
-The statements lie in the `sql` folder of the query's package, under the query's name. One may read
-another as if it were a table; `statement` puts them together.
+The statements lie in the `sql` folder of the query's package, under the query's name. In them,
+`${name}` stands for the text of another statement.
 """
 
 import re
@@ -11,21 +11,15 @@ from pathlib import Path
 
 def names() -> set[str]:
     """The names of all statements."""
-    return set(_texts())
+    return set(_paths())
 
 
 def statement(name: str) -> str:
     """A statement that runs by itself on the stored tables."""
-    steps = ",\n".join(f"{step} AS (\n{_texts()[step]})" for step in dict.fromkeys(_steps(name)))
-    return f"WITH {steps}\nSELECT * FROM {name}"
-
-
-def _steps(name: str) -> list[str]:
-    read = re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", _texts()[name])
-    return [step for other in read if other in _texts() for step in _steps(other)] + [name]
+    text = _paths()[name].read_text(encoding="utf-8")
+    return re.sub(r"\$\{(\w+)\}", lambda included: statement(included[1]), text)
 
 
 @cache
-def _texts() -> dict[str, str]:
-    paths = Path(__file__).parent.glob("*/sql/*.sql")
-    return {path.stem: path.read_text(encoding="utf-8") for path in paths}
+def _paths() -> dict[str, Path]:
+    return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}

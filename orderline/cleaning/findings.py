@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderline.functions.nulls import not_null
 from orderline.functions.numbers import percent
 from orderline.functions.text import squeeze_whitespace
 from orderline.functions.times import parse_export_time
@@ -36,7 +37,7 @@ def timestamp_defects(raw: DataFrame) -> DataFrame:
         F.explode(F.array(*defects)).alias("defect"),
         *[F.col(name).alias(f"{event}_text") for event, name in _RAW_TIMES.items()],
     )
-    return candidates.where(F.col("defect").isNotNull())
+    return candidates.where(not_null("defect"))
 
 
 def unreadable_times(raw: DataFrame) -> DataFrame:
@@ -52,8 +53,12 @@ def whitespace_variants(raw: DataFrame, columns: Sequence[str] = KEPT_TEXT_COLUM
     """
     spellings = (
         raw.unpivot([], list(columns), "column_name", "raw_value")
+        .where(not_null("raw_value"))
         .groupBy("column_name", "raw_value")
-        .agg(squeeze_whitespace(F.col("raw_value")).alias("clean_value"), F.count("*").alias("row_count"))
+        .agg(
+            squeeze_whitespace(F.col("raw_value")).alias("clean_value"),
+            F.count("*").alias("row_count"),
+        )
     )
     is_clean = F.col("raw_value").eqNullSafe(F.col("clean_value"))
     same_value = Window.partitionBy("column_name", "clean_value")

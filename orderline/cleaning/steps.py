@@ -33,11 +33,14 @@ def clean_order_lines(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     Column names may be in the source's spelling. The result has the columns named in `keep`, then
     the 40 clean columns. Stops if an expected column is absent.
     """
+    complete = require_columns(normalize_column_names(raw), RAW_COLUMNS)
+    return clean_kept_columns(drop_columns(complete), keep)
+
+
+def clean_kept_columns(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """`clean_order_lines` for raw lines that have already lost the columns to be dropped."""
     return (
-        raw.transform(normalize_column_names)
-        .transform(require_columns, RAW_COLUMNS)
-        .transform(drop_columns)
-        .transform(rename_columns)
+        lines.transform(rename_columns)
         .transform(normalize_whitespace)
         .transform(without_nan)
         .transform(round_money)

@@ -25,5 +25,9 @@ class BrokenKeyError(OrderlineError):
     """A primary key holds nulls or repeats, or a foreign key points at nothing."""
 
 
+class FailedChecksError(OrderlineError):
+    """Validation found something, and the caller asked to stop for that."""
+
+
 class NotConvergedError(OrderlineError):
     """An iterative job used up its iterations without reaching an answer."""

@@ -6,23 +6,31 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def value_hash(column: str) -> Column:
+    """64 bits that stand for a value of any type. Null stays null."""
+    return F.when(F.col(column).isNotNull(), F.xxhash64(column))
+
+
+def row_hash(columns: Iterable[str], seed: int = 0) -> Column:
+    """64 bits that are equal for rows that are equal in `columns`, null equal to null."""
+    # The hash skips nulls, so without the marks (null, 1) and (1, null) would hash alike.
+    parts = [part for name in columns for part in (F.isnull(name), name)]
+    return F.xxhash64(F.lit(seed), *parts)
+
+
 def row_fingerprint(columns: Iterable[str]) -> Column:
-    """128 bits that are equal for rows that are equal in `columns`, null equal to null.
+    """Two `row_hash` values, `high` and `low`, for telling any row of a table from any other.
 
     Comparing rows by fingerprint shuffles 16 bytes instead of the row. Among a trillion
     different rows, the chance that any two share one by accident is about 1e-15.
     """
-    # The hash skips nulls, so without the marks (null, 1) and (1, null) would hash alike.
-    parts = [part for name in columns for part in (F.isnull(name), F.col(name))]
-    return F.struct(
-        F.xxhash64(F.lit(1), *parts).alias("high"), F.xxhash64(F.lit(2), *parts).alias("low")
-    )
+    columns = list(columns)
+    return F.struct(row_hash(columns, 1).alias("high"), row_hash(columns, 2).alias("low"))
 
 
 def distinct_sketch(column: str) -> Column:
-    """Aggregate: a mergeable HyperLogLog sketch of a column's non-null values.
+    """Aggregate: a mergeable HyperLogLog sketch of a column's non-null whole numbers.
 
-    It takes 16 KB at most and has a standard error of 0.8 percent. Values are hashed first, since
-    the sketch takes no doubles and would skip empty text.
+    It takes 16 KB at most and has a standard error of 0.8 percent.
     """
-    return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), 14)
+    return F.hll_sketch_agg(column, 14)

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderline.schema import CANCELLED_STATUSES, FRAUD_STATUS
+from orderline.schema import CANCELLED_STATUSES, FRAUD_STATUS, OPEN_STATUSES
 
 
 def holds(condition: Column) -> Column:
@@ -31,6 +31,11 @@ def is_fraud(status: str) -> Column:
     return holds(F.col(status) == FRAUD_STATUS)
 
 
+def is_open(status: str) -> Column:
+    """The order is still waiting or in process. Spark pushes this test down to the scan."""
+    return F.col(status).isNotNull() & F.col(status).isin(*OPEN_STATUSES)
+
+
 def is_late(actual_days: str, scheduled_days: str) -> Column:
     """Delivery took strictly longer than promised."""
     return holds(F.col(actual_days) > F.col(scheduled_days))

@@ -8,11 +8,16 @@ from pyspark.sql import functions as F
 
 _NAME_SEPARATORS = "[^0-9a-z]+"
 
+# Words of common characters with single spaces between them. Nearly all text is like this already,
+# and one anchored match costs a third of a replacement.
+_WORD = r"[!-~¡-ᙿ]+"
+_TIDY_TEXT = rf"\A{_WORD}(?: {_WORD})*+\z"
+
 
 def squeeze_whitespace(text: Column) -> Column:
     """Trim, and collapse each run of Unicode white space to one space. Blank text gives null."""
     squeezed = F.trim(F.regexp_replace(text, r"(?U)\s+", " "))
-    return F.when(text.rlike(r"(?U)\S"), squeezed)
+    return F.when(text.rlike(_TIDY_TEXT), text).when(text.rlike(r"(?U)\S"), squeezed)
 
 
 def normalize_name(name: str) -> str:

@@ -39,6 +39,6 @@ def periods_of(day: str) -> Column:
     return F.array(*periods)
 
 
-def in_calendar(day: Column | str, start: date = CALENDAR_START, end: date = CALENDAR_END) -> Column:
+def in_calendar(day: str, start: date = CALENDAR_START, end: date = CALENDAR_END) -> Column:
     """Whether a date lies in the calendar. Spark pushes this range down to the scan."""
-    return as_column(day).between(start, end)
+    return F.col(day).between(start, end)

@@ -11,7 +11,7 @@ from orderline.errors import NotConvergedError
 from orderline.functions.nulls import not_null
 from orderline.functions.numbers import ratio
 from orderline.operators.frames import per_column
-from orderline.operators.measures import eligible_order_lines, summarize
+from orderline.operators.measures import is_eligible_order_line, summarize
 from orderline.sources.tables import TableFolder, Tables
 from orderline.sources.workspace import checkpoint
 from orderline.warehouse.star import Star
@@ -24,24 +24,24 @@ _ATTEMPTS = 5
 _TOLERANCE = 0.003
 
 
-def customer_clusters(star: Star, output: TableFolder, clusters: int = 5, seed: int = 0) -> DataFrame:
+def customer_clusters(
+    star: Star, output: TableFolder, clusters: int = 5, seed: int = 0
+) -> DataFrame:
     """Each customer's features and k-means `cluster`. Stores the `scaling` and the `centres`."""
     customers = checkpoint(customer_features(star.fact))
+    scaling = output.write("scaling", per_column(customers, FEATURES, _mean_and_spread))
 
-    def spread(name: str) -> dict[str, Column]:
-        return {"mean": F.avg(name), "std_dev": F.stddev_pop(name)}
-
-    scaling = output.write("scaling", per_column(customers, FEATURES, spread))
-    points = customers.groupBy(*FEATURES).count().select(array_to_vector(_point(scaling)).alias("features"), "count")
+    distinct = customers.groupBy(*FEATURES).count()
+    points = distinct.select(array_to_vector(_point(scaling)).alias("features"), "count")
     found = _fit_centres(checkpoint(points), clusters, seed)
-    table = {"cluster": np.arange(len(found), dtype="int32"), **dict(zip(FEATURES, found.T))}
-    centres = output.write("centres", output.spark.createDataFrame(pa.table(table)))
+    table = pa.table([np.arange(len(found), dtype="int32"), *found.T], ["cluster", *FEATURES])
+    centres = output.write("centres", output.spark.createDataFrame(table))
     return assign_clusters(customers, {"scaling": scaling, "centres": centres})
 
 
 def customer_features(fact: DataFrame) -> DataFrame:
     """One row per customer with an eligible order. Logarithms and limits tame extreme customers."""
-    lines = eligible_order_lines(fact).where(not_null("customer_id"))
+    lines = fact.where(is_eligible_order_line() & not_null("customer_id"))
     limited_margin = F.greatest(F.least("margin", F.lit(1.0)), F.lit(-1.0))
     return summarize(lines, ["customer_id"]).select(
         "customer_id",
@@ -65,6 +65,12 @@ def assign_clusters(customers: DataFrame, model: Tables) -> DataFrame:
     return placed.select(*customers.columns, nearest.alias("cluster"))
 
 
+def _mean_and_spread(feature: str) -> dict[str, Column]:
+    # Rounding would give a constant feature a tiny spread, and scaling would blow that up.
+    varies = F.min(feature) < F.max(feature)
+    return {"mean": F.avg(feature), "std_dev": F.when(varies, F.stddev_pop(feature)).otherwise(0.0)}
+
+
 def _point(scaling: DataFrame) -> Column:
     """The standardised features. One that is the same for every customer becomes 0."""
     scaled = {
@@ -76,9 +82,9 @@ def _point(scaling: DataFrame) -> Column:
 
 def _fit_centres(points: DataFrame, clusters: int, seed: int) -> np.ndarray:
     """The k-means centres of weighted distinct points, starting afresh if one ends up unused."""
-    few = points.take(clusters + 1)
-    if len(few) <= clusters:
-        return np.reshape(sorted(point.features for point in few), (-1, len(FEATURES)))
+    if points.count() <= clusters:
+        each_its_own = sorted(point.features.tolist() for point in points.collect())
+        return np.reshape(each_its_own, (-1, len(FEATURES)))
 
     for attempt in range(_ATTEMPTS):
         k_means = KMeans(k=clusters, weightCol="count", maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)

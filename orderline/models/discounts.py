@@ -15,8 +15,8 @@ def discount_response(star: Star) -> DataFrame:
     """Per category, the least-squares slopes of units and of profit on the discount percent.
 
     Every product has an intercept of its own, so only lines of the same product are compared and
-    dear products that get large discounts do not pose as a response. The slope is then the sum of the
-    products' co-moments over the sum of their squared deviations: two aggregates, and no solver.
+    dear products that get large discounts do not pose as a response. The slope is then the sum of
+    the products' co-moments over the sum of their squared deviations: two aggregates, no solver.
     It is null if no product's discount varies, and it shows association, not cause.
     """
     usable = not_null("product_id", "quantity", "profit") & is_finite("discount_pct")
@@ -36,7 +36,7 @@ def discount_response(star: Star) -> DataFrame:
         return F.when(F.abs(pooled) <= _NOISE, 0.0).otherwise(pooled)
 
     return (
-        star.describe(products, "category")
+        star.describe(products, "category", hot_keys=False)
         .groupBy("category")
         .agg(
             F.sum("lines").alias("line_count"),

@@ -37,9 +37,10 @@ def adjusted_late_effects(
     `adjusted_late_share` is the mean fitted value if every order had this level and kept its other
     levels. Stops with `NotConvergedError` if the effects do not settle within `max_steps`.
     """
-    orders = star.orders("month").where((F.col("is_eligible") == 1) & not_null("order_date"))
+    orders = star.orders().where((F.col("is_eligible") == 1) & not_null("order_date"))
     cells = checkpoint(
-        orders.groupBy("shipping_id", "geography_id", "month")
+        star.describe(orders, "month")
+        .groupBy("shipping_id", "geography_id", "month")
         .agg(F.count("*").alias("orders"), F.sum("is_late").alias("late"))
         .withColumn("constant", F.lit(0))
     )
@@ -133,8 +134,10 @@ class _ReducedSystem:
 
     def value_of(self, factor: str, values: np.ndarray) -> Column:
         """The entry of `values` that belongs to a row's level of `factor`."""
-        pairs = zip(self._levels, values.tolist(), strict=True)
-        entries = [F.lit(part) for (f, level), value in pairs if f == factor for part in (level, value)]
+        entries = []
+        for (owner, level), value in zip(self._levels, values.tolist(), strict=True):
+            if owner == factor:
+                entries += [F.lit(level), F.lit(value)]
         return F.create_map(*entries).cast("map<bigint,double>")[F.col(factor)]
 
     def _unexplained(self, amount: Column) -> Column:

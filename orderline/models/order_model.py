@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -20,12 +21,17 @@ MAX_EFFECTS = 4096
 
 @dataclass(frozen=True)
 class Target:
-    """What to learn: the observed column, the name of its prediction and the attributes to use."""
+    """What to learn: the observed column, the name of its prediction and the attributes to use.
+
+    An order's label is the aggregate `observed` over its lines that meet `is_usable`.
+    """
 
     label: str
     prediction: str
     attributes: tuple[str, ...]
     is_flag: bool
+    observed: Callable[[], Column]
+    is_usable: Callable[[], Column] = lambda: F.lit(True)
 
 
 @dataclass(frozen=True)
@@ -46,13 +52,13 @@ class OrderModel:
         Orders that agree in all attributes are merged into one weighted row. That gives the same
         fit, and the solver's passes then cost the same however many orders there are.
         """
-        cells = orders.groupBy(*target.attributes).agg(
+        merged = orders.groupBy(*target.attributes).agg(
             F.avg(target.label).alias("label"), F.count("*").cast("double").alias("weight")
         )
         # A faint neutral observation keeps the fit defined when there is little or no history.
-        prior = orders.sparkSession.range(1).select(F.lit(0.5).alias("label"), F.lit(0.1).alias("weight"))
-        cells = cells.unionByName(prior, allowMissingColumns=True)
-        cells = checkpoint(cells.select(_terms(target), "label", "weight").hint("rebalance"))
+        prior = orders.sparkSession.sql("SELECT 0.5D AS label, 0.1D AS weight")
+        cells = merged.unionByName(prior, allowMissingColumns=True)
+        cells = checkpoint(cells.select(_terms(target), "label", "weight"))
 
         penalty = SHRINKAGE_ORDERS / cells.agg(F.sum("weight")).first()[0]
         shared = {"featuresCol": "_features", "weightCol": "weight", "regParam": penalty}
@@ -81,5 +87,6 @@ class OrderModel:
 
 
 def _terms(target: Target) -> Column:
-    terms = [F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in target.attributes]
+    """An order as words such as `market=North`, one for each attribute."""
+    terms = [F.concat_ws("=", F.lit(n), F.col(n).cast("string")) for n in target.attributes]
     return F.array(*terms).alias("_terms")

@@ -6,18 +6,17 @@ No model sees an order's statuses, flags or delivery data, since they are unknow
 import logging
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderline.functions.indicators import flag
 from orderline.functions.nulls import not_null
-from orderline.functions.numbers import ratio
+from orderline.models.evaluation import evaluate
 from orderline.models.order_model import OrderModel, Target
-from orderline.operators.frames import side_by_side
-from orderline.operators.measures import filter_eligible
-from orderline.operators.ranking import running_totals
+from orderline.operators.measures import is_eligible
+from orderline.session import run_concurrently
 from orderline.sources.tables import TableFolder
-from orderline.sources.workspace import checkpoint, materialize
+from orderline.sources.workspace import materialize
 from orderline.warehouse.star import Star
 
 log = logging.getLogger(__name__)
@@ -25,118 +24,79 @@ log = logging.getLogger(__name__)
 FIRST_TEST_DAY = date(2017, 7, 1)
 
 _ROUTE = ("shipping_id", "market", "region", "country")
+
+# The chance that an eligible order is late.
 LATE = Target(
-    "is_late",
-    "late_probability",
-    (*_ROUTE, "scheduled_days", "month", "segment", "payment_type"),
+    label="is_late",
+    prediction="late_probability",
+    attributes=(*_ROUTE, "scheduled_days", "month", "segment", "payment_type"),
     is_flag=True,
+    observed=lambda: F.max(F.when(is_eligible(), flag(F.col("is_late") == 1))),
 )
+# The days that an order's slowest eligible line takes.
 DELIVERY_DAYS = Target(
-    "actual_days", "predicted_days", (*_ROUTE, "scheduled_days", "month"), is_flag=False
+    label="actual_days",
+    prediction="predicted_days",
+    attributes=(*_ROUTE, "scheduled_days", "month"),
+    is_flag=False,
+    observed=lambda: F.max("actual_days"),
+    is_usable=lambda: is_eligible() & not_null("order_date", "actual_days"),
 )
+# The risk that an order is marked as suspected fraud.
 FRAUD = Target(
-    "is_fraud", "fraud_score", (*_ROUTE, "segment", "payment_type", "sales_digits"), is_flag=True
+    label="is_fraud",
+    prediction="fraud_score",
+    attributes=(*_ROUTE, "segment", "payment_type", "sales_digits"),
+    is_flag=True,
+    observed=lambda: F.max(flag(F.col("is_fraud") == 1)),
 )
+TARGETS = {"late": LATE, "delivery-days": DELIVERY_DAYS, "fraud": FRAUD}
 
 
-def late_order_model(star: Star, output: TableFolder, cutoff: date = FIRST_TEST_DAY) -> DataFrame:
-    """`backtest` the chance that an eligible order is late."""
-    is_late = F.max(F.when(F.col("is_cancelled") == 0, flag(F.col("is_late") == 1)))
-    return backtest(LATE, placed_orders(star, star.fact, LATE, is_late), output, cutoff)
-
-
-def delivery_days_model(star: Star, output: TableFolder, cutoff: date = FIRST_TEST_DAY) -> DataFrame:
-    """`backtest` the days that an order's slowest eligible line takes."""
-    lines = filter_eligible(star.fact).where(not_null("order_date", "actual_days"))
-    orders = placed_orders(star, lines, DELIVERY_DAYS, F.max("actual_days"))
-    return backtest(DELIVERY_DAYS, orders, output, cutoff)
-
-
-def fraud_order_model(star: Star, output: TableFolder, cutoff: date = FIRST_TEST_DAY) -> DataFrame:
-    """`backtest` the risk that an order is marked as suspected fraud."""
-    is_fraud = F.max(flag(F.col("is_fraud") == 1))
-    return backtest(FRAUD, placed_orders(star, star.fact, FRAUD, is_fraud), output, cutoff)
-
-
-def placed_orders(
-    star: Star, lines: DataFrame, target: Target, label: Column | None = None
+def backtest(
+    star: Star, target: Target, output: TableFolder, cutoff: date = FIRST_TEST_DAY
 ) -> DataFrame:
-    """One row per order of fact `lines`, with the target's attributes and any `label` aggregate."""
-    described_by = ("order_date", "shipping_id", "geography_id", "customer_id", "payment_type")
-    labels = {} if label is None else {target.label: label.alias(target.label)}
-    orders = (
-        lines.where(not_null("order_id"))
-        .groupBy("order_id")
-        .agg(
-            *[F.min(name).alias(name) for name in described_by],
-            F.max("scheduled_days").alias("scheduled_days"),
-            F.ceil(F.log10(F.sum("net_sales"))).alias("sales_digits"),
-            *labels.values(),
-        )
-    )
-    described = star.describe(orders, *target.attributes)
-    return described.select("order_id", "order_date", *target.attributes, *labels)
-
-
-def backtest(target: Target, orders: DataFrame, output: TableFolder, cutoff: date) -> DataFrame:
-    """Learn from labelled orders before `cutoff`, and return label and prediction of the others.
+    """Learn from the orders before `cutoff`, and return label and prediction of the later ones.
 
     Stores the `model`, the `scores` and their `evaluation` in `output`, which must hold no model.
     """
+    orders = placed_orders(star.where(target.is_usable()), target)
     orders = materialize(orders.where(not_null("order_date", target.label)), "orders")
     past = orders.where(F.col("order_date") < cutoff)
     model = OrderModel.fit(target, past)
-    model.save(f"{output.path}/model")
 
     scored = model.score(orders.where(F.col("order_date") >= cutoff))
     kept = scored.select("order_id", "shipping_id", target.label, target.prediction)
-    scores = output.write("scores", kept)
+    scores, _ = run_concurrently(
+        output.spark, lambda: output.write("scores", kept), lambda: model.save(_model_path(output))
+    )
     evaluation = output.write("evaluation", evaluate(target, past, scores))
     log.info("Evaluation of %s: %s", target.prediction, evaluation.first().asDict())
     return scores.drop("shipping_id")
 
 
-def evaluate(target: Target, past: DataFrame, scores: DataFrame) -> DataFrame:
-    """One row: the model's mean squared error beside two baselines, and for a flag its `auc`.
+def score_orders(star: Star, target: Target, trained: TableFolder) -> DataFrame:
+    """The prediction for every order of a star, by the model that `backtest` stored in a folder."""
+    model = OrderModel.load(target, _model_path(trained))
+    return model.score(placed_orders(star, target)).select("order_id", target.prediction)
 
-    The baselines predict the past mean of all orders, and the past mean of the order's mode.
-    """
-    label, count = F.col(target.label), F.col("scored")
-    modes = checkpoint(
-        side_by_side(
-            past.groupBy("shipping_id").agg(F.count("*").alias("seen"), F.avg(label).alias("past")),
-            scores.groupBy("shipping_id").agg(
-                F.count("*").alias("scored"),
-                F.avg(label).alias("mean"),
-                F.var_pop(label).alias("variance"),
-                F.avg((label - F.col(target.prediction)) ** 2).alias("model_error"),
-            ),
-            on=["shipping_id"],
-        )
-    )
-    overall = modes.select(ratio(F.sum(F.col("seen") * F.col("past")), F.sum("seen"))).scalar()
-
-    def error_of(guess: Column) -> Column:
-        squared_error = F.col("variance") + (F.col("mean") - guess) ** 2
-        return ratio(F.sum(count * squared_error), F.sum(count))
 
-    errors = modes.withColumn("overall", overall).agg(
-        F.sum(count).alias("scored_orders"),
-        ratio(F.sum(count * F.col("model_error")), F.sum(count)).alias("model_error"),
-        error_of(F.col("overall")).alias("overall_mean_error"),
-        error_of(F.coalesce("past", "overall")).alias("mode_mean_error"),
+def placed_orders(star: Star, target: Target) -> DataFrame:
+    """One row per order, with its date, the target's attributes and its label, if it has one."""
+    described_by = ("order_date", "shipping_id", "geography_id", "customer_id", "payment_type")
+    orders = (
+        star.fact.where(not_null("order_id"))
+        .groupBy("order_id")
+        .agg(
+            *[F.min(name).alias(name) for name in described_by],
+            F.max("scheduled_days").alias("scheduled_days"),
+            F.ceil(F.log10(F.sum("net_sales"))).alias("sales_digits"),
+            target.observed().alias(target.label),
+        )
     )
-    if not target.is_flag:
-        return errors
-    return side_by_side(errors, area_under_roc(scores, target.label, target.prediction))
+    described = star.describe(orders, *target.attributes)
+    return described.select("order_id", "order_date", *target.attributes, target.label)
 
 
-def area_under_roc(scores: DataFrame, label: str, score: str) -> DataFrame:
-    """One row, `auc`: the exact chance that a flagged row outscores another, ties counting half."""
-    is_flagged = F.col(label) == 1
-    levels = scores.groupBy(score).agg(
-        F.count_if(is_flagged).cast("double").alias("flagged"), F.count_if(~is_flagged).alias("others")
-    )
-    ranked = running_totals(levels, [score], {"others": F.col("others")})
-    wins = F.sum(F.col("flagged") * (F.col("running_others") - F.col("others") / 2))
-    return ranked.agg(ratio(wins, F.sum("flagged") * F.sum("others")).alias("auc"))
+def _model_path(folder: TableFolder) -> str:
+    return f"{folder.path}/model"

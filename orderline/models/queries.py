@@ -12,6 +12,7 @@ from orderline.models import (
     predictions,
     repeat_business,
 )
+from orderline.models.order_model import Target
 from orderline.sources.workspace import scratch_folder
 from orderline.warehouse.star import open_star
 
@@ -30,18 +31,17 @@ def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_order_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of being late for each order from July 2017, learnt from earlier orders."""
-    return predictions.late_order_model(open_star(spark, data_dir), scratch_folder(spark, "model"))
+    return _backtest(spark, data_dir, predictions.LATE)
 
 
 def delivery_days_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected delivery days of each order from July 2017, learnt from earlier orders."""
-    star = open_star(spark, data_dir)
-    return predictions.delivery_days_model(star, scratch_folder(spark, "model"))
+    return _backtest(spark, data_dir, predictions.DELIVERY_DAYS)
 
 
 def fraud_order_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk of suspected fraud for each order from July 2017, learnt from earlier orders."""
-    return predictions.fraud_order_model(open_star(spark, data_dir), scratch_folder(spark, "model"))
+    return _backtest(spark, data_dir, predictions.FRAUD)
 
 
 def discount_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,3 +61,7 @@ def category_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def delay_effect_on_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeat purchases and sales lost to late deliveries, comparing like customers."""
     return repeat_business.delay_effect_on_retention(open_star(spark, data_dir))
+
+
+def _backtest(spark: SparkSession, data_dir: str, target: Target) -> DataFrame:
+    return predictions.backtest(open_star(spark, data_dir), target, scratch_folder(spark, "model"))

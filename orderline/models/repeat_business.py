@@ -5,8 +5,8 @@ and order at other times and more or less often. A plain comparison blames laten
 Here a late purchase is compared only with on-time purchases that match it on those points, and the
 differences are averaged over the late purchases.
 
-A purchase is all that one customer ordered on one day. The estimate is causal only as far as nothing
-outside the matched attributes drives both delays and repeat buying.
+A purchase is all that one customer ordered on one day. The estimate is causal only as far as
+nothing outside the matched attributes drives both delays and repeat buying.
 """
 
 from collections.abc import Sequence
@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderline.functions.indicators import flag
 from orderline.functions.nulls import not_null
 from orderline.functions.numbers import ratio, total
 from orderline.reports.retention import HORIZON_DAYS, customer_orders, followed_days
@@ -34,12 +35,12 @@ def delay_effect_on_retention(
     """One row per segment and a total row, on buying again within the horizon.
 
     `raw_difference` is the repurchase share after late purchases minus that after on-time ones.
-    `adjusted_difference` is the same among matched purchases, with its standard error and 95 percent
-    limits. `lost_repurchases` and `lost_net_sales` are the next purchases, and their value, that the
-    `matched_late_purchases` would have brought had they been on time; negative means a gain.
+    `adjusted_difference` is the same among matched purchases, with its standard error and 95
+    percent limits. `lost_repurchases` and `lost_net_sales` are the next purchases, and their value,
+    that the `matched_late_purchases` would have brought had they been on time; negative is a gain.
     """
     late = F.col("is_late") == 1
-    outcomes = {"n": F.lit(1), "again": not_null("gap_days").cast("int"), "sales": F.col("next_sales")}
+    outcomes = {"n": F.lit(1), "again": flag(not_null("gap_days")), "sales": F.col("next_sales")}
     stratum = ["segment", *matched_on]
     cells = (
         star.describe(_followed_purchases(star, horizon_days), *stratum)
@@ -80,7 +81,7 @@ def _followed_purchases(star: Star, horizon_days: int) -> DataFrame:
         customer_orders(star)
         .groupBy("customer_id", "order_date")
         .agg(
-            *[F.min(name).alias(name) for name in ("order_id", "shipping_id", "geography_id")],
+            *[F.min(name).alias(name) for name in ("shipping_id", "geography_id")],
             *[F.max(name).alias(name) for name in ("is_eligible", "is_late")],
             F.sum("net_sales").cast("double").alias("net_sales"),
         )
@@ -103,7 +104,8 @@ def _estimates(groups: DataFrame) -> DataFrame:
 
     difference = ratio(F.sum("excess"), F.sum("matched"))
     error = ratio(F.sqrt(F.count("*") * F.var_samp("influence")), F.sum("matched"))
-    after_late, after_on_time = [ratio(F.sum(f"{s}_again"), F.sum(f"{s}_n")) for s in ("late", "ok")]
+    after_late = ratio(F.sum("late_again"), F.sum("late_n"))
+    after_on_time = ratio(F.sum("ok_again"), F.sum("ok_n"))
     return influences.groupBy("is_total", "segment").agg(
         F.sum("ok_n").alias("on_time_purchases"),
         F.sum("late_n").alias("late_purchases"),

@@ -29,6 +29,11 @@ def normalize_column_names(rows: DataFrame) -> DataFrame:
     return rows.toDF(*names)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's size estimate: close for a stored or cached table, and far too high after a join."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def columns_of_type(rows: DataFrame, *data_types: str) -> list[str]:
     """The names of the columns that have one of the given types, in table order."""
     return [name for name, data_type in rows.dtypes if data_type in data_types]

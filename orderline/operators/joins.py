@@ -2,18 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HOT_KEY_SHARE = 0.005
-HOT_KEY_SAMPLE = 0.02
+from orderline.operators.frames import estimated_bytes
+
+# A table of this size is broadcast even where the session broadcasts nothing by itself.
+MIN_BROADCAST_BYTES = 1 << 20
+
+_HOT_KEY_SHARE = 0.005
+_HOT_KEY_SAMPLE = 0.02
+_STREAM_SALTS = 16
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= limit
+    """Whether a table's size is within `spark.sql.autoBroadcastJoinThreshold`."""
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(table) <= max(settings.autoBroadcastJoinThreshold(), MIN_BROADCAST_BYTES)
 
 
 def lookup(
@@ -21,15 +26,14 @@ def lookup(
     table: DataFrame,
     on: Sequence[str],
     how: str = "left",
-    *,
-    spread_by: str,
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows` to a `table` that has one row per key: inner, left, left_semi or left_anti.
 
     A table that is small enough is broadcast, and the rows are not shuffled at all. Otherwise
-    the rows of each hot key are spread over all tasks by their `spread_by` column, and only the
-    table rows of those keys are repeated to meet them.
+    the rows of each hot key stay as spread out as they were read, even if they are copies of one
+    row, and only the table rows of those keys are repeated to meet them. Filter `rows` first:
+    Spark moves no filter through that second kind of join.
 
     Hot keys are found in `keys_like`, or else in `rows`. Pass the stored table that `rows` come
     from when computing them twice would be costly. A wrong guess costs time, never rows.
@@ -38,14 +42,22 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
 
+    salts = _salts_per_key(rows if keys_like is None else keys_like, on)
+    salted_rows = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
+    salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted_rows.join(salted_table, [*on, "_salt"], how).drop("_salt")
+
+
+def _salts_per_key(rows: DataFrame, on: Sequence[str]) -> Column:
+    """The number of tasks over which the rows of a key may be spread."""
+    if rows.isStreaming:
+        # A stream cannot be looked at ahead of time, so every key is spread a little.
+        return F.lit(_STREAM_SALTS)
+
     key_types = dict(rows.dtypes)
     key_hash = F.xxhash64(*[F.col(name).cast(key_types[name]) for name in on])
-    hashes = (rows if keys_like is None else keys_like).select(key_hash.alias("key"))
-    # The sketch holds 1 / HOT_KEY_SHARE keys at most.
-    hot_keys = hashes.sample(HOT_KEY_SAMPLE, seed=0).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-
+    sample = rows.select(key_hash.alias("key")).sample(_HOT_KEY_SAMPLE, seed=0)
+    # The sketch holds 1 / _HOT_KEY_SHARE keys at most.
+    hot_keys = sample.freqItems(["key"], _HOT_KEY_SHARE).first()[0]
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(key_hash.isin(hot_keys), tasks).otherwise(1)
-    salted_rows = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
-    salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted_rows.join(salted_table, [*on, "_salt"], how).drop("_salt")
+    return F.when(key_hash.isin(hot_keys), tasks).otherwise(1)

@@ -4,38 +4,43 @@ Commercial measures cover lines of every status. Service measures count orders:
 eligible if any of its lines is not cancelled, and late if such a line is late. Each result row
 judges an order by its own lines only, so order counts cannot be added up across rows.
 
-Every summary has all the measures. Select the ones you need, and Spark neither reads nor
-shuffles the others.
+The two kinds are computed apart. Sums shrink to a row per group before any shuffle, so the one
+large shuffle carries just an id and an outcome per order. Measures that a report does not select
+are not read at all.
 """
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderline.functions.indicators import flag
 from orderline.functions.nulls import not_null
 from orderline.functions.numbers import percent, ratio
+from orderline.operators.frames import side_by_side
 from orderline.schema import MONEY_TOTAL
 
 MONEY_MEASURES = ("gross_sales", "discount", "net_sales", "profit")
-LINE_COUNTS = ("line_count", "late_lines", "loss_lines", "units")
+LINE_MEASURES = ("line_count", "late_lines", "loss_lines", "units", *MONEY_MEASURES)
 ORDER_COUNTS = ("order_count", "eligible_orders", "late_orders")
 
 # What became of a line. The outcome of an order is the greatest of its lines.
 _CANCELLED, _ON_TIME, _LATE = 0, 1, 2
 
 
-def filter_eligible(lines: DataFrame) -> DataFrame:
-    """The lines that delivery indicators cover: those that were not cancelled."""
-    return lines.where(F.col("is_cancelled") == 0)
+def is_eligible() -> Column:
+    """Whether delivery indicators cover a line: it was not cancelled."""
+    return F.col("is_cancelled") == 0
+
 
+def is_eligible_order_line() -> Column:
+    """Whether a line is eligible and belongs to an order."""
+    return is_eligible() & not_null("order_id")
 
-def eligible_order_lines(lines: DataFrame) -> DataFrame:
-    """The eligible lines that belong to an order."""
-    return filter_eligible(lines).where(not_null("order_id"))
+
+def filter_eligible(lines: DataFrame) -> DataFrame:
+    """The lines that delivery indicators cover."""
+    return lines.where(is_eligible())
 
 
 def has_late_line() -> Column:
@@ -43,23 +48,23 @@ def has_late_line() -> Column:
     return F.max(flag(F.col("is_late") == 1)).alias("is_late")
 
 
-def late_rate_pct() -> Column:
-    """`late_orders` as a percent of `eligible_orders`, to 2 places, half up."""
-    return F.round(percent("late_orders", "eligible_orders"), 2)
-
-
-def with_service_rates(counts: DataFrame) -> DataFrame:
-    """Add `on_time_orders` and `late_rate_pct` to counts of eligible and late orders."""
-    on_time = F.col("eligible_orders") - F.col("late_orders")
-    return counts.withColumns({"on_time_orders": on_time, "late_rate_pct": late_rate_pct()})
+def order_outcome() -> Column:
+    """Aggregate over lines of one order: the `outcome` that `order_counts` reads."""
+    delivered = F.when(F.col("is_late") == 1, _LATE).otherwise(_ON_TIME)
+    return F.max(F.when(is_eligible(), delivered).otherwise(_CANCELLED)).alias("outcome")
 
 
-def sum_lines(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The additive measures per group. Sums over no values are null."""
-    return lines.groupBy(*by).agg(*_line_sums())
+def order_counts() -> list[Column]:
+    """Aggregates over one row per order and its outcome: all, eligible and late orders."""
+    order, outcome = F.col("order_id"), F.col("outcome")
+    return [
+        F.count(order).alias("order_count"),
+        F.count(F.when(outcome != _CANCELLED, order)).alias("eligible_orders"),
+        F.count(F.when(outcome == _LATE, order)).alias("late_orders"),
+    ]
 
 
-def add_up(names: Sequence[str] = (*LINE_COUNTS, *MONEY_MEASURES)) -> list[Column]:
+def add_up(names: Sequence[str] = LINE_MEASURES) -> list[Column]:
     """Aggregates that merge the additive measures of finer groups."""
     return [
         F.sum(name).cast(MONEY_TOTAL if name in MONEY_MEASURES else "bigint").alias(name)
@@ -67,100 +72,57 @@ def add_up(names: Sequence[str] = (*LINE_COUNTS, *MONEY_MEASURES)) -> list[Colum
     ]
 
 
-def with_margin(sums: DataFrame) -> DataFrame:
-    """Show sums over no values as 0, and add `margin`: summed profit over summed net sales."""
-    zero = F.lit(0)
-    filled = sums.withColumns({n: F.coalesce(n, zero) for n in (*LINE_COUNTS, *MONEY_MEASURES)})
-    return filled.withColumn("margin", ratio("profit", "net_sales"))
-
-
-def sum_lines_and_orders(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """`sum_lines` with the order counts. The one large shuffle carries a row per order."""
-    return _per_order(lines, by).groupBy(*by).agg(*add_up(), *_order_counts())
-
-
-def summarize(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """All measures per group, null being a group value; one row if there are no groups."""
-    return with_service_rates(with_margin(sum_lines_and_orders(lines, by)))
-
-
-def summarize_rollup(lines: DataFrame, levels: Sequence[str]) -> DataFrame:
-    """All measures at each `depth` of a hierarchy, from all `levels` up to the grand total."""
-    masks = [2**left_out - 1 for left_out in range(len(levels) + 1)]
-    summary = _summarize_sets(lines, levels, masks)
-    return summary.withColumn("depth", len(levels) - F.bit_count("all_mask"))
-
-
-def summarize_cube(lines: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    """All measures for every subset of `attributes`.
-
-    Attributes outside a row's subset are null. `all_mask` has a bit set for each of them; the
-    last attribute is the lowest bit.
-    """
-    return _summarize_sets(lines, attributes, range(2 ** len(attributes)))
-
+def late_rate_pct() -> Column:
+    """`late_orders` as a percent of `eligible_orders`, to 2 places, half up."""
+    return F.round(percent("late_orders", "eligible_orders"), 2)
 
-def _summarize_sets(lines: DataFrame, attributes: Sequence[str], masks: Sequence[int]) -> DataFrame:
-    """Grouping sets with exact order counts, without copying every order into every set.
 
-    Order counts do add up across an attribute on which all of an order's lines agree, and most
-    orders agree on most attributes. So an order is first rolled up over only the attributes that
-    vary within it. The orders are then counted, and the small table of counts is rolled up over
-    the others.
-    """
-    bits = {name: 2**place for place, name in enumerate(reversed(attributes))}
+def with_service_rates(counts: DataFrame) -> DataFrame:
+    """Add `on_time_orders` and `late_rate_pct` to counts of eligible and late orders."""
+    on_time = F.col("eligible_orders") - F.col("late_orders")
+    return counts.withColumns({"on_time_orders": on_time, "late_rate_pct": late_rate_pct()})
 
-    def blanked(mask: str) -> list[Column]:
-        kept = {name: F.col(mask).bitwiseAND(bits[name]) == 0 for name in attributes}
-        return [F.when(is_kept, F.col(name)).alias(name) for name, is_kept in kept.items()]
 
-    # After the first aggregate an order has one row per combination of attributes, whatever its
-    # number of lines. Wrapping a value in a struct makes null compare like any other value.
-    order = Window.partitionBy("order_id")
-    varying_bits = [
-        F.when(F.min(F.struct(n)).over(order) != F.max(F.struct(n)).over(order), bit).otherwise(0)
-        for n, bit in bits.items()
-    ]
-    varying = F.col("_varying")
-    own_masks = F.array_distinct(F.array(*[varying.bitwiseAND(mask) for mask in masks]))
-    counts = (
-        _per_order(lines, attributes)
-        .withColumn("_varying", reduce(operator.add, varying_bits))
-        .withColumn("_own_mask", F.explode(own_masks))
-        .groupBy("order_id", "_varying", "_own_mask", *blanked("_own_mask"))
-        .agg(*add_up(), F.max("outcome").alias("outcome"))
-        .groupBy("_varying", "_own_mask", *attributes)
-        .agg(*add_up(), *_order_counts())
-    )
-    totals = (
-        counts.withColumn("all_mask", F.explode(F.lit(list(masks))))
-        .where(F.col("all_mask").bitwiseAND(varying) == F.col("_own_mask"))
-        .groupBy("all_mask", *blanked("all_mask"))
-        .agg(*add_up(), *add_up(ORDER_COUNTS))
-    )
-    return with_service_rates(with_margin(totals))
+def with_margin(sums: DataFrame) -> DataFrame:
+    """Show sums over no values as 0, and add `margin`: summed profit over summed net sales."""
+    zero = F.lit(0)
+    filled = sums.withColumns({name: F.coalesce(name, zero) for name in LINE_MEASURES})
+    return filled.withColumn("margin", ratio("profit", "net_sales"))
 
 
-def _line_sums() -> list[Column]:
-    return [
+def sum_lines(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The additive measures per group. Sums over no values are null."""
+    return lines.groupBy(*by).agg(
         F.count("*").alias("line_count"),
         F.count_if(F.col("is_late") == 1).alias("late_lines"),
         F.count_if(F.col("is_loss") == 1).alias("loss_lines"),
         F.sum("quantity").alias("units"),
         *[F.sum(name).alias(name) for name in MONEY_MEASURES],
-    ]
+    )
 
 
-def _per_order(lines: DataFrame, by: Sequence[str]) -> DataFrame:
-    delivered = F.when(F.col("is_late") == 1, _LATE).otherwise(_ON_TIME)
-    outcome = F.when(F.col("is_cancelled") == 0, delivered).otherwise(_CANCELLED)
-    return lines.groupBy(*by, "order_id").agg(*_line_sums(), F.max(outcome).alias("outcome"))
+def count_orders(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The service measures of each group that has a line."""
+    orders = lines.groupBy(*by, "order_id").agg(order_outcome())
+    return with_service_rates(orders.groupBy(*by).agg(*order_counts()))
 
 
-def _order_counts() -> list[Column]:
-    order, outcome = F.col("order_id"), F.col("outcome")
-    return [
-        F.count(order).alias("order_count"),
-        F.count(F.when(outcome != _CANCELLED, order)).alias("eligible_orders"),
-        F.count(F.when(outcome == _LATE, order)).alias("late_orders"),
-    ]
+def summarize(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """All measures per group, null being a group value; one row if there are no groups."""
+    return with_margin(side_by_side(sum_lines(lines, by), count_orders(lines, by), on=by))
+
+
+def summarize_rollup(lines: DataFrame, levels: Sequence[str], min_depth: int = 0) -> DataFrame:
+    """Sums and order counts at each `depth` of a hierarchy. Depth 0 is the grand total."""
+    hierarchy = [list(levels[:depth]) for depth in range(min_depth, len(levels) + 1)]
+    depth = (len(levels) - F.bit_count(F.grouping_id())).alias("depth")
+    group = ["depth", *levels]
+
+    sums = sum_lines(lines, levels).groupingSets(hierarchy, *levels).agg(depth, *add_up())
+    counts = (
+        lines.groupingSets([["order_id", *names] for names in hierarchy], "order_id", *levels)
+        .agg(depth, order_outcome())
+        .groupBy(*group)
+        .agg(*order_counts())
+    )
+    return with_margin(side_by_side(sums, counts, on=group))

@@ -7,17 +7,8 @@ from orderline.functions.numbers import ratio
 from orderline.operators.joins import lookup
 from orderline.sources.workspace import materialize
 
-_ROWS_PER_BUCKET = 500_000
 
-
-def stratified_sample(
-    rows: DataFrame,
-    key: str,
-    stratum: str,
-    one_in: int,
-    seed: int,
-    rows_per_bucket: int = _ROWS_PER_BUCKET,
-) -> DataFrame:
+def stratified_sample(rows: DataFrame, key: str, stratum: str, one_in: int, seed: int) -> DataFrame:
     """Draw exactly k = ceil(n / one_in) of each stratum's n rows, and add `weight`, n over k.
 
     `key` must be unique. Each row gets a lottery number by hashing its key with the seed, and the
@@ -25,28 +16,31 @@ def stratified_sample(
     bucket of numbers, buckets below the cut win whole, and only the one on the cut is ranked.
     """
     rows = materialize(rows, "sampling_frame")
-    bucket_bits = max(1, (rows.count() // rows_per_bucket).bit_length())
+    # The number of buckets and their size both grow with the square root of the rows.
+    bucket_bits = rows.count().bit_length() // 2 + 1
     ticket = F.xxhash64(F.lit(seed), key)
     entrants = rows.withColumns(
         {"_stratum": F.struct(stratum), "_bucket": F.shiftright(ticket, 64 - bucket_bits)}
     )
 
+    bucket = ["_stratum", "_bucket"]
+    finalists = lookup(entrants, _buckets_with_places(entrants, one_in), bucket, "inner")
+    wins_whole = F.col("_places") >= F.col("_entrants")
+    place = F.row_number().over(Window.partitionBy(*bucket).orderBy(ticket, key))
+    on_cut = finalists.where(~wins_whole).withColumn("_wins", place <= F.col("_places"))
+    drawn = finalists.where(wins_whole).union(on_cut.where("_wins").drop("_wins"))
+    return drawn.select(*rows.columns, "weight")
+
+
+def _buckets_with_places(entrants: DataFrame, one_in: int) -> DataFrame:
+    """The buckets for which the lower ones leave some `_places` of their stratum's quota."""
     whole = Window.partitionBy("_stratum")
-    size = F.sum("count").over(whole)
+    size = F.sum("_entrants").over(whole)
     quota = F.ceil(size / one_in)
-    ahead = F.sum("count").over(whole.orderBy("_bucket")) - F.col("count")
+    ahead = F.sum("_entrants").over(whole.orderBy("_bucket")) - F.col("_entrants")
     buckets = (
         entrants.groupBy("_stratum", "_bucket")
-        .count()
+        .agg(F.count("*").alias("_entrants"))
         .withColumns({"_places": quota - ahead, "weight": ratio(size, quota)})
-        .where(F.col("_places") > 0)
-        .withColumn("_wins_whole", F.col("_places") >= F.col("count"))
-        .drop("count")
     )
-
-    bucket = ["_stratum", "_bucket"]
-    left = lookup(entrants, materialize(buckets, "sample_buckets"), bucket, "inner", spread_by=key)
-    place = F.row_number().over(Window.partitionBy(*bucket).orderBy(ticket, key))
-    on_cut = left.where(~F.col("_wins_whole")).withColumn("_wins", place <= F.col("_places"))
-    drawn = [left.where("_wins_whole"), on_cut.where("_wins")]
-    return DataFrame.union(*[part.select(*rows.columns, "weight") for part in drawn])
+    return materialize(buckets.where(F.col("_places") > 0), "sample_buckets")

@@ -2,63 +2,47 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderline.cleaning.findings import cleaning_summary, unreadable_times
-from orderline.cleaning.steps import clean_order_lines
+from orderline.cleaning.findings import cleaning_summary
+from orderline.cleaning.intake import take_in
 from orderline.operators.frames import side_by_side
-from orderline.profiling import columns, lines, values
+from orderline.profiling import columns, lines, redundancy, values
 from orderline.schema import RAW_COLUMNS, TWIN_OF_KEPT_COLUMN
-from orderline.session import cached, map_concurrently
-from orderline.sources.csv_files import read_clean_csv, write_clean_csv
-from orderline.sources.landed import accepted_records, parse_records, set_aside
-from orderline.sources.tables import TableFolder
+from orderline.session import cached, map_concurrently, run_concurrently
+from orderline.sources.csv_files import CLEAN_CSV, read_clean_csv, write_clean_csv
+from orderline.sources.landed import accepted_records, parse_records
+from orderline.sources.tables import TableFolder, Tables
 from orderline.validation.totals import verify_load
 
 log = logging.getLogger(__name__)
 
-_PROFILES = {
-    "columns": columns.profile_columns,
-    "distinct_counts": lambda raw: columns.distinct_counts(raw, raw.columns),
-    "twin_columns": lambda raw: columns.compare_twins(raw, TWIN_OF_KEPT_COLUMN),
+# The tables of a profile, and how each is made from the raw lines.
+PROFILES = {
     "numeric_summary": lambda raw: columns.describe_numeric(raw, lines.SUMMARY_PLACES),
-    "delivery_statuses": lambda raw: values.value_counts(raw, "delivery_status"),
     "status_crosstab": lambda raw: values.crosstab(raw, "order_status", "delivery_status"),
-    "late_rule_agreement": lines.late_rule_agreement,
+    "delivery_statuses": lambda raw: values.value_counts(raw, "delivery_status"),
+    "distinct_counts": lambda raw: columns.distinct_counts(raw, raw.columns),
+    "columns": columns.profile_columns,
     "grain": lambda raw: values.check_grain(raw, "order_item_id"),
+    "twin_columns": lambda raw: redundancy.compare_twins(raw, TWIN_OF_KEPT_COLUMN),
+    "late_rule_agreement": lines.late_rule_agreement,
     "line_shares": lines.line_shares,
     "period": lines.timestamp_period_check,
 }
 
 
 def profile_export(landed: DataFrame, output: TableFolder) -> DataFrame:
-    """Store a detailed profile of the readable records, and return its one-row `summary`.
+    """Store the `PROFILES` of the readable records, and return their one-row `summary`.
 
     Personal columns are counted but their values are never stored.
     """
     with cached(accepted_records(parse_records(landed)).select(*RAW_COLUMNS)) as raw:
-        log.info("Profiling %d records", raw.count())
         stored = map_concurrently(
-            output.spark, lambda name: output.write(name, _PROFILES[name](raw)), _PROFILES
+            output.spark, lambda name: output.write(name, PROFILES[name](raw)), PROFILES
         )
-
-    def distinct(column: str):
-        return F.max(F.when(F.col("column_name") == column, F.col("distinct_count")))
-
-    summary = side_by_side(
-        stored["columns"].agg(
-            F.max("row_count").alias("row_count"), F.max("position").alias("column_count")
-        ),
-        stored["grain"].withColumnRenamed("is_unique", "line_id_unique"),
-        stored["distinct_counts"].agg(
-            distinct("order_id").alias("order_count"),
-            distinct("customer_id").alias("customer_count"),
-        ),
-        stored["line_shares"],
-        stored["period"],
-    )
-    return output.write("summary", summary)
+    return output.write("summary", _profile_summary(stored))
 
 
 def clean_export(landed: DataFrame, output: TableFolder) -> DataFrame:
@@ -67,16 +51,38 @@ def clean_export(landed: DataFrame, output: TableFolder) -> DataFrame:
     Beside it go `rejected_files`, `quarantined_records`, `unreadable_times` and a `summary`. None
     of them holds personal data. A second run replaces them all.
     """
-    path = f"{output.path}/clean_lines"
-    with cached(parse_records(landed)) as parsed:
-        raw = accepted_records(parsed)
-        write_clean_csv(clean_order_lines(raw), path)
-        output.write_all({**set_aside(landed, parsed), "unreadable_times": unreadable_times(raw)})
-        rows_read = raw.count()
+    with take_in(landed) as intake:
+        run_concurrently(
+            output.spark,
+            lambda: write_clean_csv(intake.lines, output),
+            lambda: output.write_all(intake.findings),
+        )
 
-    written = read_clean_csv(output.spark, path)
-    summary = cleaning_summary(written).withColumnRenamed("row_count", "rows_written")
-    counts = output.write("summary", summary.withColumn("rows_read", F.lit(rows_read))).first()
-    log.info("Cleaned the export into %s: %s", path, counts.asDict())
-    verify_load(path, rows_read, counts.rows_written)
+    written = read_clean_csv(output)
+    summary = (
+        cleaning_summary(written)
+        .withColumnRenamed("row_count", "rows_written")
+        .withColumn("rows_read", F.lit(intake.accepted_records).cast("bigint"))
+    )
+    counts = output.write("summary", summary).first()
+    log.info("Cleaned the export into %s: %s", output.path, counts.asDict())
+    verify_load(CLEAN_CSV, counts.rows_read, counts.rows_written)
     return written
+
+
+def _profile_summary(profile: Tables) -> DataFrame:
+    def distinct(column: str) -> Column:
+        return F.max(F.when(F.col("column_name") == column, F.col("distinct_count")))
+
+    return side_by_side(
+        profile["columns"].agg(
+            F.max("row_count").alias("row_count"), F.max("position").alias("column_count")
+        ),
+        profile["grain"].withColumnRenamed("is_unique", "line_id_unique"),
+        profile["distinct_counts"].agg(
+            distinct("order_id").alias("order_count"),
+            distinct("customer_id").alias("customer_count"),
+        ),
+        profile["line_shares"],
+        profile["period"],
+    )

@@ -1,14 +1,17 @@
 """A record of the tables that a run has completed, so that a restart can pass over them."""
 
+from __future__ import annotations
+
 import logging
-import uuid
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from orderline.sources import files
+from orderline.sources.rewrite import forget_rewrite
 from orderline.sources.tables import TableFolder
+from orderline.sources.workspace import unique_name
 
 log = logging.getLogger(__name__)
 
@@ -22,7 +25,14 @@ class Progress:
     """
 
     folder: TableFolder
-    run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
+    run_id: str
+
+    @classmethod
+    def of_run(cls, folder: TableFolder, run_id: str | None = None) -> Progress:
+        """The progress of an earlier run, or without `run_id` that of a new one."""
+        progress = cls(folder, run_id or unique_name("run"))
+        log.info("Run %s writes to %s", progress.run_id, folder.path)
+        return progress
 
     def is_complete(self, table: str) -> bool:
         """Whether this run has stored all of a table."""
@@ -34,11 +44,15 @@ class Progress:
         if self.is_complete(table):
             log.info("Run %s has already stored %s", self.run_id, table)
         else:
-            files.write_marker(self.folder.spark, self._marker(table), "incomplete")
+            self._mark(table, "incomplete")
+            forget_rewrite(self.folder, table)
             write()
-            files.write_marker(self.folder.spark, self._marker(table), f"completed by {self.run_id}")
+            self._mark(table, f"completed by {self.run_id}")
             log.info("Run %s stored %s", self.run_id, table)
         return self.folder[table]
 
+    def _mark(self, table: str, state: str) -> None:
+        files.write_marker(self.folder.spark, self._marker(table), state)
+
     def _marker(self, table: str) -> str:
         return f"{self.folder.path}/progress/{table}.txt"

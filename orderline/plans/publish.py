@@ -31,7 +31,7 @@ def publish_star(
     staging: DataFrame, warehouse: TableFolder, namespace: str = "dw", strict: bool = False
 ) -> DataFrame:
     """Replace the six star tables and the namespace that serves them, and return `check_keys`."""
-    write_star(staging, Progress(warehouse))
+    write_star(staging, Progress.of_run(warehouse))
     checks = check_keys(warehouse, strict)
     catalog.replace_namespace(warehouse, namespace, STAR_KEYS)
     return checks
@@ -78,7 +78,8 @@ def check_keys(warehouse: TableFolder, strict: bool = False) -> DataFrame:
     _set_build_status(warehouse, status)
     if broken and strict:
         raise BrokenKeyError(f"The build in {warehouse.path} {status}")
-    log.log(logging.WARNING if broken else logging.INFO, "The build in %s %s", warehouse.path, status)
+    level = logging.WARNING if broken else logging.INFO
+    log.log(level, "The build in %s %s", warehouse.path, status)
     return checks
 
 

@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderline.plans import export, publish, refresh, report_tables, staging
 from orderline.plans.progress import Progress
-from orderline.reports.service import late_rate_by_shipping_mode
 from orderline.schema import LANDED, RAW, STAGED, STAR_KEYS
 from orderline.sources.csv_files import write_clean_csv
 from orderline.sources.jdbc import ENVIRONMENT_SETTINGS, Database
 from orderline.sources.tables import TableFolder
 from orderline.sources.workspace import scratch_folder, unique_name
 from orderline.validation import suite, totals
-from orderline.warehouse.star import Star, open_star
+from orderline.warehouse.star import open_star
 
 
 def profile_raw_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,9 +34,8 @@ def clean_order_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly control totals of the staged lines after a hand-over as CSV and a load from it."""
     lines, folder = TableFolder(spark, data_dir)[STAGED], scratch_folder(spark, "staging")
-    csv_path = f"{folder.path}/clean_lines"
-    write_clean_csv(lines, csv_path)
-    return staging.load_staging(csv_path, folder, unique_name("staging"), source=lines)
+    write_clean_csv(lines, folder)
+    return staging.load_staging(folder, unique_name("staging"), source=lines)
 
 
 def load_staging_database(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,25 +58,24 @@ def publish_star(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdicts of the validation suite on a star built from the staged lines."""
     lines, warehouse = TableFolder(spark, data_dir)[STAGED], scratch_folder(spark, "warehouse")
-    publish.write_star(lines, Progress(warehouse))
+    publish.write_star(lines, Progress.of_run(warehouse))
     tables = {STAGED: lines, **{name: warehouse[name] for name in STAR_KEYS}}
     return suite.validate_star(tables, warehouse / "validation")
 
 
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late orders by shipping mode, all the way from the landed files through a stored star."""
-    warehouse = scratch_folder(spark, "warehouse")
-    refresh.refresh_warehouse(TableFolder(spark, data_dir)[LANDED], Progress(warehouse))
-    return late_rate_by_shipping_mode(Star(warehouse))
+    return refresh.refresh_warehouse(spark, data_dir, scratch_folder(spark, "warehouse").path)
 
 
 def resume_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals of a refresh that stopped after staging and one dimension, and was resumed."""
-    raw, progress = TableFolder(spark, data_dir)[RAW], Progress(scratch_folder(spark, "warehouse"))
-    refresh.refresh_from_raw(raw, progress, tables=["dim_geography"])
-    refresh.refresh_from_raw(raw, progress)
-    refresh.confirm_surrogate_keys(progress.folder)
-    return totals.warehouse_totals(progress.folder)
+    raw, warehouse = TableFolder(spark, data_dir)[RAW], scratch_folder(spark, "warehouse")
+    stopped = Progress.of_run(warehouse)
+    refresh.refresh_from_raw(raw, stopped, tables=["dim_geography"])
+    refresh.refresh_from_raw(raw, Progress.of_run(warehouse, stopped.run_id))
+    refresh.confirm_surrogate_keys(warehouse)
+    return totals.warehouse_totals(warehouse)
 
 
 def refresh_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:

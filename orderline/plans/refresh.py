@@ -3,59 +3,73 @@
 import logging
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderline.cleaning.intake import take_in
 from orderline.cleaning.steps import clean_order_lines
 from orderline.errors import BrokenKeyError
 from orderline.plans.progress import Progress
 from orderline.plans.publish import check_keys, write_star
+from orderline.reports.service import late_rate_by_shipping_mode
 from orderline.schema import STAGED, STAR_KEYS
-from orderline.session import cached
-from orderline.sources.landed import accepted_records, parse_records, set_aside
+from orderline.session import run_concurrently
+from orderline.sources.landed import open_landed
 from orderline.sources.tables import TableFolder
 from orderline.validation.keys import referential_integrity
-from orderline.validation.suite import validate_star
+from orderline.validation.suite import failed_checks, validate_star
 from orderline.validation.totals import verify_load
 from orderline.warehouse.fact import NATURAL_KEYS
+from orderline.warehouse.star import Star
 
 log = logging.getLogger(__name__)
 
 
-def refresh_warehouse(landed: DataFrame, progress: Progress) -> DataFrame:
-    """From landed files to a validated star in the folder of `progress`; returns the verdicts.
+def refresh_warehouse(
+    spark: SparkSession, export_dir: str, warehouse_dir: str, run_id: str | None = None
+) -> DataFrame:
+    """From the files landed in one folder to a validated star in another.
 
-    Bad files and records are listed under `quarantine` and the checks under `validation`. A failed
-    check is logged and does not stop the run. No personal data is stored.
+    Returns the late orders by shipping mode. What could not be read is listed under `quarantine`
+    and the checks under `validation`; a failed check is logged and does not stop the run. No
+    personal data is stored. To resume a run that stopped, give its `run_id` again.
     """
-    warehouse = progress.folder
+    warehouse = TableFolder(spark, warehouse_dir)
+    progress = Progress.of_run(warehouse, run_id)
 
     def stage_export() -> None:
-        with cached(parse_records(landed)) as parsed:
-            stage_lines(accepted_records(parsed), warehouse)
-            (warehouse / "quarantine").write_all(set_aside(landed, parsed))
+        with take_in(open_landed(spark, export_dir)) as intake:
+            run_concurrently(
+                spark,
+                lambda: _stage(intake.lines, intake.accepted_records, warehouse),
+                lambda: (warehouse / "quarantine").write_all(intake.findings),
+            )
 
     write_star(progress.complete(STAGED, stage_export), progress)
-    check_keys(warehouse)
-    verdicts = validate_star(warehouse, warehouse / "validation")
-    failed = sorted(verdict.check_name for verdict in verdicts.where(~F.col("passed")).collect())
-    if failed:
-        log.warning("Checks that failed in %s: %s", warehouse.path, ", ".join(failed))
-    return verdicts
+    check_warehouse(warehouse)
+    return late_rate_by_shipping_mode(Star(warehouse))
 
 
 def refresh_from_raw(
     raw: DataFrame, progress: Progress, tables: Collection[str] = tuple(STAR_KEYS)
 ) -> None:
     """From typed raw lines to staging and the star `tables`, passing over what is complete."""
-    staging = progress.complete(STAGED, lambda: stage_lines(raw, progress.folder))
+    clean = clean_order_lines(raw)
+    staging = progress.complete(STAGED, lambda: _stage(clean, raw.count(), progress.folder))
     write_star(staging, progress, tables)
 
 
-def stage_lines(raw: DataFrame, warehouse: TableFolder) -> None:
-    """Replace the staging table with the cleaned lines, and confirm that all of them arrived."""
-    staged = warehouse.write(STAGED, clean_order_lines(raw))
-    verify_load(STAGED, raw.count(), staged.count())
+def check_warehouse(warehouse: TableFolder) -> DataFrame:
+    """Run the key checks and the validation suite, store both, and return the suite's verdicts."""
+    _, verdicts = run_concurrently(
+        warehouse.spark,
+        lambda: check_keys(warehouse),
+        lambda: validate_star(warehouse, warehouse / "validation"),
+    )
+    failed = failed_checks(verdicts)
+    if failed:
+        log.warning("Checks that failed in %s: %s", warehouse.path, ", ".join(failed))
+    return verdicts
 
 
 def confirm_surrogate_keys(warehouse: TableFolder) -> None:
@@ -63,3 +77,7 @@ def confirm_surrogate_keys(warehouse: TableFolder) -> None:
     orphans = referential_integrity(warehouse, NATURAL_KEYS).where(F.col("orphan_rows") > 0)
     if not orphans.isEmpty():
         raise BrokenKeyError(f"The fact in {warehouse.path} was not built from its dimensions")
+
+
+def _stage(lines: DataFrame, source_rows: int, warehouse: TableFolder) -> None:
+    verify_load(STAGED, source_rows, warehouse.write(STAGED, lines).count())

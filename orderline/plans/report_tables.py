@@ -6,25 +6,28 @@ from pyspark.sql import functions as F
 from orderline.errors import ControlTotalError
 from orderline.functions.numbers import total
 from orderline.operators.frames import labelled
-from orderline.reports import markets, overview, profit, service, statuses, trends
+from orderline.reports import markets, order_size, overview, profit, service, statuses, trends
 from orderline.schema import MONEY_TOTAL
 from orderline.session import map_concurrently
 from orderline.sources.tables import TableFolder, Tables
 from orderline.warehouse.star import Star
 
-# Each table is named after the report that fills it.
-PAGES = {
-    1: [overview.executive_summary],
-    2: [trends.period_trend, trends.seasonality, trends.lines_per_order_trend],
-    3: [profit.category_pareto, profit.profit_distribution, profit.discount_effectiveness],
-    4: [markets.customer_segment_performance, markets.geography_performance],
-    5: [
-        service.service_level,
-        service.late_rate_by_shipping_mode,
-        service.margin_vs_service,
-        statuses.status_distribution,
-        statuses.status_delivery_conflicts,
-    ],
+# The page that shows each table, and the report that fills it.
+REPORT_TABLES = {
+    "executive_summary": (1, overview.executive_summary),
+    "period_trend": (2, trends.period_trend),
+    "seasonality": (2, trends.seasonality),
+    "lines_per_order_trend": (2, order_size.lines_per_order_trend),
+    "category_pareto": (3, profit.category_pareto),
+    "profit_distribution": (3, profit.profit_distribution),
+    "discount_effectiveness": (3, profit.discount_effectiveness),
+    "customer_segment_performance": (4, markets.customer_segment_performance),
+    "geography_performance": (4, markets.geography_performance),
+    "service_level": (5, service.service_level),
+    "late_rate_by_shipping_mode": (5, service.late_rate_by_shipping_mode),
+    "margin_vs_service": (5, service.margin_vs_service),
+    "status_distribution": (5, statuses.status_distribution),
+    "status_delivery_conflicts": (5, statuses.status_delivery_conflicts),
 }
 
 # The headline figures that several tables show, and the rows of each that add up to them.
@@ -42,12 +45,16 @@ _HEADLINES = {
 
 def refresh_report_tables(star: Star, output: TableFolder) -> DataFrame:
     """Replace the report tables, confirm that they agree, and return each one's page and size."""
-    pages = {report: page for page, reports in PAGES.items() for report in reports}
-    written = map_concurrently(output.spark, lambda r: output.write(r.__name__, r(star)), pages)
-    confirm_headlines({report.__name__: table for report, table in written.items()})
+
+    def refresh(name: str) -> DataFrame:
+        _, report = REPORT_TABLES[name]
+        return output.write(name, report(star))
+
+    stored = map_concurrently(output.spark, refresh, REPORT_TABLES)
+    confirm_headlines(stored)
     sizes = {
-        report.__name__: table.agg(F.lit(pages[report]).alias("page"), F.count("*").alias("row_count"))
-        for report, table in written.items()
+        name: stored[name].agg(F.lit(page).alias("page"), F.count("*").alias("row_count"))
+        for name, (page, _) in REPORT_TABLES.items()
     }
     return labelled("table_name", sizes)
 

@@ -1,19 +1,11 @@
 WITH raw_order_lines AS MATERIALIZED (SELECT * EXCLUDE file_id FROM (${read_raw_csv})),
-lines AS (
-    SELECT *, coalesce(order_status, '') NOT IN ('CANCELED', 'SUSPECTED_FRAUD') AS is_eligible
-    FROM raw_order_lines
-), times AS (${timed_lines})
-SELECT count(*) AS row_count,
-       51 AS column_count,
-       count(*) - count(DISTINCT lines) AS duplicate_rows,
-       count(*) = count(DISTINCT [order_item_id]) AS line_id_unique,
-       count(DISTINCT order_id) AS order_count,
-       count(DISTINCT customer_id) AS customer_count,
-       round_even(1000 * count(*) FILTER (is_eligible AND days_for_shipping_real > days_for_shipment_scheduled)
-                  / nullif(count(*) FILTER (is_eligible), 0), 0) / 10 AS late_line_pct,
-       round_even(1000 * count(*) FILTER (order_profit_per_order < 0) / nullif(count(*), 0), 0) / 10
-           AS loss_line_pct,
-       (SELECT min(order_ts) FROM times) AS first_order_ts,
-       (SELECT max(order_ts) FROM times) AS last_order_ts,
-       (SELECT count(*) FROM times WHERE ship_ts < order_ts) AS shipped_before_ordered
-FROM lines
+sizes AS (
+    SELECT count(*) AS row_count,
+           51 AS column_count,
+           count(*) - count(DISTINCT line) AS duplicate_rows,
+           count(*) = count(DISTINCT [order_item_id]) AS line_id_unique,
+           count(DISTINCT order_id) AS order_count,
+           count(DISTINCT customer_id) AS customer_count
+    FROM raw_order_lines AS line
+)
+SELECT * FROM sizes POSITIONAL JOIN (${line_shares}) POSITIONAL JOIN (${timestamp_period_check})

@@ -1,16 +1,15 @@
 """Exact profiles of the columns of any table. NaN counts as null throughout."""
 
 from collections.abc import Mapping, Sequence
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderline.functions.fields import field_kind
-from orderline.functions.numbers import nan_to_null, round_half_even
-from orderline.operators.frames import aggregate_to_rows, per_column, side_by_side, without_nan
+from orderline.functions.numbers import round_half_even
+from orderline.operators.frames import per_column, side_by_side, without_nan
 from orderline.operators.quantiles import QUARTILES, exact_quantiles
-from orderline.sources.workspace import checkpoint
+from orderline.profiling.cells import by_column, cells
 
 _FIELD_KINDS = ("missing", "whole", "fraction", "text")
 
@@ -45,36 +44,17 @@ def distinct_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     Here each copy has only one slot per data type.
     """
     type_of = dict(rows.dtypes)
-    slots = sorted({type_of[name] for name in columns})
+    slot_types = sorted({type_of[name] for name in columns})
 
     def cell(place: int, name: str) -> Column:
-        values = [F.col(name) if kind == type_of[name] else F.lit(None).cast(kind) for kind in slots]
-        owner = F.when(F.col(name).isNotNull(), place).alias("place")
-        return F.struct(owner, *[value.alias(f"slot_{n}") for n, value in enumerate(values)])
-
-    cells = without_nan(rows).select(F.inline(F.array(*[cell(*c) for c in enumerate(columns)])))
-    return _counts_by_column(cells.distinct(), columns, {"distinct_count": F.lit(True)})
-
-
-def compare_twins(rows: DataFrame, twins: Mapping[str, str]) -> DataFrame:
-    """For each kept column, whether its twin repeats it on every row, null equal to null.
-
-    Floating-point pairs also get `max_abs_difference`, which tells noise from real differences.
-    """
-    type_of = dict(rows.dtypes)
-
-    def comparison(kept: str, twin: str) -> dict[str, Column]:
-        differing = F.count_if(~F.col(kept).eqNullSafe(F.col(twin)))
-        gap = F.max(nan_to_null(F.abs(F.col(kept) - F.col(twin))))
-        return {
-            "kept_column": F.lit(kept),
-            "twin_column": F.lit(twin),
-            "differing_rows": differing,
-            "is_equal": (differing == 0) & F.lit(type_of[kept] == type_of[twin]),
-            "max_abs_difference": gap if type_of[kept] == "double" else F.lit(None).cast("double"),
-        }
+        slots = [
+            (F.col(name) if kind == type_of[name] else F.lit(None).cast(kind)).alias(f"slot_{slot}")
+            for slot, kind in enumerate(slot_types)
+        ]
+        return F.struct(F.when(F.col(name).isNotNull(), place).alias("place"), *slots)
 
-    return aggregate_to_rows(without_nan(rows), [comparison(*pair) for pair in twins.items()])
+    values = without_nan(rows).select(F.inline(F.array(*[cell(*c) for c in enumerate(columns)])))
+    return by_column(values.distinct(), columns, {"distinct_count": F.count("*")}).fillna(0)
 
 
 def describe_numeric(rows: DataFrame, places: Mapping[str, int]) -> DataFrame:
@@ -82,20 +62,15 @@ def describe_numeric(rows: DataFrame, places: Mapping[str, int]) -> DataFrame:
 
     Each column's figures are rounded last, to its number of places.
     """
-    numbers = without_nan(rows.select(*[F.col(name).cast("double") for name in places]))
-    moments = per_column(
-        numbers,
-        places,
-        lambda name: {
+
+    def moments(name: str) -> dict[str, Column]:
+        return {
             "value_count": F.count(name),
             "mean": F.avg(name),
             "std_dev": F.stddev_samp(name),
             "min_value": F.min(name),
             "max_value": F.max(name),
-        },
-    )
-    values = numbers.unpivot([], list(places), "column_name", "value")
-    quartiles = exact_quantiles(values, "value", ["column_name"])
+        }
 
     def rounded(figure: str) -> Column:
         cases = [
@@ -104,81 +79,23 @@ def describe_numeric(rows: DataFrame, places: Mapping[str, int]) -> DataFrame:
         ]
         return F.coalesce(*cases).alias(figure)
 
+    numbers = without_nan(rows.select(*[F.col(name).cast("double") for name in places]))
+    values = numbers.unpivot([], list(places), "column_name", "value")
+    quartiles = exact_quantiles(values, "value", ["column_name"])
+    described = side_by_side(per_column(numbers, places, moments), quartiles, on=["column_name"])
     figures = ["mean", "std_dev", "min_value", *QUARTILES, "max_value"]
-    described = side_by_side(moments, quartiles, on=["column_name"])
     return described.select("column_name", "value_count", *map(rounded, figures))
 
 
-def suggest_columns_to_drop(rows: DataFrame, max_null_percent: int = 80) -> DataFrame:
-    """The columns without information, each with the first `reason` that applies.
-
-    The reasons are `empty`, `mostly_empty`, `constant` and `copy`: equal on every row to the
-    earlier column of the same type that `copy_of` names.
-
-    A first pass gives each column a checksum of its values. Only columns that share type and
-    checksum can be copies, so the second pass compares just those, row by row.
-    """
-    rows = without_nan(rows)
-    type_of = dict(rows.dtypes)
-
-    def first_pass(name: str) -> dict[str, Column]:
-        return {
-            "row_count": F.count("*"),
-            "null_count": F.count("*") - F.count(name),
-            "is_constant": F.min(name) == F.max(name),
-            "checksum": F.struct(F.count(name).alias("n"), F.bit_xor(F.xxhash64(name)).alias("x")),
-        }
-
-    profile = checkpoint(per_column(rows, rows.columns, first_pass))
-    checksum = dict(profile.select("column_name", "checksum").collect())
-    originals: dict[str, list[Column]] = {}
-    for earlier, later in combinations(rows.columns, 2):
-        if (type_of[earlier], checksum[earlier]) == (type_of[later], checksum[later]):
-            is_copy = F.bool_and(F.col(earlier).eqNullSafe(F.col(later)))
-            originals.setdefault(later, []).append(F.when(is_copy, earlier))
-
-    if originals:
-        copies = per_column(rows, originals, lambda name: {"copy_of": F.coalesce(*originals[name])})
-        profile = side_by_side(profile, copies, on=["column_name"])
-    else:
-        profile = profile.withColumn("copy_of", F.lit(None).cast("string"))
-
-    nulls, row_count = F.col("null_count"), F.col("row_count")
-    reason = (
-        F.when(nulls == row_count, "empty")
-        .when(nulls * 100 > row_count * max_null_percent, "mostly_empty")
-        .when(F.col("is_constant"), "constant")
-        .when(F.col("copy_of").isNotNull(), "copy")
-    )
-    return profile.where((row_count > 0) & reason.isNotNull()).select(
-        "column_name",
-        reason.alias("reason"),
-        F.when(reason == "copy", F.col("copy_of")).alias("copy_of"),
-        "null_count",
-    )
-
-
 def infer_column_types(text: DataFrame) -> DataFrame:
     """Infer the type of each text column from all of its fields, with the counts behind it."""
-    columns = text.columns
-    fields = text.select(F.posexplode(F.array(*columns)).alias("place", "field"))
-    kinds = fields.select("place", field_kind(F.col("field")).alias("kind"))
-    counts = _counts_by_column(
-        kinds, columns, {f"{kind}_fields": F.col("kind") == kind for kind in _FIELD_KINDS}
-    )
+    kinds = cells(text, F.col).select("place", field_kind(F.col("value")).alias("kind"))
+    counts = {f"{kind}_fields": F.count_if(F.col("kind") == kind) for kind in _FIELD_KINDS}
     inferred_type = (
         F.when(F.col("text_fields") > 0, "string")
         .when(F.col("fraction_fields") > 0, "double")
         .when(F.col("whole_fields") > 0, "bigint")
         .otherwise("string")
     )
-    return counts.withColumn("inferred_type", inferred_type)
-
-
-def _counts_by_column(
-    cells: DataFrame, columns: Sequence[str], conditions: Mapping[str, Column]
-) -> DataFrame:
-    """Count cells by the `place` of their column. A column without cells gets zeros."""
-    counts = cells.groupBy("place").agg(*[F.count_if(c).alias(n) for n, c in conditions.items()])
-    names = cells.sparkSession.tvf.posexplode(F.lit(list(columns))).toDF("place", "column_name")
-    return names.join(counts, "place", "left").drop("place").fillna(0)
+    counted = by_column(kinds, text.columns, counts).fillna(0)
+    return counted.withColumn("inferred_type", inferred_type)

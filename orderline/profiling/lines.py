@@ -1,4 +1,4 @@
-"""What raw order lines say about deliveries, losses and their period."""
+"""What raw order lines say about deliveries, losses, their period and their coordinates."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from orderline.cleaning.findings import with_times
 from orderline.functions import indicators
 from orderline.functions.nulls import not_null
-from orderline.functions.numbers import percent
+from orderline.functions.numbers import is_finite, percent, ratio, total
+from orderline.operators.frames import labelled
+from orderline.schema import BUYER_COORDINATES, DESTINATION_ATTRIBUTES
 
 # The raw amounts and day counts that profiles summarise.
 MEASURED_COLUMNS = (
@@ -29,9 +31,15 @@ PREVIEW_COLUMNS = (
     "sales",
 )
 
+# The two places that a line's coordinates might describe.
+_PLACES = {
+    "buyer": ("customer_country", "customer_state", "customer_city"),
+    "destination": tuple(DESTINATION_ATTRIBUTES),
+}
+
 
 def late_rule_agreement(raw: DataFrame, recorded: str = "delivery_status") -> DataFrame:
-    """Per non-null value that the source `recorded`, the lines that are late by their day counts."""
+    """Per non-null value that the source `recorded`, the lines that are late by their days."""
     return (
         raw.where(not_null(recorded))
         .groupBy(recorded)
@@ -47,7 +55,9 @@ def line_shares(raw: DataFrame) -> DataFrame:
     eligible = ~indicators.is_cancelled("order_status")
     late = percent(F.count_if(eligible & _is_late()), F.count_if(eligible))
     loss = percent(F.count_if(indicators.is_loss("order_profit_per_order")), F.count("*"))
-    return raw.agg(F.bround(late, 1).alias("late_line_pct"), F.bround(loss, 1).alias("loss_line_pct"))
+    return raw.agg(
+        F.bround(late, 1).alias("late_line_pct"), F.bround(loss, 1).alias("loss_line_pct")
+    )
 
 
 def timestamp_period_check(raw: DataFrame) -> DataFrame:
@@ -59,5 +69,28 @@ def timestamp_period_check(raw: DataFrame) -> DataFrame:
     )
 
 
+def coordinate_spread(raw: DataFrame) -> DataFrame:
+    """How far the coordinates scatter within one buyer's city, and within one destination.
+
+    `spread_degrees` is the root mean square distance of a line from the centre of its place. The
+    coordinates describe the kind of place for which it is near 0, and should be mapped as no other.
+    """
+    latitude, longitude = BUYER_COORDINATES
+    located = raw.where(is_finite(latitude) & is_finite(longitude))
+    scatter = F.count("*") * (F.var_pop(latitude) + F.var_pop(longitude))
+    spreads = {
+        place: located.where(not_null(*names))
+        .groupBy(*names)
+        .agg(F.count("*").alias("lines"), scatter.alias("scatter"))
+        .agg(
+            F.count("*").alias("place_count"),
+            total("lines").alias("line_count"),
+            F.sqrt(ratio(F.sum("scatter"), F.sum("lines"))).alias("spread_degrees"),
+        )
+        for place, names in _PLACES.items()
+    }
+    return labelled("place", spreads)
+
+
 def _is_late() -> Column:
     return indicators.is_late("days_for_shipping_real", "days_for_shipment_scheduled")

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderline.profiling import columns, lines, sketches, values
+from orderline.operators.frames import without_nan
+from orderline.operators.repeats import repeated_keys
+from orderline.profiling import columns, lines, redundancy, sketches, values
 from orderline.schema import FACT, LANDED, RAW, RAW_COLUMNS, TWIN_OF_KEPT_COLUMN
 from orderline.sources.landed import split_records
 from orderline.sources.tables import TableFolder
@@ -12,7 +14,8 @@ from orderline.sources.tables import TableFolder
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export column's type, with the counts that show why a number column reads as text."""
     records = split_records(TableFolder(spark, data_dir)[LANDED])
-    return columns.infer_column_types(records.where(F.col("extra_fields") == 0).select(*RAW_COLUMNS))
+    whole = records.where(F.col("extra_fields") == 0)
+    return columns.infer_column_types(whole.select(*RAW_COLUMNS))
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +23,11 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns.profile_columns(_raw(spark, data_dir))
 
 
+def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw columns that have missing values, and how many."""
+    return columns.null_counts(_raw(spark, data_dir))
+
+
 def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact numbers of orders, customers, customer cities and destination cities."""
     counted = ["order_id", "customer_id", "customer_city", "order_city"]
@@ -28,7 +36,7 @@ def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redundant_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the twin columns that cleaning drops really repeat the ones that it keeps."""
-    return columns.compare_twins(_raw(spark, data_dir), TWIN_OF_KEPT_COLUMN)
+    return redundancy.compare_twins(_raw(spark, data_dir), TWIN_OF_KEPT_COLUMN)
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,12 +46,22 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggest_columns_to_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw columns that are empty, nearly empty, constant or a copy of another."""
-    return columns.suggest_columns_to_drop(_raw(spark, data_dir))
+    return redundancy.suggest_columns_to_drop(_raw(spark, data_dir))
+
+
+def coordinate_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the raw coordinates follow the buyer or the destination."""
+    return lines.coordinate_spread(_raw(spark, data_dir))
+
+
+def check_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one raw row is one order line: whole-row repeats, and if the line id is unique."""
+    return values.check_grain(_raw(spark, data_dir), "order_item_id")
 
 
 def repeated_line_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line ids that come more than once, telling exact repeats from conflicting versions."""
-    return values.repeated_keys(_raw(spark, data_dir), "order_item_id")
+    return repeated_keys(without_nan(_raw(spark, data_dir)), "order_item_id")
 
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +79,21 @@ def late_rule_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.late_rule_agreement(_raw(spark, data_dir))
 
 
+def late_risk_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source's own late mark, which cleaning drops, against the rule that replaces it."""
+    return lines.late_rule_agreement(_raw(spark, data_dir), "late_delivery_risk")
+
+
+def line_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The percent of raw lines that are late, and the percent that lose money."""
+    return lines.line_shares(_raw(spark, data_dir))
+
+
+def timestamp_period_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The period of the raw lines, and those shipped before they were ordered, to the minute."""
+    return lines.timestamp_period_check(_raw(spark, data_dir))
+
+
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five raw lines by line id, without personal data."""
     return values.preview_rows(_raw(spark, data_dir), lines.PREVIEW_COLUMNS)

@@ -1,26 +1,26 @@
-"""Approximate profiles for inputs too large for exact ones. Only fixed-size sketches are shuffled."""
+"""Approximate profiles for very large inputs. Only sketches of a fixed size are shuffled."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderline.functions.hashing import distinct_sketch
+from orderline.functions.hashing import distinct_sketch, value_hash
 from orderline.operators.frames import per_column, without_nan
 from orderline.operators.quantiles import QUARTILES
+from orderline.profiling.cells import by_column, cells
 
 
 def approx_distinct_counts(rows: DataFrame) -> DataFrame:
     """For every column, the exact number of values and an estimate of the distinct ones."""
+    filled, estimate = F.count("value"), F.hll_sketch_estimate(distinct_sketch("value"))
+    counts = {"non_null_count": filled, "distinct_estimate": F.least(estimate, filled)}
+    return by_column(cells(without_nan(rows), value_hash), rows.columns, counts).fillna(0)
 
-    def counts(name: str) -> dict[str, Column]:
-        estimate = F.hll_sketch_estimate(distinct_sketch(name))
-        return {"non_null_count": F.count(name), "distinct_estimate": F.least(estimate, F.count(name))}
 
-    return per_column(without_nan(rows), rows.columns, counts)
-
-
-def approx_quartiles(rows: DataFrame, columns: Sequence[str], rank_error: float = 1e-4) -> DataFrame:
+def approx_quartiles(
+    rows: DataFrame, columns: Sequence[str], rank_error: float = 1e-4
+) -> DataFrame:
     """One row per column and `quartile`: a value whose rank is off by `rank_error` * n at most."""
     numbers = without_nan(rows.select(*[F.col(name).cast("double") for name in columns]))
 
@@ -45,7 +45,7 @@ def frequent_keys(rows: DataFrame, columns: Sequence[str], min_percent: float =
     """
     # Half the share leaves the sketch a safe margin; it then holds 200 / min_percent values.
     candidates = rows.freqItems(list(columns), min_percent / 200).first()
-    cells = [
+    keys = [
         F.struct(
             F.when(F.col(name).isNotNull(), name).alias("column_name"),
             F.when(F.col(name).isin(listed), F.col(name)).alias("key_value"),
@@ -53,7 +53,7 @@ def frequent_keys(rows: DataFrame, columns: Sequence[str], min_percent: float =
         for name, listed in zip(columns, candidates, strict=True)
     ]
     counts = (
-        rows.select(F.inline(F.array(*cells)))
+        rows.select(F.inline(F.array(*keys)))
         .groupBy("column_name", "key_value")
         .agg(F.count("*").alias("line_estimate"))
         .withColumn("_all", F.sum("line_estimate").over(Window.partitionBy("column_name")))

@@ -1,5 +1,6 @@
 SELECT row_number() OVER (ORDER BY first_line_id, product_price)::INTEGER AS position, *
-FROM (SELECT nullif(product_price, 'NaN') AS product_price, min(order_item_id) AS first_line_id
+FROM (SELECT if(isnan(product_price), NULL, product_price) AS product_price,
+             min(order_item_id) AS first_line_id
       FROM raw_order_lines
       WHERE order_item_id IS NOT NULL
       GROUP BY 1)

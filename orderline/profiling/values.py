@@ -1,48 +1,36 @@
-"""The grain of any table, and counts and previews of its values."""
+"""The grain of any table, and counts and previews of its values. NaN counts as null."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderline.functions.hashing import row_fingerprint
 from orderline.functions.nulls import not_null
 from orderline.functions.numbers import total
 from orderline.operators.frames import without_nan
 from orderline.operators.ranking import first_rows, number_rows, sort_report
+from orderline.operators.repeats import repeated_keys
 from orderline.sources.workspace import checkpoint
 
 
-def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The values of `key` that come more than once, null being one value.
-
-    `versions` counts a value's different rows. The other rows are exact repeats.
-    """
-    fingerprint = row_fingerprint(rows.columns).alias("fingerprint")
-    copies = without_nan(rows).select(key, fingerprint).select(key, "fingerprint.*")
-    versions = copies.groupBy(*copies.columns).count()
-    keys = versions.groupBy(key).agg(F.sum("count").alias("row_count"), F.count("*").alias("versions"))
-    repeated = keys.where(F.col("row_count") > 1)
-    return repeated.withColumn("duplicate_rows", F.col("row_count") - F.col("versions"))
-
-
 def check_grain(rows: DataFrame, key: str) -> DataFrame:
     """One row: `duplicate_rows`, the whole-row repeats, and whether `key` `is_unique`."""
-    return repeated_keys(rows, key).agg(
+    return repeated_keys(without_nan(rows), key).agg(
         total("duplicate_rows").alias("duplicate_rows"), (F.count("*") == 0).alias("is_unique")
     )
 
 
 def value_counts(rows: DataFrame, column: str) -> DataFrame:
     """Rows per non-null value, most frequent first, ties by value."""
-    counts = rows.where(not_null(column)).groupBy(column).agg(F.count("*").alias("line_count"))
+    values = without_nan(rows.select(column)).where(not_null(column))
+    counts = values.groupBy(column).agg(F.count("*").alias("line_count"))
     return sort_report(counts, [F.desc("line_count"), column])
 
 
 def crosstab(rows: DataFrame, down: str, across: str) -> DataFrame:
     """Rows per pair of non-null values in long form, with 0 for pairs that never occur."""
-    cells = rows.where(not_null(down, across)).groupBy(down, across)
-    counts = checkpoint(cells.agg(F.count("*").alias("line_count")))
+    pairs = without_nan(rows.select(down, across)).where(not_null(down, across))
+    counts = checkpoint(pairs.groupBy(down, across).agg(F.count("*").alias("line_count")))
     headings = number_rows(counts.select(across).distinct(), [across], "_heading")
     # Each value of `down` makes its own cells, one per heading, so no list of values is gathered.
     width = counts.select(F.count_distinct(across)).scalar()
@@ -58,13 +46,13 @@ def crosstab(rows: DataFrame, down: str, across: str) -> DataFrame:
 
 
 def preview_rows(rows: DataFrame, columns: Sequence[str], count: int = 5) -> DataFrame:
-    """The first rows in the order of the shown `columns`, nulls last, whatever the storage order."""
+    """The first rows in the order of the shown `columns`, nulls last, however they are stored."""
     shown = without_nan(rows.select(*columns))
     return first_rows(shown, count, [F.asc_nulls_last(name) for name in columns])
 
 
 def first_distinct_values(rows: DataFrame, column: str, order_by: str, count: int = 5) -> DataFrame:
-    """The first distinct values of a column, each with the `order_by` value where it first appears."""
+    """A column's first distinct values, each with the `order_by` value where it first appears."""
     placed = without_nan(rows.select(column, order_by)).where(not_null(order_by))
     appearances = placed.groupBy(column).agg(F.min(order_by).alias(order_by))
     return first_rows(appearances, count, [order_by, F.asc_nulls_last(column)])

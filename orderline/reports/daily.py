@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderline.functions.nulls import not_null
 from orderline.functions.times import in_calendar
 from orderline.operators.frames import side_by_side
-from orderline.operators.measures import eligible_order_lines, late_rate_pct
+from orderline.operators.measures import is_eligible_order_line, late_rate_pct
 from orderline.schema import CALENDAR_END, CALENDAR_START
 from orderline.sources.workspace import checkpoint
 from orderline.warehouse.star import Star
@@ -14,11 +14,11 @@ from orderline.warehouse.star import Star
 
 def rolling_late_rate(star: Star, days: int = 28) -> DataFrame:
     """Each market's late rate over the trailing `days`, for every day that the orders span."""
-    orders = star.orders("market").where((F.col("is_eligible") == 1) & in_calendar("order_date"))
+    orders = star.orders().where((F.col("is_eligible") == 1) & in_calendar("order_date"))
     daily = checkpoint(
-        orders.groupBy("market", F.col("order_date").alias("day")).agg(
-            F.count("*").alias("eligible_orders"), F.sum("is_late").alias("late_orders")
-        )
+        star.describe(orders, "market")
+        .groupBy("market", F.col("order_date").alias("day"))
+        .agg(F.count("*").alias("eligible_orders"), F.sum("is_late").alias("late_orders"))
     )
     span = daily.select(F.sequence(F.min("day"), F.max("day"))).scalar()
     markets = daily.select("market").distinct().withColumn("span", span)
@@ -39,9 +39,25 @@ def orders_awaiting_shipment(star: Star) -> DataFrame:
     An order is not copied to each day on which it is open. It adds 1 on its first day and takes 1
     away on its ship day, and a running sum of those changes gives the backlog.
     """
-    lines = eligible_order_lines(star.lines("shipping_mode"))
+    so_far = Window.partitionBy("shipping_mode").orderBy("day")
+    levels = (
+        _backlog_changes(star)
+        .groupBy("shipping_mode", "day")
+        .agg(
+            *[F.sum(F.sum(n)).over(so_far).alias(n) for n in ("open_orders", "overdue_orders")],
+            F.date_sub(F.lead("day").over(so_far), 1).alias("held_until"),
+        )
+    )
+    days = F.explode(F.sequence("day", "held_until")).alias("day")
+    backlog = levels.where(F.col("open_orders") > 0)
+    return backlog.select("shipping_mode", days, "open_orders", "overdue_orders")
+
+
+def _backlog_changes(star: Star) -> DataFrame:
+    """Three rows per order that is open within the calendar: it opens, falls due and ships."""
     orders = (
-        lines.where(not_null("order_date", "ship_date"))
+        star.where(is_eligible_order_line() & not_null("order_date", "ship_date"))
+        .lines("shipping_mode")
         .groupBy("shipping_mode", "order_id")
         .agg(
             _day_number(F.min("order_date")).alias("placed"),
@@ -56,26 +72,13 @@ def orders_awaiting_shipment(star: Star) -> DataFrame:
 
     def change(day: Column, open_orders: int, overdue_orders: int) -> Column:
         return F.struct(
-            day.alias("day"),
+            F.date_from_unix_date(day).alias("day"),
             F.lit(open_orders).alias("open_orders"),
             F.lit(overdue_orders).alias("overdue_orders"),
         )
 
     changes = F.array(change(start, 1, 0), change(overdue_from, 0, 1), change(end, -1, -1))
-    so_far = Window.partitionBy("shipping_mode").orderBy("day")
-    levels = (
-        orders.where(start < end)
-        .select("shipping_mode", F.inline(changes))
-        .groupBy("shipping_mode", "day")
-        .agg(
-            *[F.sum(F.sum(n)).over(so_far).alias(n) for n in ("open_orders", "overdue_orders")],
-            F.lead("day").over(so_far).alias("next_change"),
-        )
-    )
-    held_days = F.sequence(F.date_from_unix_date("day"), F.date_from_unix_date(F.col("next_change") - 1))
-    return levels.where(F.col("open_orders") > 0).select(
-        "shipping_mode", F.explode(held_days).alias("day"), "open_orders", "overdue_orders"
-    )
+    return orders.where(start < end).select("shipping_mode", F.inline(changes))
 
 
 def _day_number(day: Column) -> Column:

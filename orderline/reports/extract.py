@@ -18,6 +18,6 @@ def sample_orders(star: Star, output: TableFolder, one_in: int = 10, seed: int =
     sample = stratified_sample(orders, "order_id", "shipping_id", one_in, seed)
     drawn = output.write("sampled_orders", sample)
     weights = drawn.select("order_id", "weight")
-    lines = lookup(star.fact, weights, ["order_id"], "inner", spread_by="line_id")
+    lines = lookup(star.fact, weights, ["order_id"], "inner")
     output.write("sampled_lines", lines.select(*star.fact.columns, "weight"))
     return drawn

@@ -26,8 +26,11 @@ def customer_segment_performance(star: Star) -> DataFrame:
     The customer dimension may be too large to broadcast, so lines never meet it: the amounts are
     summed per customer first, and the orders are reduced to two ids each.
     """
-    customers = star.describe(sum_lines(star.fact, ["customer_id"]), "segment")
-    sums = customers.groupBy("segment").agg(F.count("customer_id").alias("customer_count"), *add_up())
+    sums = (
+        star.describe(sum_lines(star.fact, ["customer_id"]), "segment", hot_keys=False)
+        .groupBy("segment")
+        .agg(F.count("customer_id").alias("customer_count"), *add_up())
+    )
     orders = star.fact.where(not_null("order_id")).select("order_id", "customer_id").distinct()
     order_counts = (
         star.describe(orders, "segment")

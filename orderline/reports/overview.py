@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderline.functions.numbers import ratio
+from orderline.functions.times import in_calendar
+from orderline.operators.cube import summarize_cube
 from orderline.operators.frames import side_by_side
-from orderline.operators.measures import MONEY_MEASURES, ORDER_COUNTS, summarize, summarize_cube
+from orderline.operators.measures import MONEY_MEASURES, ORDER_COUNTS, summarize
 from orderline.warehouse.star import Star
 
 SLICERS = ("year", "market", "segment", "department", "shipping_mode")
@@ -52,7 +54,7 @@ def slice_measures(
 
 
 def slicer_cube(star: Star, slicers: Sequence[str] = SLICERS) -> DataFrame:
-    """The measures for every combination of slicers, since order counts cannot be added up later."""
+    """The measures for every combination of slicers, since order counts cannot be added up."""
     return summarize_cube(star.lines(*slicers), slicers).select(
         "all_mask", *slicers, "line_count", "net_sales", "profit", *ORDER_COUNTS
     )
@@ -64,7 +66,7 @@ def _is_among(attribute: str, values: Collection) -> Column:
     known = [value for value in values if value is not None]
     if attribute == "year":
         # A range on the date reaches the scan; a test on year(date) would not.
-        tests = [F.col("order_date").between(date(y, 1, 1), date(y, 12, 31)) for y in map(int, known)]
+        tests = [in_calendar("order_date", date(y, 1, 1), date(y, 12, 31)) for y in map(int, known)]
     else:
         tests = [F.col(attribute).isin(known)]
     if None in values:

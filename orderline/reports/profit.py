@@ -82,8 +82,8 @@ def top_loss_products(star: Star, per_market: int = 10) -> DataFrame:
     """The products whose loss-making lines cost the most in each market."""
     profit = F.col("profit")
     products = (
-        star.lines("market")
-        .where(not_null("product_id"))
+        star.where(not_null("product_id"))
+        .lines("market")
         .groupBy("market", "product_id")
         .agg(
             F.count_if(profit < 0).alias("loss_lines"),
@@ -93,7 +93,7 @@ def top_loss_products(star: Star, per_market: int = 10) -> DataFrame:
         .where(F.col("loss_lines") > 0)
     )
     worst = top_per_group(products, per_market, ["market"], ["losses", "product_id"])
-    return star.describe(worst, "product").select(
+    return star.describe(worst, "product", hot_keys=False).select(
         "market", "position", "product_id", "product", "loss_lines", "losses", "profit"
     )
 
@@ -101,16 +101,17 @@ def top_loss_products(star: Star, per_market: int = 10) -> DataFrame:
 def extreme_loss_lines(star: Star, spreads: int = 3) -> DataFrame:
     """Loss lines more than `spreads` interquartile ranges below their category's first quartile."""
     # Quartiles of whole cents are exact in a double, so a line right on the fence is never marked.
-    lines = star.lines("category").withColumns(
-        {"cents": (F.col("profit") * 100).cast("bigint"), "peers": F.struct("category")}
-    )
-    fence = F.col("q1") - spreads * (F.col("q3") - F.col("q1"))
+    cents = (F.col("profit") * 100).cast("bigint")
+    lines = star.lines("category").withColumn("cents", cents)
     quartiles = exact_quantiles(lines, "cents", ["category"], {"q1": 0.25, "q3": 0.75})
-    fences = quartiles.select(F.struct("category").alias("peers"), fence.alias("fence"))
 
-    losses = lines.where(F.col("profit") < 0)
-    judged = lookup(losses, materialize(fences, "fences"), ["peers"], spread_by="line_id")
-    return judged.where(F.col("cents") < F.col("fence")).select(
+    # In a struct, the null category matches itself.
+    peers = F.struct("category").alias("peers")
+    fence = F.col("q1") - spreads * (F.col("q3") - F.col("q1"))
+    fences = quartiles.select(peers, fence.alias("fence"))
+    losses = star.where(F.col("profit") < 0).lines("category").select("*", peers)
+    judged = lookup(losses, materialize(fences, "fences"), ["peers"])
+    return judged.where(cents < F.col("fence")).select(
         "line_id", "order_id", "category", "profit", (F.col("fence") / 100).alias("fence")
     )
 

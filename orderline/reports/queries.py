@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderline.reports import (
     daily,
+    delays,
     extract,
     markets,
+    order_size,
     overview,
     profit,
     retention,
@@ -47,6 +49,11 @@ def late_rate_by_shipping_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.late_rate_by_shipping_mode(open_star(spark, data_dir))
 
 
+def late_rate_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each mode's late rate depends on the way that lateness is defined."""
+    return service.late_rate_sensitivity(open_star(spark, data_dir))
+
+
 def margin_vs_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """The margin of late and of on-time orders within each shipping mode."""
     return service.margin_vs_service(open_star(spark, data_dir))
@@ -59,12 +66,12 @@ def delivery_promise_review(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty destinations where each shipping mode most surely fails."""
-    return service.late_hotspots(open_star(spark, data_dir))
+    return delays.late_hotspots(open_star(spark, data_dir))
 
 
 def late_factor_association(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly mode, destination, segment, payment type and month go with lateness."""
-    return service.late_factor_association(open_star(spark, data_dir))
+    return delays.late_factor_association(open_star(spark, data_dir))
 
 
 def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,12 +106,17 @@ def seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lines_per_order_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, orders, lines per order and sales per order for each month."""
-    return trends.lines_per_order_trend(open_star(spark, data_dir))
+    return order_size.lines_per_order_trend(open_star(spark, data_dir))
 
 
 def lines_per_order_break(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month in which each market's number of lines per order changed level."""
-    return trends.lines_per_order_break(open_star(spark, data_dir))
+    return order_size.lines_per_order_break(open_star(spark, data_dir))
+
+
+def sales_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's monthly change in sales, split into order count, order size and line value."""
+    return order_size.sales_change_drivers(open_star(spark, data_dir))
 
 
 def approx_customers_by_period(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,9 +31,9 @@ def followed_days(days: DataFrame, horizon_days: int) -> DataFrame:
     return with_gap.where(F.datediff(last_day, "order_date") >= horizon_days)
 
 
-def customer_orders(star: Star, *attributes: str) -> DataFrame:
+def customer_orders(star: Star) -> DataFrame:
     """The orders that have a customer and a date in the calendar."""
-    return star.orders(*attributes).where(not_null("customer_id") & in_calendar("order_date"))
+    return star.orders().where(not_null("customer_id") & in_calendar("order_date"))
 
 
 def repurchase_after_delay(star: Star, horizon_days: int = HORIZON_DAYS) -> DataFrame:
@@ -57,7 +57,7 @@ def repurchase_after_delay(star: Star, horizon_days: int = HORIZON_DAYS) -> Data
         )
     )
     return (
-        star.describe(customers, "segment")
+        star.describe(customers, "segment", hot_keys=False)
         .groupBy("segment", "is_late")
         .agg(
             F.sum("followed").alias("followed_orders"),

@@ -1,50 +1,76 @@
-"""The service level, counted in orders: how often deliveries are late, where and against what."""
-
-from collections.abc import Sequence
+"""The service level, counted in orders: how often deliveries are late, and against what promise."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderline.functions.indicators import is_open
 from orderline.functions.nulls import not_null
-from orderline.functions.numbers import money_total, ratio, wilson_lower_bound
-from orderline.operators.frames import labelled, side_by_side
-from orderline.operators.measures import eligible_order_lines, has_late_line, summarize
-from orderline.operators.ranking import top_per_group
-from orderline.sources.workspace import checkpoint
+from orderline.functions.numbers import money_total, ratio
+from orderline.operators.frames import labelled, named
+from orderline.operators.measures import (
+    count_orders,
+    has_late_line,
+    is_eligible_order_line,
+    late_rate_pct,
+)
 from orderline.warehouse.star import Star
 
-LATE_FACTORS = ("shipping_mode", "market", "region", "country", "segment", "payment_type", "month")
-
 
 def service_level(star: Star) -> DataFrame:
     """One row: all orders, the eligible, late and on-time ones, and the late rate."""
-    return summarize(star.fact).select(
-        "order_count", "eligible_orders", "late_orders", "on_time_orders", "late_rate_pct"
-    )
+    return count_orders(star.fact)
 
 
 def late_rate_by_shipping_mode(star: Star) -> DataFrame:
     """The late rate of each mode, and a total row in which an order of two modes counts once."""
-    by_mode = summarize(star.lines("shipping_mode"), ["shipping_mode"])
-    overall = summarize(star.fact).withColumn("shipping_mode", F.lit(None))
+    by_mode = count_orders(star.lines("shipping_mode"), ["shipping_mode"])
+    overall = service_level(star).withColumn("shipping_mode", F.lit(None))
     return labelled("is_total", {False: by_mode, True: overall}).select(
         "is_total", "shipping_mode", "eligible_orders", "late_orders", "late_rate_pct"
     )
 
 
+def late_rate_sensitivity(star: Star, by: str = "shipping_mode") -> DataFrame:
+    """The late rate of each group under the headline rule and three other readings of it.
+
+    Under `every_line_late` an order is late only if none of it came in time. `one_day_of_grace`
+    forgives a delay of one day. `settled_orders_only` leaves out lines whose status is still open,
+    since their delivery data are doubtful.
+    """
+    late = F.col("is_late") == 1
+    rules = {
+        "headline": F.bool_or(late),
+        "every_line_late": F.bool_and(late),
+        "one_day_of_grace": F.bool_or(late & ~F.col("delay_days").eqNullSafe(1)),
+        "settled_orders_only": F.bool_or(F.when(~is_open("order_status"), late)),
+    }
+    return (
+        star.where(is_eligible_order_line())
+        .lines(by)
+        .groupBy(by, "order_id")
+        .agg(*named(rules))
+        .unpivot(by, list(rules), "rule", "late")
+        .groupBy(by, "rule")
+        .agg(F.count("late").alias("eligible_orders"), F.count_if("late").alias("late_orders"))
+        .withColumn("late_rate_pct", late_rate_pct())
+    )
+
+
 def margin_vs_service(star: Star, by: str = "shipping_mode") -> DataFrame:
     """The margin of late orders beside that of on-time orders, within each group."""
     sums = [money_total(name).alias(name) for name in ("net_sales", "profit")]
-    orders = eligible_order_lines(star.lines(by)).groupBy(by, "order_id").agg(has_late_line(), *sums)
+    lines = star.where(is_eligible_order_line()).lines(by)
+    orders = lines.groupBy(by, "order_id").agg(has_late_line(), *sums)
     groups = orders.groupBy(by, "is_late").agg(F.count("*").alias("eligible_orders"), *sums)
     return groups.withColumn("margin", ratio("profit", "net_sales"))
 
 
 def delivery_promise_review(star: Star, target_percent: int = 90) -> DataFrame:
     """Per mode, the orders by days taken, and the shortest promise that meets the target share."""
-    lines = eligible_order_lines(star.lines("shipping_mode")).where(not_null("actual_days"))
     by_days = (
-        lines.groupBy("shipping_mode", "order_id")
+        star.where(is_eligible_order_line() & not_null("actual_days"))
+        .lines("shipping_mode")
+        .groupBy("shipping_mode", "order_id")
         .agg(F.max("actual_days").alias("actual_days"), has_late_line())
         .groupBy("shipping_mode", "actual_days")
         .agg(F.count("*").alias("order_count"), F.sum("is_late").alias("late_orders"))
@@ -57,61 +83,3 @@ def delivery_promise_review(star: Star, target_percent: int = 90) -> DataFrame:
     return by_days.withColumns(
         {"met_share": ratio(met, all_orders), "is_recommended": is_first_to_reach}
     )
-
-
-def late_hotspots(star: Star, per_mode: int = 20) -> DataFrame:
-    """The destinations where each mode fails most.
-
-    They are ranked by the lower confidence limit of their late rate, so that one late order out of
-    one does not outrank ninety out of a hundred.
-    """
-    lanes = summarize(eligible_order_lines(star.fact), ["shipping_id", "geography_id"])
-    scored = (
-        lanes.where(F.col("late_orders") > 0)
-        .withColumn("lower_bound", wilson_lower_bound(F.col("late_orders"), F.col("eligible_orders")))
-        .join(star.tables["dim_geography"], "geography_id")
-    )
-    worst = top_per_group(scored, per_mode, ["shipping_id"], [F.desc("lower_bound"), "geography_id"])
-    return worst.join(star.tables["dim_shipping"], "shipping_id").select(
-        "shipping_id",
-        "position",
-        "shipping_mode",
-        "geography_id",
-        "country",
-        "city",
-        "eligible_orders",
-        "late_orders",
-        "lower_bound",
-    )
-
-
-def late_factor_association(star: Star, factors: Sequence[str] = LATE_FACTORS) -> DataFrame:
-    """How strongly each order attribute goes with lateness: Pearson's chi-square and Cramér's V."""
-    orders = star.orders(*factors).where(F.col("is_eligible") == 1)
-    as_text = orders.select("is_late", *[F.col(name).cast("string") for name in factors])
-    levels = checkpoint(
-        as_text.unpivot("is_late", list(factors), "factor", "level")
-        .where(not_null("level"))
-        .groupBy("factor", "level")
-        .agg(F.count("*").alias("orders"), F.sum("is_late").alias("late"))
-    )
-    overall = levels.groupBy("factor").agg(ratio(F.sum("late"), F.sum("orders")).alias("share"))
-
-    # With two outcomes, a level's two cells of the statistic reduce to this one term.
-    expected = F.col("orders") * F.col("share")
-    term = ratio((F.col("late") - expected) ** 2, expected * (1 - F.col("share")))
-    tested = (
-        levels.join(overall, "factor")
-        .groupBy("factor")
-        .agg(
-            F.sum("orders").alias("order_count"),
-            F.count("*").alias("level_count"),
-            F.when(F.count("*") > 1, F.sum(term)).alias("chi_square"),
-        )
-    )
-    all_factors = orders.sparkSession.tvf.explode(F.lit(list(factors))).toDF("factor")
-    return (
-        side_by_side(all_factors, tested, on=["factor"])
-        .fillna(0, ["order_count", "level_count"])
-        .withColumn("cramers_v", F.sqrt(ratio("chi_square", "order_count")))
-    )

@@ -7,39 +7,19 @@ from orderline.functions.hashing import distinct_sketch
 from orderline.functions.nulls import not_null
 from orderline.functions.numbers import money_total, ratio
 from orderline.functions.times import PERIODS_PER_YEAR, in_calendar, period_start, periods_of
-from orderline.operators.measures import ORDER_COUNTS, add_up, summarize, summarize_rollup
+from orderline.operators.measures import ORDER_COUNTS, add_up, summarize_rollup
 from orderline.warehouse.dimensions import build_dim_date
 from orderline.warehouse.star import Star
 
-# Splits whose squared error is this close to the least count as equally good.
-_TIED_ERROR = 1e-9
-
 
 def period_trend(star: Star) -> DataFrame:
-    """Measures for every period of the calendar, with net sales against the prior period and year."""
-    grains = ["year", "quarter", "month"]
-    lines = star.fact.where(in_calendar("order_date"))
-    dated = lines.withColumns({grain: period_start("order_date", grain) for grain in grains})
-    measures = ["line_count", "net_sales", "profit", *ORDER_COUNTS]
-    observed = (
-        summarize_rollup(dated, grains)
-        .where(F.col("depth") > 0)
-        .select(
-            F.element_at(F.lit(grains), F.col("depth")).alias("grain"),
-            F.coalesce(*reversed(grains)).alias("period_start"),
-            *measures,
-        )
-    )
-    zeros = [F.lit(0).alias(name) for name in measures]
-    calendar = build_dim_date(lines.sparkSession).select(F.inline(periods_of("date")), *zeros)
-    periods = observed.union(calendar).groupBy("grain", "period_start").agg(*add_up(measures))
-
+    """Measures for every period of the calendar, and sales against the prior period and year."""
     in_time = Window.partitionBy("grain").orderBy("period_start")
     year_before = [
         F.when(F.col("grain") == grain, F.lag("net_sales", count).over(in_time))
         for grain, count in PERIODS_PER_YEAR.items()
     ]
-    return periods.select(
+    return _period_totals(star).select(
         "grain",
         "period_start",
         "line_count",
@@ -55,8 +35,8 @@ def period_trend(star: Star) -> DataFrame:
 def seasonality(star: Star) -> DataFrame:
     """Each month of the year's mean net sales, and its index against the mean of all months."""
     months = (
-        star.lines("year", "month")
-        .where(in_calendar("order_date"))
+        star.where(in_calendar("order_date"))
+        .lines("year", "month")
         .groupBy("year", "month")
         .agg(money_total("net_sales").alias("net_sales"))
         .groupBy("month")
@@ -72,50 +52,9 @@ def seasonality(star: Star) -> DataFrame:
     )
 
 
-def lines_per_order_trend(star: Star, *by: str) -> DataFrame:
-    """Per month, lines, orders and their ratios, to tell a change in demand from one in order size."""
-    lines = star.lines(*by).where(not_null("order_id") & in_calendar("order_date"))
-    groups = [*by, "month_start"]
-    return summarize(lines.withColumn("month_start", period_start("order_date")), groups).select(
-        *groups,
-        "line_count",
-        "order_count",
-        "net_sales",
-        ratio("line_count", "order_count").alias("lines_per_order"),
-        ratio("net_sales", "line_count").alias("sales_per_line"),
-        ratio("net_sales", "order_count").alias("sales_per_order"),
-    )
-
-
-def lines_per_order_break(star: Star, min_months: int = 2) -> DataFrame:
-    """Per market, the month that best splits its lines per order into two levels, by least squares."""
-    series = lines_per_order_trend(star, "market").where(not_null("market"))
-    market = Window.partitionBy("market")
-    in_time = market.orderBy("month_start")
-    runs = {
-        "before": in_time.rowsBetween(Window.unboundedPreceding, -1),
-        "after": in_time.rowsBetween(Window.currentRow, Window.unboundedFollowing),
-    }
-    error_before, error_after = [
-        F.var_pop("lines_per_order").over(run) * F.count("*").over(run) for run in runs.values()
-    ]
-    splits = series.select(
-        "market",
-        F.col("month_start").alias("break_month"),
-        *[F.count("*").over(run).alias(f"months_{side}") for side, run in runs.items()],
-        *[F.avg("lines_per_order").over(run).alias(f"mean_{side}") for side, run in runs.items()],
-        (error_before + error_after).alias("error"),
-    ).where(F.least("months_before", "months_after") >= min_months)
-
-    is_best = F.col("error") <= F.min("error").over(market) + _TIED_ERROR
-    split = F.struct("break_month", "months_before", "months_after", "mean_before", "mean_after")
-    best = splits.withColumn("is_best", is_best).where("is_best")
-    return best.groupBy("market").agg(F.min(split).alias("earliest")).select("market", "earliest.*")
-
-
 def monthly_sketches(star: Star) -> DataFrame:
     """Per market and month, the line count and fixed-size sketches of its customers and orders."""
-    lines = star.lines("market").where(not_null("order_date"))
+    lines = star.where(not_null("order_date")).lines("market")
     return lines.groupBy("market", period_start("order_date").alias("month_start")).agg(
         F.count("*").alias("line_count"),
         distinct_sketch("customer_id").alias("customers"),
@@ -131,3 +70,19 @@ def estimates_by_period(sketches: DataFrame) -> DataFrame:
         F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("customer_estimate"),
         F.hll_sketch_estimate(F.hll_union_agg("orders")).alias("order_estimate"),
     )
+
+
+def _period_totals(star: Star) -> DataFrame:
+    """Sums and order counts per `grain` and `period_start`, with zeros for empty periods."""
+    grains = ["year", "quarter", "month"]
+    measures = ["line_count", "net_sales", "profit", *ORDER_COUNTS]
+    lines = star.fact.where(in_calendar("order_date"))
+    dated = lines.withColumns({grain: period_start("order_date", grain) for grain in grains})
+    observed = summarize_rollup(dated, grains, min_depth=1).select(
+        F.element_at(F.lit(grains), F.col("depth")).alias("grain"),
+        F.coalesce(*reversed(grains)).alias("period_start"),
+        *measures,
+    )
+    zeros = [F.lit(0).alias(name) for name in measures]
+    calendar = build_dim_date(lines.sparkSession).select(F.inline(periods_of("date")), *zeros)
+    return observed.union(calendar).groupBy("grain", "period_start").agg(*add_up(measures))

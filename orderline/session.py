@@ -1,11 +1,12 @@
 """The Spark session that jobs run in, and running independent actions side by side in it."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from typing import TypeVar
 
-from pyspark import StorageLevel, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
@@ -36,25 +37,31 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> dict[Item, Result]:
-    """Run one Spark action per item at the same time, so that small jobs fill idle executors.
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run Spark actions at the same time, so that small jobs fill idle executors.
 
     Every action is awaited before the first failure is raised, so none is left writing.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = {
-            item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
-        }
-    return {item: future.result() for item, future in running.items()}
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in running]
+
+
+def map_concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Collection[Item]
+) -> dict[Item, Result]:
+    """`run_concurrently` one action per item, and give each item's result."""
+    results = run_concurrently(spark, *[partial(action, item) for item in items])
+    return dict(zip(items, results, strict=True))
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors while several actions read them. Lost blocks are recomputed."""
-    rows.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    """Compute `rows` and keep them while several actions read them. Lost blocks are recomputed."""
+    rows.persist()
     try:
+        # Actions that run side by side would each compute the blocks that they find missing.
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

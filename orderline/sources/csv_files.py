@@ -2,13 +2,16 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderline.functions.fields import present, typed
 from orderline.operators.frames import normalize_column_names, require_columns
 from orderline.schema import CLEAN_COLUMNS, RAW_COLUMNS, ddl
 from orderline.sources.landed import EXPORT_ENCODING
+from orderline.sources.tables import TableFolder
+
+CLEAN_CSV = "clean_lines"
 
 # Quotes are doubled and backslashes are plain, as in RFC 4180. Spark's defaults would escape with
 # backslashes, trim values and cut times to milliseconds.
@@ -47,7 +50,7 @@ def read_export_csv(
     )
     text = require_columns(normalize_column_names(text), columns)
 
-    def value(name: str, data_type: str):
+    def value(name: str, data_type: str) -> Column:
         field = F.col(name)
         failure = F.raise_error(f"Column {name} holds a value that is no {data_type}")
         return F.coalesce(typed(field, data_type), F.when(present(field).isNotNull(), failure))
@@ -55,12 +58,14 @@ def read_export_csv(
     return text.select(*[value(name, data_type).alias(name) for name, data_type in columns.items()])
 
 
-def write_clean_csv(lines: DataFrame, path: str) -> None:
-    """Write the clean columns as UTF-8 CSV files with a header, replacing earlier ones."""
-    lines.select(*CLEAN_COLUMNS).write.mode("overwrite").options(**_CLEAN_DIALECT).csv(path)
+def write_clean_csv(lines: DataFrame, folder: TableFolder) -> None:
+    """Replace the folder's `clean_lines`: UTF-8 CSV files with a header and the clean columns."""
+    writer = lines.select(*CLEAN_COLUMNS).write.options(**_CLEAN_DIALECT)
+    writer.csv(f"{folder.path}/{CLEAN_CSV}", mode="overwrite")
 
 
-def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_clean_csv(folder: TableFolder) -> DataFrame:
     """Read what `write_clean_csv` wrote. Empty text comes back as null; all else is unchanged."""
-    reader = spark.read.schema(ddl(CLEAN_COLUMNS)).options(**_CLEAN_DIALECT)
+    reader = folder.spark.read.schema(ddl(CLEAN_COLUMNS)).options(**_CLEAN_DIALECT)
+    path = f"{folder.path}/{CLEAN_CSV}"
     return reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST")

@@ -6,26 +6,36 @@ below and bound by header name, all in JVM expressions. For large exports that d
 `orderline.sources.csv_files.read_export_csv` uses the built-in reader.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderline.functions.fields import present, typed
 from orderline.functions.text import normalize_heading
-from orderline.operators.frames import named
-from orderline.schema import RAW_COLUMNS
+from orderline.operators.frames import estimated_bytes, named
+from orderline.schema import LANDED, RAW_COLUMNS
+from orderline.sources.tables import TableFolder
 
 EXPORT_ENCODING = "ISO-8859-1"
 RECORDS_PER_CHUNK = 1000
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# The most that a binary value can hold.
+_MAX_FILE_BYTES = 2 << 30
 
-# Quotes enclose a field only if a separator follows the closing one, so a stray quote spoils no
-# record but its own. All repeats are possessive, which keeps long fields off the stack.
-_QUOTED = r'"(?:[^"]++|"")*+"(?=,|\r?\n|\z)'
-_PLAIN = r"[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
-_FIELD = f"(?>{_QUOTED}|{_PLAIN})"
+# Quotes enclose a field only if they stand at both its ends, so a stray quote spoils no record but
+# its own. Groups repeat possessively, which keeps long fields off the stack.
+_QUOTED = r'(?<![^,\n])"(?>[^"]+|"")*+"(?=,|\r?\n|\z)'
+_FIELD = f"{_QUOTED}|[^,]*"
 _NON_BLANK_LINE_START = r"(?<![^\n])(?![ \t\r]*+(?:\n|\z))"
-_RECORD = f"{_NON_BLANK_LINE_START}{_FIELD}(?:,{_FIELD})*+"
+_RECORD = rf'{_NON_BLANK_LINE_START}(?>[^"\r\n]+|{_QUOTED}|"|\r(?!\n))++'
+
+
+def open_landed(spark: SparkSession, path: str) -> DataFrame:
+    """The landed files in a folder: its table of them if it has one, or else its CSV files."""
+    folder = TableFolder(spark, path)
+    return folder[LANDED] if LANDED in folder else read_landing_folder(spark, path)
 
 
 def read_landing_folder(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
@@ -45,17 +55,16 @@ def check_headers(landed: DataFrame) -> DataFrame:
 
     A file has `passed` if every expected column comes exactly once. Extra columns do no harm.
     """
-    header = F.regexp_substr(_text(), F.lit(_RECORD))
-    headers = _computed_once(landed, ["file_id", "file_name"], names=_names(header))
+    file = ["file_id", "file_name"]
+    headers = _computed_once(landed, file, header=F.regexp_substr(_text(), F.lit(_RECORD)))
     names, expected = F.col("names"), _expected_names()
-    clashing = F.array_intersect(_repeated(names), expected)
-    return headers.select(
-        "file_id",
-        "file_name",
+    repeated = F.filter(names, lambda name, index: F.array_position(names, name) <= index)
+    return _computed_once(headers, file, names=_names(F.col("header"))).select(
+        *file,
         F.size(names).alias("column_count"),
         _listed(F.array_except(expected, names)).alias("missing"),
         _listed(F.array_except(names, expected)).alias("unexpected"),
-        _listed(clashing).alias("clashing"),
+        _listed(F.array_intersect(repeated, expected)).alias("clashing"),
         _is_usable(names).alias("passed"),
     )
 
@@ -76,42 +85,30 @@ def split_records(landed: DataFrame, records_per_chunk: int = RECORDS_PER_CHUNK)
     `record_number` counts a file's non-blank records from 1, after the header. `extra_fields` is
     the record's field count minus the header's. The expected columns follow under their names.
     """
-    records = F.col("records")
-    files = _computed_once(
-        landed, ["file_id"], records=F.regexp_extract_all(_text(), F.lit(_RECORD), 0)
-    )
-    files = _computed_once(files, ["file_id", "records"], names=_names(F.get(records, 0)))
-    files = files.where(_is_usable(F.col("names")) & (F.size(records) > 1))
+    chunks = _chunks(landed, records_per_chunk)
+    # Dealing out the chunks lets many tasks parse one large file. Where every core has more to read
+    # than a file can hold, none can hold up the job, and the shuffle is saved.
+    cores = landed.sparkSession.sparkContext.defaultParallelism
+    if landed.isStreaming or estimated_bytes(landed) < cores * _MAX_FILE_BYTES:
+        chunks = chunks.hint("rebalance", "file_id", "chunk")
 
-    # Finding the record ends is the only work that one task does for a whole file. Chunks of
-    # records are then dealt out, so that a very large file is parsed by many tasks.
-    starts = F.sequence(F.lit(2), F.size(records), F.lit(records_per_chunk))
-    chunks = files.select(
-        "file_id",
-        F.size("names").alias("width"),
-        F.transform(_expected_names(), lambda n: F.array_position("names", n).cast("int") - 1).alias(
-            "places"
-        ),
-        F.transform(starts, lambda start: F.slice(records, start, records_per_chunk)).alias("parts"),
-    )
     layout = ["file_id", "width", "places"]
-    lines = (
-        chunks.select(*layout, F.posexplode_outer("parts").alias("chunk", "records"))
-        .hint("rebalance", "file_id", "chunk")
-        .select(*layout, "chunk", F.posexplode_outer(records).alias("offset", "record"))
-        .withColumn("record_number", F.col("chunk") * records_per_chunk + F.col("offset") + 1)
-    )
+    records = chunks.select(
+        *layout, "chunk", F.posexplode_outer("records").alias("offset", "record")
+    ).withColumn("record_number", F.col("chunk") * records_per_chunk + F.col("offset") + 1)
+    split = _computed_once(records, [*layout, "record_number"], fields=_fields(F.col("record")))
 
-    split = _computed_once(lines, [*layout, "record_number"], fields=_fields(F.col("record")))
-    by_name = {
-        name: F.get("fields", F.get("places", place)) for place, name in enumerate(RAW_COLUMNS)
-    }
-    extra_fields = (F.size("fields") - F.col("width")).alias("extra_fields")
-    return split.select("file_id", "record_number", extra_fields, *named(by_name))
+    fields, places = F.col("fields"), F.col("places")
+    return split.select(
+        "file_id",
+        "record_number",
+        (F.size(fields) - F.col("width")).alias("extra_fields"),
+        *[F.get(fields, places[number]).alias(name) for number, name in enumerate(RAW_COLUMNS)],
+    )
 
 
 def parse_records(landed: DataFrame) -> DataFrame:
-    """`split_records` with typed columns, and a `problem` that is null for a sound record.
+    """`split_records` with the declared types, and a `problem` that is null for a sound record.
 
     A problem names columns but never quotes a value, since values may be personal.
     """
@@ -152,7 +149,28 @@ def set_aside(landed: DataFrame, parsed: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _computed_once(rows: DataFrame, keep: list[str], **costly: Column) -> DataFrame:
+def _chunks(landed: DataFrame, size: int) -> DataFrame:
+    """The `records` of usable files in chunks, with the header's `width` and the `places` in it.
+
+    Finding the record ends is the only work that one task does for a whole file.
+    """
+    records, names = F.col("records"), F.col("names")
+    all_records = F.regexp_extract_all(_text(), F.lit(_RECORD), 0)
+    files = _computed_once(landed, ["file_id"], records=all_records)
+    files = _computed_once(files, files.columns, names=_names(F.get(records, 0)))
+
+    places = F.transform(_expected_names(), lambda name: F.array_position(names, name) - 1)
+    starts = F.sequence(F.lit(2), F.size(records), F.lit(size))
+    usable = files.where(_is_usable(names) & (F.size(records) > 1)).select(
+        "file_id",
+        F.size(names).alias("width"),
+        places.cast("array<int>").alias("places"),
+        F.transform(starts, lambda start: F.slice(records, start, size)).alias("chunks"),
+    )
+    return usable.select("*", F.posexplode_outer("chunks").alias("chunk", "records")).drop("chunks")
+
+
+def _computed_once(rows: DataFrame, keep: Sequence[str], **costly: Column) -> DataFrame:
     """Add columns through a generator, so that later filters do not get a copy of their work."""
     return rows.select(*keep, F.inline(F.array(F.struct(*named(costly)))))
 
@@ -168,7 +186,8 @@ def _fields(record: Column) -> Column:
         return F.when(is_quoted, inner).otherwise(field)
 
     fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(record, ","))
+    has_quotes = record.contains('"')
+    return F.when(has_quotes, F.transform(fields, unquoted)).otherwise(F.split(record, ","))
 
 
 def _names(header: Column) -> Column:
@@ -180,10 +199,6 @@ def _expected_names() -> Column:
     return F.split(F.lit(",".join(RAW_COLUMNS)), ",")
 
 
-def _repeated(names: Column) -> Column:
-    return F.filter(names, lambda name, index: F.array_position(names, name) <= index)
-
-
 def _is_usable(names: Column) -> Column:
     expected = _expected_names()
     known = F.filter(names, lambda name: F.array_contains(expected, name))

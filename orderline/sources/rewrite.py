@@ -40,13 +40,19 @@ def recovered(folder: TableFolder, name: str) -> DataFrame:
     return folder[name]
 
 
+def forget_rewrite(folder: TableFolder, name: str) -> None:
+    """Mark that no rows are pending. Call this before rebuilding a table from other input."""
+    if files.exists(folder.spark, _marker(folder, name)):
+        files.write_marker(folder.spark, _marker(folder, name), "")
+
+
 def _copy_over(folder: TableFolder, name: str, pending: DataFrame, months: Months | None) -> None:
     rows = pending.select(*TABLE_COLUMNS[name])
     if months is None:
         folder.write(name, rows)
     else:
         folder.write_fact_months(months, rows)
-    files.write_marker(folder.spark, _marker(folder, name), "")
+    forget_rewrite(folder, name)
 
 
 def _pending(name: str) -> str:

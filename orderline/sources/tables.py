@@ -55,8 +55,8 @@ class TableFolder:
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return it as read back."""
-        writer = _by_month(rows) if name == FACT else rows.write
-        writer.option("partitionOverwriteMode", "static").parquet(self.location(name), "overwrite")
+        writer = _writer(name, rows).option("partitionOverwriteMode", "static")
+        writer.parquet(self.location(name), "overwrite")
         if name in TABLE_COLUMNS:
             return self[name]
         return self.spark.read.schema(rows.schema).parquet(self.location(name))
@@ -67,8 +67,7 @@ class TableFolder:
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table and return all of it as read back."""
-        writer = _by_month(rows) if name == FACT else rows.write
-        writer.parquet(self.location(name), "append")
+        _writer(name, rows).parquet(self.location(name), "append")
         return self[name]
 
     def write_batch(self, batch_id: int, tables: Mapping[str, DataFrame]) -> None:
@@ -92,7 +91,8 @@ class TableFolder:
     def write_fact_months(self, months: Months, lines: DataFrame) -> None:
         """Make `lines` the whole content of some order months, and leave the others alone."""
         location = self.location(FACT)
-        _by_month(lines).option("partitionOverwriteMode", "dynamic").parquet(location, "overwrite")
+        writer = _writer(FACT, lines).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(location, "overwrite")
         for emptied in set(months) - order_months(lines):
             folder = f"{location}/{_MONTH}={emptied or _NULL_PARTITION}"
             lines.where(F.lit(False)).write.parquet(folder, "overwrite")
@@ -110,8 +110,10 @@ def order_months(lines: DataFrame) -> set[date | None]:
     return {month for (month,) in lines.select(period_start("order_date")).distinct().collect()}
 
 
-def _by_month(lines: DataFrame) -> DataFrameWriter:
+def _writer(name: str, rows: DataFrame) -> DataFrameWriter:
+    if name != FACT:
+        return rows.write
     # Late lines put every month into every task. Rebalancing gathers them into full-sized
     # files, and splits a month that is too large for one task.
-    dated = lines.withColumn(_MONTH, period_start("order_date"))
+    dated = rows.withColumn(_MONTH, period_start("order_date"))
     return dated.hint("rebalance", _MONTH).write.partitionBy(_MONTH)

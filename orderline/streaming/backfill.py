@@ -1,0 +1,45 @@
+"""Feeding stored history through a streaming job, in batches of bounded size."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from orderline.sources import files
+from orderline.sources.workspace import scratch_folder
+from orderline.streaming.running import start
+
+# The deliveries that land before each run of the job.
+_DELIVERIES_PER_RUN = ((0, 1), (2,))
+_MAX_FILES_PER_BATCH = 2000
+
+
+def backfill(rows: DataFrame, job: Callable[[DataFrame], DataStreamWriter]) -> None:
+    """Run a job over a stream of all stored `rows`, unchanged and each one once.
+
+    The rows land in three deliveries, and the job runs as a scheduled one does: it takes what has
+    landed, stops, and resumes from its saved progress for the rest.
+    """
+    spark, schema = rows.sparkSession, rows.schema
+    folder = scratch_folder(spark, "backfill").path
+    delivery = F.pmod(F.monotonically_increasing_id(), sum(map(len, _DELIVERIES_PER_RUN)))
+    rows.withColumn("delivery", delivery).write.parquet(f"{folder}/dealt", partitionBy="delivery")
+
+    def land(number: int) -> None:
+        dealt, landed = f"{folder}/dealt/delivery={number}", f"{folder}/inbox/{number}"
+        if files.exists(spark, dealt):
+            files.move(spark, dealt, landed)
+        else:
+            rows.where(F.lit(False)).write.parquet(landed)
+
+    for deliveries in _DELIVERIES_PER_RUN:
+        for number in deliveries:
+            land(number)
+        delivery_files = len(spark.read.schema(schema).parquet(f"{folder}/inbox/0").inputFiles())
+        batch_files = min(delivery_files, _MAX_FILES_PER_BATCH)
+        # Each state partition costs a commit per batch, so a short history gets few of them.
+        partitions = min(4 * batch_files, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        inbox = spark.readStream.schema(schema).option("maxFilesPerTrigger", batch_files)
+        run = start(spark, job(inbox.parquet(f"{folder}/inbox/*")), state_partitions=partitions)
+        run.awaitTermination()

@@ -9,30 +9,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from orderline.cleaning.steps import clean_order_lines
+from orderline.cleaning.intake import take_in
 from orderline.functions.hashing import row_fingerprint
-from orderline.functions.nulls import not_null
+from orderline.operators.repeats import drop_repeats
 from orderline.schema import FACT, STAGED
 from orderline.session import cached
-from orderline.sources.landed import accepted_records, parse_records, set_aside
-from orderline.sources.rewrite import recovered, rewrite
 from orderline.sources.tables import TableFolder, Tables
-from orderline.streaming.repeats import drop_repeats
 from orderline.streaming.running import for_each_batch
-from orderline.warehouse.dimensions import build_dim_product, greatest_values
 from orderline.warehouse.fact import has_surrogate_keys, to_fact_rows, with_surrogate_keys
+from orderline.warehouse.incremental import upsert_dim_product
 
 
 def files_to_staging(landed: DataFrame, output: TableFolder) -> DataStreamWriter:
     """Append the clean lines of each arriving file to staging, skipping content seen before.
 
-    Files and records that cannot be read are listed in `rejected_files` and `quarantined_records`.
+    What cannot be read is listed in `rejected_files`, `quarantined_records` and `unreadable_times`.
     """
 
     def load(files: DataFrame, batch_id: int) -> None:
-        with cached(files), cached(parse_records(files)) as parsed:
-            lines = clean_order_lines(accepted_records(parsed))
-            output.write_batch(batch_id, {STAGED: lines, **set_aside(files, parsed)})
+        with cached(files), take_in(files) as intake:
+            output.write_batch(batch_id, {STAGED: intake.lines, **intake.findings})
 
     digested = landed.withColumn("digest", F.unhex(F.sha2("content", 256)))
     return for_each_batch(drop_repeats(digested, "digest"), load, output, "files_to_staging")
@@ -42,11 +38,12 @@ def append_fact(staged: DataFrame, dimensions: Tables, output: TableFolder) -> D
     """Append each distinct staged row to a fact table, or to `parked_lines` if it has no keys."""
 
     def load(lines: DataFrame, batch_id: int) -> None:
+        geography, shipping = dimensions["dim_geography"], dimensions["dim_shipping"]
         with cached(lines):
-            keyed = with_surrogate_keys(lines, dimensions["dim_geography"], dimensions["dim_shipping"])
-            loaded = to_fact_rows(keyed.where(has_surrogate_keys()))
+            keyed = with_surrogate_keys(lines, geography, shipping)
+            output.write_batch(batch_id, {FACT: to_fact_rows(keyed.where(has_surrogate_keys()))})
             parked = keyed.where(~has_surrogate_keys()).select(*lines.columns)
-            output.write_batch(batch_id, {FACT: loaded, "parked_lines": parked})
+            output.write_batch(batch_id, {"parked_lines": parked})
 
     marked = staged.select("*", F.inline(F.array(row_fingerprint(staged.columns))))
     distinct = drop_repeats(marked, "high", "low").select(*staged.columns)
@@ -54,11 +51,7 @@ def append_fact(staged: DataFrame, dimensions: Tables, output: TableFolder) -> D
 
 
 def update_dim_product(staged: DataFrame, warehouse: TableFolder) -> DataStreamWriter:
-    """Merge each batch into the stored product dimension, keeping each attribute's greatest value."""
-
-    def merge(lines: DataFrame, batch_id: int) -> None:
-        arrived = build_dim_product(lines.where(not_null("product_card_id")))
-        candidates = recovered(warehouse, "dim_product").unionByName(arrived)
-        rewrite(warehouse, "dim_product", greatest_values(candidates, "product_id"))
-
-    return for_each_batch(staged, merge, warehouse, "update_dim_product")
+    """Merge each batch into the stored products, keeping each attribute's greatest value."""
+    return for_each_batch(
+        staged, lambda lines, _: upsert_dim_product(warehouse, lines), warehouse, "dim_product"
+    )

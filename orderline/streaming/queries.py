@@ -1,4 +1,4 @@
-"""The streaming jobs, fed with the tables in a folder. Each returns its table once all has arrived."""
+"""The streaming jobs, fed with the tables in a folder. Each returns its table at the end."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,20 +6,20 @@ from orderline.schema import FACT, LANDED, PRODUCT_ATTRIBUTES, STAGED
 from orderline.sources.tables import TableFolder
 from orderline.sources.workspace import scratch_folder, working_copy
 from orderline.streaming import loads, totals
-from orderline.streaming.running import replay
+from orderline.streaming.backfill import backfill
 
 
 def stream_files_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging, filled from files as they land, with each file's content loaded exactly once."""
     tables, output = TableFolder(spark, data_dir), scratch_folder(spark, "stream")
-    replay(tables[LANDED], lambda landed: loads.files_to_staging(landed, output))
+    backfill(tables[LANDED], lambda landed: loads.files_to_staging(landed, output))
     return output[STAGED]
 
 
 def stream_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fact filled from arriving staged lines, without redelivered rows or rows that lack keys."""
     tables, output = TableFolder(spark, data_dir), scratch_folder(spark, "stream")
-    replay(tables[STAGED], lambda staged: loads.append_fact(staged, tables, output))
+    backfill(tables[STAGED], lambda staged: loads.append_fact(staged, tables, output))
     return output[FACT]
 
 
@@ -28,7 +28,7 @@ def stream_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = TableFolder(spark, data_dir)
     warehouse = working_copy(tables, "dim_product")
     products = tables[STAGED].select("product_card_id", *PRODUCT_ATTRIBUTES)
-    replay(products, lambda staged: loads.update_dim_product(staged, warehouse))
+    backfill(products, lambda staged: loads.update_dim_product(staged, warehouse))
     return warehouse["dim_product"]
 
 
@@ -36,13 +36,13 @@ def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales and profit per market, with past days corrected when late lines come."""
     tables, output = TableFolder(spark, data_dir), scratch_folder(spark, "stream")
     fact = tables[FACT].select(*totals.DAILY_SALES_INPUT)
-    replay(fact, lambda lines: totals.daily_sales(lines, tables["dim_geography"], output))
+    backfill(fact, lambda lines: totals.daily_sales(lines, tables, output))
     return output["daily_sales"]
 
 
 def stream_service_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The late rate per shipping mode, kept right while an order's lines arrive at different times."""
+    """The late rate per shipping mode, kept right while an order's lines arrive apart."""
     tables, output = TableFolder(spark, data_dir), scratch_folder(spark, "stream")
     fact = tables[FACT].select(*totals.SERVICE_LEVEL_INPUT)
-    replay(fact, lambda lines: totals.service_level(lines, tables["dim_shipping"], output))
+    backfill(fact, lambda lines: totals.service_level(lines, tables, output))
     return output["service_level"]

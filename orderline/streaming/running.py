@@ -1,15 +1,12 @@
-"""Starting streaming jobs, and feeding a stored table through one."""
+"""Starting and resuming streaming jobs."""
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from orderline.sources import files
 from orderline.sources.tables import TableFolder
-from orderline.sources.workspace import scratch_folder
 
 # Repeats and late lines may come at any time, so state never expires. RocksDB keeps it on disk
 # rather than on the heap, and each batch then saves only what it changed.
@@ -18,19 +15,16 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# The deliveries that have landed before each run of a replay.
-_DELIVERIES_PER_RUN = ((0, 1), (2,))
-_MAX_FILES_PER_BATCH = 2000
-
 
 def for_each_batch(
     stream: DataFrame, write: Callable[[DataFrame, int], object], output: TableFolder, name: str
 ) -> DataStreamWriter:
     """A job that hands each micro-batch and its id to `write`, saving its progress in `output`."""
     job = stream.writeStream.foreachBatch(write)
-    return job.option("checkpointLocation", f"{output.path}/progress/{name}")
+    return job.option("checkpointLocation", f"{output.path}/stream_progress/{name}")
 
 
 def start(
@@ -41,8 +35,8 @@ def start(
 ) -> StreamingQuery:
     """Start a job from its saved progress.
 
-    It looks for new input at the interval `every`, such as "5 minutes", or by default takes what has
-    arrived and stops. The first start fixes the number of state partitions for good.
+    It looks for new input at the interval `every`, such as "5 minutes", or by default takes what
+    has arrived and stops. The first start fixes the number of state partitions for good.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     partitions = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
@@ -51,31 +45,6 @@ def start(
         return job.trigger(**trigger).start()
 
 
-def replay(rows: DataFrame, job: Callable[[DataFrame], DataStreamWriter]) -> None:
-    """Feed all stored `rows` through a streaming job, to backfill its tables or to try it out.
-
-    Rows are dealt out in turn to three deliveries, so the lines of an order arrive apart. The job
-    runs as a scheduled one does: it takes two deliveries, stops, and resumes for the third.
-    """
-    spark, schema = rows.sparkSession, rows.schema
-    folder = scratch_folder(spark, "replay").path
-    delivery = F.pmod(F.monotonically_increasing_id(), sum(map(len, _DELIVERIES_PER_RUN)))
-    rows.withColumn("delivery", delivery).write.parquet(f"{folder}/dealt", partitionBy="delivery")
-
-    for deliveries in _DELIVERIES_PER_RUN:
-        for number in deliveries:
-            dealt, landed = f"{folder}/dealt/delivery={number}", f"{folder}/inbox/{number}"
-            if files.exists(spark, dealt):
-                files.move(spark, dealt, landed)
-            else:
-                rows.where(F.lit(False)).write.parquet(landed)
-        delivery_files = len(spark.read.schema(schema).parquet(f"{folder}/inbox/0").inputFiles())
-        batch_files = min(delivery_files, _MAX_FILES_PER_BATCH)
-        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", batch_files)
-        arriving = stream.parquet(f"{folder}/inbox/*")
-        start(spark, job(arriving), state_partitions=2 * delivery_files).awaitTermination()
-
-
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in settings}

@@ -1,7 +1,7 @@
 """Report tables kept current from a stream of fact lines.
 
 Spark's state holds the running totals and counts each batch once, also across restarts. The totals
-are small, so each batch stores all of them. There is no watermark: a line counts however late it is.
+are small, so each batch stores all of them. There is no watermark: a line counts however late.
 """
 
 from pyspark.sql import DataFrame
@@ -10,45 +10,38 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from orderline.functions.nulls import not_null
 from orderline.functions.numbers import money_total, total
-from orderline.operators.measures import eligible_order_lines, with_service_rates
-from orderline.sources.tables import TableFolder
-from orderline.streaming.repeats import drop_repeats
+from orderline.operators.measures import is_eligible_order_line, with_service_rates
+from orderline.operators.repeats import drop_repeats
+from orderline.sources.tables import TableFolder, Tables
 from orderline.streaming.running import for_each_batch
+from orderline.warehouse.star import Star
 
 DAILY_SALES_INPUT = ("order_date", "geography_id", "quantity", "net_sales", "profit")
 SERVICE_LEVEL_INPUT = ("order_id", "shipping_id", "is_cancelled", "is_late")
 
 
-def daily_sales(lines: DataFrame, geography: DataFrame, output: TableFolder) -> DataStreamWriter:
+def daily_sales(lines: DataFrame, dimensions: Tables, output: TableFolder) -> DataStreamWriter:
     """Keep `daily_sales` current: lines, units, net sales and profit per order day and market."""
-    markets = geography.select("geography_id", "market")
-    totals = (
-        lines.where(not_null("order_date"))
-        .join(markets, "geography_id", "left")
-        .groupBy("order_date", "market")
-        .agg(
-            F.count("*").alias("line_count"),
-            total("quantity").alias("units"),
-            money_total("net_sales").alias("net_sales"),
-            money_total("profit").alias("profit"),
-        )
+    dated = Star(dimensions, lines).where(not_null("order_date")).lines("market")
+    totals = dated.groupBy("order_date", "market").agg(
+        F.count("*").alias("line_count"),
+        total("quantity").alias("units"),
+        money_total("net_sales").alias("net_sales"),
+        money_total("profit").alias("profit"),
     )
     return _keep_stored(totals, output, "daily_sales")
 
 
-def service_level(lines: DataFrame, shipping: DataFrame, output: TableFolder) -> DataStreamWriter:
+def service_level(lines: DataFrame, dimensions: Tables, output: TableFolder) -> DataStreamWriter:
     """Keep `service_level` current: eligible, late and on-time orders per shipping mode.
 
     Every eligible line says that its order exists, and a late one also that it is late. Each of the
     two statements is counted the first time that it is made. So a line that comes much later can
     turn its order late, and the order is still counted once.
     """
-    says_late = F.when(F.col("is_late") == 1, F.lit([False, True])).otherwise(F.lit([False]))
-    statements = (
-        eligible_order_lines(lines)
-        .join(shipping, "shipping_id", "left")
-        .select("shipping_mode", "order_id", F.explode(says_late).alias("says_late"))
-    )
+    eligible = Star(dimensions, lines).where(is_eligible_order_line()).lines("shipping_mode")
+    said = F.when(F.col("is_late") == 1, F.lit([False, True])).otherwise(F.lit([False]))
+    statements = eligible.select("shipping_mode", "order_id", F.explode(said).alias("says_late"))
     counts = (
         drop_repeats(statements, *statements.columns)
         .groupBy("shipping_mode")

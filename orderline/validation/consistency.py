@@ -1,14 +1,13 @@
 """Whether rows agree with themselves and with the other rows of their order or customer."""
 
-import operator
 from collections.abc import Sequence
 from decimal import Decimal
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderline.functions import indicators
+from orderline.functions.hashing import row_hash
 from orderline.functions.indicators import flag, holds
 from orderline.functions.nulls import not_null
 from orderline.functions.numbers import ratio
@@ -64,19 +63,21 @@ def indicator_consistency(fact: DataFrame) -> DataFrame:
     return aggregate_to_rows(without_nan(fact), map(mismatches, expected))
 
 
-def order_line_conflicts(fact: DataFrame, attributes: Sequence[str] = ORDER_ATTRIBUTES) -> DataFrame:
+def order_line_conflicts(
+    fact: DataFrame, attributes: Sequence[str] = ORDER_ATTRIBUTES
+) -> DataFrame:
     """One row per order and attribute on which its lines hold more than one non-null value.
 
-    Counting distinct values is costly and few orders need it. So a first pass finds the orders in
-    which some attribute's least and greatest value differ, and only their lines are counted.
+    Counting distinct values is costly and few orders need it. So a first pass finds the orders
+    whose lines do not all hash alike, and only their lines are counted.
     """
     lines = fact.where(not_null("order_id"))
-    varies = reduce(operator.or_, [F.min(name) != F.max(name) for name in attributes])
+    varies = F.min(row_hash(attributes)) != F.max(row_hash(attributes))
     orders = lines.groupBy("order_id").agg(F.count("*").alias("line_count"), varies.alias("varies"))
     suspects = materialize(orders.where("varies").drop("varies"), "conflicting_orders")
 
     counts = (
-        lookup(lines, suspects, ["order_id"], "inner", spread_by="line_id")
+        lookup(lines, suspects, ["order_id"], "inner")
         .groupBy("order_id", "line_count")
         .agg(*[F.count_distinct(name).alias(name) for name in attributes])
         .unpivot(["order_id", "line_count"], list(attributes), "attribute", "distinct_values")

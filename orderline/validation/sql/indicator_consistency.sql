@@ -6,7 +6,7 @@ WITH agreement AS (
            delay_days IS NOT DISTINCT FROM actual_days - scheduled_days AS delay_days,
            coalesce(abs(net_sales - due_net) <= 0.01, coalesce(net_sales, due_net) IS NULL) AS net_sales,
            coalesce(abs(stored - due_margin) <= 0.0001, coalesce(stored, due_margin) IS NULL) AS margin
-    FROM (SELECT *, gross_sales - discount AS due_net, nullif(margin, 'NaN') AS stored,
+    FROM (SELECT *, gross_sales - discount AS due_net, if(isnan(margin), NULL, margin) AS stored,
                  profit::DOUBLE / nullif(net_sales, 0)::DOUBLE AS due_margin
           FROM fact_order_lines)
 )

@@ -50,7 +50,15 @@ def validate_star(tables: Tables, output: TableFolder) -> DataFrame:
         "status_distribution": lambda: status_distribution(Star(tables)),
     }
     stored = map_concurrently(output.spark, lambda n: output.write(n, reports[n]()), reports)
+    return output.write("verdicts", _judge(stored))
 
+
+def failed_checks(verdicts: DataFrame) -> list[str]:
+    """The names of the checks that did not pass."""
+    return sorted(verdict.check_name for verdict in verdicts.where(~F.col("passed")).collect())
+
+
+def _judge(stored: Tables) -> DataFrame:
     def gap(measure: str) -> Column:
         return total(F.when(F.col("side") == "staging", F.col(measure)).otherwise(-F.col(measure)))
 
@@ -64,10 +72,10 @@ def validate_star(tables: Tables, output: TableFolder) -> DataFrame:
         "referential_integrity": {check: orphans(name) for check, name in _ORPHAN_CHECKS.items()},
         "date_consistency": {check: total(count) for check, count in _DATE_CHECKS.items()},
     }
-    verdicts = stack(
-        _verdicts(block, stored[name], checks) for block, (name, checks) in enumerate(blocks.items(), 1)
+    return stack(
+        _verdicts(block, stored[name], checks)
+        for block, (name, checks) in enumerate(blocks.items(), 1)
     )
-    return output.write("verdicts", verdicts)
 
 
 def _verdicts(block: int, figures: DataFrame, checks: dict[str, Column]) -> DataFrame:

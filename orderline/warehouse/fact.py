@@ -1,7 +1,5 @@
 """The order-line fact, and its reduction to one row per order."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +8,8 @@ from orderline.functions.nulls import not_null
 from orderline.functions.numbers import money_total, to_money, total
 from orderline.operators.frames import renamed
 from orderline.operators.joins import lookup
-from orderline.schema import DESTINATION_ATTRIBUTES, FACT_COLUMNS, SHIPPING_ATTRIBUTES
+from orderline.operators.measures import is_eligible
+from orderline.schema import DESTINATION_ATTRIBUTES, FACT_COLUMNS, SHIPPING_ATTRIBUTES, STAR_KEYS
 
 # The staged columns by which a line finds its row in each dimension with a surrogate key.
 NATURAL_KEYS = {"dim_geography": DESTINATION_ATTRIBUTES, "dim_shipping": SHIPPING_ATTRIBUTES}
@@ -33,26 +32,22 @@ def with_surrogate_keys(
     staging: DataFrame, geography: DataFrame, shipping: DataFrame, null_safe: bool = False
 ) -> DataFrame:
     """Add `geography_id` and `shipping_id` to every staged row; null where there is no match."""
-
-    def add_key(lines: DataFrame, members: DataFrame, key: str, names: Mapping[str, str]):
-        # Structs compare null as equal to null, so dropping members with a null decides the matter.
-        members = members if null_safe else members.where(not_null(*names.values()))
-        member = F.struct(*renamed(names)).alias("_member")
-        return lookup(
-            lines.select("*", member),
-            members.select(key, F.struct(*names.values()).alias("_member")),
-            ["_member"],
-            spread_by="order_item_id",
-            keys_like=staging.select(member),
+    keyed = staging
+    for name, members in {"dim_geography": geography, "dim_shipping": shipping}.items():
+        attributes = NATURAL_KEYS[name].values()
+        # Structs compare null as equal to null, so the members with a null decide the matter.
+        matchable = members if null_safe else members.where(not_null(*attributes))
+        keys = matchable.select(STAR_KEYS[name], F.struct(*attributes).alias("_member"))
+        member = F.struct(*renamed(NATURAL_KEYS[name])).alias("_member")
+        keyed = lookup(
+            keyed.select("*", member), keys, ["_member"], keys_like=staging.select(member)
         ).drop("_member")
-
-    located = add_key(staging, geography, "geography_id", DESTINATION_ATTRIBUTES)
-    return add_key(located, shipping, "shipping_id", SHIPPING_ATTRIBUTES)
+    return keyed
 
 
 def has_surrogate_keys() -> Column:
     """Whether `with_surrogate_keys` found both."""
-    return F.col("geography_id").isNotNull() & F.col("shipping_id").isNotNull()
+    return not_null("geography_id", "shipping_id")
 
 
 def null_lookup_columns() -> Column:
@@ -89,7 +84,7 @@ def build_order_grain(fact: DataFrame) -> DataFrame:
     Where lines disagree, an order takes the smallest value of each descriptive column. Its sums
     cover all its lines; its delivery data are the greatest among those that are not cancelled.
     """
-    eligible = F.col("is_cancelled") == 0
+    eligible = is_eligible()
     described_by = ("customer_id", "geography_id", "shipping_id", "payment_type", "order_date")
     delivery = ("ship_date", "actual_days", "scheduled_days")
     return (

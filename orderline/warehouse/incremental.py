@@ -1,24 +1,32 @@
 """Keeping a stored star current without rebuilding it.
 
-Every job here leaves the same tables when it is run again, also after a stop at any point. One
-job at a time may write to a warehouse.
+Every job here leaves the same tables when it is run again, also after a stop. One job at a time
+may write to a warehouse.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderline.functions.hashing import row_fingerprint
+from orderline.functions.nulls import not_null
 from orderline.operators.joins import lookup
+from orderline.operators.repeats import repeated_keys
 from orderline.schema import CUSTOMER_ATTRIBUTES, FACT, STAR_KEYS
-from orderline.session import map_concurrently
+from orderline.session import run_concurrently
 from orderline.sources.rewrite import recovered, rewrite
 from orderline.sources.tables import TableFolder, order_months
 from orderline.sources.workspace import materialize
-from orderline.warehouse.dimensions import distinct_members, number_members
+from orderline.warehouse import dimensions
 from orderline.warehouse.fact import NATURAL_KEYS, build_fact, null_lookup_columns
 from orderline.warehouse.history import latest_descriptions
 
 
+def update_star(warehouse: TableFolder, staging: DataFrame) -> DataFrame:
+    """Merge staged lines into all dimensions and then the fact. Returns the fact's changes."""
+    upsert_dim_customer(warehouse, staging)
+    upsert_dim_product(warehouse, staging)
+    return merge_fact_lines(warehouse, staging)
+
+
 def upsert_dim_customer(warehouse: TableFolder, staging: DataFrame) -> DataFrame:
     """Overwrite each stored customer with the attributes of their latest line, adding new ones.
 
@@ -40,16 +48,23 @@ def upsert_dim_customer(warehouse: TableFolder, staging: DataFrame) -> DataFrame
     return rewrite(warehouse, "dim_customer", upserted)
 
 
+def upsert_dim_product(warehouse: TableFolder, staging: DataFrame) -> DataFrame:
+    """Merge staged lines into the stored products, keeping each attribute's greatest value."""
+    arrived = dimensions.build_dim_product(staging.where(not_null("product_card_id")))
+    candidates = recovered(warehouse, "dim_product").unionByName(arrived)
+    return rewrite(warehouse, "dim_product", dimensions.greatest_values(candidates, "product_id"))
+
+
 def extend_dimension(warehouse: TableFolder, name: str, staging: DataFrame) -> DataFrame:
     """Append the unknown members to `dim_geography` or `dim_shipping`, keeping all stored keys.
 
     Returns the dimension as read back, with `is_new` on the members that this call added.
     """
-    key, attributes = STAR_KEYS[name], NATURAL_KEYS[name]
-    stored = warehouse[name]
+    key, stored = STAR_KEYS[name], warehouse[name]
     last_key = stored.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
-    unknown = distinct_members(staging, attributes).subtract(stored.select(*attributes.values()))
-    added = number_members(unknown, key).withColumn(key, F.col(key) + last_key)
+    staged = dimensions.distinct_members(staging, NATURAL_KEYS[name])
+    unknown = dimensions.number_members(staged.subtract(stored.select(*staged.columns)), key)
+    added = unknown.withColumn(key, F.col(key) + last_key)
     return warehouse.append(name, added).withColumn("is_new", F.col(key) > last_key)
 
 
@@ -59,46 +74,48 @@ def merge_fact_lines(warehouse: TableFolder, staging: DataFrame) -> DataFrame:
     Both surrogate-key dimensions are extended first. Lines that cannot be merged go to the table
     `quarantined_lines`. Returns each merged `line_id` with its `change`: replaced or inserted.
     """
-    judged = with_merge_problem(staging)
-
-    def prepare(table: str) -> DataFrame:
-        if table in NATURAL_KEYS:
-            return extend_dimension(warehouse, table, staging)
-        return warehouse.write(table, judged.where(F.col("reason").isNotNull()).distinct())
-
-    stored = map_concurrently(warehouse.spark, prepare, [*NATURAL_KEYS, "quarantined_lines"])
+    judged, geography, shipping = run_concurrently(
+        warehouse.spark,
+        lambda: _with_merge_problem(staging),
+        lambda: extend_dimension(warehouse, "dim_geography", staging),
+        lambda: extend_dimension(warehouse, "dim_shipping", staging),
+    )
+    unsound = judged.where(not_null("reason")).select(*staging.columns, "reason")
     sound = judged.where(F.isnull("reason"))
-    lines = build_fact(sound, stored["dim_geography"], stored["dim_shipping"]).distinct()
-    return upsert_fact(warehouse, materialize(lines, "incoming_lines"))
 
-
-def with_merge_problem(staging: DataFrame) -> DataFrame:
-    """Add the `reason` why a staged row cannot be merged, null if it can. Exact repeats can."""
-    fingerprint = row_fingerprint(staging.columns).alias("fingerprint")
-    versions = staging.select("order_item_id", fingerprint).select("order_item_id", "fingerprint.*")
-    counted = versions.distinct().groupBy("order_item_id").agg(F.count("*").alias("versions"))
-    conflicting = materialize(counted.where(F.col("versions") > 1), "conflicting_line_ids")
-    reason = (
-        F.when(F.isnull("order_item_id"), "no line id")
-        .when(F.col("versions").isNotNull(), "conflicting versions of the line")
-        .when(null_lookup_columns() != "", F.concat(F.lit("null in "), null_lookup_columns()))
+    # Only the few lines that come more than once need the shuffle that removes repeats.
+    single = build_fact(sound.where(F.isnull("versions")), geography, shipping)
+    repeated = build_fact(sound.where(not_null("versions")), geography, shipping)
+    lines, _ = run_concurrently(
+        warehouse.spark,
+        lambda: materialize(single.union(repeated.distinct()), "incoming_lines"),
+        lambda: warehouse.write("quarantined_lines", unsound.distinct()),
     )
-    marked = lookup(staging, conflicting, ["order_item_id"], spread_by="order_id")
-    return marked.select(*staging.columns, reason.alias("reason"))
+    return upsert_fact(warehouse, lines)
 
 
 def upsert_fact(warehouse: TableFolder, lines: DataFrame) -> DataFrame:
     """Let each of `lines`, unique by id, replace all stored fact rows with its id."""
     ids = lines.select("line_id")
-    stored = recovered(warehouse, FACT)
-    superseded = lookup(stored, ids, ["line_id"], "left_semi", spread_by="order_id")
-    superseded = materialize(superseded.select("line_id", "order_date").distinct(), "superseded")
+    stored = recovered(warehouse, FACT).select("line_id", "order_date")
+    superseded = materialize(lookup(stored, ids, ["line_id"], "left_semi").distinct(), "superseded")
 
     # A restated line may move to another month, so both its old and its new month are rewritten.
     months = order_months(superseded.select("order_date").union(lines.select("order_date")))
-    touched = warehouse.read_fact_months(months)
-    kept = lookup(touched, ids, ["line_id"], "left_anti", spread_by="order_id")
+    kept = lookup(warehouse.read_fact_months(months), ids, ["line_id"], "left_anti")
     rewrite(warehouse, FACT, kept.unionByName(lines), months)
 
     replaced = superseded.select("line_id", F.lit("replaced").alias("change")).distinct()
     return ids.join(replaced, "line_id", "left").fillna("inserted", "change")
+
+
+def _with_merge_problem(staging: DataFrame) -> DataFrame:
+    """Add the `reason` why a row cannot be merged, and its id's `versions` if that is repeated."""
+    repeats = repeated_keys(staging, "order_item_id").select("order_item_id", "versions")
+    reason = (
+        F.when(F.isnull("order_item_id"), "no line id")
+        .when(F.col("versions") > 1, "conflicting versions of the line")
+        .when(null_lookup_columns() != "", F.concat(F.lit("null in "), null_lookup_columns()))
+    )
+    marked = lookup(staging, materialize(repeats, "repeated_line_ids"), ["order_item_id"])
+    return marked.withColumn("reason", reason)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderline.operators.joins import lookup
 from orderline.schema import FACT, STAGED
-from orderline.session import map_concurrently
+from orderline.session import run_concurrently
 from orderline.sources.tables import TableFolder
 from orderline.sources.workspace import materialize, working_copy
 from orderline.warehouse import dimensions, fact, history, incremental, spellings
@@ -44,9 +44,12 @@ def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order-line fact, with the keys of dimensions built from the same staged lines."""
     staging = _staging(spark, data_dir)
-    builders = [dimensions.build_dim_geography, dimensions.build_dim_shipping]
-    built = map_concurrently(spark, lambda build: materialize(build(staging), "members"), builders)
-    return fact.build_fact(staging, *built.values())
+    geography, shipping = run_concurrently(
+        spark,
+        lambda: materialize(dimensions.build_dim_geography(staging), "dim_geography"),
+        lambda: materialize(dimensions.build_dim_shipping(staging), "dim_shipping"),
+    )
+    return fact.build_fact(staging, geography, shipping)
 
 
 def build_order_grain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +63,7 @@ def customer_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def destination_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Destinations grouped with the other spellings of their city, and each group's main spelling."""
+    """Destinations grouped with the other spellings of their city, and the main spelling."""
     tables = TableFolder(spark, data_dir)
     return spellings.destination_spelling_groups(tables["dim_geography"], tables[STAGED])
 
@@ -83,7 +86,7 @@ def merge_fact_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = TableFolder(spark, data_dir)
     warehouse = working_copy(tables, FACT, "dim_geography", "dim_shipping")
     changes = warehouse.write("changes", incremental.merge_fact_lines(warehouse, tables[STAGED]))
-    merged = lookup(warehouse[FACT], changes, ["line_id"], spread_by="order_id")
+    merged = lookup(warehouse[FACT], changes, ["line_id"])
     return merged.fillna("kept", "change")
 
 

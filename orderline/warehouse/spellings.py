@@ -1,4 +1,4 @@
-"""Destinations that are spellings of one city, and so split the geography dimension and its rates."""
+"""Destinations that are spellings of one city, and so split the dimension and its rates."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,8 +19,8 @@ def destination_spelling_groups(geography: DataFrame, staging: DataFrame) -> Dat
     """Every complete destination, stored or staged, with the size and main city of its group.
 
     Two cities of the same state are linked if they differ, case aside, by at most one inserted,
-    deleted or replaced character. A group is all that is connected by links. Its `main_city` is the
-    spelling with the most staged lines.
+    deleted or replaced character. A group is all that is connected by links. Its `main_city` is
+    the spelling with the most staged lines.
     """
     staged = staging.select(*renamed(DESTINATION_ATTRIBUTES), F.lit(1).alias("lines"))
     destinations = checkpoint(
@@ -38,7 +38,7 @@ def destination_spelling_groups(geography: DataFrame, staging: DataFrame) -> Dat
     groups = grouped.groupBy("root").agg(
         F.count("*").alias("group_size"), busiest["city"].alias("main_city")
     )
-    named = lookup(grouped, materialize(groups, "spelling_groups"), ["root"], spread_by="city")
+    named = lookup(grouped, materialize(groups, "spelling_groups"), ["root"])
     return named.select(*_NAMES, "line_count", "group_size", "main_city")
 
 
@@ -46,15 +46,16 @@ def _one_edit_links(spellings: DataFrame) -> DataFrame:
     """Links that connect all spellings within one edit, found without comparing any two.
 
     A spelling yields one pattern per place where a wildcard can replace a character or be inserted:
-    `ab` yields `*b`, `a*`, `*ab`, `a*b` and `ab*`. Two spellings are within one edit exactly if they
-    share a pattern, and linking each to the pattern's first spelling connects them all.
+    `ab` yields `*b`, `a*`, `*ab`, `a*b` and `ab*`. Two spellings are within one edit exactly if
+    they share a pattern, and linking each to the pattern's first spelling connects them all.
     """
     spelling, place = F.col("spelling"), F.col("place")
     patterns = (
         spellings.withColumn("place", F.explode(F.sequence(F.lit(0), F.length(spelling))))
         .withColumn("resumes", F.explode(F.array(place, place + 1)))
         .where(F.col("resumes") <= F.length(spelling))
-        .withColumns({"head": F.left(spelling, place), "tail": F.substr(spelling, F.col("resumes") + 1)})
+        .withColumn("head", F.left(spelling, place))
+        .withColumn("tail", F.substr(spelling, F.col("resumes") + 1))
         .select("node", row_fingerprint([*_STATE, "head", "tail"]).alias("pattern"))
     )
     # The spellings of a pattern differ in one character, so the alphabet bounds their number.

@@ -1,8 +1,8 @@
 """Reading the star: fact rows with just the dimension attributes that a report names."""
 
-from functools import cached_property
+from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderline.operators.joins import lookup
@@ -28,54 +28,54 @@ DIMENSION_ATTRIBUTES = {
 
 
 class Star:
-    """The fact and its dimensions. A table is opened only when something is asked of it."""
+    """The fact and its dimensions. A dimension is opened only when an attribute needs it."""
 
-    def __init__(self, tables: Tables):
+    def __init__(self, tables: Tables, fact: DataFrame | None = None):
         self.tables = tables
+        self.fact = tables[FACT] if fact is None else fact
 
-    @cached_property
-    def fact(self) -> DataFrame:
-        """The order lines."""
-        return self.tables[FACT]
+    def where(self, condition: Column) -> Star:
+        """The same star with only the order lines that meet a condition."""
+        return Star(self.tables, self.fact.where(condition))
 
     def lines(self, *attributes: str) -> DataFrame:
-        """All order lines, with `attributes`."""
+        """The order lines, with `attributes`."""
         return self.describe(self.fact, *attributes)
 
-    def orders(self, *attributes: str) -> DataFrame:
-        """One row per order, with `attributes`."""
-        return self.describe(build_order_grain(self.fact), *attributes)
+    def orders(self) -> DataFrame:
+        """One row per order."""
+        return build_order_grain(self.fact)
 
-    def describe(self, rows: DataFrame, *attributes: str) -> DataFrame:
+    def describe(self, rows: DataFrame, *attributes: str, hot_keys: bool = True) -> DataFrame:
         """Add dimension or calendar attributes to rows that hold the fact's keys.
 
         No row is lost or repeated: a key without a dimension row gives nulls. Attributes that the
-        rows already have are left as they are.
+        rows already have are left as they are. Rows that were summed up per key have no `hot_keys`
+        left, and saying so saves looking for them.
         """
-        present = rows.columns
-        wanted = [name for name in attributes if name not in present]
+        wanted = [name for name in attributes if name not in rows.columns]
         for dimension, columns in DIMENSION_ATTRIBUTES.items():
             selected = [F.col(columns[name]).alias(name) for name in wanted if name in columns]
-            if selected:
-                key = STAR_KEYS[dimension]
-                rows = self._join(rows, self.tables[dimension].select(key, *selected), key)
-                wanted = [name for name in wanted if name not in columns]
-        if not wanted:
-            return rows
-
-        calendar = date_attributes("order_date")
-        unknown = [name for name in wanted if name not in calendar]
-        if unknown:
-            raise ValueError(f"The star has no attribute {', '.join(unknown)}")
-        return rows.withColumns({name: calendar[name] for name in wanted})
-
-    def _join(self, rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
-        # Rows that were summed up beyond the order have no hot key left to spread.
-        if "order_id" not in rows.columns:
-            return rows.join(members, key, "left")
-        return lookup(rows, members, [key], spread_by="order_id", keys_like=self.fact)
+            if not selected:
+                continue
+            key = STAR_KEYS[dimension]
+            members = self.tables[dimension].select(key, *selected)
+            if hot_keys:
+                rows = lookup(rows, members, [key], keys_like=self.fact)
+            else:
+                rows = rows.join(members, key, "left")
+            wanted = [name for name in wanted if name not in columns]
+        return _with_calendar(rows, wanted) if wanted else rows
 
 
 def open_star(spark: SparkSession, path: str) -> Star:
     """The star that is stored in a folder."""
     return Star(TableFolder(spark, path))
+
+
+def _with_calendar(rows: DataFrame, attributes: list[str]) -> DataFrame:
+    calendar = date_attributes("order_date")
+    unknown = [name for name in attributes if name not in calendar]
+    if unknown:
+        raise ValueError(f"The star has no attribute {', '.join(unknown)}")
+    return rows.withColumns({name: calendar[name] for name in attributes})

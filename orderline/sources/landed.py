@@ -23,6 +23,7 @@ RECORDS_PER_CHUNK = 1000
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # The most that a binary value can hold.
 _MAX_FILE_BYTES = 2 << 30
+_BYTES_PER_TASK = 32 << 20
 
 # Quotes enclose a field only if they stand at both its ends, so a stray quote spoils no record but
 # its own. Groups repeat possessively, which keeps long fields off the stack.
@@ -85,13 +86,7 @@ def split_records(landed: DataFrame, records_per_chunk: int = RECORDS_PER_CHUNK)
     `record_number` counts a file's non-blank records from 1, after the header. `extra_fields` is
     the record's field count minus the header's. The expected columns follow under their names.
     """
-    chunks = _chunks(landed, records_per_chunk)
-    # Dealing out the chunks lets many tasks parse one large file. Where every core has more to read
-    # than a file can hold, none can hold up the job, and the shuffle is saved.
-    cores = landed.sparkSession.sparkContext.defaultParallelism
-    if landed.isStreaming or estimated_bytes(landed) < cores * _MAX_FILE_BYTES:
-        chunks = chunks.hint("rebalance", "file_id", "chunk")
-
+    chunks = _dealt_out(_chunks(landed, records_per_chunk), landed)
     layout = ["file_id", "width", "places"]
     records = chunks.select(
         *layout, "chunk", F.posexplode_outer("records").alias("offset", "record")
@@ -170,6 +165,19 @@ def _chunks(landed: DataFrame, size: int) -> DataFrame:
     return usable.select("*", F.posexplode_outer("chunks").alias("chunk", "records")).drop("chunks")
 
 
+def _dealt_out(chunks: DataFrame, landed: DataFrame) -> DataFrame:
+    """Spread the chunks evenly, so that many tasks parse one large file.
+
+    Where every core has more to read than a file can hold, no file can hold up the job, and the
+    shuffle is saved.
+    """
+    cores = landed.sparkSession.sparkContext.defaultParallelism
+    size = 0 if landed.isStreaming else estimated_bytes(landed)
+    if size >= cores * _MAX_FILE_BYTES:
+        return chunks
+    return chunks.repartition(max(cores, size // _BYTES_PER_TASK), "file_id", "chunk")
+
+
 def _computed_once(rows: DataFrame, keep: Sequence[str], **costly: Column) -> DataFrame:
     """Add columns through a generator, so that later filters do not get a copy of their work."""
     return rows.select(*keep, F.inline(F.array(F.struct(*named(costly)))))

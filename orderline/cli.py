@@ -16,14 +16,14 @@ from orderline.models import predictions
 from orderline.plans import export, publish, refresh, report_tables, staging
 from orderline.plans.progress import Progress
 from orderline.queries import QUERIES
-from orderline.schema import STAGED
+from orderline.schema import FACT, STAGED
 from orderline.session import build_session
 from orderline.sources.csv_files import read_clean_csv, read_export_csv
 from orderline.sources.jdbc import Database
 from orderline.sources.landed import open_landed, read_landing_folder
 from orderline.sources.tables import TableFolder
 from orderline.sources.workspace import materialize
-from orderline.streaming import loads, running
+from orderline.streaming import loads, running, totals
 from orderline.validation import suite
 from orderline.warehouse.incremental import update_star
 from orderline.warehouse.star import open_star
@@ -32,6 +32,13 @@ log = logging.getLogger(__name__)
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
+# Streaming jobs that need the dimensions, and the table that each one follows.
+_FOLLOWERS = {
+    "fact": (STAGED, loads.append_fact),
+    "daily-sales": (FACT, totals.daily_sales),
+    "service-level": (FACT, totals.service_level),
+}
+
 _ARGUMENTS = {
     "export": {"help": "folder of landed CSV files"},
     "warehouse": {"help": "folder of the clean lines, staging and the star"},
@@ -39,6 +46,8 @@ _ARGUMENTS = {
     "tables": {"help": "folder of Parquet tables"},
     "output": {"help": "folder to write to"},
     "model": {"help": "folder that the train command wrote to"},
+    "inbox": {"help": "folder of the table that is followed"},
+    "job": {"choices": _FOLLOWERS, "help": "what to keep current"},
     "target": {"choices": sorted(predictions.TARGETS), "help": "what to predict"},
     "name": {"choices": QUERIES, "metavar": "name", "help": "a name that --list shows"},
     "--namespace": {"help": "catalog namespace or database schema (default: %(default)s)"},
@@ -97,6 +106,7 @@ def _parser() -> argparse.ArgumentParser:
     add("bulk-refresh", _bulk_refresh, "export", "warehouse", "--run-id", "--multi-line")
     add("merge", _merge, "clean", "warehouse")
     add("watch", _watch, "export", "output", "--every")
+    add("follow", _follow, "job", "inbox", "warehouse", "output", "--every")
     add("train", _train, "target", "warehouse", "output")
     add("score", _score, "target", "model", "warehouse", "output")
     add("query", _query, "name", "tables", "--output")
@@ -177,6 +187,14 @@ def _watch(spark: SparkSession, call: Namespace) -> None:
     running.start(spark, job, call.every).awaitTermination()
 
 
+def _follow(spark: SparkSession, call: Namespace) -> None:
+    """Run a streaming job on the lines that were added to a table since the last call."""
+    inbox, warehouse = TableFolder(spark, call.inbox), TableFolder(spark, call.warehouse)
+    table, build_job = _FOLLOWERS[call.job]
+    job = build_job(inbox.read_stream(table), warehouse, TableFolder(spark, call.output))
+    running.start(spark, job, call.every).awaitTermination()
+
+
 def _train(spark: SparkSession, call: Namespace) -> DataFrame:
     """Fit an order model, test it on later orders and store it in a new folder."""
     output = TableFolder(spark, call.output)

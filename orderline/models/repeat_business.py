@@ -21,7 +21,7 @@ from orderline.reports.retention import HORIZON_DAYS, customer_orders, followed_
 from orderline.sources.workspace import materialize
 from orderline.warehouse.star import Star
 
-MATCHED_ON = ("shipping_id", "market", "year", "quarter", "recent_activity")
+MATCHED_ON = ("shipping_id", "market", "year", "quarter", "orders_that_day", "recent_activity")
 
 # One customer's purchases are not independent, so the standard error comes from the spread between
 # groups of whole customers.
@@ -76,7 +76,7 @@ def delay_effect_on_retention(
 
 
 def _followed_purchases(star: Star, horizon_days: int) -> DataFrame:
-    """Delivered purchases with what came before (`recent_activity`) and after (`next_sales`)."""
+    """Delivered purchases, with the order days of the year up to them and the next one's sales."""
     days = (
         customer_orders(star)
         .groupBy("customer_id", "order_date")
@@ -84,11 +84,11 @@ def _followed_purchases(star: Star, horizon_days: int) -> DataFrame:
             *[F.min(name).alias(name) for name in ("shipping_id", "geography_id")],
             *[F.max(name).alias(name) for name in ("is_eligible", "is_late")],
             F.sum("net_sales").cast("double").alias("net_sales"),
+            _doubling_band(F.count("*")).alias("orders_that_day"),
         )
     )
     in_time = Window.partitionBy("customer_id").orderBy(F.unix_date("order_date"))
-    # Order days in the year before, in bands that double: 0, 1 to 2, 3 to 6 and so on.
-    recent_activity = F.floor(F.log2(1 + F.count("*").over(in_time.rangeBetween(-365, -1))))
+    recent_activity = _doubling_band(F.count("*").over(in_time.rangeBetween(-365, 0)))
     days = materialize(days, "customer_days").withColumns(
         {"recent_activity": recent_activity, "next_sales": F.lead("net_sales").over(in_time)}
     )
@@ -96,6 +96,11 @@ def _followed_purchases(star: Star, horizon_days: int) -> DataFrame:
     return followed.withColumn("next_sales", F.when(not_null("gap_days"), F.col("next_sales")))
 
 
+def _doubling_band(count: Column) -> Column:
+    """The same number for counts of 2 to 3, of 4 to 7, and so on."""
+    return F.floor(F.log2(count))
+
+
 def _estimates(groups: DataFrame) -> DataFrame:
     """The ratio estimate and its linearised standard error, from sums per customer group."""
     row = Window.partitionBy("is_total", "segment")

@@ -9,6 +9,7 @@ other attributes.
 A set of attributes is written as a mask with one bit for each, the last attribute being the lowest.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -68,7 +69,7 @@ def _each_subset(mask: Column, everything: int) -> Column:
     """Generator: one row per mask whose bits are all in `mask`."""
     masks = range(everything + 1)
     subsets = [[part for part in masks if part & whole == part] for whole in masks]
-    return F.explode_outer(F.lit(subsets)[mask])
+    return F.explode_outer(F.from_json(F.lit(json.dumps(subsets)), "array<array<int>>")[mask])
 
 
 def _blanked(bits: Mapping[str, int], mask: str) -> list[Column]:

@@ -30,11 +30,24 @@ _DIMENSION_BUILDERS = {
 def publish_star(
     staging: DataFrame, warehouse: TableFolder, namespace: str = "dw", strict: bool = False
 ) -> DataFrame:
-    """Replace the six star tables and the namespace that serves them, and return `check_keys`."""
+    """Replace the six star tables and the namespace that serves them.
+
+    Returns each table's size and the state of its primary key as stored. A broken key is reported
+    and never repaired. It marks the build as failed, and stops the job only if `strict`.
+    """
     write_star(staging, Progress.of_run(warehouse))
-    checks = check_keys(warehouse, strict)
+    checks = check_primary_keys(warehouse, STAR_KEYS)
+    checks = (warehouse / "validation").write("primary_keys", checks)
+    finish_build(warehouse, checks, strict)
     catalog.replace_namespace(warehouse, namespace, STAR_KEYS)
-    return checks
+    return checks.select(
+        "table_name",
+        "key_column",
+        "row_count",
+        (F.col("row_count") - F.col("non_null_keys")).alias("null_keys"),
+        (F.col("non_null_keys") - F.col("distinct_keys")).alias("repeated_keys"),
+        "key_holds",
+    )
 
 
 def write_star(
@@ -59,20 +72,8 @@ def write_star(
         progress.complete(FACT, lambda: warehouse.write(FACT, build_fact(staging, *members)))
 
 
-def check_keys(warehouse: TableFolder, strict: bool = False) -> DataFrame:
-    """Check the six primary keys as stored, keep the result, and mark the build accordingly.
-
-    A broken key is reported and never repaired. It stops the job only if `strict`.
-    """
-    checks = check_primary_keys(warehouse, STAR_KEYS).select(
-        "table_name",
-        "key_column",
-        "row_count",
-        (F.col("row_count") - F.col("non_null_keys")).alias("null_keys"),
-        (F.col("non_null_keys") - F.col("distinct_keys")).alias("repeated_keys"),
-        "key_holds",
-    )
-    checks = (warehouse / "validation").write("primary_keys", checks)
+def finish_build(warehouse: TableFolder, checks: DataFrame, strict: bool = False) -> None:
+    """Mark the build as succeeded or failed, by the `checks` of its primary keys."""
     broken = sorted(check.table_name for check in checks.where(~F.col("key_holds")).collect())
     status = f"failed: broken key in {', '.join(broken)}" if broken else "succeeded"
     _set_build_status(warehouse, status)

@@ -10,7 +10,7 @@ from orderline.cleaning.intake import take_in
 from orderline.cleaning.steps import clean_order_lines
 from orderline.errors import BrokenKeyError
 from orderline.plans.progress import Progress
-from orderline.plans.publish import check_keys, write_star
+from orderline.plans.publish import finish_build, write_star
 from orderline.reports.service import late_rate_by_shipping_mode
 from orderline.schema import STAGED, STAR_KEYS
 from orderline.session import run_concurrently
@@ -60,12 +60,10 @@ def refresh_from_raw(
 
 
 def check_warehouse(warehouse: TableFolder) -> DataFrame:
-    """Run the key checks and the validation suite, store both, and return the suite's verdicts."""
-    _, verdicts = run_concurrently(
-        warehouse.spark,
-        lambda: check_keys(warehouse),
-        lambda: validate_star(warehouse, warehouse / "validation"),
-    )
+    """Run the key checks and the other validation, mark the build, and return the verdicts."""
+    results = warehouse / "validation"
+    verdicts = validate_star(warehouse, results)
+    finish_build(warehouse, results["primary_keys"])
     failed = failed_checks(verdicts)
     if failed:
         log.warning("Checks that failed in %s: %s", warehouse.path, ", ".join(failed))

@@ -59,7 +59,7 @@ def lines_per_order_break(star: Star, min_months: int = 2) -> DataFrame:
     return best.groupBy("market").agg(F.min(split).alias("earliest")).select("market", "earliest.*")
 
 
-def sales_change_drivers(star: Star, by: str = "market") -> DataFrame:
+def sales_change_breakdown(star: Star, by: str = "market") -> DataFrame:
     """Each group's change in net sales on the month before, split into three parts that add up.
 
     The number of orders is moved to its new value first, then the lines per order, then the sales
@@ -74,7 +74,7 @@ def sales_change_drivers(star: Star, by: str = "market") -> DataFrame:
         return F.col(name) - prior(name)
 
     added_lines = change("lines_per_order") * F.col("order_count")
-    drivers = lines_per_order_trend(star, by).select(
+    changes = lines_per_order_trend(star, by).select(
         by,
         "month_start",
         "net_sales",
@@ -84,4 +84,4 @@ def sales_change_drivers(star: Star, by: str = "market") -> DataFrame:
         (change("sales_per_line") * F.col("line_count")).alias("from_line_value"),
         (F.add_months(prior("month_start"), 1) == F.col("month_start")).alias("has_prior"),
     )
-    return drivers.where("has_prior").drop("has_prior")
+    return changes.where("has_prior").drop("has_prior")

@@ -114,9 +114,9 @@ def lines_per_order_break(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_size.lines_per_order_break(open_star(spark, data_dir))
 
 
-def sales_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's monthly change in sales, split into order count, order size and line value."""
-    return order_size.sales_change_drivers(open_star(spark, data_dir))
+    return order_size.sales_change_breakdown(open_star(spark, data_dir))
 
 
 def approx_customers_by_period(spark: SparkSession, data_dir: str) -> DataFrame:

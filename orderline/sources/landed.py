@@ -81,7 +81,7 @@ def rejected_files(landed: DataFrame) -> DataFrame:
 
 
 def split_records(landed: DataFrame, records_per_chunk: int = RECORDS_PER_CHUNK) -> DataFrame:
-    """One row per record of every file with a usable header, its fields still text.
+    """One row per record of every file with a usable header, its fields as text or null.
 
     `record_number` counts a file's non-blank records from 1, after the header. `extra_fields` is
     the record's field count minus the header's. The expected columns follow under their names.
@@ -91,7 +91,8 @@ def split_records(landed: DataFrame, records_per_chunk: int = RECORDS_PER_CHUNK)
     records = chunks.select(
         *layout, "chunk", F.posexplode_outer("records").alias("offset", "record")
     ).withColumn("record_number", F.col("chunk") * records_per_chunk + F.col("offset") + 1)
-    split = _computed_once(records, [*layout, "record_number"], fields=_fields(F.col("record")))
+    texts = F.transform(_fields(F.col("record")), present)
+    split = _computed_once(records, [*layout, "record_number"], fields=texts)
 
     fields, places = F.col("fields"), F.col("places")
     return split.select(
@@ -109,20 +110,18 @@ def parse_records(landed: DataFrame) -> DataFrame:
     """
     records = split_records(landed)
     numeric = {name: data_type for name, data_type in RAW_COLUMNS.items() if data_type != "string"}
-    numbers = {name: typed(F.col(name), data_type) for name, data_type in numeric.items()}
-    records = _computed_once(records, records.columns, number=F.struct(*named(numbers)))
+    numbers = {f"typed_{name}": typed(F.col(name), kind) for name, kind in numeric.items()}
+    records = _computed_once(records, ["*"], **numbers)
 
-    number = F.col("number")
-    unreadable = F.concat_ws(
-        ",", *[F.when(number[n].isNull() & present(F.col(n)).isNotNull(), n) for n in numeric]
-    )
+    faults = [F.when(F.isnotnull(name) & F.isnull(f"typed_{name}"), name) for name in numeric]
+    unreadable = F.concat_ws(",", *faults)
     problem = (
         F.when(F.col("extra_fields") < 0, "too few fields")
         .when(F.col("extra_fields") > 0, "too many fields")
         .when(unreadable != "", F.concat(F.lit("unreadable number: "), unreadable))
     )
-    values = {n: number[n] if n in numeric else present(F.col(n)) for n in RAW_COLUMNS}
-    return records.select("file_id", "record_number", problem.alias("problem"), *named(values))
+    values = [F.col(f"typed_{n}").alias(n) if n in numeric else n for n in RAW_COLUMNS]
+    return records.select("file_id", "record_number", problem.alias("problem"), *values)
 
 
 def accepted_records(parsed: DataFrame) -> DataFrame:
@@ -152,7 +151,7 @@ def _chunks(landed: DataFrame, size: int) -> DataFrame:
     records, names = F.col("records"), F.col("names")
     all_records = F.regexp_extract_all(_text(), F.lit(_RECORD), 0)
     files = _computed_once(landed, ["file_id"], records=all_records)
-    files = _computed_once(files, files.columns, names=_names(F.get(records, 0)))
+    files = _computed_once(files, ["*"], names=_names(F.get(records, 0)))
 
     places = F.transform(_expected_names(), lambda name: F.array_position(names, name) - 1)
     starts = F.sequence(F.lit(2), F.size(records), F.lit(size))

@@ -24,6 +24,7 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # A table that a stream fills has one sub-folder per micro-batch.
 _BATCH = "batch_id"
+MAX_FILES_PER_BATCH = 2000
 
 
 class Tables(Protocol):
@@ -70,6 +71,12 @@ class TableFolder:
         _writer(name, rows).parquet(self.location(name), "append")
         return self[name]
 
+    def read_stream(self, name: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
+        """A table to which files are only ever added, as a stream with its declared schema."""
+        reader = self.spark.readStream.schema(ddl(TABLE_COLUMNS[name]))
+        arriving = reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+        return arriving.parquet(self._existing_location(name))
+
     def write_batch(self, batch_id: int, tables: Mapping[str, DataFrame]) -> None:
         """Add one micro-batch to several tables. A batch that is run again replaces itself."""
 
@@ -98,11 +105,15 @@ class TableFolder:
             lines.where(F.lit(False)).write.parquet(folder, "overwrite")
 
     def _scan(self, name: str) -> DataFrame:
+        reader = self.spark.read
+        if name in TABLE_COLUMNS:
+            reader = reader.schema(ddl(TABLE_COLUMNS[name]))
+        return reader.parquet(self._existing_location(name))
+
+    def _existing_location(self, name: str) -> str:
         if name not in self:
             raise MissingTableError(f"Table {name} is absent: nothing at {self.location(name)}")
-        if name in TABLE_COLUMNS:
-            return self.spark.read.schema(ddl(TABLE_COLUMNS[name])).parquet(self.location(name))
-        return self.spark.read.parquet(self.location(name))
+        return self.location(name)
 
 
 def order_months(lines: DataFrame) -> set[date | None]:

@@ -6,20 +6,20 @@ from orderline.schema import FACT, LANDED, PRODUCT_ATTRIBUTES, STAGED
 from orderline.sources.tables import TableFolder
 from orderline.sources.workspace import scratch_folder, working_copy
 from orderline.streaming import loads, totals
-from orderline.streaming.backfill import backfill
+from orderline.streaming.replay import replay
 
 
 def stream_files_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging, filled from files as they land, with each file's content loaded exactly once."""
     tables, output = TableFolder(spark, data_dir), scratch_folder(spark, "stream")
-    backfill(tables[LANDED], lambda landed: loads.files_to_staging(landed, output))
+    replay(tables, LANDED, lambda landed: loads.files_to_staging(landed, output))
     return output[STAGED]
 
 
 def stream_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fact filled from arriving staged lines, without redelivered rows or rows that lack keys."""
     tables, output = TableFolder(spark, data_dir), scratch_folder(spark, "stream")
-    backfill(tables[STAGED], lambda staged: loads.append_fact(staged, tables, output))
+    replay(tables, STAGED, lambda staged: loads.append_fact(staged, tables, output))
     return output[FACT]
 
 
@@ -27,22 +27,22 @@ def stream_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product dimension, kept up to date from arriving staged lines."""
     tables = TableFolder(spark, data_dir)
     warehouse = working_copy(tables, "dim_product")
-    products = tables[STAGED].select("product_card_id", *PRODUCT_ATTRIBUTES)
-    backfill(products, lambda staged: loads.update_dim_product(staged, warehouse))
+    read = ["product_card_id", *PRODUCT_ATTRIBUTES]
+    replay(tables, STAGED, lambda staged: loads.update_dim_product(staged, warehouse), read)
     return warehouse["dim_product"]
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales and profit per market, with past days corrected when late lines come."""
     tables, output = TableFolder(spark, data_dir), scratch_folder(spark, "stream")
-    fact = tables[FACT].select(*totals.DAILY_SALES_INPUT)
-    backfill(fact, lambda lines: totals.daily_sales(lines, tables, output))
+    read = ["order_date", "geography_id", "quantity", "net_sales", "profit"]
+    replay(tables, FACT, lambda lines: totals.daily_sales(lines, tables, output), read)
     return output["daily_sales"]
 
 
 def stream_service_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """The late rate per shipping mode, kept right while an order's lines arrive apart."""
     tables, output = TableFolder(spark, data_dir), scratch_folder(spark, "stream")
-    fact = tables[FACT].select(*totals.SERVICE_LEVEL_INPUT)
-    backfill(fact, lambda lines: totals.service_level(lines, tables, output))
+    read = ["order_id", "shipping_id", "is_cancelled", "is_late"]
+    replay(tables, FACT, lambda lines: totals.service_level(lines, tables, output), read)
     return output["service_level"]

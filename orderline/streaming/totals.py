@@ -16,9 +16,6 @@ from orderline.sources.tables import TableFolder, Tables
 from orderline.streaming.running import for_each_batch
 from orderline.warehouse.star import Star
 
-DAILY_SALES_INPUT = ("order_date", "geography_id", "quantity", "net_sales", "profit")
-SERVICE_LEVEL_INPUT = ("order_id", "shipping_id", "is_cancelled", "is_late")
-
 
 def daily_sales(lines: DataFrame, dimensions: Tables, output: TableFolder) -> DataStreamWriter:
     """Keep `daily_sales` current: lines, units, net sales and profit per order day and market."""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderline.functions.numbers import total
 from orderline.operators.frames import aggregate_to_rows, stack
 from orderline.reports.statuses import status_distribution
-from orderline.schema import FACT, MONEY_TOTAL, PRIMARY_KEYS, STAGED
+from orderline.schema import FACT, MONEY_TOTAL, PRIMARY_KEYS, STAGED, STAR_KEYS
 from orderline.session import map_concurrently
 from orderline.sources.tables import TableFolder, Tables
 from orderline.validation import consistency, keys, totals
@@ -43,7 +43,7 @@ def validate_star(tables: Tables, output: TableFolder) -> DataFrame:
     fact = tables[FACT]
     reports = {
         "table_volumes": lambda: keys.table_volumes(tables, PRIMARY_KEYS),
-        "line_key": lambda: keys.key_uniqueness(fact, "line_id"),
+        "primary_keys": lambda: keys.check_primary_keys(tables, STAR_KEYS),
         "reconciliation": lambda: totals.reconcile_totals(tables[STAGED], fact),
         "referential_integrity": lambda: keys.referential_integrity(tables),
         "date_consistency": lambda: consistency.date_consistency(fact),
@@ -65,9 +65,10 @@ def _judge(stored: Tables) -> DataFrame:
     def orphans(dimension: str) -> Column:
         return total(F.when(F.col("dimension") == dimension, F.col("orphan_rows")))
 
+    surplus_lines = F.when(F.col("table_name") == FACT, F.col("possible_duplicates"))
     blocks = {
         "table_volumes": {"empty_tables": F.count_if(F.col("row_count") == 0)},
-        "line_key": {"duplicate_lines": total("possible_duplicates")},
+        "primary_keys": {"duplicate_lines": total(surplus_lines)},
         "reconciliation": {check: gap(measure) for check, measure in _GAP_CHECKS.items()},
         "referential_integrity": {check: orphans(name) for check, name in _ORPHAN_CHECKS.items()},
         "date_consistency": {check: total(count) for check, count in _DATE_CHECKS.items()},

@@ -99,14 +99,15 @@ def upsert_fact(warehouse: TableFolder, lines: DataFrame) -> DataFrame:
     ids = lines.select("line_id")
     stored = recovered(warehouse, FACT).select("line_id", "order_date")
     superseded = materialize(lookup(stored, ids, ["line_id"], "left_semi").distinct(), "superseded")
+    replaced = materialize(superseded.select("line_id").distinct(), "replaced_line_ids")
 
     # A restated line may move to another month, so both its old and its new month are rewritten.
     months = order_months(superseded.select("order_date").union(lines.select("order_date")))
-    kept = lookup(warehouse.read_fact_months(months), ids, ["line_id"], "left_anti")
+    kept = lookup(warehouse.read_fact_months(months), replaced, ["line_id"], "left_anti")
     rewrite(warehouse, FACT, kept.unionByName(lines), months)
 
-    replaced = superseded.select("line_id", F.lit("replaced").alias("change")).distinct()
-    return ids.join(replaced, "line_id", "left").fillna("inserted", "change")
+    changes = ids.join(replaced.withColumn("change", F.lit("replaced")), "line_id", "left")
+    return changes.fillna("inserted", "change")
 
 
 def _with_merge_problem(staging: DataFrame) -> DataFrame:

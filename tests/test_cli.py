@@ -6,7 +6,7 @@ from orderline import cli
 from orderline.queries import QUERIES
 from orderline.schema import FACT, STAGED
 from orderline.sources.jdbc import ENVIRONMENT_SETTINGS, Database
-from tests.support.builders import export_csv
+from tests.support.builders import export_csv, star
 from tests.support.compare import only, values
 
 
@@ -58,6 +58,15 @@ def test_watching_takes_only_what_has_landed_since(run, export_dir, folder):
     assert values(folder[STAGED], "order_item_id") == [1, 2, 3]
 
 
+def test_streams_chain_from_landed_files_to_the_service_level(spark, run, export_dir, folder):
+    warehouse, live = folder / "warehouse", folder / "live"
+    warehouse.write_all(star(spark).tables)
+    assert run("watch", export_dir, live.path) == 0
+    for job in ("fact", "service-level"):
+        assert run("follow", job, live.path, warehouse.path, live.path) == 0
+    assert only(live["service_level"]) == ("Standard Class", 2, 1, 1, 50.0)
+
+
 def test_the_database_load_needs_its_settings(spark, run, export_dir, folder, monkeypatch, caplog):
     url, user, password = ENVIRONMENT_SETTINGS
     monkeypatch.setenv(url, Database.embedded(spark).url)

@@ -36,7 +36,7 @@ def test_any_text_that_the_csv_module_writes_is_read_back(spark, texts, columns)
         export_csv(*changes, columns=columns, quoting=csv.QUOTE_ALL, lineterminator="\n")[:-1],
     ]
     records = landed.split_records(landed_files(spark, *files), records_per_chunk=7)
-    expected = [(file, number, 0, text) for file in (1, 2) for number, text in enumerate(texts, 1)]
+    expected = [(file, n, 0, text or None) for file in (1, 2) for n, text in enumerate(texts, 1)]
     assert rows(records, "file_id", "record_number", "extra_fields", "type") == expected
 
 

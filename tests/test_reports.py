@@ -120,7 +120,7 @@ def test_the_break_in_order_size_is_found(spark):
 
 def test_a_change_in_sales_is_split_into_parts_that_add_up(spark):
     february = [on_day(31, order_id=order, net_sales=100) for order in (2, 3)]
-    report = order_size.sales_change_drivers(star(spark, {}, {}, {}, *february, on_day(120)))
+    report = order_size.sales_change_breakdown(star(spark, {}, {}, {}, *february, on_day(120)))
     assert only(report) == ("North", date(2016, 2, 1), 200, -70, 270.0, -360.0, 20.0)
 
 

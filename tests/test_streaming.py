@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from orderline.schema import FACT, LANDED, STAGED
 from orderline.sources.tables import TableFolder
 from orderline.streaming import loads, running, totals
-from orderline.streaming.backfill import backfill
+from orderline.streaming.replay import replay
 from tests.support.builders import export_csv, star, table
 from tests.support.compare import only, rows, values
 
@@ -102,13 +102,14 @@ def test_a_later_line_turns_its_order_late_and_it_counts_once(spark, folder, del
     assert only(folder["service_level"]) == ("Standard Class", 2, 1, 1, 50.0)
 
 
-def test_a_backfill_feeds_each_row_once_and_leaves_the_session_as_it_was(spark, folder):
+def test_a_replay_feeds_each_row_once_and_leaves_the_session_as_it_was(spark, folder):
     batches, settings = {}, spark.conf.getAll
 
-    def note(numbers, batch_id):
-        batches[batch_id] = values(numbers, "id")
+    def note(products, batch_id):
+        batches[batch_id] = values(products, "product_id")
 
-    backfill(spark.range(90), lambda stream: running.for_each_batch(stream, note, folder, "note"))
+    folder.write("dim_product", table(spark, "dim_product", *[{}] * 90))
+    replay(folder, "dim_product", lambda fed: running.for_each_batch(fed, note, folder, "note"))
     assert sorted(batches) == [0, 1, 2]
-    assert sorted(sum(batches.values(), [])) == list(range(90))
+    assert sorted(sum(batches.values(), [])) == list(range(1, 91))
     assert spark.conf.getAll == settings

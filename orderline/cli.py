@@ -16,8 +16,9 @@ from orderline.models import predictions
 from orderline.plans import export, publish, refresh, report_tables, staging
 from orderline.plans.progress import Progress
 from orderline.queries import QUERIES
-from orderline.schema import FACT, STAGED
+from orderline.schema import FACT, STAGED, STAR_KEYS
 from orderline.session import build_session
+from orderline.sources import catalog
 from orderline.sources.csv_files import read_clean_csv, read_export_csv
 from orderline.sources.jdbc import Database
 from orderline.sources.landed import open_landed, read_landing_folder
@@ -51,7 +52,7 @@ _ARGUMENTS = {
     "target": {"choices": sorted(predictions.TARGETS), "help": "what to predict"},
     "name": {"choices": QUERIES, "metavar": "name", "help": "a name that --list shows"},
     "--namespace": {"help": "catalog namespace or database schema (default: %(default)s)"},
-    "--strict": {"action": "store_true", "help": "stop if a primary key is broken"},
+    "--strict": {"action": "store_true", "help": "publish nothing if a primary key is broken"},
     "--run-id": {"help": "resume this run, passing over the tables that it completed"},
     "--multi-line": {"action": "store_true", "help": "allow line breaks inside quotes"},
     "--every": {"help": 'keep looking for files at an interval such as "5 minutes"'},
@@ -100,6 +101,7 @@ def _parser() -> argparse.ArgumentParser:
     add("load", _load, "warehouse", "--namespace", namespace="staging")
     add("load-database", _load_database, "clean", "--namespace", namespace="staging")
     add("publish", _publish, "warehouse", "--namespace", "--strict", namespace="dw")
+    add("register", _register, "warehouse", "--namespace", namespace="dw")
     add("validate", _validate, "warehouse")
     add("reports", _reports, "warehouse", "output")
     add("refresh", _refresh, "export", "warehouse", "--run-id")
@@ -144,6 +146,11 @@ def _publish(spark: SparkSession, call: Namespace) -> DataFrame:
     return publish.publish_star(warehouse[STAGED], warehouse, call.namespace, call.strict)
 
 
+def _register(spark: SparkSession, call: Namespace) -> None:
+    """Point the catalog at the star as it is now stored, as after a refresh or a merge."""
+    catalog.replace_namespace(TableFolder(spark, call.warehouse), call.namespace, STAR_KEYS)
+
+
 def _validate(spark: SparkSession, call: Namespace) -> None:
     """Check the star against staging, and fail if any check does."""
     warehouse = TableFolder(spark, call.warehouse)

@@ -15,12 +15,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderline.functions.nulls import not_null
 from orderline.operators.frames import side_by_side
 from orderline.operators.measures import (
     ORDER_COUNTS,
     add_up,
-    order_counts,
-    order_outcome,
+    is_eligible,
+    makes_order_late,
     sum_lines,
     with_margin,
 )
@@ -42,7 +43,9 @@ def _count_orders(lines: DataFrame, attributes: Sequence[str]) -> DataFrame:
     everything = sum(bits.values())
 
     # An order has one row per combination of attributes here, whatever its number of lines.
-    combinations = lines.groupBy("order_id", *attributes).agg(order_outcome())
+    combinations = lines.groupBy("order_id", *attributes).agg(
+        F.bool_or(is_eligible()).alias("eligible"), F.bool_or(makes_order_late()).alias("late")
+    )
     order = Window.partitionBy("order_id")
     unlike_first = sum(
         F.when(F.col(name).eqNullSafe(F.first(name).over(order)), 0).otherwise(bit)
@@ -53,9 +56,13 @@ def _count_orders(lines: DataFrame, attributes: Sequence[str]) -> DataFrame:
         .withColumn("varying", F.bit_or("unlike_first").over(order))
         .withColumn("own_mask", _each_subset(F.col("varying"), everything))
         .groupBy("order_id", "varying", "own_mask", *_blanked(bits, "own_mask"))
-        .agg(F.max("outcome").alias("outcome"))
+        .agg(F.bool_or("eligible").alias("eligible"), F.bool_or("late").alias("late"))
         .groupBy("varying", "own_mask", *attributes)
-        .agg(*order_counts())
+        .agg(
+            F.count("order_id").alias("order_count"),
+            F.count_if(F.col("eligible") & not_null("order_id")).alias("eligible_orders"),
+            F.count_if(F.col("late") & not_null("order_id")).alias("late_orders"),
+        )
     )
     return (
         counts.withColumn("other_mask", _each_subset(everything - F.col("varying"), everything))

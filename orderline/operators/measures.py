@@ -4,9 +4,8 @@ Commercial measures cover lines of every status. Service measures count orders:
 eligible if any of its lines is not cancelled, and late if such a line is late. Each result row
 judges an order by its own lines only, so order counts cannot be added up across rows.
 
-The two kinds are computed apart. Sums shrink to a row per group before any shuffle, so the one
-large shuffle carries just an id and an outcome per order. Measures that a report does not select
-are not read at all.
+The two kinds are computed apart. Sums shrink to a row per group before any shuffle, and orders are
+shuffled as bitmaps of their ids. Measures that a report does not select are not read at all.
 """
 
 from collections.abc import Sequence
@@ -14,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderline.functions.bitmaps import id_bitmap, id_block, ids_in
 from orderline.functions.indicators import flag
 from orderline.functions.nulls import not_null
 from orderline.functions.numbers import percent, ratio
@@ -24,9 +24,6 @@ MONEY_MEASURES = ("gross_sales", "discount", "net_sales", "profit")
 LINE_MEASURES = ("line_count", "late_lines", "loss_lines", "units", *MONEY_MEASURES)
 ORDER_COUNTS = ("order_count", "eligible_orders", "late_orders")
 
-# What became of a line. The outcome of an order is the greatest of its lines.
-_CANCELLED, _ON_TIME, _LATE = 0, 1, 2
-
 
 def is_eligible() -> Column:
     """Whether delivery indicators cover a line: it was not cancelled."""
@@ -38,30 +35,19 @@ def is_eligible_order_line() -> Column:
     return is_eligible() & not_null("order_id")
 
 
+def makes_order_late() -> Column:
+    """Whether a line is eligible and late."""
+    return is_eligible() & (F.col("is_late") == 1)
+
+
 def filter_eligible(lines: DataFrame) -> DataFrame:
     """The lines that delivery indicators cover."""
     return lines.where(is_eligible())
 
 
 def has_late_line() -> Column:
-    """Aggregate over eligible lines: `is_late`, 1 if any of them is late and otherwise 0."""
-    return F.max(flag(F.col("is_late") == 1)).alias("is_late")
-
-
-def order_outcome() -> Column:
-    """Aggregate over lines of one order: the `outcome` that `order_counts` reads."""
-    delivered = F.when(F.col("is_late") == 1, _LATE).otherwise(_ON_TIME)
-    return F.max(F.when(is_eligible(), delivered).otherwise(_CANCELLED)).alias("outcome")
-
-
-def order_counts() -> list[Column]:
-    """Aggregates over one row per order and its outcome: all, eligible and late orders."""
-    order, outcome = F.col("order_id"), F.col("outcome")
-    return [
-        F.count(order).alias("order_count"),
-        F.count(F.when(outcome != _CANCELLED, order)).alias("eligible_orders"),
-        F.count(F.when(outcome == _LATE, order)).alias("late_orders"),
-    ]
+    """Aggregate over the lines of an order: `is_late`, 1 or 0."""
+    return F.max(flag(makes_order_late())).alias("is_late")
 
 
 def add_up(names: Sequence[str] = LINE_MEASURES) -> list[Column]:
@@ -103,8 +89,8 @@ def sum_lines(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def count_orders(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The service measures of each group that has a line."""
-    orders = lines.groupBy(*by, "order_id").agg(order_outcome())
-    return with_service_rates(orders.groupBy(*by).agg(*order_counts()))
+    blocks = _with_order_block(lines).groupBy(*by, "_block").agg(*_order_bitmaps())
+    return with_service_rates(blocks.groupBy(*by).agg(*_order_counts()))
 
 
 def summarize(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -112,17 +98,35 @@ def summarize(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return with_margin(side_by_side(sum_lines(lines, by), count_orders(lines, by), on=by))
 
 
-def summarize_rollup(lines: DataFrame, levels: Sequence[str], min_depth: int = 0) -> DataFrame:
+def summarize_rollup(lines: DataFrame, levels: Sequence[str]) -> DataFrame:
     """Sums and order counts at each `depth` of a hierarchy. Depth 0 is the grand total."""
-    hierarchy = [list(levels[:depth]) for depth in range(min_depth, len(levels) + 1)]
     depth = (len(levels) - F.bit_count(F.grouping_id())).alias("depth")
-    group = ["depth", *levels]
+    sums = sum_lines(lines, levels).rollup(*levels).agg(depth, *add_up())
 
-    sums = sum_lines(lines, levels).groupingSets(hierarchy, *levels).agg(depth, *add_up())
+    hierarchy = [["_block", *levels[:kept]] for kept in range(len(levels) + 1)]
     counts = (
-        lines.groupingSets([["order_id", *names] for names in hierarchy], "order_id", *levels)
-        .agg(depth, order_outcome())
-        .groupBy(*group)
-        .agg(*order_counts())
+        _with_order_block(lines)
+        .groupingSets(hierarchy, "_block", *levels)
+        .agg(depth, *_order_bitmaps())
+        .groupBy("depth", *levels)
+        .agg(*_order_counts())
     )
-    return with_margin(side_by_side(sums, counts, on=group))
+    return with_margin(side_by_side(sums, counts, on=["depth", *levels]))
+
+
+def _with_order_block(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("_block", id_block(F.col("order_id")))
+
+
+def _order_bitmaps() -> list[Column]:
+    """Aggregates over the lines of a block: the ids behind each of the order counts."""
+    order = F.col("order_id")
+    return [
+        id_bitmap(order).alias("order_count"),
+        id_bitmap(F.when(is_eligible(), order)).alias("eligible_orders"),
+        id_bitmap(F.when(makes_order_late(), order)).alias("late_orders"),
+    ]
+
+
+def _order_counts() -> list[Column]:
+    return [ids_in(name).alias(name) for name in ORDER_COUNTS]

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderline.errors import BrokenKeyError
+from orderline.functions.nulls import not_null
 from orderline.plans.progress import Progress
 from orderline.schema import FACT, STAR_KEYS
 from orderline.session import map_concurrently
@@ -14,7 +15,7 @@ from orderline.sources import catalog, files
 from orderline.sources.tables import TableFolder
 from orderline.validation.keys import check_primary_keys
 from orderline.warehouse import dimensions
-from orderline.warehouse.fact import NATURAL_KEYS, build_fact
+from orderline.warehouse.fact import LOOKUP_COLUMNS, NATURAL_KEYS, build_fact, to_warehouse_types
 
 log = logging.getLogger(__name__)
 
@@ -33,12 +34,15 @@ def publish_star(
     """Replace the six star tables and the namespace that serves them.
 
     Returns each table's size and the state of its primary key as stored. A broken key is reported
-    and never repaired. It marks the build as failed, and stops the job only if `strict`.
+    and never repaired. It marks the build as failed, or if `strict`, stops the job before any
+    stored table is touched.
     """
+    if strict:
+        _require_sound_keys(staging)
     write_star(staging, Progress.of_run(warehouse))
     checks = check_primary_keys(warehouse, STAR_KEYS)
     checks = (warehouse / "validation").write("primary_keys", checks)
-    finish_build(warehouse, checks, strict)
+    finish_build(warehouse, checks)
     catalog.replace_namespace(warehouse, namespace, STAR_KEYS)
     return checks.select(
         "table_name",
@@ -72,16 +76,13 @@ def write_star(
         progress.complete(FACT, lambda: warehouse.write(FACT, build_fact(staging, *members)))
 
 
-def finish_build(warehouse: TableFolder, checks: DataFrame, strict: bool = False) -> None:
+def finish_build(warehouse: TableFolder, checks: DataFrame) -> None:
     """Mark the build as succeeded or failed, by the `checks` of its primary keys."""
-    broken = sorted(check.table_name for check in checks.where(~F.col("key_holds")).collect())
-    status = f"failed: broken key in {', '.join(broken)}" if broken else "succeeded"
+    broken = _tables_with_broken_key(checks)
+    status = f"failed: broken key in {broken}" if broken else "succeeded"
     _set_build_status(warehouse, status)
-    if broken and strict:
-        raise BrokenKeyError(f"The build in {warehouse.path} {status}")
     level = logging.WARNING if broken else logging.INFO
     log.log(level, "The build in %s %s", warehouse.path, status)
-    return checks
 
 
 def build_status(warehouse: TableFolder) -> str | None:
@@ -89,6 +90,23 @@ def build_status(warehouse: TableFolder) -> str | None:
     return files.read_marker(warehouse.spark, _status_marker(warehouse))
 
 
+def _require_sound_keys(staging: DataFrame) -> None:
+    """Check the three keys that come from the data. The others are made by the build."""
+    tables = {
+        "dim_customer": dimensions.build_dim_customer(staging),
+        "dim_product": dimensions.build_dim_product(staging),
+        FACT: to_warehouse_types(staging.where(not_null(*LOOKUP_COLUMNS))),
+    }
+    broken = _tables_with_broken_key(check_primary_keys(tables, {n: STAR_KEYS[n] for n in tables}))
+    if broken:
+        raise BrokenKeyError(f"Nothing was published: the key would be broken in {broken}")
+
+
+def _tables_with_broken_key(checks: DataFrame) -> str:
+    failed = checks.where(~F.col("key_holds")).collect()
+    return ", ".join(sorted(check.table_name for check in failed))
+
+
 def _set_build_status(warehouse: TableFolder, status: str) -> None:
     files.write_marker(warehouse.spark, _status_marker(warehouse), status)
 

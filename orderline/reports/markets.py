@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderline.functions.nulls import not_null
 from orderline.functions.numbers import ratio
 from orderline.operators.frames import side_by_side
 from orderline.operators.measures import (
     MONEY_MEASURES,
     add_up,
+    count_orders,
     sum_lines,
     summarize_rollup,
     with_margin,
@@ -23,23 +23,18 @@ _COMMERCIAL_MEASURES = ("line_count", "order_count", "units", *MONEY_MEASURES, "
 def customer_segment_performance(star: Star) -> DataFrame:
     """Customers, commercial measures and share of all net sales per segment.
 
-    The customer dimension may be too large to broadcast, so lines never meet it: the amounts are
-    summed per customer first, and the orders are reduced to two ids each.
+    The customer dimension may be too large to broadcast, so amounts are summed per customer before
+    they meet it.
     """
     sums = (
         star.describe(sum_lines(star.fact, ["customer_id"]), "segment", hot_keys=False)
         .groupBy("segment")
         .agg(F.count("customer_id").alias("customer_count"), *add_up())
     )
-    orders = star.fact.where(not_null("order_id")).select("order_id", "customer_id").distinct()
-    order_counts = (
-        star.describe(orders, "segment")
-        .groupBy("segment")
-        .agg(F.count_distinct("order_id").alias("order_count"))
-    )
+    order_counts = count_orders(star.lines("segment"), ["segment"])
     all_sales = star.fact.select(F.sum("net_sales")).scalar()
     segments = with_margin(side_by_side(sums, order_counts, on=["segment"]))
-    return segments.fillna(0, "order_count").select(
+    return segments.select(
         "segment",
         "customer_count",
         *_COMMERCIAL_MEASURES,

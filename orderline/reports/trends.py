@@ -78,7 +78,8 @@ def _period_totals(star: Star) -> DataFrame:
     measures = ["line_count", "net_sales", "profit", *ORDER_COUNTS]
     lines = star.fact.where(in_calendar("order_date"))
     dated = lines.withColumns({grain: period_start("order_date", grain) for grain in grains})
-    observed = summarize_rollup(dated, grains, min_depth=1).select(
+    periods = summarize_rollup(dated, grains).where(F.col("depth") > 0)
+    observed = periods.select(
         F.element_at(F.lit(grains), F.col("depth")).alias("grain"),
         F.coalesce(*reversed(grains)).alias("period_start"),
         *measures,

@@ -81,19 +81,24 @@ class TableFolder:
         """Add one micro-batch to several tables. A batch that is run again replaces itself."""
 
         def write(name: str) -> None:
-            tables[name].write.parquet(f"{self.location(name)}/{_BATCH}={batch_id}", "overwrite")
+            location = self.location(name)
+            # Beside sub-folders of batches, Spark would no longer read the table's own files.
+            if files.exists(self.spark, f"{location}/_SUCCESS"):
+                raise OrderlineError(f"{location} was written whole, so no stream can add to it")
+            tables[name].write.parquet(f"{location}/{_BATCH}={batch_id}", "overwrite")
 
         map_concurrently(self.spark, write, tables)
 
-    def read_fact_months(self, months: Months) -> DataFrame:
-        """The fact lines of some order months. No file of another month is opened."""
+    def split_fact(self, months: Months) -> tuple[DataFrame, DataFrame]:
+        """The fact lines of some order months, and the others. Each reads only its own files."""
         fact = self._scan(FACT)
         if _MONTH not in fact.columns:
             if fact.inputFiles():
                 raise OrderlineError(f"{self.location(FACT)} is not stored by order month")
-            return fact
-        dated = F.col(_MONTH).isin([month for month in months if month])
-        return fact.where(dated | F.isnull(_MONTH) if None in months else dated).drop(_MONTH)
+            return fact, fact
+        dated = [month for month in months if month]
+        is_named = F.when(F.isnull(_MONTH), None in months).otherwise(F.col(_MONTH).isin(dated))
+        return fact.where(is_named).drop(_MONTH), fact.where(~is_named).drop(_MONTH)
 
     def write_fact_months(self, months: Months, lines: DataFrame) -> None:
         """Make `lines` the whole content of some order months, and leave the others alone."""

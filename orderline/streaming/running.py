@@ -1,11 +1,12 @@
 """Starting and resuming streaming jobs."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+import threading
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from orderline.session import changed_settings
 from orderline.sources.tables import TableFolder
 
 # Repeats and late lines may come at any time, so state never expires. RocksDB keeps it on disk
@@ -18,6 +19,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_start_lock = threading.Lock()
+
 
 def for_each_batch(
     stream: DataFrame, write: Callable[[DataFrame, int], object], output: TableFolder, name: str
@@ -41,20 +44,5 @@ def start(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     partitions = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
     # A query takes its own copy of the settings when it starts.
-    with _settings(spark, {**STATE_SETTINGS, **partitions}):
+    with _start_lock, changed_settings(spark, {**STATE_SETTINGS, **partitions}):
         return job.trigger(**trigger).start()
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

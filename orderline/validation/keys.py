@@ -5,8 +5,11 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderline.functions.bitmaps import id_bitmap, id_block, ids_in
+from orderline.functions.indicators import flag
+from orderline.functions.nulls import not_null
 from orderline.functions.numbers import total
-from orderline.operators.frames import labelled
+from orderline.operators.frames import columns_of_type, labelled
 from orderline.schema import FACT, FOREIGN_KEYS, STAR_KEYS
 from orderline.sources.tables import Tables
 
@@ -22,11 +25,18 @@ def table_volumes(tables: Tables, names: Iterable[str]) -> DataFrame:
 
 def key_uniqueness(rows: DataFrame, key: str) -> DataFrame:
     """One row that tells whether `key` is filled and unique. Null keys count as duplicates."""
-    per_key = rows.groupBy(key).count()
-    counts = per_key.agg(
-        total("count").alias("row_count"),
-        total(F.when(F.col(key).isNotNull(), F.col("count"))).alias("non_null_keys"),
-        F.count(key).alias("distinct_keys"),
+    if key in columns_of_type(rows, "bigint", "int"):
+        block, bitmap = id_block(F.col(key)), id_bitmap(F.col(key))
+    else:
+        # A key of another type is a block of its own, with one bit.
+        block, bitmap = F.col(key), F.max(flag(not_null(key)))
+    blocks = rows.groupBy(block.alias("block")).agg(
+        F.count("*").alias("rows"), F.count(key).alias("keys"), bitmap.alias("bitmap")
+    )
+    counts = blocks.agg(
+        total("rows").alias("row_count"),
+        total("keys").alias("non_null_keys"),
+        ids_in("bitmap").alias("distinct_keys"),
     )
     surplus = F.col("row_count") - F.col("distinct_keys")
     return counts.withColumns({"possible_duplicates": surplus, "key_holds": surplus == 0})

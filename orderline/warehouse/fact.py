@@ -8,7 +8,7 @@ from orderline.functions.nulls import not_null
 from orderline.functions.numbers import money_total, to_money, total
 from orderline.operators.frames import renamed
 from orderline.operators.joins import lookup
-from orderline.operators.measures import is_eligible
+from orderline.operators.measures import has_late_line, is_eligible
 from orderline.schema import DESTINATION_ATTRIBUTES, FACT_COLUMNS, SHIPPING_ATTRIBUTES, STAR_KEYS
 
 # The staged columns by which a line finds its row in each dimension with a surrogate key.
@@ -98,7 +98,7 @@ def build_order_grain(fact: DataFrame) -> DataFrame:
             money_total("profit").alias("profit"),
             *[F.max(F.when(eligible, F.col(name))).alias(name) for name in delivery],
             F.max(flag(eligible)).alias("is_eligible"),
-            F.max(flag(eligible & (F.col("is_late") == 1))).alias("is_late"),
+            has_late_line(),
             F.max(flag(F.col("is_fraud") == 1)).alias("is_fraud"),
         )
     )

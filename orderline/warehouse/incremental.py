@@ -21,7 +21,7 @@ from orderline.warehouse.history import latest_descriptions
 
 
 def update_star(warehouse: TableFolder, staging: DataFrame) -> DataFrame:
-    """Merge staged lines into all dimensions and then the fact. Returns the fact's changes."""
+    """Merge staged lines into all dimensions and then the fact. Returns the merged fact."""
     upsert_dim_customer(warehouse, staging)
     upsert_dim_product(warehouse, staging)
     return merge_fact_lines(warehouse, staging)
@@ -72,7 +72,7 @@ def merge_fact_lines(warehouse: TableFolder, staging: DataFrame) -> DataFrame:
     """Upsert staged lines into the stored fact by line id, rewriting only the months they touch.
 
     Both surrogate-key dimensions are extended first. Lines that cannot be merged go to the table
-    `quarantined_lines`. Returns each merged `line_id` with its `change`: replaced or inserted.
+    `quarantined_lines`. Returns what `upsert_fact` does.
     """
     judged, geography, shipping = run_concurrently(
         warehouse.spark,
@@ -95,19 +95,27 @@ def merge_fact_lines(warehouse: TableFolder, staging: DataFrame) -> DataFrame:
 
 
 def upsert_fact(warehouse: TableFolder, lines: DataFrame) -> DataFrame:
-    """Let each of `lines`, unique by id, replace all stored fact rows with its id."""
-    ids = lines.select("line_id")
+    """Let each of `lines`, unique by id, replace all stored fact rows with its id.
+
+    Returns the merged fact with each row's `change`: kept, replaced or inserted.
+    """
     stored = recovered(warehouse, FACT).select("line_id", "order_date")
-    superseded = materialize(lookup(stored, ids, ["line_id"], "left_semi").distinct(), "superseded")
-    replaced = materialize(superseded.select("line_id").distinct(), "replaced_line_ids")
+    superseded = lookup(stored, lines.select("line_id"), ["line_id"], "left_semi")
+    superseded = materialize(superseded.distinct(), "superseded_lines")
+    replaced = superseded.select("line_id", F.lit("replaced").alias("change"))
+    replaced = materialize(replaced.distinct(), "replaced_line_ids")
 
     # A restated line may move to another month, so both its old and its new month are rewritten.
     months = order_months(superseded.select("order_date").union(lines.select("order_date")))
-    kept = lookup(warehouse.read_fact_months(months), replaced, ["line_id"], "left_anti")
-    rewrite(warehouse, FACT, kept.unionByName(lines), months)
+    touched, untouched = warehouse.split_fact(months)
+    kept = lookup(touched, replaced.select("line_id"), ["line_id"], "left_anti")
+    incoming = lookup(lines, replaced, ["line_id"]).fillna("inserted", "change")
+    rewritten = rewrite(warehouse, FACT, _marked_as_kept(kept).unionByName(incoming), months)
+    return rewritten.unionByName(_marked_as_kept(untouched))
+
 
-    changes = ids.join(replaced.withColumn("change", F.lit("replaced")), "line_id", "left")
-    return changes.fillna("inserted", "change")
+def _marked_as_kept(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("change", F.lit("kept"))
 
 
 def _with_merge_problem(staging: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ The updates work on copies in a scratch folder, so the given tables never change
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderline.operators.joins import lookup
 from orderline.schema import FACT, STAGED
 from orderline.session import run_concurrently
 from orderline.sources.tables import TableFolder
@@ -85,9 +84,7 @@ def merge_fact_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after new and restated staged lines were merged in, with what became of each row."""
     tables = TableFolder(spark, data_dir)
     warehouse = working_copy(tables, FACT, "dim_geography", "dim_shipping")
-    changes = warehouse.write("changes", incremental.merge_fact_lines(warehouse, tables[STAGED]))
-    merged = lookup(warehouse[FACT], changes, ["line_id"])
-    return merged.fillna("kept", "change")
+    return incremental.merge_fact_lines(warehouse, tables[STAGED])
 
 
 def _staging(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,15 @@
 """The session and the folders that all tests share."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from orderline.session import build_session
+from orderline.session import build_session, changed_settings
 from orderline.sources.tables import TableFolder
 from tests.support import datasets
+from tests.support.scale import paths_of_large_tables
 
 
 @pytest.fixture(scope="session")
@@ -19,7 +21,6 @@ def spark(tmp_path_factory):
         {
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         },
@@ -38,28 +39,15 @@ def folder(spark, tmp_path):
 @pytest.fixture
 def configure(spark):
     """A function that changes session settings until the test ends."""
-    before = {}
-
-    def change(settings):
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(changed_settings(spark, settings))
 
 
 @pytest.fixture
-def as_at_scale(configure, monkeypatch):
-    """Make small tables take the paths of large ones: no broadcasts, and many ranges."""
-    monkeypatch.setattr("orderline.operators.joins.MIN_BROADCAST_BYTES", -1)
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+def as_at_scale(spark):
+    """Make small tables take the paths of large ones."""
+    with paths_of_large_tables(spark):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -79,7 +79,7 @@ _CHOICES = {
         **dict.fromkeys(["gross_sales", "discount", "net_sales"], _MONEY),
         "profit": [*_MONEY, *range(8, 30), -300],
         "line_id": [*range(1, 600), None, None, None],
-        "order_id": [*range(1, 250), *[7] * 40, *[None] * 10],
+        "order_id": [*range(-70, 180), 2**63 - 1, *[7] * 40, *[None] * 10],
         "customer_id": [1, 1, 1, *range(2, 14), None],
         "product_id": [*range(1, 16), None],
         "geography_id": [1, 1, 1, *range(2, 30)],

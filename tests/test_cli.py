@@ -25,7 +25,7 @@ def export_dir(tmp_path):
     return directory
 
 
-def test_step_by_step_from_an_export_to_a_merged_star(run, export_dir, folder, capsys):
+def test_step_by_step_from_an_export_to_a_merged_star(spark, run, export_dir, folder, capsys):
     assert run("profile", export_dir, (folder / "profile").path) == 0
     assert run("clean", export_dir, folder.path) == 0
     for command in ("load", "publish", "validate"):
@@ -34,10 +34,12 @@ def test_step_by_step_from_an_export_to_a_merged_star(run, export_dir, folder, c
     assert run("reports", folder.path, (folder / "report").path) == 0
     assert only((folder / "report")["service_level"]).late_rate_pct == 50.0
 
-    (export_dir / "february.csv").write_bytes(export_csv({"order_item_id": 3}))
+    february = {"order_item_id": 3, "order_date_dateorders": "2/1/2016 9:00"}
+    (export_dir / "february.csv").write_bytes(export_csv(february))
     assert run("clean", export_dir, (folder / "update").path) == 0
     assert run("merge", (folder / "update").path, folder.path) == 0
-    assert values(folder[FACT], "line_id") == [1, 2, 3]
+    assert run("register", folder.path) == 0
+    assert values(spark.table(f"dw.{FACT}"), "line_id") == [1, 2, 3]
 
 
 @pytest.mark.parametrize("command", ["refresh", "bulk-refresh"])

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from orderline.functions import fields, hashing, numbers, text, times
+from orderline.functions import bitmaps, fields, hashing, numbers, text, times
 from tests.support.compare import only
 
 
@@ -110,3 +110,11 @@ def test_fingerprints_tell_where_the_null_is(spark):
     pairs = [("1", None), (None, "1"), ("1", ""), ("ab", "c"), ("a", "bc"), ("1", None)]
     frame = spark.createDataFrame(pairs, "a string, b string")
     assert frame.select(hashing.row_fingerprint(frame.columns)).distinct().count() == 5
+
+
+def test_bitmaps_count_any_ids_exactly(spark):
+    extremes = [-(2**63), -(2**63) + 63, 2**63 - 1, 2**63 - 64, 2**31, 2**32]
+    ids = [*range(-130, 130), *range(0, 9000, 7), *extremes, *extremes]
+    frame = spark.createDataFrame([(number,) for number in [*ids, None]], "id bigint")
+    blocks = frame.groupBy(bitmaps.id_block(frame.id)).agg(bitmaps.id_bitmap(frame.id).alias("ids"))
+    assert only(blocks.agg(bitmaps.ids_in("ids"))) == (len(set(ids)),)

@@ -82,8 +82,7 @@ def test_a_database_load_that_doubled_rows_is_done_again(spark, monkeypatch):
 def test_a_broken_key_fails_the_build_and_the_next_build_leaves_nothing_of_it(spark, folder):
     namespace = unique_name("dw")
     repeated = table(spark, STAGED, *[{"order_item_id": 7, "order_ts": datetime(2015, 5, 5)}] * 2)
-    with pytest.raises(BrokenKeyError):
-        publish.publish_star(repeated, folder, namespace, strict=True)
+    publish.publish_star(repeated, folder, namespace)
     assert publish.build_status(folder) == f"failed: broken key in {FACT}"
 
     checks = publish.publish_star(table(spark, STAGED, {}), folder, namespace)
@@ -93,6 +92,16 @@ def test_a_broken_key_fails_the_build_and_the_next_build_leaves_nothing_of_it(sp
     assert values(spark.table(f"{namespace}.{FACT}"), "line_id") == [1]
 
 
+def test_a_strict_build_with_a_broken_key_leaves_the_stored_star_alone(spark, folder):
+    namespace = unique_name("dw")
+    publish.publish_star(table(spark, STAGED, {}), folder, namespace, strict=True)
+    broken = table(spark, STAGED, {"order_item_id": 2}, {"customer_id": None})
+    with pytest.raises(BrokenKeyError, match=f"dim_customer, {FACT}"):
+        publish.publish_star(broken, folder, namespace, strict=True)
+    assert publish.build_status(folder) == "succeeded"
+    assert values(folder[FACT], "line_id") == [1]
+
+
 def test_a_rebuild_is_not_undone_by_an_update_that_stopped_before_it(spark, folder, monkeypatch):
     with monkeypatch.context() as patch:
         patch.setattr(rewrite, "_copy_over", lambda *_: None)

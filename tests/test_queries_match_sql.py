@@ -1,15 +1,21 @@
-"""Every query that SQL can state gives what its DuckDB statement gives."""
+"""Every query that SQL can state gives what its DuckDB statement gives.
+
+The awkward tables are run the hard way: without broadcasts, and in a zone with daylight saving.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 
 import pytest
 
 from orderline import plain_sql
 from orderline.queries import QUERIES
+from orderline.session import changed_settings
 from tests.support.compare import assert_same_result, duck, plan
+from tests.support.scale import paths_of_large_tables
 
-pytestmark = pytest.mark.parametrize("name", sorted(QUERIES.keys() & plain_sql.names()))
 
-
-def check(spark, name, data_dir):
+def compare(spark, name, data_dir):
     result = QUERIES[name](spark, data_dir)
     with duck(data_dir) as connection:
         assert_same_result(result, connection.sql(plain_sql.statement(name)))
@@ -17,14 +23,21 @@ def check(spark, name, data_dir):
         assert slow_operator not in plan(result)
 
 
-def test_on_the_sample_tables(spark, name, sample_dir):
-    check(spark, name, sample_dir)
-
-
-def test_on_awkward_tables_without_broadcasts(spark, name, awkward_dir, as_at_scale, configure):
-    configure({"spark.sql.session.timeZone": "America/New_York"})
-    check(spark, name, awkward_dir)
-
-
-def test_on_empty_tables(spark, name, empty_dir):
-    check(spark, name, empty_dir)
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def comparisons(request, spark):
+    """The selected queries, compared side by side: on small tables each keeps one core busy."""
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
+    cases = [t.callspec.params for t in request.session.items if t.module is request.module]
+    names = [case["name"] for case in cases if case["comparisons"] == request.param]
+    with ExitStack() as context:
+        if request.param == "awkward":
+            context.enter_context(paths_of_large_tables(spark))
+            zone = {"spark.sql.session.timeZone": "America/New_York"}
+            context.enter_context(changed_settings(spark, zone))
+        pool = context.enter_context(ThreadPoolExecutor(6))
+        return {name: pool.submit(compare, spark, name, data_dir) for name in names}
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() & plain_sql.names()))
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()

@@ -41,7 +41,14 @@ def test_an_absent_table_is_named(folder):
 def test_the_fact_is_stored_by_month_and_read_back_unchanged(spark, folder):
     fact = table(spark, FACT, {}, {"order_date": date(2017, 5, 9)}, {"order_date": None})
     assert rows(folder.write(FACT, fact)) == rows(fact)
-    assert values(folder.read_fact_months([date(2017, 5, 1), None]), "line_id") == [2, 3]
+    for months, lines in [([date(2017, 5, 1)], [[2], [1, 3]]), ([None], [[3], [1, 2]])]:
+        assert [values(part, "line_id") for part in folder.split_fact(months)] == lines
+
+
+def test_a_stream_may_not_add_to_a_table_that_was_written_whole(spark, folder):
+    lines = folder.write(STAGED, table(spark, STAGED, {}))
+    with pytest.raises(errors.OrderlineError, match="written whole"):
+        folder.write_batch(0, {STAGED: lines})
 
 
 def test_clean_csv_round_trip(spark, folder, configure):

@@ -57,9 +57,11 @@ def test_every_planted_defect_is_found(spark, folder):
     }
 
 
-def test_null_keys_count_as_duplicates(spark):
+@pytest.mark.parametrize("key_type", ["bigint", "int", "string"])
+def test_null_keys_count_as_duplicates(spark, key_type):
     fact = table(spark, FACT, *[{"line_id": key} for key in (1, 1, 2, None)])
-    assert only(keys.key_uniqueness(fact, "line_id")) == (4, 3, 2, 2, False)
+    keyed = fact.select(fact.line_id.cast(key_type))
+    assert only(keys.key_uniqueness(keyed, "line_id")) == (4, 3, 2, 2, False)
 
 
 def test_lost_lines_name_the_columns_that_keep_them_out(spark):

@@ -124,7 +124,10 @@ def test_a_merge_replaces_inserts_and_sets_aside(spark, warehouse):
         {"order_item_id": None},
     )
     untouched = [path for path in warehouse[FACT].inputFiles() if "2016-01-01" not in path]
-    assert rows(incremental.update_star(warehouse, staging)) == [(1, "replaced"), (5, "inserted")]
+    merged = incremental.update_star(warehouse, staging)
+    changes = [change for _, change in rows(merged, "line_id", "change")]
+    assert changes == ["replaced", "kept", "kept", "inserted", "kept"]
+    assert rows(merged.drop("change")) == rows(warehouse[FACT])
     assert rows(warehouse[FACT], "line_id", "order_status", "shipping_id") == [
         (1, "ARCHIVED", 1),
         (2, "COMPLETE", 1),

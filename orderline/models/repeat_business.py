@@ -42,8 +42,9 @@ def delay_effect_on_retention(
     late = F.col("is_late") == 1
     outcomes = {"n": F.lit(1), "again": flag(not_null("gap_days")), "sales": F.col("next_sales")}
     stratum = ["segment", *matched_on]
+    purchases = star.describe(_followed_purchases(star, horizon_days), "segment", hot_keys=False)
     cells = (
-        star.describe(_followed_purchases(star, horizon_days), *stratum)
+        star.describe(purchases, *matched_on)
         .groupBy(*stratum, F.pmod(F.xxhash64("customer_id"), _CUSTOMER_GROUPS).alias("customers"))
         .agg(
             *[total(F.when(late, value)).alias(f"late_{name}") for name, value in outcomes.items()],

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderline.errors import NotConvergedError
-from orderline.sources.workspace import checkpoint
+from orderline.operators.joins import lookup
+from orderline.sources.workspace import checkpoint, materialize
 
 
 def connected_components(links: DataFrame, max_passes: int = 100) -> DataFrame:
@@ -38,10 +39,8 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 
 def _with_lowest_neighbour(links: DataFrame) -> DataFrame:
-    # Adaptive execution can split a hub's links only if both sides of the join are read straight
-    # from a shuffle, which the checkpoint ensures.
     lowest = links.groupBy("node").agg(F.least(F.min("peer"), F.col("node")).alias("lowest"))
-    return links.join(checkpoint(lowest), "node")
+    return lookup(links, materialize(lowest, "lowest_neighbours"), ["node"])
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderline.functions.indicators import flag
 from orderline.functions.nulls import not_null
 from orderline.operators.frames import side_by_side
 from orderline.operators.measures import (
@@ -40,38 +41,50 @@ def summarize_cube(lines: DataFrame, attributes: Sequence[str]) -> DataFrame:
 
 def _count_orders(lines: DataFrame, attributes: Sequence[str]) -> DataFrame:
     bits = {name: 1 << place for place, name in enumerate(reversed(attributes))}
-    everything = sum(bits.values())
+    everything, varying = sum(bits.values()), F.col("varying")
 
-    # An order has one row per combination of attributes here, whatever its number of lines.
-    combinations = lines.groupBy("order_id", *attributes).agg(
-        F.bool_or(is_eligible()).alias("eligible"), F.bool_or(makes_order_late()).alias("late")
-    )
-    order = Window.partitionBy("order_id")
-    unlike_first = sum(
-        F.when(F.col(name).eqNullSafe(F.first(name).over(order)), 0).otherwise(bit)
-        for name, bit in bits.items()
-    )
+    # Where nothing is rolled up, an order's rows are distinct already and need no regrouping.
+    is_rolled_up = F.col("own_mask") != 0
+    once_per_order = {
+        name: F.when(is_rolled_up, F.least(name, F.lit(1))).otherwise(F.col(name))
+        for name in ORDER_COUNTS
+    }
+    regrouped_order = F.when(is_rolled_up, F.col("order_id"))
     counts = (
-        combinations.withColumn("unlike_first", unlike_first)
-        .withColumn("varying", F.bit_or("unlike_first").over(order))
-        .withColumn("own_mask", _each_subset(F.col("varying"), everything))
-        .groupBy("order_id", "varying", "own_mask", *_blanked(bits, "own_mask"))
-        .agg(F.bool_or("eligible").alias("eligible"), F.bool_or("late").alias("late"))
+        _order_combinations(lines, bits)
+        .withColumn("own_mask", _each_subset(varying, everything))
+        .groupBy(regrouped_order, "varying", "own_mask", *_blanked(bits, "own_mask"))
+        .agg(*add_up(ORDER_COUNTS))
+        .withColumns(once_per_order)
         .groupBy("varying", "own_mask", *attributes)
-        .agg(
-            F.count("order_id").alias("order_count"),
-            F.count_if(F.col("eligible") & not_null("order_id")).alias("eligible_orders"),
-            F.count_if(F.col("late") & not_null("order_id")).alias("late_orders"),
-        )
+        .agg(*add_up(ORDER_COUNTS))
     )
     return (
-        counts.withColumn("other_mask", _each_subset(everything - F.col("varying"), everything))
+        counts.withColumn("other_mask", _each_subset(everything - varying, everything))
         .withColumn("all_mask", F.col("own_mask") + F.col("other_mask"))
         .groupBy("all_mask", *_blanked(bits, "all_mask"))
         .agg(*add_up(ORDER_COUNTS))
     )
 
 
+def _order_combinations(lines: DataFrame, bits: Mapping[str, int]) -> DataFrame:
+    """Per order and combination of attributes, counts of 0 or 1, and the order's `varying` mask."""
+    is_order = not_null("order_id")
+    combinations = lines.groupBy("order_id", *bits).agg(
+        F.max(flag(is_order)).alias("order_count"),
+        F.max(flag(is_order & is_eligible())).alias("eligible_orders"),
+        F.max(flag(is_order & makes_order_late())).alias("late_orders"),
+    )
+    # The number of combinations bounds this window, however many lines an order has.
+    order = Window.partitionBy("order_id")
+    unlike_first = sum(
+        F.when(F.col(name).eqNullSafe(F.first(name).over(order)), 0).otherwise(bit)
+        for name, bit in bits.items()
+    )
+    compared = combinations.withColumn("unlike_first", unlike_first)
+    return compared.withColumn("varying", F.bit_or("unlike_first").over(order))
+
+
 def _each_subset(mask: Column, everything: int) -> Column:
     """Generator: one row per mask whose bits are all in `mask`."""
     masks = range(everything + 1)

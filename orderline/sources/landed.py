@@ -11,15 +11,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderline.errors import MissingTableError
 from orderline.functions.fields import present, typed
 from orderline.functions.text import normalize_heading
 from orderline.operators.frames import estimated_bytes, named
 from orderline.schema import LANDED, RAW_COLUMNS
+from orderline.sources import files
 from orderline.sources.tables import TableFolder
 
 EXPORT_ENCODING = "ISO-8859-1"
 RECORDS_PER_CHUNK = 1000
 
+_CSV_FILES = "*.[cC][sS][vV]"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # The most that a binary value can hold.
 _MAX_FILE_BYTES = 2 << 30
@@ -34,16 +37,23 @@ _RECORD = rf'{_NON_BLANK_LINE_START}(?>[^"\r\n]+|{_QUOTED}|"|\r(?!\n))++'
 
 
 def open_landed(spark: SparkSession, path: str) -> DataFrame:
-    """The landed files in a folder: its table of them if it has one, or else its CSV files."""
+    """The landed files in a folder: its table of them if it has one, or else its CSV files.
+
+    Stops if it has neither, so that a wrong path cannot empty a warehouse.
+    """
     folder = TableFolder(spark, path)
-    return folder[LANDED] if LANDED in folder else read_landing_folder(spark, path)
+    if LANDED in folder:
+        return folder[LANDED]
+    if not files.any_match(spark, f"{path}/{_CSV_FILES}"):
+        raise MissingTableError(f"{path} holds neither CSV files nor the table {LANDED}")
+    return read_landing_folder(spark, path)
 
 
 def read_landing_folder(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """The CSV files of a folder as landed files. A file's id is a hash of its path."""
     reader = spark.readStream if streaming else spark.read
     found = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return found.load(path, pathGlobFilter="*.[cC][sS][vV]").select(
+    return found.load(path, pathGlobFilter=_CSV_FILES).select(
         F.xxhash64("path").alias("file_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
@@ -150,12 +160,12 @@ def _chunks(landed: DataFrame, size: int) -> DataFrame:
     """
     records, names = F.col("records"), F.col("names")
     all_records = F.regexp_extract_all(_text(), F.lit(_RECORD), 0)
-    files = _computed_once(landed, ["file_id"], records=all_records)
-    files = _computed_once(files, ["*"], names=_names(F.get(records, 0)))
+    split = _computed_once(landed, ["file_id"], records=all_records)
+    headed = _computed_once(split, ["*"], names=_names(F.get(records, 0)))
 
     places = F.transform(_expected_names(), lambda name: F.array_position(names, name) - 1)
     starts = F.sequence(F.lit(2), F.size(records), F.lit(size))
-    usable = files.where(_is_usable(names) & (F.size(records) > 1)).select(
+    usable = headed.where(_is_usable(names) & (F.size(records) > 1)).select(
         "file_id",
         F.size(names).alias("width"),
         places.cast("array<int>").alias("places"),

@@ -2,11 +2,10 @@
 
 Spark cannot overwrite what it is reading, and a stop during an overwrite would lose the old rows
 and the new. So the new rows are first stored beside the table and marked as pending. Copying
-them over the table can then be repeated until it has succeeded.
+them over the table can then be repeated until it has succeeded. They stay until the next rewrite.
 """
 
 import json
-from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -24,7 +23,7 @@ def rewrite(
     that the table lacks, such as a note of what changed, stay in the returned rows only.
     """
     pending = folder.write(_pending(name), rows)
-    scope = None if months is None else [month and month.isoformat() for month in months]
+    scope = None if months is None else list(months)
     files.write_marker(folder.spark, _marker(folder, name), json.dumps({"months": scope}))
     _copy_over(folder, name, pending, months)
     return pending
@@ -34,9 +33,7 @@ def recovered(folder: TableFolder, name: str) -> DataFrame:
     """A table, after finishing any `rewrite` of it that was stopped halfway."""
     marker = files.read_marker(folder.spark, _marker(folder, name))
     if marker:
-        scope = json.loads(marker)["months"]
-        months = None if scope is None else [text and date.fromisoformat(text) for text in scope]
-        _copy_over(folder, name, folder[_pending(name)], months)
+        _copy_over(folder, name, folder[_pending(name)], json.loads(marker)["months"])
     return folder[name]
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
-from datetime import date
 from typing import Protocol
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -17,8 +16,9 @@ from orderline.session import map_concurrently
 from orderline.sources import files
 
 # The fact has one sub-folder per order month. Date filters then skip whole files, and a merge
-# rewrites only the months that it touches. None stands for the lines without an order date.
-Months = Collection[date | None]
+# rewrites only the months that it touches. A month is named by its first day, as `2016-01-01`, and
+# None stands for the lines without an order date.
+Months = Collection[str | None]
 _MONTH = "order_month"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -96,8 +96,8 @@ class TableFolder:
             if fact.inputFiles():
                 raise OrderlineError(f"{self.location(FACT)} is not stored by order month")
             return fact, fact
-        dated = [month for month in months if month]
-        is_named = F.when(F.isnull(_MONTH), None in months).otherwise(F.col(_MONTH).isin(dated))
+        is_listed = F.col(_MONTH).cast("string").isin([month for month in months if month])
+        is_named = F.when(F.isnull(_MONTH), None in months).otherwise(is_listed)
         return fact.where(is_named).drop(_MONTH), fact.where(~is_named).drop(_MONTH)
 
     def write_fact_months(self, months: Months, lines: DataFrame) -> None:
@@ -121,9 +121,10 @@ class TableFolder:
         return self.location(name)
 
 
-def order_months(lines: DataFrame) -> set[date | None]:
+def order_months(lines: DataFrame) -> set[str | None]:
     """The fact partitions that lines fall in."""
-    return {month for (month,) in lines.select(period_start("order_date")).distinct().collect()}
+    months = lines.select(period_start("order_date").alias(_MONTH)).distinct()
+    return {month for (month,) in months.select(F.col(_MONTH).cast("string")).collect()}
 
 
 def _writer(name: str, rows: DataFrame) -> DataFrameWriter:

@@ -19,6 +19,7 @@ _DAYS = [
     *[date(2016, 12, 20) + timedelta(days) for days in (0, 1, 11, 12, 27, 28, 45, 90, 91, 200)],
     *[date(2015, month, 1) for month in (1, 2, 7, 12)],
     *[date(2014, 12, 31), date(2018, 12, 31), date(2019, 1, 1), None],
+    *[date(1, 1, 2), date(9999, 12, 30)],
 ]
 _TIMES = [day and datetime(day.year, day.month, day.day, 23, 59) for day in _DAYS]
 _TIME_TEXTS = [

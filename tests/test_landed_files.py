@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from orderline.errors import MissingTableError
 from orderline.functions.fields import MISSING_TOKENS
 from orderline.schema import RAW_COLUMNS
 from orderline.sources import landed
@@ -94,6 +95,12 @@ def test_a_folder_of_csv_files_is_read_as_landed_files(spark, tmp_path):
     assert (file.file_name, file.content) == ("January.CSV", export_csv({}))
 
 
+@pytest.mark.parametrize("name", ["", "absent"])
+def test_a_folder_without_exports_is_an_error(spark, tmp_path, name):
+    with pytest.raises(MissingTableError, match="neither CSV files"):
+        landed.open_landed(spark, str(tmp_path / name))
+
+
 @pytest.mark.parametrize(("largest_file", "is_shuffled"), [(2**31, True), (1, False)])
 def test_records_are_dealt_out_only_if_one_file_could_dominate(
     spark, monkeypatch, sample_dir, largest_file, is_shuffled

@@ -41,7 +41,7 @@ def test_an_absent_table_is_named(folder):
 def test_the_fact_is_stored_by_month_and_read_back_unchanged(spark, folder):
     fact = table(spark, FACT, {}, {"order_date": date(2017, 5, 9)}, {"order_date": None})
     assert rows(folder.write(FACT, fact)) == rows(fact)
-    for months, lines in [([date(2017, 5, 1)], [[2], [1, 3]]), ([None], [[3], [1, 2]])]:
+    for months, lines in [(["2017-05-01"], [[2], [1, 3]]), ([None], [[3], [1, 2]])]:
         assert [values(part, "line_id") for part in folder.split_fact(months)] == lines
 
 

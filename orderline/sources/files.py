@@ -1,42 +1,44 @@
 """Paths and small marker files on whatever file system Spark reads the tables from."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Whether a path with wildcards matches anything."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     return bool(file_system.globStatus(location))
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder, making the target's parent if need be."""
-    file_system, destination = _locate(spark, target)
+    file_system, destination = locate(spark, target)
     file_system.mkdirs(destination.getParent())
-    if not file_system.rename(_locate(spark, source)[1], destination):
+    if not file_system.rename(locate(spark, source)[1], destination):
         raise OSError(f"Could not move {source} to {target}")
 
 
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
     """Store a short text in a file of its own."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(bytearray(text, "utf-8"))
@@ -46,7 +48,7 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
     """The text that `write_marker` stored, or None if there is no such file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return None
     stream = file_system.open(location)

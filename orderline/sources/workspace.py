@@ -4,10 +4,13 @@ import logging
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderline.errors import MissingSettingError
+from orderline.sources import files
 from orderline.sources.tables import TableFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -46,6 +49,18 @@ def scratch_folder(spark: SparkSession, label: str) -> TableFolder:
     return TableFolder(spark, path)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[TableFolder]:
+    """A scratch folder that is made for one block and removed when the block ends."""
+    folder = scratch_folder(spark, label)
+    file_system, made_here = files.locate(spark, folder.path)
+    file_system.mkdirs(made_here)
+    try:
+        yield folder
+    finally:
+        file_system.delete(made_here, True)
+
+
 def working_copy(tables: TableFolder, *names: str) -> TableFolder:
     """A scratch folder with copies of some tables, for trying an update without changing them."""
     copy = scratch_folder(tables.spark, "warehouse")

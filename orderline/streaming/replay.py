@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from orderline.sources import files
 from orderline.sources.tables import MAX_FILES_PER_BATCH, TableFolder
-from orderline.sources.workspace import scratch_folder
+from orderline.sources.workspace import temporary_folder
 from orderline.streaming.running import start
 
 # The deliveries that land before each run of the job.
@@ -22,28 +22,36 @@ def replay(
     job: Callable[[DataFrame], DataStreamWriter],
     columns: Sequence[str] = ("*",),
 ) -> None:
-    """Run a job over a stream of all rows of a table, or of the `columns` that the job reads.
+    """Run a job over a stream of all rows of a table, with the `columns` that the job reads.
 
     The rows land unchanged in three deliveries, with the lines of an order apart. The job runs as a
     scheduled one does: it takes what has landed, stops, and resumes from its saved progress.
     """
     spark, rows = tables.spark, tables[name].select(*columns)
-    inbox = scratch_folder(spark, "replay")
-    waiting = f"{inbox.path}/waiting"
+    with temporary_folder(spark, "replay") as inbox:
+        waiting = f"{inbox.path}/waiting"
+        batch_files = min(_write_deliveries(rows, waiting), MAX_FILES_PER_BATCH)
+        # Each state partition costs a commit per batch, so a small table gets few of them.
+        partitions = min(4 * batch_files, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+        for deliveries in _DELIVERIES_PER_RUN:
+            for number in deliveries:
+                _land(rows, f"{waiting}/delivery={number}", f"{inbox.location(name)}/{number}")
+            arriving = inbox.read_stream(name, batch_files)
+            start(spark, job(arriving), state_partitions=partitions).awaitTermination()
+
+
+def _write_deliveries(rows: DataFrame, path: str) -> int:
+    """Deal rows out in turn to one sub-folder per delivery, and return the files that each has."""
     delivery = F.pmod(F.monotonically_increasing_id(), _DELIVERIES)
-    rows.withColumn("delivery", delivery).write.parquet(waiting, partitionBy="delivery")
-
-    waiting_files = len(spark.read.schema(rows.schema).parquet(waiting).inputFiles())
-    batch_files = min(max(waiting_files // _DELIVERIES, 1), MAX_FILES_PER_BATCH)
-    # Each state partition costs a commit per batch, so a small table gets few of them.
-    partitions = min(4 * batch_files, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-    for deliveries in _DELIVERIES_PER_RUN:
-        for number in deliveries:
-            dealt, landed = f"{waiting}/delivery={number}", f"{inbox.location(name)}/{number}"
-            if files.exists(spark, dealt):
-                files.move(spark, dealt, landed)
-            else:
-                rows.where(F.lit(False)).write.parquet(landed)
-        arriving = inbox.read_stream(name, batch_files)
-        start(spark, job(arriving), state_partitions=partitions).awaitTermination()
+    rows.withColumn("delivery", delivery).write.parquet(path, partitionBy="delivery")
+    written = rows.sparkSession.read.schema(rows.schema).parquet(path).inputFiles()
+    return max(len(written) // _DELIVERIES, 1)
+
+
+def _land(rows: DataFrame, waiting: str, landed: str) -> None:
+    """Move a delivery into the inbox. One without rows lands too, so that the job always writes."""
+    if files.exists(rows.sparkSession, waiting):
+        files.move(rows.sparkSession, waiting, landed)
+    else:
+        rows.where(F.lit(False)).write.parquet(landed)

@@ -114,6 +114,14 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_a_temporary_folder_takes_only_itself_away(spark):
+    neighbour = workspace.materialize(spark.range(3), "numbers")
+    with workspace.temporary_folder(spark, "numbers") as temporary:
+        temporary.write("numbers", spark.range(3))
+    assert not Path(temporary.path).exists()
+    assert neighbour.count() == 3
+
+
 def test_replacing_a_namespace_deletes_no_data(spark, folder):
     namespace = workspace.unique_name("dw")
     folder.write_all({name: table(spark, name, {}) for name in (FACT, "dim_product")})

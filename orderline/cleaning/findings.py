@@ -18,16 +18,16 @@ _RAW_TIMES = {"order": "order_date_dateorders", "ship": "shipping_date_dateorder
 
 def with_times(raw: DataFrame) -> DataFrame:
     """Add `order_ts` and `ship_ts` to raw lines, read as cleaning reads them."""
-    texts = {f"{event}_ts": squeeze_whitespace(F.col(name)) for event, name in _RAW_TIMES.items()}
-    return raw.withColumns(texts).withColumns({n: parse_export_time(F.col(n)) for n in texts})
+    times = {f"{event}_ts": parse_export_time(F.col(name)) for event, name in _RAW_TIMES.items()}
+    return raw.withColumns(times)
 
 
 def timestamp_defects(raw: DataFrame) -> DataFrame:
     """One row per raw line and defect of its two times, with both texts as they came."""
     defects = [
-        F.when(squeeze_whitespace(F.col(name)).isNull(), f"missing_{event}_time").when(
-            F.isnull(f"{event}_ts"), f"unreadable_{event}_time"
-        )
+        F.when(not_null(f"{event}_ts"), None)
+        .when(squeeze_whitespace(F.col(name)).isNull(), f"missing_{event}_time")
+        .otherwise(f"unreadable_{event}_time")
         for event, name in _RAW_TIMES.items()
     ]
     defects.append(F.when(F.col("ship_ts") < F.col("order_ts"), "shipped_before_ordered"))

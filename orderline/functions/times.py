@@ -9,7 +9,10 @@ from orderline.functions.numbers import as_column
 from orderline.schema import CALENDAR_END, CALENDAR_START
 
 # Exports write times as month/day/year hour:minute, padded or not: 1/3/2016 2:05.
-_EXPORT_TIME = r"\A(\d{1,2})/(\d{1,2})/(?!0000)(\d{4}) (\d{1,2}):(\d{1,2})\z"
+_EXPORT_DATE = "([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})"
+_EXPORT_CLOCK = "([0-9]{1,2}):([0-9]{1,2})"
+# Any other text matches too, with empty groups, so that one pass both tests and rewrites.
+_EXPORT_TIME = rf"(?Us)\A(?:\s*+{_EXPORT_DATE}\s++{_EXPORT_CLOCK}\s*+|.*)\z"
 
 # Report periods, narrow to wide, and how many of each make a year.
 PERIODS_PER_YEAR = {"month": 12, "quarter": 4, "year": 1}
@@ -18,11 +21,10 @@ PERIODS_PER_YEAR = {"month": 12, "quarter": 4, "year": 1}
 def parse_export_time(text: Column) -> Column:
     """Read an export time as a zoneless timestamp. Other or impossible times give null.
 
-    Rewriting to ISO form keeps the value away from any time zone, so an hour that daylight
-    saving skips somewhere is read as written.
+    Stray white space does no harm. Rewriting to ISO form keeps the value away from any time zone,
+    so an hour that daylight saving skips somewhere is read as written.
     """
-    iso_text = F.regexp_replace(text, _EXPORT_TIME, "$3-$1-$2 $4:$5:00")
-    return F.when(text.rlike(_EXPORT_TIME), iso_text.try_cast("timestamp_ntz"))
+    return F.regexp_replace(text, _EXPORT_TIME, "$3-$1-$2 $4:$5:00").try_cast("timestamp_ntz")
 
 
 def period_start(time: Column | str, grain: str = "month") -> Column:

@@ -19,6 +19,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A refresh compiles several times the 100 classes that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets larger methods, which the 40 to 50 columns of a line would reach.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression doubles the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

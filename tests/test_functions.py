@@ -73,16 +73,16 @@ def test_headings_are_normalised_alike_as_names_and_as_values(apply):
 
 def test_export_times_are_read_as_written_in_any_time_zone(apply, configure):
     configure({"spark.sql.session.timeZone": "America/New_York"})
-    assert apply(times.parse_export_time, ["1/3/2016 2:05", "01/03/2016 02:05"]) == [
-        datetime(2016, 1, 3, 2, 5)
-    ] * 2
+    spellings = ["1/3/2016 2:05", "01/03/2016 02:05", " 1/3/2016\xa0\t2:05\n"]
+    assert apply(times.parse_export_time, spellings) == [datetime(2016, 1, 3, 2, 5)] * 3
     skipped_by_daylight_saving = datetime(2016, 3, 13, 2, 30)
     assert apply(times.parse_export_time, ["3/13/2016 2:30"]) == [skipped_by_daylight_saving]
 
 
 def test_other_and_impossible_times_are_null(apply):
     impossible = ["13/40/2016 2:05", "2/29/2015 1:00", "1/3/2016 24:00", "1/3/2016 2:60"]
-    other = ["1/3/16 2:05", "1/3/2016", "1/3/2016 2:05:00", "2016-01-03 02:05", "1/3/2016 2:05\n"]
+    other = ["1/3/16 2:05", "1/3/2016", "1/3/2016 2:05:00", "2016-01-03 02:05", "1/3/2016 2:05\nx"]
+    other += ["", " ", "now", "1/3/0000 2:05", "١/٣/٢٠١٦ 2:05", None]
     assert set(apply(times.parse_export_time, impossible + other)) == {None}
 
 

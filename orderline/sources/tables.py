@@ -101,10 +101,13 @@ class TableFolder:
         return fact.where(is_named).drop(_MONTH), fact.where(~is_named).drop(_MONTH)
 
     def write_fact_months(self, months: Months, lines: DataFrame) -> None:
-        """Make `lines` the whole content of some order months, and leave the others alone."""
+        """Make `lines` the whole content of some order months, and leave the others alone.
+
+        The lines are not shuffled. They should come from the stored fact or `gathered_by_month`.
+        """
         location = self.location(FACT)
-        writer = _writer(FACT, lines).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(location, "overwrite")
+        writer = _with_month(lines).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(location, "overwrite", partitionBy=_MONTH)
         for emptied in set(months) - order_months(lines):
             folder = f"{location}/{_MONTH}={emptied or _NULL_PARTITION}"
             lines.where(F.lit(False)).write.parquet(folder, "overwrite")
@@ -123,14 +126,23 @@ class TableFolder:
 
 def order_months(lines: DataFrame) -> set[str | None]:
     """The fact partitions that lines fall in."""
-    months = lines.select(period_start("order_date").alias(_MONTH)).distinct()
+    months = _with_month(lines).select(_MONTH).distinct()
     return {month for (month,) in months.select(F.col(_MONTH).cast("string")).collect()}
 
 
+def gathered_by_month(lines: DataFrame) -> DataFrame:
+    """Shuffle fact lines so that each task holds few months, and writes full-sized files.
+
+    Late lines otherwise put every month into every task. A month too large for one task is split.
+    """
+    return _with_month(lines).hint("rebalance", _MONTH).drop(_MONTH)
+
+
+def _with_month(lines: DataFrame) -> DataFrame:
+    return lines.withColumn(_MONTH, period_start("order_date"))
+
+
 def _writer(name: str, rows: DataFrame) -> DataFrameWriter:
     if name != FACT:
         return rows.write
-    # Late lines put every month into every task. Rebalancing gathers them into full-sized
-    # files, and splits a month that is too large for one task.
-    dated = rows.withColumn(_MONTH, period_start("order_date"))
-    return dated.hint("rebalance", _MONTH).write.partitionBy(_MONTH)
+    return _with_month(gathered_by_month(rows)).write.partitionBy(_MONTH)

@@ -1,5 +1,8 @@
 """Feeding a stored table through a streaming job, to fill its tables from history or to try it."""
 
+import math
+import posixpath
+from collections import Counter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -24,7 +27,7 @@ def replay(
 ) -> None:
     """Run a job over a stream of all rows of a table, with the `columns` that the job reads.
 
-    The rows land unchanged in three deliveries, with the lines of an order apart. The job runs as a
+    The rows land unchanged in three deliveries that each span the whole period. The job runs as a
     scheduled one does: it takes what has landed, stops, and resumes from its saved progress.
     """
     spark, rows = tables.spark, tables[name].select(*columns)
@@ -42,11 +45,12 @@ def replay(
 
 
 def _write_deliveries(rows: DataFrame, path: str) -> int:
-    """Deal rows out in turn to one sub-folder per delivery, and return the files that each has."""
-    delivery = F.pmod(F.monotonically_increasing_id(), _DELIVERIES)
+    """Deal out runs of rows to one sub-folder per delivery, and return the most files in one."""
+    run_length = max(math.isqrt(rows.count()), 1)
+    delivery = F.floor(F.monotonically_increasing_id() / run_length) % _DELIVERIES
     rows.withColumn("delivery", delivery).write.parquet(path, partitionBy="delivery")
     written = rows.sparkSession.read.schema(rows.schema).parquet(path).inputFiles()
-    return max(len(written) // _DELIVERIES, 1)
+    return max(Counter(map(posixpath.dirname, written)).values(), default=1)
 
 
 def _land(rows: DataFrame, waiting: str, landed: str) -> None:

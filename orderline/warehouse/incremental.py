@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderline.functions.nulls import not_null
-from orderline.operators.joins import lookup
+from orderline.operators.joins import fits_broadcast, lookup
 from orderline.operators.repeats import repeated_keys
 from orderline.schema import CUSTOMER_ATTRIBUTES, FACT, STAR_KEYS
 from orderline.session import run_concurrently
 from orderline.sources.rewrite import recovered, rewrite
-from orderline.sources.tables import TableFolder, order_months
+from orderline.sources.tables import TableFolder, gathered_by_month, order_months
 from orderline.sources.workspace import materialize
 from orderline.warehouse import dimensions
 from orderline.warehouse.fact import NATURAL_KEYS, build_fact, null_lookup_columns
@@ -109,7 +109,9 @@ def upsert_fact(warehouse: TableFolder, lines: DataFrame) -> DataFrame:
     months = order_months(superseded.select("order_date").union(lines.select("order_date")))
     touched, untouched = warehouse.split_fact(months)
     kept = lookup(touched, replaced.select("line_id"), ["line_id"], "left_anti")
-    incoming = lookup(lines, replaced, ["line_id"]).fillna("inserted", "change")
+    if not fits_broadcast(replaced):
+        kept = gathered_by_month(kept)
+    incoming = gathered_by_month(lookup(lines, replaced, ["line_id"]).fillna("inserted", "change"))
     rewritten = rewrite(warehouse, FACT, _marked_as_kept(kept).unionByName(incoming), months)
     return rewritten.unionByName(_marked_as_kept(untouched))
 

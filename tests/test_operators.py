@@ -72,6 +72,21 @@ def test_no_task_gets_all_copies_of_a_hot_key(lopsided, as_at_scale, configure):
     assert max(Counter(values(per_task, "task")).values()) < 60_000 / 8
 
 
+@pytest.mark.parametrize("operator", ["lookup", "number_rows"])
+def test_each_task_gets_the_same_rows_after_shuffle_output_is_lost(
+    spark, lopsided, as_at_scale, operator
+):
+    lines, members = lopsided
+    if operator == "lookup":
+        tasks = lookup(lines, members, ["key"]).rdd.glom()
+    else:
+        tasks = ranking.number_rows(members, ["value"]).rdd.glom()
+    before = tasks.collect()
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert list(map(Counter, tasks.collect())) == list(map(Counter, before))
+
+
 def test_running_totals_carry_across_ranges_and_restart_per_group(spark, as_at_scale):
     chance = random.Random(1)
     groups = ["big"] * 8 + ["small", None]

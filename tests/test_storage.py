@@ -3,7 +3,7 @@
 import math
 from datetime import date, datetime
 from pathlib import Path
-from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -27,10 +27,9 @@ TRICKY_LINES = [
 ]
 
 
-def cluster_session(settings):
-    """Just enough of a session on a cluster to be refused."""
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    return SimpleNamespace(sparkContext=context, conf=settings)
+def bare_session(master):
+    """A stand-in for a session without any settings."""
+    return Mock(sparkContext=Mock(master=master, getCheckpointDir=lambda: None), conf={})
 
 
 def test_an_absent_table_is_named(folder):
@@ -45,6 +44,12 @@ def test_the_fact_is_stored_by_month_and_read_back_unchanged(spark, folder):
         assert [values(part, "line_id") for part in folder.split_fact(months)] == lines
 
 
+def test_a_fact_that_is_not_stored_by_month_cannot_be_split(spark, folder):
+    table(spark, FACT, {}).write.parquet(folder.location(FACT))
+    with pytest.raises(errors.OrderlineError, match="not stored by order month"):
+        folder.split_fact([None])
+
+
 def test_a_stream_may_not_add_to_a_table_that_was_written_whole(spark, folder):
     lines = folder.write(STAGED, table(spark, STAGED, {}))
     with pytest.raises(errors.OrderlineError, match="written whole"):
@@ -101,12 +106,20 @@ def test_database_settings_come_from_the_environment_and_are_never_shown():
 
 def test_a_cluster_gets_no_embedded_database():
     with pytest.raises(errors.MissingSettingError, match="ORDERLINE_DB_URL"):
-        jdbc.Database.embedded(cluster_session({}))
+        jdbc.Database.embedded(bare_session("yarn"))
 
 
 def test_a_cluster_gets_no_temporary_folder():
     with pytest.raises(errors.MissingSettingError, match="spark.checkpoint.dir"):
-        workspace.shared_root(cluster_session({}))
+        workspace.shared_root(bare_session("yarn"))
+
+
+def test_one_machine_without_a_shared_folder_gets_a_temporary_one(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    session = bare_session("local[2]")
+    root = workspace.shared_root(session)
+    assert Path(root).parent == tmp_path
+    session.sparkContext.setCheckpointDir.assert_called_once_with(root)
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):

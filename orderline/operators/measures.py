@@ -98,22 +98,29 @@ def summarize(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return with_margin(side_by_side(sum_lines(lines, by), count_orders(lines, by), on=by))
 
 
-def summarize_rollup(lines: DataFrame, levels: Sequence[str]) -> DataFrame:
-    """Sums and order counts at each `depth` of a hierarchy. Depth 0 is the grand total."""
-    depth = (len(levels) - F.bit_count(F.grouping_id())).alias("depth")
-    sums = sum_lines(lines, levels).rollup(*levels).agg(depth, *add_up())
-
+def count_orders_rollup(lines: DataFrame, levels: Sequence[str]) -> DataFrame:
+    """The order counts at each `depth` of a hierarchy. Depth 0 is the grand total."""
     hierarchy = [["_block", *levels[:kept]] for kept in range(len(levels) + 1)]
-    counts = (
+    return (
         _with_order_block(lines)
         .groupingSets(hierarchy, "_block", *levels)
-        .agg(depth, *_order_bitmaps())
+        .agg(_depth(levels), *_order_bitmaps())
         .groupBy("depth", *levels)
         .agg(*_order_counts())
     )
+
+
+def summarize_rollup(lines: DataFrame, levels: Sequence[str]) -> DataFrame:
+    """`count_orders_rollup` with the sums and the margin of each row."""
+    sums = sum_lines(lines, levels).rollup(*levels).agg(_depth(levels), *add_up())
+    counts = count_orders_rollup(lines, levels)
     return with_margin(side_by_side(sums, counts, on=["depth", *levels]))
 
 
+def _depth(levels: Sequence[str]) -> Column:
+    return (len(levels) - F.bit_count(F.grouping_id())).alias("depth")
+
+
 def _with_order_block(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_block", id_block(F.col("order_id")))
 

@@ -19,8 +19,15 @@ def exact_quantiles(
     values, counted from 0. Rows are first reduced to a count per distinct value, so only those
     are sorted.
     """
-    histogram = rows.where(F.col(value).isNotNull()).groupBy(*by, value).count()
-    ranked = running_totals(histogram, [value], {"count": F.col("count")}, within=by)
+    return quantiles_of_counts(rows.groupBy(*by, value).count(), value, by, fractions)
+
+
+def quantiles_of_counts(
+    counts: DataFrame, value: str, by: Sequence[str], fractions: Mapping[str, float] = QUARTILES
+) -> DataFrame:
+    """`exact_quantiles` of rows that are given as a `count` per group and distinct value."""
+    known = counts.where(F.col(value).isNotNull())
+    ranked = running_totals(known, [value], {"count": F.col("count")}, within=by)
     end = F.col("running_count")
     start = end - F.col("count")
 

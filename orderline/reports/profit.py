@@ -7,13 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderline.functions.nulls import not_null
-from orderline.functions.numbers import money_total, nan_to_null, ratio
+from orderline.functions.numbers import money_total, nan_to_null, ratio, total
 from orderline.operators.frames import side_by_side
 from orderline.operators.joins import lookup
 from orderline.operators.measures import MONEY_MEASURES, sum_lines, summarize, with_margin
-from orderline.operators.quantiles import exact_quantiles
+from orderline.operators.quantiles import exact_quantiles, quantiles_of_counts
 from orderline.operators.ranking import running_totals, top_per_group
-from orderline.sources.workspace import materialize
+from orderline.sources.workspace import checkpoint, materialize
 from orderline.warehouse.star import Star
 
 CORE_SHARE = Decimal("0.8")
@@ -54,15 +54,16 @@ def pareto(groups: DataFrame, key: str, core_share: Decimal) -> DataFrame:
 
 def profit_distribution(star: Star, by: Sequence[str] = ("department", "category")) -> DataFrame:
     """Gains, losses, the share of loss lines and the exact quartiles of line profit per group."""
-    lines, profit = star.lines(*by), F.col("profit")
-    sums = lines.groupBy(*by).agg(
-        F.count("*").alias("line_count"),
-        money_total(F.when(profit > 0, profit)).alias("gains"),
-        money_total(F.when(profit < 0, profit)).alias("losses"),
-        money_total(profit).alias("profit"),
-        ratio(F.count_if(profit < 0), F.count("*")).alias("loss_line_share"),
+    profit, lines = F.col("profit"), F.col("count")
+    counts = checkpoint(star.lines(*by).groupBy(*by, "profit").count())
+    sums = counts.groupBy(*by).agg(
+        F.sum(lines).alias("line_count"),
+        money_total(F.when(profit > 0, profit * lines)).alias("gains"),
+        money_total(F.when(profit < 0, profit * lines)).alias("losses"),
+        money_total(profit * lines).alias("profit"),
+        ratio(total(F.when(profit < 0, lines)), F.sum(lines)).alias("loss_line_share"),
     )
-    return side_by_side(sums, exact_quantiles(lines, "profit", by), on=by)
+    return side_by_side(sums, quantiles_of_counts(counts, "profit", by), on=by)
 
 
 def discount_effectiveness(star: Star, edges: Sequence[int] = DISCOUNT_EDGES) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from orderline.functions.indicators import is_open
 from orderline.functions.nulls import not_null
 from orderline.functions.numbers import money_total, ratio
-from orderline.operators.frames import labelled, named
+from orderline.operators.frames import named, side_by_side
 from orderline.operators.measures import (
     count_orders,
+    count_orders_rollup,
     has_late_line,
     is_eligible_order_line,
     late_rate_pct,
@@ -23,10 +24,16 @@ def service_level(star: Star) -> DataFrame:
 
 def late_rate_by_shipping_mode(star: Star) -> DataFrame:
     """The late rate of each mode, and a total row in which an order of two modes counts once."""
-    by_mode = count_orders(star.lines("shipping_mode"), ["shipping_mode"])
-    overall = service_level(star).withColumn("shipping_mode", F.lit(None))
-    return labelled("is_total", {False: by_mode, True: overall}).select(
-        "is_total", "shipping_mode", "eligible_orders", "late_orders", "late_rate_pct"
+    counts = count_orders_rollup(star.lines("shipping_mode"), ["shipping_mode"])
+    # A rollup of no lines has no rows, but the report always has its total.
+    total_row = counts.sparkSession.sql("SELECT 0 AS depth")
+    modes = side_by_side(counts, total_row, on=["depth", "shipping_mode"]).fillna(0)
+    return modes.select(
+        (F.col("depth") == 0).alias("is_total"),
+        "shipping_mode",
+        "eligible_orders",
+        "late_orders",
+        late_rate_pct().alias("late_rate_pct"),
     )
 
 

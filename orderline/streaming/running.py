@@ -44,5 +44,10 @@ def start(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     partitions = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
     # A query takes its own copy of the settings when it starts.
-    with _start_lock, changed_settings(spark, {**STATE_SETTINGS, **partitions}):
+    with _start_lock, changed_settings(spark, {**_unset_state_settings(spark), **partitions}):
         return job.trigger(**trigger).start()
+
+
+def _unset_state_settings(spark: SparkSession) -> dict[str, str]:
+    """Those of `STATE_SETTINGS` on which the session has not made its own choice."""
+    return {n: value for n, value in STATE_SETTINGS.items() if spark.conf.get(n, None) is None}

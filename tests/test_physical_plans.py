@@ -66,6 +66,8 @@ def test_filters_reach_the_scan_even_without_broadcasts(plan_of, as_at_scale, na
     assert pushed in pushed_filters(plan_of(name))
 
 
-def test_spreading_hot_keys_reads_no_more_columns(plan_of, as_at_scale):
-    widest = max(columns_read(plan_of("late_rate_by_shipping_mode")), key=len)
-    assert widest == {"order_id", "shipping_id", "is_late", "is_cancelled"}
+def test_the_late_rate_by_mode_is_one_narrow_scan_even_without_broadcasts(plan_of, as_at_scale):
+    assert columns_read(plan_of("late_rate_by_shipping_mode")) == [
+        {"order_id", "shipping_id", "is_late", "is_cancelled"},
+        {"shipping_id", "shipping_mode"},
+    ]

@@ -21,7 +21,7 @@ DISCOUNT_EDGES = (5, 10, 20)
 
 
 def category_pareto(star: Star, core_share: Decimal = CORE_SHARE, min_lines: int = 30) -> DataFrame:
-    """Categories ranked by profit, marking the core and those too small to judge."""
+    """Categories ranked by profit, marking the core and those too small to trust."""
     sums = with_margin(sum_lines(star.lines("category"), ["category"]))
     ranked = pareto(sums.select("category", "line_count", "profit"), "category", core_share)
     return ranked.withColumn("is_small", F.col("line_count") < min_lines)

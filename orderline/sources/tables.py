@@ -20,6 +20,7 @@ from orderline.sources import files
 # None stands for the lines without an order date.
 Months = Collection[str | None]
 _MONTH = "order_month"
+_PARTS_PER_MONTH = 8
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # A table that a stream fills has one sub-folder per micro-batch.
@@ -133,9 +134,11 @@ def order_months(lines: DataFrame) -> set[str | None]:
 def gathered_by_month(lines: DataFrame) -> DataFrame:
     """Shuffle fact lines so that each task holds few months, and writes full-sized files.
 
-    Late lines otherwise put every month into every task. A month too large for one task is split.
+    Late lines otherwise put every month into every task. Each month goes in several parts, so that
+    a busy one holds up no task, and Spark splits any part that is still too large.
     """
-    return _with_month(lines).hint("rebalance", _MONTH).drop(_MONTH)
+    parted = _with_month(lines).withColumn("_part", F.spark_partition_id() % _PARTS_PER_MONTH)
+    return parted.hint("rebalance", _MONTH, "_part").drop(_MONTH, "_part")
 
 
 def _with_month(lines: DataFrame) -> DataFrame:

@@ -58,7 +58,7 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
-    """The sample tables that are large enough to judge models and estimates."""
+    """The sample tables that are large enough to test models and estimates."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 

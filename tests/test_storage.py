@@ -44,6 +44,11 @@ def test_the_fact_is_stored_by_month_and_read_back_unchanged(spark, folder):
         assert [values(part, "line_id") for part in folder.split_fact(months)] == lines
 
 
+def test_a_month_of_identical_lines_is_written_by_several_tasks(spark, folder, as_at_scale):
+    copies = table(spark, FACT, *[{"line_id": 1}] * 64).repartition(8)
+    assert len(folder.write(FACT, copies).inputFiles()) > 3
+
+
 def test_a_fact_that_is_not_stored_by_month_cannot_be_split(spark, folder):
     table(spark, FACT, {}).write.parquet(folder.location(FACT))
     with pytest.raises(errors.OrderlineError, match="not stored by order month"):

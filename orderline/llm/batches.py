@@ -31,19 +31,22 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
 
 
-def text_udf(function: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
-    """Make a column function of `function(texts, *others)`, which gives one value per text.
+def text_slices(texts: pa.Array, *others: pa.Array) -> Iterator[list[pa.Array]]:
+    """Cut columns into slices of about `SLICE_BYTES` of whole texts. Null texts become empty."""
+    texts = texts.fill_null("").cast(pa.large_string())
+    _, offsets = text_bytes(texts)
+    cuts = np.flatnonzero(np.diff(offsets[:-1] // SLICE_BYTES)) + 1
+    for start, end in pairwise([0, *cuts.tolist(), len(texts)]):
+        yield [column[start:end] for column in (texts, *others)]
 
-    It is called on slices of about `SLICE_BYTES` of whole texts, with null texts made empty.
-    """
+
+def text_udf(function: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
+    """Make a column function of one that takes `text_slices` and gives one value per text."""
 
     def on_batch(*columns: pa.Array) -> pa.Array:
-        texts, others = columns[0].fill_null("").cast(pa.large_string()), columns[1:]
-        return pa.concat_arrays(
-            [function(texts[rows], *[other[rows] for other in others]) for rows in _slices(texts)]
-        )
+        return pa.concat_arrays([function(*sliced) for sliced in text_slices(*columns)])
 
-    on_batch.__name__ = getattr(function, "__name__", "on_texts")
+    on_batch.__name__ = function.__name__
     return F.arrow_udf(on_batch, return_type)
 
 
@@ -105,9 +108,3 @@ def mix(values: np.ndarray) -> np.ndarray:
     bits = (bits ^ (bits >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     bits = (bits ^ (bits >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return bits ^ (bits >> np.uint64(31))
-
-
-def _slices(texts: pa.Array) -> Iterator[slice]:
-    _, offsets = text_bytes(texts)
-    cuts = np.flatnonzero(np.diff(offsets[:-1] // SLICE_BYTES)) + 1
-    return (slice(*ends) for ends in pairwise([0, *cuts.tolist(), len(texts)]))

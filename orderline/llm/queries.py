@@ -7,10 +7,20 @@ from pyspark.sql import functions as F
 
 from orderline.llm import language, licenses, packing, sanitising, sharding
 from orderline.llm.columns import whole_text
+from orderline.llm.embedding_dedup import embedding_components
 from orderline.llm.license_templates import MENTION
+from orderline.llm.neighbours import nearest_neighbours
+from orderline.llm.segmentation import sample_segmentations
+from orderline.llm.text_dedup import near_duplicate_classes
+from orderline.llm.toxicity import fit_toxicity
 from orderline.sources.tables import TableFolder
 
+SEGMENTATION_MODEL = "piece_bpe_32k.model"
+DUPLICATE_COSINE = 0.93
 SHARDS = 24
+TOXIC_SCORE = 0.7
+QUERY_ID_STEP = 50
+NEIGHBOURS = 5
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT_ID = 2
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -21,6 +31,16 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three distinct SentencePiece encodings of every document, each checked by decoding it."""
+    return sample_segmentations(_documents(spark, data_dir), tokenizer_file(SEGMENTATION_MODEL))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's near duplicates under its own label, and the one of them that is kept."""
+    return embedding_components(TableFolder(spark, data_dir)["embeddings"], DUPLICATE_COSINE)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by profiles learned without the `held_out` fifth of them."""
     documents = _documents(spark, data_dir).withColumn("held_out", _fold(5) == 0)
@@ -29,6 +49,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"))
 
 
+def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of exact and near copies, and the one of them that is kept."""
+    return near_duplicate_classes(_documents(spark, data_dir)).drop("n_rows")
+
+
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in 24 shards of nearly equal bytes, with its size and checksum.
 
@@ -45,6 +70,24 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that has not seen the `held_out` third of the labels."""
+    documents, held_out = _documents(spark, data_dir), _fold(3) == 1
+    model = fit_toxicity(documents, TableFolder(spark, data_dir)["labels"].where(~held_out))
+    return model.score(documents).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= TOXIC_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all vectors to each one whose id is divisible by 50."""
+    is_query = F.col("vec_id") % QUERY_ID_STEP == 0
+    return nearest_neighbours(TableFolder(spark, data_dir)["embeddings"], is_query, NEIGHBOURS)
+
+
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's licences. The `base` columns count only plain mentions of their names."""
     matches = F.col("license_matches")

@@ -17,8 +17,6 @@ import numpy as np
 
 from orderline.llm.lattice import END, Lattice
 
-_NO_EDGES = np.empty(0, np.int32)
-
 
 class Sample(NamedTuple):
     """A path's piece ids, its probability, and its chance to be in the sample, as logarithms."""
@@ -36,13 +34,28 @@ class _Path(NamedTuple):
 
 
 class _Paths(NamedTuple):
-    """All paths that begin with `prefix`, which leads to `node` of `chunk`, but the one `taken`."""
+    """The paths that begin with the first `depth` edges of a path that was `taken`, but that one.
+
+    If there is a `turn`, they are those that then leave it by this edge. Either way their beginning
+    has the probability `log_prob`, and leads to `node` of `chunk`.
+    """
 
-    prefix: np.ndarray
+    taken: _Path | None
+    depth: int
+    turn: int | None
     log_prob: float
     chunk: int
     node: int
-    taken: _Path | None = None
+
+    def is_whole(self) -> bool:
+        """Whether no path with this beginning was taken."""
+        return self.taken is None or self.turn is not None
+
+    def log_mass(self) -> float:
+        if self.is_whole():
+            return self.log_prob
+        left = -math.expm1(self.taken.onward.item(self.depth))
+        return self.log_prob + math.log(left) if left > 0 else -math.inf
 
 
 class GumbelSearch:
@@ -56,17 +69,18 @@ class GumbelSearch:
 
     def samples(self) -> list[Sample]:
         """As many distinct paths as there are draws, or all paths if fewer, in the order drawn."""
-        everything = _Paths(_NO_EDGES, 0.0, self._first_chunk, self._entry(self._first_chunk))
+        everything = _Paths(None, 0, None, 0.0, self._first_chunk, self._entry(self._first_chunk))
         turn = count()
         agenda = [(-self._gumbel(), next(turn), everything)]
         found = []
         while agenda and len(found) < len(self._draws):
             cost, _, paths = heapq.heappop(agenda)
-            if paths.taken is None:
+            if paths.is_whole():
                 # The best child inherits its parent's score, so the search runs straight to a leaf.
-                rest = paths._replace(taken=self._descend(paths, *self._draws[len(found)]))
-                found.append(rest.taken)
-                parts = [(self._score_below(-cost, self._log_mass(rest)), rest)]
+                found.append(self._descend(paths, *self._draws[len(found)]))
+                depth = paths.depth + (paths.turn is not None)
+                rest = paths._replace(taken=found[-1], depth=depth, turn=None)
+                parts = [(self._score_below(-cost, rest.log_mass()), rest)]
             else:
                 parts = self._scored_children(paths, -cost)
             for score, part in parts:
@@ -82,47 +96,43 @@ class GumbelSearch:
     def _scored_children(self, paths: _Paths, score: float) -> list[tuple[float, _Paths]]:
         """Split a set by its next edge. One part, chosen by probability, holds its best path."""
         children = list(self._children(paths))
-        masses = [self._log_mass(child) for child in children]
+        masses = [child.log_mass() for child in children]
         heir = max(range(len(children)), key=lambda index: masses[index] + self._gumbel())
         scores = [self._score_below(score, mass) for mass in masses]
         scores[heir] = score
         return list(zip(scores, children, strict=True))
 
     def _children(self, paths: _Paths) -> Iterator[_Paths]:
-        depth = len(paths.prefix)
-        for edge in self._lattice.edges_of(paths.node):
-            chunk, node = paths.chunk, self._lattice.targets[edge]
+        lattice, taken, depth = self._lattice, paths.taken, paths.depth
+        for edge in lattice.edges_of(paths.node):
+            chunk, node = paths.chunk, lattice.targets.item(edge)
             if node == END:
                 chunk, node = chunk + 1, self._entry(chunk + 1)
-            log_prob = paths.log_prob + self._lattice.log_probs[edge]
-            if edge == paths.taken.edges[depth]:
-                yield _Paths(paths.taken.edges[: depth + 1], log_prob, chunk, node, paths.taken)
-            else:
-                yield _Paths(np.append(paths.prefix, edge), log_prob, chunk, node)
+            beginning = (depth + 1, None) if edge == taken.edges.item(depth) else (depth, edge)
+            log_prob = paths.log_prob + lattice.log_probs.item(edge)
+            yield _Paths(taken, *beginning, log_prob, chunk, node)
 
     def _descend(self, paths: _Paths, drawn: np.ndarray, starts: np.ndarray) -> _Path:
         """A random path of a set: walk to the end of the chunk, then follow a fresh draw."""
-        walked, node, log_probs = [], paths.node, self._lattice.log_probs
+        lattice, node = self._lattice, paths.node
+        walked = [*paths.taken.edges[: paths.depth].tolist(), paths.turn] if paths.taken else []
         while node != END:
-            edges = self._lattice.edges_of(node)
-            walked.append(max(edges, key=lambda edge: log_probs[edge] + self._gumbel()))
-            node = self._lattice.targets[walked[-1]]
+            edges = lattice.edges_of(node)
+            walked.append(max(edges, key=lambda e: lattice.log_probs.item(e) + self._gumbel()))
+            node = lattice.targets.item(walked[-1])
         later = drawn[starts[min(paths.chunk + 1, self._end_chunk)] : starts[self._end_chunk]]
-        edges = np.concatenate([paths.prefix, np.array(walked, np.int64), later])
-        return _Path(edges, np.append(0.0, log_probs[edges[::-1]]).cumsum()[::-1])
-
-    def _log_mass(self, paths: _Paths) -> float:
-        if paths.taken is None:
-            return paths.log_prob
-        left = -math.expm1(paths.taken.onward[len(paths.prefix)])
-        return paths.log_prob + math.log(left) if left > 0 else -math.inf
+        edges = np.concatenate([np.array(walked, np.int64), later])
+        backward = np.zeros(len(edges) + 1)
+        lattice.log_probs[edges][::-1].cumsum(out=backward[1:])
+        return _Path(edges, backward[::-1])
 
     def _score_below(self, ceiling: float, log_mass: float) -> float:
         """The highest perturbed score of a set, given that it is below `ceiling`."""
-        return -float(np.logaddexp(-ceiling, -log_mass - self._gumbel()))
+        free = log_mass + self._gumbel()
+        return min(free, ceiling) - math.log1p(math.exp(-abs(free - ceiling)))
 
     def _entry(self, chunk: int) -> int:
-        return self._lattice.entries[chunk] if chunk < self._end_chunk else END
+        return self._lattice.entries.item(chunk) if chunk < self._end_chunk else END
 
     def _gumbel(self) -> float:
         return -math.log(self._random.expovariate(1) or math.ulp(0))

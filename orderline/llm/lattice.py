@@ -61,7 +61,7 @@ class Lattice:
 
     def edges_of(self, node: int) -> range:
         """The edges that leave a node."""
-        return range(self.first_edges[node], self.first_edges[node + 1])
+        return range(self.first_edges.item(node), self.first_edges.item(node + 1))
 
     def draw_paths(self, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """One random path through every text: its edges, and where those of each chunk begin.

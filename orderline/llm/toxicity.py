@@ -23,7 +23,7 @@ from orderline.sources.workspace import temporary_folder
 _FOLDS = 8
 _WHOLE_LEXICON = _FOLDS
 _CALIBRATE_ONE_IN = 4
-_MIN_TERM_WEIGHT = 0.2
+_MIN_TERM_WEIGHT = 0.3
 _EXAMPLES_PER_TASK = 25_000
 
 
@@ -102,7 +102,7 @@ def _learn_lexicon(examples: DataFrame) -> Lexicon:
     def weight_without(fold: int) -> Column:
         toxic, texts = (F.sum(F.when(F.col("fold") != fold, F.col(n))) for n in ("toxic", "texts"))
         weight = (wilson_lower_bound(toxic, texts) - overall) / (1 - overall)
-        return F.when((toxic > 1) & (weight >= _MIN_TERM_WEIGHT), weight).otherwise(0.0)
+        return F.when(weight >= _MIN_TERM_WEIGHT, weight).otherwise(0.0)
 
     weights = F.array(*map(weight_without, range(_FOLDS + 1))).alias("weights")
     marking = by_fold.groupBy("term").agg(weights).where(F.array_max("weights") > 0)

@@ -37,7 +37,7 @@ FEATURES = (
 )
 
 _STEM_LETTERS = 4
-_SURE_WEIGHT = 0.5
+_SURE_WEIGHT = 0.4
 _NEARBY_WORDS = 4
 
 # Signs that can mask a letter do not end a word.
@@ -45,9 +45,9 @@ _SEPARATORS = WHITE_SPACE + b'\x00.,;:?"()[]{}<>/\\|='
 _PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 _LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
 _OUTER_SIGNS = "!#%&'*+-^_`~"
-_MASKED = r"\pL[^\pL'-]+\pL"
 _FILLER = re.compile(r"[^\w\n]|_")
-_STRETCHED = re.compile(r"(\w)\1\1+")
+_STRETCHED = re.compile(r"([a-z])\1\1+")
+_PLAIN_SPELLING = r"^(\pL{2,}['’-]\pL+|\PL*)$"
 
 
 class Lexicon:
@@ -58,18 +58,22 @@ class Lexicon:
 
     def __init__(self, weights: Mapping[str, Sequence[float]], variants: int):
         self._terms = pa.array(list(weights), pa.large_string())
-        self._weights = np.array([*weights.values(), [0] * variants], np.float32)
+        self._weights = np.array(list(weights.values()), np.float32).reshape(-1, variants)
 
-    def weigh(self, terms: pa.Array, codes: np.ndarray, variants: np.ndarray) -> np.ndarray:
-        """The weights of `terms[codes]`, which are 0 for those not listed."""
-        rows = pc.index_in(terms, self._terms).fill_null(len(self._terms)).to_numpy()
-        return self._weights[rows[codes], variants]
+    def weigh(self, terms: Words, variants: pa.Array) -> np.ndarray:
+        """The weight of each term of some texts, which is 0 if it is not listed."""
+        rows = pc.index_in(terms.vocabulary, self._terms).fill_null(-1).to_numpy()
+        listed = np.flatnonzero((rows >= 0)[terms.codes])
+        variant = variants.to_numpy()[np.searchsorted(terms.offsets, listed, "right") - 1]
+        weights = np.zeros(len(terms.codes), np.float32)
+        weights[listed] = self._weights[rows[terms.codes[listed]], variant]
+        return weights
 
 
 def distinct_terms(texts: pa.Array) -> pa.Array:
     """Each text's distinct words and stems: what a lexicon is learned from."""
     words = split_words(texts, _SEPARATORS)
-    plain = _unmasked(words.vocabulary)
+    plain, _ = _unmasked(words.vocabulary)
     terms = pa.concat_arrays([plain, _stems(plain)]).dictionary_encode()
     codes = terms.indices.to_numpy().reshape(2, -1)[:, words.codes]
     pairs = np.sort(((words.text_numbers() << 32) | codes).ravel())
@@ -82,13 +86,13 @@ def dense_features(texts: pa.Array, lexicon: Lexicon, variants: pa.Array) -> pa.
     """The `FEATURES` of each text. All are 0 for an empty one."""
     words = split_words(texts, _SEPARATORS)
     spelt, codes, owners = words.vocabulary, words.codes, words.text_numbers()
-    plain, variant = _unmasked(spelt), variants.to_numpy()[owners]
+    plain, is_masked = _unmasked(spelt)
 
     def each_word(values: pa.Array) -> np.ndarray:
         return values.to_numpy(zero_copy_only=False)[codes]
 
     def total(values: np.ndarray) -> np.ndarray:
-        places = np.flatnonzero(values)
+        places = np.flatnonzero(values > 0)
         return np.bincount(owners[places], values[places], len(texts))
 
     def density(values: np.ndarray) -> np.ndarray:
@@ -96,8 +100,8 @@ def dense_features(texts: pa.Array, lexicon: Lexicon, variants: pa.Array) -> pa.
 
     is_seed = each_word(pc.is_in(plain, pa.array(SEED_LEXICON)))
     is_address = each_word(pc.is_in(plain, pa.array(SECOND_PERSON)))
-    word_weight = lexicon.weigh(plain, codes, variant)
-    stem_weight = lexicon.weigh(_stems(plain), codes, variant)
+    word_weight = lexicon.weigh(words._replace(vocabulary=plain), variants)
+    stem_weight = lexicon.weigh(words._replace(vocabulary=_stems(plain)), variants)
     is_hit = is_seed | (word_weight + stem_weight >= _SURE_WEIGHT)
     varieties = np.unique((owners[is_hit] << 32) | codes[is_hit]) >> 32
 
@@ -110,21 +114,33 @@ def dense_features(texts: pa.Array, lexicon: Lexicon, variants: pa.Array) -> pa.
         "stem_weight_density": density(np.maximum(stem_weight, is_seed)),
         "second_person_density": density(is_address),
         "second_person_proximity": density(is_hit & _is_near(is_address, words)),
-        "capital_rate": density(each_word(pc.match_substring_regex(spelt, r"\p{Lu}{2}"))),
+        "capital_rate": density(each_word(pc.utf8_is_upper(spelt))),
         "punctuation_rate": _byte_rate(texts, _PUNCTUATION),
         "exclamation_rate": _byte_rate(texts, b"!?"),
-        "obfuscation_rate": density(each_word(pc.match_substring_regex(spelt, _MASKED))),
+        "obfuscation_rate": density(each_word(is_masked)),
     }
     table = np.column_stack([features[name] for name in FEATURES])
     return lists(np.arange(len(texts) + 1) * len(FEATURES), table.ravel())
 
 
-def _unmasked(words: pa.Array) -> pa.Array:
-    """Words as they are meant: `1D!OT!!`, `i-d-i-o-t` and `idiooot` all give `idiot`."""
-    trimmed = pc.utf8_rtrim(pc.utf8_ltrim(pc.utf8_lower(words), _OUTER_SIGNS), _OUTER_SIGNS + "$@")
-    lines = "".join(f"{word}\n" for word in trimmed.to_numpy(zero_copy_only=False))
+def _unmasked(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Words as they are meant, and whether they were obfuscated.
+
+    `1D!OT!!`, `i-d-i-o-t` and `idiooot` all mean `idiot`.
+    """
+    words = pc.ascii_rtrim(pc.ascii_ltrim(pc.utf8_lower(words), _OUTER_SIGNS), _OUTER_SIGNS + "$@")
+    data, offsets = text_bytes(words)
+    triples = np.flatnonzero((data[:-2] == data[1:-1]) & (data[:-2] == data[2:]))
+    next_words = np.searchsorted(offsets, triples, "right")
+    is_odd = ~pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+    is_odd[next_words[triples + 2 < offsets[next_words]] - 1] = True
+
+    odd = words.filter(is_odd)
+    lines = "".join(f"{word}\n" for word in odd.to_numpy(zero_copy_only=False))
     lines = _STRETCHED.sub(r"\1", _FILLER.sub("", lines.translate(_LOOKALIKES)))
-    return pa.array(lines.split("\n")[:-1], pa.large_string())
+    meant = pa.array(lines.split("\n")[:-1], pa.large_string())
+    is_masked = pc.invert(pc.match_substring_regex(odd, _PLAIN_SPELLING))
+    return pc.replace_with_mask(words, is_odd, meant), pc.replace_with_mask(is_odd, is_odd, is_masked)
 
 
 def _stems(words: pa.Array) -> pa.Array:

@@ -6,8 +6,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +17,8 @@ from orderline.sources.workspace import checkpoint
 
 # An attribute value seen in this many orders gets half of its observed effect.
 SHRINKAGE_ORDERS = 30
-# The most that MLlib's direct solvers take. Rarer values than these get no effect of their own.
-MAX_EFFECTS = 4096
+
+_SOLVER_TOLERANCE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -38,6 +40,9 @@ class Target:
 class OrderModel:
     """A ridge regression with one effect per attribute value; logistic if the label is a flag.
 
+    Every value seen in training gets its effect, however many there are. They are those of the
+    dimensions, so their number does not grow with the orders.
+
     A missing value is a value like any other, and one not seen in training has no effect, so every
     order gets a prediction.
     """
@@ -60,15 +65,23 @@ class OrderModel:
         cells = merged.unionByName(prior, allowMissingColumns=True)
         cells = checkpoint(cells.select(_terms(target), "label", "weight"))
 
-        penalty = SHRINKAGE_ORDERS / cells.agg(F.sum("weight")).first()[0]
-        shared = {"featuresCol": "_features", "weightCol": "weight", "regParam": penalty}
+        weight = cells.agg(F.sum("weight")).first()[0]
+        terms = cells.select(F.explode("_terms")).distinct().collect()
+        encoder = CountVectorizerModel.from_vocabulary(
+            sorted(term for (term,) in terms), inputCol="_terms", outputCol="_features"
+        )
+        shared = {
+            "featuresCol": "_features",
+            "weightCol": "weight",
+            "regParam": SHRINKAGE_ORDERS / weight,
+            "standardization": False,
+            "tol": _SOLVER_TOLERANCE,
+        }
         if target.is_flag:
-            regression = GeneralizedLinearRegression(family="binomial", tol=1e-3, **shared)
+            regression, cells = LogisticRegression(**shared), _by_outcome(cells)
         else:
-            regression = LinearRegression(solver="normal", standardization=False, **shared)
-        encoder = CountVectorizer(inputCol="_terms", outputCol="_features", vocabSize=MAX_EFFECTS)
-        stages = [encoder, regression.setPredictionCol(target.prediction)]
-        return cls(target, Pipeline(stages=stages).fit(cells))
+            regression = LinearRegression(solver="l-bfgs", **shared)
+        return cls(target, Pipeline(stages=[encoder, regression]).fit(cells))
 
     @classmethod
     def load(cls, target: Target, path: str) -> OrderModel:
@@ -81,9 +94,18 @@ class OrderModel:
 
     def score(self, orders: DataFrame) -> DataFrame:
         """Add the prediction, which is never null or negative. The label need not be there."""
-        name = self.target.prediction
         scored = self.fitted.transform(orders.select("*", _terms(self.target)))
-        return scored.select(*orders.columns, F.greatest(name, F.lit(0.0)).alias(name))
+        guess = vector_to_array(F.col("probability"))[1] if self.target.is_flag else "prediction"
+        prediction = F.greatest(guess, F.lit(0.0)).alias(self.target.prediction)
+        return scored.select(*orders.columns, prediction)
+
+
+def _by_outcome(cells: DataFrame) -> DataFrame:
+    """Two rows per cell: its orders with the flag, and those without."""
+    share = F.when(F.col("outcome") == 1, F.col("label")).otherwise(1 - F.col("label"))
+    return cells.withColumn("outcome", F.explode(F.lit([0.0, 1.0]))).select(
+        "_terms", F.col("outcome").alias("label"), (share * F.col("weight")).alias("weight")
+    )
 
 
 def _terms(target: Target) -> Column:

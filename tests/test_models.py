@@ -18,6 +18,7 @@ from orderline.models import (
     predictions,
     repeat_business,
 )
+from orderline.models.order_model import OrderModel, Target
 from orderline.queries import QUERIES
 from orderline.warehouse.star import Star, open_star
 from tests.support.builders import star
@@ -244,3 +245,14 @@ def test_the_effect_of_delay_covers_every_followed_purchase(spark, awkward_dir,
     totals = report.groupBy("is_total").sum("late_purchases", "on_time_purchases")
     late, on_time = purchases.is_late.sum(), (purchases.is_eligible - purchases.is_late).sum()
     assert rows(totals) == [(False, late, on_time), (True, late, on_time)]
+
+
+@pytest.mark.parametrize("is_flag", [True, False])
+def test_every_busy_value_among_thousands_gets_its_planted_effect(spark, is_flag):
+    target = Target("outcome", "guess", ("country",), is_flag, observed=None)
+    busy = spark.range(200_000).selectExpr("id % 100 * 53 AS country", "id % 2 AS outcome")
+    rare = spark.range(5300).selectExpr("id AS country", "id % 2 AS outcome")
+    scored = OrderModel.fit(target, busy.union(rare)).score(busy.distinct())
+    errors = [abs(guess - outcome) for guess, outcome in rows(scored, "guess", "outcome")]
+    assert len(errors) == 100
+    assert max(errors) < 0.1

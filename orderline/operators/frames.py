@@ -20,6 +20,14 @@ def require_columns(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     return rows
 
 
+def spare_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def normalize_column_names(rows: DataFrame) -> DataFrame:
     """Give every column its lower-case identifier, stopping if two would get the same one."""
     names = [normalize_name(name) for name in rows.columns]

@@ -1,11 +1,12 @@
 """Looking up one row per key for very many rows, some keys being far more common than others."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderline.operators.frames import estimated_bytes
+from orderline.operators.frames import estimated_bytes, spare_name
 
 # A table of this size is broadcast even where the session broadcasts nothing by itself.
 MIN_BROADCAST_BYTES = 1 << 20
@@ -15,6 +16,27 @@ _HOT_KEY_SAMPLE = 0.02
 _STREAM_SALTS = 16
 
 
+class HotKeys:
+    """The most common keys of some rows. They are looked for once, and only if a join needs them."""
+
+    def __init__(self, rows: DataFrame, on: Sequence[str]):
+        self._keys = rows.select(*on)
+
+    @cached_property
+    def salts(self) -> Column:
+        """The number of tasks over which the rows of a key may be spread."""
+        if self._keys.isStreaming:
+            # A stream cannot be looked at ahead of time, so every key is spread a little.
+            return F.lit(_STREAM_SALTS)
+
+        key_hash = F.xxhash64(*[F.col(name).cast(kind) for name, kind in self._keys.dtypes])
+        sample = self._keys.select(key_hash.alias("key")).sample(_HOT_KEY_SAMPLE, seed=0)
+        # The sketch holds 1 / _HOT_KEY_SHARE keys at most.
+        hot_keys = sample.freqItems(["key"], _HOT_KEY_SHARE).first()[0]
+        tasks = int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return F.when(key_hash.isin(hot_keys), tasks).otherwise(1)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table's size is within `spark.sql.autoBroadcastJoinThreshold`."""
     settings = table.sparkSession._jsparkSession.sessionState().conf()
@@ -26,7 +48,7 @@ def lookup(
     table: DataFrame,
     on: Sequence[str],
     how: str = "left",
-    keys_like: DataFrame | None = None,
+    keys_like: DataFrame | HotKeys | None = None,
 ) -> DataFrame:
     """Join `rows` to a `table` that has one row per key: inner, left, left_semi or left_anti.
 
@@ -36,28 +58,16 @@ def lookup(
     Spark moves no filter through that second kind of join.
 
     Hot keys are found in `keys_like`, or else in `rows`. Pass the stored table that `rows` come
-    from when computing them twice would be costly. A wrong guess costs time, never rows.
+    from when computing them twice would be costly, or one `HotKeys` to several joins on the same
+    key. A wrong guess costs time, never rows.
     """
     on = list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
 
-    salts = _salts_per_key(rows if keys_like is None else keys_like, on)
-    salted_rows = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
-    salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted_rows.join(salted_table, [*on, "_salt"], how).drop("_salt")
-
-
-def _salts_per_key(rows: DataFrame, on: Sequence[str]) -> Column:
-    """The number of tasks over which the rows of a key may be spread."""
-    if rows.isStreaming:
-        # A stream cannot be looked at ahead of time, so every key is spread a little.
-        return F.lit(_STREAM_SALTS)
-
-    key_types = dict(rows.dtypes)
-    key_hash = F.xxhash64(*[F.col(name).cast(key_types[name]) for name in on])
-    sample = rows.select(key_hash.alias("key")).sample(_HOT_KEY_SAMPLE, seed=0)
-    # The sketch holds 1 / _HOT_KEY_SHARE keys at most.
-    hot_keys = sample.freqItems(["key"], _HOT_KEY_SHARE).first()[0]
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.when(key_hash.isin(hot_keys), tasks).otherwise(1)
+    if not isinstance(keys_like, HotKeys):
+        keys_like = HotKeys(rows if keys_like is None else keys_like, on)
+    salt, salts = spare_name(rows, "_salt"), keys_like.salts
+    salted_rows = rows.withColumn(salt, F.pmod(F.spark_partition_id(), salts))
+    salted_table = table.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted_rows.join(salted_table, [*on, salt], how).drop(salt)

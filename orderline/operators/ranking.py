@@ -5,15 +5,22 @@ rows are cut into ranges of the sort order instead. Each range is numbered or su
 task, and then shifted by the totals of the ranges before it.
 """
 
+import json
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderline.functions.numbers import as_column
 from orderline.sources.workspace import checkpoint
 
 Ordering = Sequence[Column | str]
 
+_RANGES_PER_TASK = 16
+# `monotonically_increasing_id` has the partition in its upper bits and the row in these.
+_ROW_BITS = 33
+
 
 def running_totals(
     rows: DataFrame, order_by: Ordering, amounts: Mapping[str, Column], within: Sequence[str] = ()
@@ -21,16 +28,13 @@ def running_totals(
     """Add `running_<name>` and `total_<name>` for each of the named, non-null `amounts`.
 
     The running total includes the row itself and restarts in each group of `within`, where null
-    is a group value. `order_by` must tell the rows of a group apart for the result to be
-    repeatable.
+    is a group value. The values of `order_by` are taken ascending, nulls first. They must tell the
+    rows of a group apart for the result to be repeatable. The rows are shuffled once.
     """
-    # Range boundaries come from a sample. The checkpoint fixes them, so that both readers below
-    # and any task that is run again see the same ranges.
-    ranged = checkpoint(
-        rows.repartitionByRange(*within, *order_by).withColumns(
-            {"_group": F.struct(*(within or [F.lit("all")])), "_range": F.spark_partition_id()}
-        )
-    )
+    values = [as_column(value) for value in (*within, *order_by)]
+    key = F.struct(*[value.alias(f"_{place}") for place, value in enumerate(values)])
+    ranged = _with_range(checkpoint(rows).withColumn("_key", key))
+    ranged = ranged.select(*rows.columns, "_range", F.struct(*within or [F.lit(0)]).alias("_group"))
 
     # A group has one subtotal per range at most, however many rows it holds.
     group = Window.partitionBy("_group")
@@ -57,14 +61,21 @@ def running_totals(
 
 
 def number_rows(rows: DataFrame, order_by: Ordering, name: str = "position") -> DataFrame:
-    """Add a bigint column that numbers all rows from 1 without gaps."""
-    counted = running_totals(rows, order_by, {"rows": F.lit(1)})
-    return counted.select(*rows.columns, F.col("running_rows").alias(name))
+    """Sort rows, with one shuffle, and add a bigint column that numbers them from 1."""
+    ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    # Range boundaries come from a sample. The checkpoint fixes them, so that both readers below
+    # and any task that is run again see the same ranges.
+    ranged = checkpoint(ordered.withColumn("_row", F.monotonically_increasing_id()))
+    own_range = F.shiftright("_row", _ROW_BITS)
+    sizes = dict(ranged.groupBy(own_range).count().collect())
+    firsts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
+    first = F.from_json(F.lit(json.dumps(list(firsts))), "array<bigint>")[own_range]
+    return ranged.select(*rows.columns, (first + F.col("_row") % (1 << _ROW_BITS)).alias(name))
 
 
 def sort_report(rows: DataFrame, order_by: Ordering) -> DataFrame:
     """Sort a result and record the order in `position`, so that it survives being stored."""
-    return number_rows(rows, order_by).orderBy("position")
+    return number_rows(rows, order_by)
 
 
 def first_rows(rows: DataFrame, count: int, order_by: Ordering) -> DataFrame:
@@ -83,3 +94,22 @@ def top_per_group(
     """
     position = F.row_number().over(Window.partitionBy(*within).orderBy(*order_by))
     return rows.withColumn("position", position).where(F.col("position") <= count)
+
+
+def _with_range(rows: DataFrame) -> DataFrame:
+    """Add `_range`: the number of boundaries up to a row's `_key`, found by bisection.
+
+    The boundaries are the keys with the lowest hashes, so every reader of the rows gets the same.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = _RANGES_PER_TASK * tasks - 1
+    sampled = rows.select("_key").orderBy(F.xxhash64("_key"), "_key").limit(count)
+    boundaries = sampled.agg(F.sort_array(F.collect_list("_key"))).scalar()
+
+    def advance(passed: Column, step: Column) -> Column:
+        is_passed = F.get("_boundaries", passed + step - 1) <= F.col("_key")
+        return F.when(is_passed, passed + step).otherwise(passed)
+
+    steps = F.lit([1 << bit for bit in reversed(range(count.bit_length()))])
+    with_boundaries = rows.withColumn("_boundaries", boundaries)
+    return with_boundaries.withColumn("_range", F.aggregate(steps, F.lit(0), advance))

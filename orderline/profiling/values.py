@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderline.functions.nulls import not_null
 from orderline.functions.numbers import total
 from orderline.operators.frames import without_nan
-from orderline.operators.ranking import first_rows, number_rows, sort_report
+from orderline.operators.ranking import first_rows, sort_report
 from orderline.operators.repeats import repeated_keys
 from orderline.sources.workspace import checkpoint
 
@@ -31,17 +31,8 @@ def crosstab(rows: DataFrame, down: str, across: str) -> DataFrame:
     """Rows per pair of non-null values in long form, with 0 for pairs that never occur."""
     pairs = without_nan(rows.select(down, across)).where(not_null(down, across))
     counts = checkpoint(pairs.groupBy(down, across).agg(F.count("*").alias("line_count")))
-    headings = number_rows(counts.select(across).distinct(), [across], "_heading")
-    # Each value of `down` makes its own cells, one per heading, so no list of values is gathered.
-    width = counts.select(F.count_distinct(across)).scalar()
-    grid = (
-        counts.select(down)
-        .distinct()
-        .withColumn("_width", width)
-        .select(down, F.explode(F.sequence(F.lit(1), "_width")).alias("_heading"))
-        .join(headings, "_heading")
-    )
-    zeros = grid.select(down, across, F.lit(0).alias("line_count"))
+    headings = F.explode(counts.select(F.collect_set(across)).scalar()).alias(across)
+    zeros = counts.select(down).distinct().select(down, headings, F.lit(0).alias("line_count"))
     return counts.union(zeros).groupBy(down, across).agg(F.sum("line_count").alias("line_count"))
 
 

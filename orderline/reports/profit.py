@@ -17,12 +17,22 @@ from orderline.sources.workspace import checkpoint, materialize
 from orderline.warehouse.star import Star
 
 CORE_SHARE = Decimal("0.8")
+MIN_CATEGORY_LINES = 30
 DISCOUNT_EDGES = (5, 10, 20)
 
 
-def category_pareto(star: Star, core_share: Decimal = CORE_SHARE, min_lines: int = 30) -> DataFrame:
+def category_pareto(
+    star: Star, core_share: Decimal = CORE_SHARE, min_lines: int = MIN_CATEGORY_LINES
+) -> DataFrame:
     """Categories ranked by profit, marking the core and those too small to trust."""
     sums = with_margin(sum_lines(star.lines("category"), ["category"]))
+    return rank_categories(sums, core_share, min_lines)
+
+
+def rank_categories(
+    sums: DataFrame, core_share: Decimal = CORE_SHARE, min_lines: int = MIN_CATEGORY_LINES
+) -> DataFrame:
+    """`category_pareto` from each category's `line_count` and `profit`."""
     ranked = pareto(sums.select("category", "line_count", "profit"), "category", core_share)
     return ranked.withColumn("is_small", F.col("line_count") < min_lines)
 
@@ -40,7 +50,7 @@ def pareto(groups: DataFrame, key: str, core_share: Decimal) -> DataFrame:
     Losses can push the running share past 1. If the total is not positive there are no shares and
     no core.
     """
-    order = [F.desc("profit"), F.asc_nulls_last(key)]
+    order = [-F.col("profit"), F.isnull(key), key]
     ranked = running_totals(groups, order, {"groups": F.lit(1), "profit": F.col("profit")})
     whole, so_far = F.col("total_profit"), F.col("running_profit")
     return ranked.select(

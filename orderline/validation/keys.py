@@ -2,14 +2,14 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderline.functions.bitmaps import id_bitmap, id_block, ids_in
 from orderline.functions.indicators import flag
 from orderline.functions.nulls import not_null
 from orderline.functions.numbers import total
-from orderline.operators.frames import columns_of_type, labelled
+from orderline.operators.frames import aggregate_to_rows, columns_of_type, labelled
 from orderline.schema import FACT, FOREIGN_KEYS, STAR_KEYS
 from orderline.sources.tables import Tables
 
@@ -51,28 +51,35 @@ def check_primary_keys(tables: Tables, keys: Mapping[str, str]) -> DataFrame:
     return labelled("table_name", checks)
 
 
-def count_orphans(fact: DataFrame, dimension: DataFrame, foreign_key: str, key: str) -> DataFrame:
-    """One row: the fact rows whose key is null or unknown, and the distinct unknown keys.
+def referential_integrity(
+    tables: Tables, dimensions: Iterable[str] = tuple(FOREIGN_KEYS)
+) -> DataFrame:
+    """Per dimension, the fact rows whose key is null or unknown, and the distinct unknown keys.
 
-    Both sides go through one aggregate, which combines a hot key's rows before the shuffle. An
-    anti join would be moved below any aggregate by the optimiser and shuffle every fact row.
+    The fact is read once. Its keys and the dimensions' go through one aggregate, which combines a
+    hot key's rows before the shuffle. An anti join would be moved below any aggregate by the
+    optimiser and shuffle every fact row.
     """
-    uses = fact.select(F.col(foreign_key).alias("key"), F.lit(False).alias("is_member"))
-    members = dimension.select(key, F.lit(True)).where(F.col(key).isNotNull())
-    keys = uses.union(members).groupBy("key")
-    orphans = keys.agg(F.count("*").alias("rows"), F.bool_or("is_member").alias("is_known"))
-    return orphans.where(~F.col("is_known")).agg(
-        total("rows").alias("orphan_rows"), F.count("key").alias("missing_keys")
-    )
+    fact, names = tables[FACT], list(dimensions)
+    foreign_keys = F.array(*[_key_number(fact, FOREIGN_KEYS[name]) for name in names])
+    keys = fact.select(F.posexplode(foreign_keys), F.lit(False)).toDF("place", "key", "is_member")
+    for place, name in enumerate(names):
+        members, key = tables[name], STAR_KEYS[name]
+        known = members.where(not_null(key))
+        keys = keys.union(known.select(F.lit(place), _key_number(members, key), F.lit(True)))
 
+    uses = keys.groupBy("place", "key")
+    orphans = uses.agg(F.count("*").alias("rows"), F.bool_or("is_member").alias("is_known"))
+    counts = [
+        {
+            "dimension": F.lit(name),
+            "orphan_rows": total(F.when(F.col("place") == place, F.col("rows"))),
+            "missing_keys": F.count(F.when(F.col("place") == place, F.col("key"))),
+        }
+        for place, name in enumerate(names)
+    ]
+    return aggregate_to_rows(orphans.where(~F.col("is_known")), counts)
 
-def referential_integrity(
-    tables: Tables, dimensions: Iterable[str] = tuple(FOREIGN_KEYS)
-) -> DataFrame:
-    """`count_orphans` of the fact for each of its dimensions."""
-    fact = tables[FACT]
-    orphans = {
-        name: count_orphans(fact, tables[name], FOREIGN_KEYS[name], STAR_KEYS[name])
-        for name in dimensions
-    }
-    return labelled("dimension", orphans)
+
+def _key_number(rows: DataFrame, key: str) -> Column:
+    return F.unix_date(key) if key in columns_of_type(rows, "date") else F.col(key)

@@ -4,7 +4,7 @@ A plain `cube` with a distinct count would shuffle every order once per subset:
 attributes. But order counts do add up across an attribute on which all of an order's lines agree,
 and most orders agree on most attributes. So each order is rolled up only over the attributes that
 vary within it. The orders are then counted, and the small table of counts is rolled up over the
-other attributes.
+other attributes. The sums go along, so the lines are read and joined once.
 
 A set of attributes is written as a mask with one bit for each, the last attribute being the lowest.
 """
@@ -17,29 +17,24 @@ from pyspark.sql import functions as F
 
 from orderline.functions.indicators import flag
 from orderline.functions.nulls import not_null
-from orderline.operators.frames import side_by_side
 from orderline.operators.measures import (
+    LINE_MEASURES,
     ORDER_COUNTS,
     add_up,
     is_eligible,
+    line_sums,
     makes_order_late,
-    sum_lines,
     with_margin,
 )
 
+_MEASURES = (*LINE_MEASURES, *ORDER_COUNTS)
+
 
 def summarize_cube(lines: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """Sums and order counts per subset of `attributes` and combination of their values.
 
     The attributes outside a row's subset are null, and `all_mask` tells which they are.
     """
-    cube = sum_lines(lines, attributes).cube(*attributes)
-    sums = cube.agg(F.grouping_id().cast("int").alias("all_mask"), *add_up())
-    merged = side_by_side(sums, _count_orders(lines, attributes), on=["all_mask", *attributes])
-    return with_margin(merged)
-
-
-def _count_orders(lines: DataFrame, attributes: Sequence[str]) -> DataFrame:
     bits = {name: 1 << place for place, name in enumerate(reversed(attributes))}
     everything, varying = sum(bits.values()), F.col("varying")
 
@@ -54,23 +49,24 @@ def _count_orders(lines: DataFrame, attributes: Sequence[str]) -> DataFrame:
         _order_combinations(lines, bits)
         .withColumn("own_mask", _each_subset(varying, everything))
         .groupBy(regrouped_order, "varying", "own_mask", *_blanked(bits, "own_mask"))
-        .agg(*add_up(ORDER_COUNTS))
+        .agg(*add_up(_MEASURES))
         .withColumns(once_per_order)
         .groupBy("varying", "own_mask", *attributes)
-        .agg(*add_up(ORDER_COUNTS))
+        .agg(*add_up(_MEASURES))
     )
-    return (
+    return with_margin(
         counts.withColumn("other_mask", _each_subset(everything - varying, everything))
         .withColumn("all_mask", F.col("own_mask") + F.col("other_mask"))
         .groupBy("all_mask", *_blanked(bits, "all_mask"))
-        .agg(*add_up(ORDER_COUNTS))
+        .agg(*add_up(_MEASURES))
     )
 
 
 def _order_combinations(lines: DataFrame, bits: Mapping[str, int]) -> DataFrame:
-    """Per order and combination of attributes, counts of 0 or 1, and the order's `varying` mask."""
+    """Per order and combination: the sums, counts of 0 or 1, and the order's `varying` mask."""
     is_order = not_null("order_id")
     combinations = lines.groupBy("order_id", *bits).agg(
+        *line_sums(),
         F.max(flag(is_order)).alias("order_count"),
         F.max(flag(is_order & is_eligible())).alias("eligible_orders"),
         F.max(flag(is_order & makes_order_late())).alias("late_orders"),

@@ -4,11 +4,13 @@ Commercial measures cover lines of every status. Service measures count orders:
 eligible if any of its lines is not cancelled, and late if such a line is late. Each result row
 judges an order by its own lines only, so order counts cannot be added up across rows.
 
-The two kinds are computed apart. Sums shrink to a row per group before any shuffle, and orders are
-shuffled as bitmaps of their ids. Measures that a report does not select are not read at all.
+Both kinds come from one pass. Lines are first reduced to blocks: per group and run of 64 order ids,
+the sums and bitmaps of those ids. Blocks can be merged into any coarser group without counting an
+order twice, so the functions here take stored blocks in place of lines too. Measures that a report
+does not select are not read at all.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from orderline.functions.bitmaps import id_bitmap, id_block, ids_in
 from orderline.functions.indicators import flag
 from orderline.functions.nulls import not_null
 from orderline.functions.numbers import percent, ratio
-from orderline.operators.frames import side_by_side
+from orderline.operators.frames import named
 from orderline.schema import MONEY_TOTAL
 
 MONEY_MEASURES = ("gross_sales", "discount", "net_sales", "profit")
@@ -76,45 +78,72 @@ def with_margin(sums: DataFrame) -> DataFrame:
     return filled.withColumn("margin", ratio("profit", "net_sales"))
 
 
-def sum_lines(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The additive measures per group. Sums over no values are null."""
-    return lines.groupBy(*by).agg(
+def line_sums() -> list[Column]:
+    """Aggregates over lines: the additive measures. Sums over no values are null."""
+    return [
         F.count("*").alias("line_count"),
         F.count_if(F.col("is_late") == 1).alias("late_lines"),
         F.count_if(F.col("is_loss") == 1).alias("loss_lines"),
         F.sum("quantity").alias("units"),
         *[F.sum(name).alias(name) for name in MONEY_MEASURES],
-    )
+    ]
+
+
+def sum_lines(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The `line_sums` per group."""
+    return lines.groupBy(*by).agg(*line_sums())
+
+
+def measure(lines: DataFrame, by: Sequence[str] = (), **counts: Column) -> DataFrame:
+    """The `line_sums`, the order counts and any further `counts` of lines, per group."""
+    blocks = _blocks(lines, by, *named(counts))
+    return blocks.groupBy(*by).agg(*add_up([*LINE_MEASURES, *counts]), *_order_counts())
 
 
 def count_orders(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The service measures of each group that has a line."""
-    blocks = _with_order_block(lines).groupBy(*by, "_block").agg(*_order_bitmaps())
-    return with_service_rates(blocks.groupBy(*by).agg(*_order_counts()))
+    return with_service_rates(measure(lines, by).select(*by, *ORDER_COUNTS))
 
 
 def summarize(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """All measures per group, null being a group value; one row if there are no groups."""
-    return with_margin(side_by_side(sum_lines(lines, by), count_orders(lines, by), on=by))
+    return with_margin(with_service_rates(measure(lines, by)))
 
 
-def count_orders_rollup(lines: DataFrame, levels: Sequence[str]) -> DataFrame:
-    """The order counts at each `depth` of a hierarchy. Depth 0 is the grand total."""
+def summarize_rollup(lines: DataFrame, levels: Sequence[str]) -> DataFrame:
+    """Sums, margin and order counts at each `depth` of a hierarchy. Depth 0 is the grand total."""
     hierarchy = [["_block", *levels[:kept]] for kept in range(len(levels) + 1)]
-    return (
-        _with_order_block(lines)
+    return with_margin(
+        _blocks(lines, levels)
         .groupingSets(hierarchy, "_block", *levels)
-        .agg(_depth(levels), *_order_bitmaps())
+        .agg(_depth(levels), *_merged_blocks())
         .groupBy("depth", *levels)
-        .agg(*_order_counts())
+        .agg(*add_up(), *_order_counts())
     )
 
 
-def summarize_rollup(lines: DataFrame, levels: Sequence[str]) -> DataFrame:
-    """`count_orders_rollup` with the sums and the margin of each row."""
-    sums = sum_lines(lines, levels).rollup(*levels).agg(_depth(levels), *add_up())
-    counts = count_orders_rollup(lines, levels)
-    return with_margin(side_by_side(sums, counts, on=["depth", *levels]))
+def blocks_by_grain(lines: DataFrame, grains: Mapping[str, Sequence[str]]) -> DataFrame:
+    """From one pass, the blocks for several sets of attributes, each under its name in `grain`.
+
+    A block keeps one of its `order_id` values, which is null only for the lines without an order.
+    """
+    attributes = sorted({name for names in grains.values() for name in names})
+    masks = {
+        grain: sum(1 << bit for bit, name in enumerate(reversed(attributes)) if name not in names)
+        for grain, names in grains.items()
+    }
+    grain = F.coalesce(*[F.when(F.grouping_id() == mask, name) for name, mask in masks.items()])
+    return (
+        _with_order_block(lines)
+        .groupingSets([["_block", *names] for names in grains.values()], "_block", *attributes)
+        .agg(grain.alias("grain"), F.min("order_id").alias("order_id"), *_block_measures())
+    )
+
+
+def _blocks(lines: DataFrame, by: Sequence[str], *counts: Column) -> DataFrame:
+    if "_block" in lines.columns:
+        return lines.groupBy(*by, "_block").agg(*_merged_blocks())
+    return _with_order_block(lines).groupBy(*by, "_block").agg(*_block_measures(), *counts)
 
 
 def _depth(levels: Sequence[str]) -> Column:
@@ -125,15 +154,20 @@ def _with_order_block(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_block", id_block(F.col("order_id")))
 
 
-def _order_bitmaps() -> list[Column]:
-    """Aggregates over the lines of a block: the ids behind each of the order counts."""
+def _block_measures() -> list[Column]:
+    """Aggregates over the lines of a block: the sums, and the ids behind each order count."""
     order = F.col("order_id")
     return [
+        *line_sums(),
         id_bitmap(order).alias("order_count"),
         id_bitmap(F.when(is_eligible(), order)).alias("eligible_orders"),
         id_bitmap(F.when(makes_order_late(), order)).alias("late_orders"),
     ]
 
 
+def _merged_blocks() -> list[Column]:
+    return [*add_up(), *[F.bit_or(name).alias(name) for name in ORDER_COUNTS]]
+
+
 def _order_counts() -> list[Column]:
     return [ids_in(name).alias(name) for name in ORDER_COUNTS]

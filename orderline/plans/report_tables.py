@@ -1,33 +1,49 @@
-"""Refreshing the tables behind the five pages of the management report."""
+"""Refreshing the tables behind the five pages of the management report.
+
+Fourteen tables come from four passes over the fact. Eleven of them are made from one stored set of
+order blocks (see `orderline.operators.measures`), and the category ranking from the profit table.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderline.errors import ControlTotalError
 from orderline.functions.numbers import total
+from orderline.functions.times import period_start
 from orderline.operators.frames import labelled
+from orderline.operators.measures import add_up, blocks_by_grain
 from orderline.reports import markets, order_size, overview, profit, service, statuses, trends
 from orderline.schema import MONEY_TOTAL
-from orderline.session import map_concurrently
+from orderline.session import map_concurrently, run_concurrently
 from orderline.sources.tables import TableFolder, Tables
+from orderline.sources.workspace import temporary_folder
 from orderline.warehouse.star import Star
 
-# The page that shows each table, and the report that fills it.
-REPORT_TABLES = {
-    "executive_summary": (1, overview.executive_summary),
-    "period_trend": (2, trends.period_trend),
-    "seasonality": (2, trends.seasonality),
-    "lines_per_order_trend": (2, order_size.lines_per_order_trend),
-    "category_pareto": (3, profit.category_pareto),
-    "profit_distribution": (3, profit.profit_distribution),
-    "discount_effectiveness": (3, profit.discount_effectiveness),
-    "customer_segment_performance": (4, markets.customer_segment_performance),
-    "geography_performance": (4, markets.geography_performance),
-    "service_level": (5, service.service_level),
-    "late_rate_by_shipping_mode": (5, service.late_rate_by_shipping_mode),
-    "margin_vs_service": (5, service.margin_vs_service),
-    "status_distribution": (5, statuses.status_distribution),
-    "status_delivery_conflicts": (5, statuses.status_delivery_conflicts),
+# The tables that each page shows.
+PAGES = {
+    1: ("executive_summary",),
+    2: ("period_trend", "seasonality", "lines_per_order_trend"),
+    3: ("category_pareto", "profit_distribution", "discount_effectiveness"),
+    4: ("customer_segment_performance", "geography_performance"),
+    5: (
+        "service_level",
+        "late_rate_by_shipping_mode",
+        "margin_vs_service",
+        "status_distribution",
+        "status_delivery_conflicts",
+    ),
+}
+
+# The attributes that each set of blocks keeps. The order date is kept to the month.
+_GRAINS = {
+    "month": ("order_date",),
+    "discount": ("discount_pct",),
+    "segment": ("segment",),
+    "destination": ("market", "region", "country"),
+    "mode": ("shipping_mode",),
+    "status": ("order_status", "delivery_status", "has_delivery"),
 }
 
 # The headline figures that several tables show, and the rows of each that add up to them.
@@ -45,16 +61,24 @@ _HEADLINES = {
 
 def refresh_report_tables(star: Star, output: TableFolder) -> DataFrame:
     """Replace the report tables, confirm that they agree, and return each one's page and size."""
+    spark = output.spark
+    with temporary_folder(spark, "report_blocks") as scratch:
+        blocks, customers, profits, margins = run_concurrently(
+            spark,
+            lambda: _stored_blocks(star, scratch),
+            lambda: scratch.write("customers", star.customers()),
+            lambda: output.write("profit_distribution", profit.profit_distribution(star)),
+            lambda: output.write("margin_vs_service", service.margin_vs_service(star)),
+        )
+        reports = _derived_reports(star, blocks, customers, profits)
+        stored = map_concurrently(spark, lambda name: output.write(name, reports[name]()), reports)
 
-    def refresh(name: str) -> DataFrame:
-        _, report = REPORT_TABLES[name]
-        return output.write(name, report(star))
-
-    stored = map_concurrently(output.spark, refresh, REPORT_TABLES)
+    stored |= {"profit_distribution": profits, "margin_vs_service": margins}
     confirm_headlines(stored)
     sizes = {
         name: stored[name].agg(F.lit(page).alias("page"), F.count("*").alias("row_count"))
-        for name, (page, _) in REPORT_TABLES.items()
+        for page, names in PAGES.items()
+        for name in names
     }
     return labelled("table_name", sizes)
 
@@ -73,3 +97,39 @@ def confirm_headlines(reports: Tables) -> None:
     figures = sorted(row.figure for row in disputed.collect())
     if figures:
         raise ControlTotalError(f"The report pages disagree on {', '.join(figures)}")
+
+
+def _stored_blocks(star: Star, scratch: TableFolder) -> DataFrame:
+    lines = star.lines(*[name for names in _GRAINS.values() for name in names])
+    blocks = blocks_by_grain(lines.withColumn("order_date", period_start("order_date")), _GRAINS)
+    blocks.write.parquet(scratch.location("blocks"), partitionBy="grain")
+    return scratch.spark.read.schema(blocks.schema).parquet(scratch.location("blocks"))
+
+
+def _derived_reports(
+    star: Star, blocks: DataFrame, customers: DataFrame, profits: DataFrame
+) -> dict[str, Callable[[], DataFrame]]:
+    """The reports that need not read the fact again."""
+
+    def by(grain: str) -> Star:
+        own = blocks.where(F.col("grain") == grain)
+        others = [name for other, names in _GRAINS.items() if other != grain for name in names]
+        return Star(star.tables, own.drop("grain", *others))
+
+    categories = profits.groupBy("category").agg(*add_up(["line_count", "profit"]))
+    return {
+        "executive_summary": lambda: overview.executive_summary(by("month"), customers),
+        "period_trend": lambda: trends.period_trend(by("month")),
+        "seasonality": lambda: trends.seasonality(by("month")),
+        "lines_per_order_trend": lambda: order_size.lines_per_order_trend(by("month")),
+        "category_pareto": lambda: profit.rank_categories(categories),
+        "discount_effectiveness": lambda: profit.discount_effectiveness(by("discount")),
+        "customer_segment_performance": lambda: markets.customer_segment_performance(
+            by("segment"), customers
+        ),
+        "geography_performance": lambda: markets.geography_performance(by("destination")),
+        "service_level": lambda: service.service_level(by("mode")),
+        "late_rate_by_shipping_mode": lambda: service.late_rate_by_shipping_mode(by("mode")),
+        "status_distribution": lambda: statuses.status_distribution(by("status")),
+        "status_delivery_conflicts": lambda: statuses.status_delivery_conflicts(by("status")),
+    }

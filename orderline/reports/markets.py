@@ -2,39 +2,31 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderline.functions.numbers import ratio
 from orderline.operators.frames import side_by_side
-from orderline.operators.measures import (
-    MONEY_MEASURES,
-    add_up,
-    count_orders,
-    sum_lines,
-    summarize_rollup,
-    with_margin,
-)
+from orderline.operators.measures import MONEY_MEASURES, summarize, summarize_rollup
 from orderline.warehouse.star import Star
 
 _COMMERCIAL_MEASURES = ("line_count", "order_count", "units", *MONEY_MEASURES, "margin")
 
 
-def customer_segment_performance(star: Star) -> DataFrame:
+def customer_segment_performance(star: Star, customers: DataFrame | None = None) -> DataFrame:
     """Customers, commercial measures and share of all net sales per segment.
 
-    The customer dimension may be too large to broadcast, so amounts are summed per customer before
-    they meet it.
+    `customers` may hold the distinct `customer_id` values of the lines, if they are known already.
     """
-    sums = (
-        star.describe(sum_lines(star.fact, ["customer_id"]), "segment", hot_keys=False)
+    customers = star.customers() if customers is None else customers
+    counts = (
+        star.describe(customers, "segment", hot_keys=False)
         .groupBy("segment")
-        .agg(F.count("customer_id").alias("customer_count"), *add_up())
+        .agg(F.count("customer_id").alias("customer_count"))
     )
-    order_counts = count_orders(star.lines("segment"), ["segment"])
-    all_sales = star.fact.select(F.sum("net_sales")).scalar()
-    segments = with_margin(side_by_side(sums, order_counts, on=["segment"]))
-    return segments.select(
+    measures = summarize(star.lines("segment"), ["segment"])
+    all_sales = F.sum("net_sales").over(Window.partitionBy())
+    return side_by_side(measures, counts, on=["segment"]).select(
         "segment",
         "customer_count",
         *_COMMERCIAL_MEASURES,

@@ -8,20 +8,33 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderline.functions.nulls import any_null
 from orderline.functions.numbers import ratio
-from orderline.functions.times import in_calendar
+from orderline.functions.times import in_calendar, period_start
 from orderline.operators.cube import summarize_cube
 from orderline.operators.frames import side_by_side
-from orderline.operators.measures import MONEY_MEASURES, ORDER_COUNTS, summarize
-from orderline.warehouse.star import Star
+from orderline.operators.joins import lookup
+from orderline.operators.measures import (
+    MONEY_MEASURES,
+    ORDER_COUNTS,
+    measure,
+    summarize,
+    with_margin,
+)
+from orderline.schema import STAR_KEYS
+from orderline.warehouse.star import DIMENSION_ATTRIBUTES, Star
 
 SLICERS = ("year", "market", "segment", "department", "shipping_mode")
 
 
-def executive_summary(star: Star) -> DataFrame:
-    """One row of sales, profit and delivery indicators."""
-    customers = star.fact.agg(F.count_distinct("customer_id").alias("customer_count"))
-    return side_by_side(summarize(star.fact), customers).select(
+def executive_summary(star: Star, customers: DataFrame | None = None) -> DataFrame:
+    """One row of sales, profit and delivery indicators.
+
+    `customers` may hold the distinct `customer_id` values of the lines, if they are known already.
+    """
+    customers = star.customers() if customers is None else customers
+    customer_count = customers.agg(F.count("customer_id").alias("customer_count"))
+    return side_by_side(summarize(star.fact), customer_count).select(
         "line_count",
         "order_count",
         "customer_count",
@@ -60,6 +73,26 @@ def slicer_cube(star: Star, slicers: Sequence[str] = SLICERS) -> DataFrame:
     )
 
 
+def monthly_load_figures(star: Star) -> DataFrame:
+    """Per order month and segment, the figures by which a reader would notice a load.
+
+    `orphan_rows` have a customer, product, destination or shipping key that is null or unknown.
+    """
+    lines, marks = star.fact, []
+    for name in DIMENSION_ATTRIBUTES:
+        key, attributes = STAR_KEYS[name], ["segment"] if name == "dim_customer" else []
+        marks.append(f"in_{name}")
+        members = star.tables[name].select(key, *attributes, F.lit(True).alias(marks[-1]))
+        lines = lookup(lines, members, [key], keys_like=star.fact)
+
+    by = ["month_start", "segment"]
+    lines = lines.withColumn("month_start", period_start("order_date"))
+    figures = measure(lines, by, orphan_rows=F.count_if(any_null(*marks)))
+    return with_margin(figures).select(
+        *by, "line_count", "net_sales", "eligible_orders", "late_orders", "orphan_rows"
+    )
+
+
 def _is_among(attribute: str, values: Collection) -> Column:
     if isinstance(values, str):
         raise TypeError(f"The filter on {attribute} must be a list of values, not one text")

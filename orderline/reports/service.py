@@ -9,10 +9,10 @@ from orderline.functions.numbers import money_total, ratio
 from orderline.operators.frames import named, side_by_side
 from orderline.operators.measures import (
     count_orders,
-    count_orders_rollup,
     has_late_line,
     is_eligible_order_line,
     late_rate_pct,
+    summarize_rollup,
 )
 from orderline.warehouse.star import Star
 
@@ -24,7 +24,7 @@ def service_level(star: Star) -> DataFrame:
 
 def late_rate_by_shipping_mode(star: Star) -> DataFrame:
     """The late rate of each mode, and a total row in which an order of two modes counts once."""
-    counts = count_orders_rollup(star.lines("shipping_mode"), ["shipping_mode"])
+    counts = summarize_rollup(star.lines("shipping_mode"), ["shipping_mode"])
     # A rollup of no lines has no rows, but the report always has its total.
     total_row = counts.sparkSession.sql("SELECT 0 AS depth")
     modes = side_by_side(counts, total_row, on=["depth", "shipping_mode"]).fillna(0)

@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderline.functions.indicators import is_open
-from orderline.functions.nulls import not_null
-from orderline.operators.frames import side_by_side
-from orderline.operators.measures import count_orders, sum_lines, summarize
+from orderline.operators.measures import measure, summarize
 from orderline.operators.ranking import sort_report
 from orderline.warehouse.star import Star
 
@@ -16,15 +14,13 @@ def status_distribution(star: Star) -> DataFrame:
 
     A status whose amounts are all missing shows null rather than 0.
     """
-    by = ["order_status"]
-    measures = side_by_side(sum_lines(star.fact, by), count_orders(star.fact, by), on=by)
+    measures = measure(star.fact, ["order_status"])
     statuses = measures.select("order_status", "line_count", "order_count", "net_sales", "profit")
     return sort_report(statuses, [F.desc("line_count"), F.asc_nulls_last("order_status")])
 
 
 def status_delivery_conflicts(star: Star) -> DataFrame:
     """Lines of orders that are still open but already have a delivery status, date or duration."""
-    is_delivered = not_null("delivery_status") | not_null("ship_date") | not_null("actual_days")
-    lines = star.fact.where(is_open("order_status") & is_delivered)
+    lines = star.where(is_open("order_status")).lines("has_delivery").where("has_delivery")
     statuses = ["order_status", "delivery_status"]
     return summarize(lines, statuses).select(*statuses, "line_count", "late_lines", "order_count")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderline.functions.nulls import not_null
 from orderline.operators.joins import lookup
 from orderline.schema import FACT, STAR_KEYS
 from orderline.sources.tables import TableFolder, Tables
@@ -46,8 +47,12 @@ class Star:
         """One row per order."""
         return build_order_grain(self.fact)
 
+    def customers(self) -> DataFrame:
+        """Each `customer_id` of the lines once, null included."""
+        return self.fact.select("customer_id").distinct()
+
     def describe(self, rows: DataFrame, *attributes: str, hot_keys: bool = True) -> DataFrame:
-        """Add dimension or calendar attributes to rows that hold the fact's keys.
+        """Add dimension or calendar attributes, or `has_delivery`, to rows that hold the fact's keys.
 
         No row is lost or repeated: a key without a dimension row gives nulls. Attributes that the
         rows already have are left as they are. Rows that were summed up per key have no `hot_keys`
@@ -65,7 +70,7 @@ class Star:
             else:
                 rows = rows.join(members, key, "left")
             wanted = [name for name in wanted if name not in columns]
-        return _with_calendar(rows, wanted) if wanted else rows
+        return _with_derived(rows, wanted) if wanted else rows
 
 
 def open_star(spark: SparkSession, path: str) -> Star:
@@ -73,9 +78,10 @@ def open_star(spark: SparkSession, path: str) -> Star:
     return Star(TableFolder(spark, path))
 
 
-def _with_calendar(rows: DataFrame, attributes: list[str]) -> DataFrame:
-    calendar = date_attributes("order_date")
-    unknown = [name for name in attributes if name not in calendar]
+def _with_derived(rows: DataFrame, attributes: list[str]) -> DataFrame:
+    has_delivery = not_null("delivery_status") | not_null("ship_date") | not_null("actual_days")
+    derived = {**date_attributes("order_date"), "has_delivery": has_delivery}
+    unknown = [name for name in attributes if name not in derived]
     if unknown:
         raise ValueError(f"The star has no attribute {', '.join(unknown)}")
-    return rows.withColumns({name: calendar[name] for name in attributes})
+    return rows.withColumns({name: derived[name] for name in attributes})

@@ -5,29 +5,55 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderline.cleaning.findings import unreadable_times
 from orderline.cleaning.steps import clean_kept_columns, drop_columns
-from orderline.session import cached
-from orderline.sources.landed import accepted_records, parse_records, set_aside
+from orderline.functions.text import squeeze_whitespace
+from orderline.schema import CLEAN_COLUMNS
+from orderline.sources import landed as export
+from orderline.sources.landed import EXTRAS, PLAIN_RULES, ReadingRules
+from orderline.sources.sealing import write_sealed
+from orderline.sources.workspace import temporary_folder
 
 
 @dataclass(frozen=True)
 class Intake:
-    """What came of some landed files. Nothing in it holds personal data.
+    """What came of some landed files: their stored records, and the rules that they were read by."""
 
-    `findings` are the tables `rejected_files`, `quarantined_records` and `unreadable_times`.
-    """
+    parsed: DataFrame
+    rules: ReadingRules
+
+    def raw_lines(self) -> DataFrame:
+        """The accepted records as they were read."""
+        return export.accepted_records(self.parsed)
+
+    def clean_lines(self) -> DataFrame:
+        """The clean columns of the accepted records, and then the extra ones."""
+        names = self.rules.extra_columns
+        clean = clean_kept_columns(self.raw_lines(), [EXTRAS] if names else [])
+        extras = [squeeze_whitespace(F.col(EXTRAS)[n]).alias(name) for n, name in enumerate(names)]
+        return clean.select(*CLEAN_COLUMNS, *extras)
 
-    lines: DataFrame
-    accepted_records: int
-    findings: dict[str, DataFrame]
+    def findings(self) -> dict[str, DataFrame]:
+        """The tables `rejected_files`, `quarantined_records` and `unreadable_times`."""
+        times = unreadable_times(self.raw_lines())
+        return {**export.set_aside(self.parsed), "unreadable_times": times}
 
 
 @contextmanager
-def take_in(landed: DataFrame) -> Iterator[Intake]:
-    """Parse the files once, for everything that the block stores of their `Intake`."""
-    with cached(drop_columns(parse_records(landed))) as parsed:
-        accepted = accepted_records(parsed)
-        findings = {**set_aside(landed, parsed), "unreadable_times": unreadable_times(accepted)}
-        yield Intake(clean_kept_columns(accepted), accepted.count(), findings)
+def take_in(
+    landed: DataFrame, rules: ReadingRules = PLAIN_RULES, all_columns: bool = False
+) -> Iterator[Intake]:
+    """Parse the files once, into shared scratch storage, for all that the block does with them.
+
+    The columns that cleaning drops are not stored, unless `all_columns` are asked for. The personal
+    ones among them are then encrypted.
+    """
+    parsed = export.parse_records(landed, rules)
+    with temporary_folder(landed.sparkSession, "intake") as scratch:
+        if all_columns:
+            stored = write_sealed(scratch, "records", parsed)
+        else:
+            stored = scratch.write("records", drop_columns(parsed))
+        yield Intake(stored, rules)

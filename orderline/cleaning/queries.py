@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderline.cleaning import findings, steps
 from orderline.schema import LANDED, RAW
 from orderline.sources import landed
+from orderline.sources.sealing import write_sealed
 from orderline.sources.tables import TableFolder
 from orderline.sources.workspace import scratch_folder
 
@@ -21,11 +22,12 @@ def check_export_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed raw rows of the landed files. Bad files and records are listed in scratch tables.
 
-    The rows hold personal data, so they are parsed when they are asked for and never stored.
+    The files are parsed once, and the records are stored with their personal values encrypted.
     """
-    landed_files = TableFolder(spark, data_dir)[LANDED]
-    parsed = landed.parse_records(landed_files)
-    scratch_folder(spark, "quarantine").write_all(landed.set_aside(landed_files, parsed))
+    scratch = scratch_folder(spark, "export")
+    parsed = landed.parse_records(TableFolder(spark, data_dir)[LANDED])
+    parsed = write_sealed(scratch, "records", parsed)
+    scratch.write_all(landed.set_aside(parsed))
     return landed.accepted_records(parsed)
 
 

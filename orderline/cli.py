@@ -12,8 +12,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from orderline.errors import FailedChecksError, OrderlineError
+from orderline.functions.text import normalize_name
 from orderline.models import predictions
-from orderline.plans import export, publish, refresh, report_tables, staging
+from orderline.plans import export, publish, refresh, report_tables, staging, update
 from orderline.plans.progress import Progress
 from orderline.queries import QUERIES
 from orderline.schema import FACT, STAGED, STAR_KEYS
@@ -21,12 +22,12 @@ from orderline.session import build_session
 from orderline.sources import catalog
 from orderline.sources.csv_files import read_clean_csv, read_export_csv
 from orderline.sources.jdbc import Database
-from orderline.sources.landed import open_landed, read_landing_folder
+from orderline.sources.landed import ReadingRules
+from orderline.sources.landing_folder import open_landed, watch_landing_folder
 from orderline.sources.tables import TableFolder
 from orderline.sources.workspace import materialize
 from orderline.streaming import loads, running, totals
 from orderline.validation import suite
-from orderline.warehouse.incremental import update_star
 from orderline.warehouse.star import open_star
 
 log = logging.getLogger(__name__)
@@ -41,7 +42,7 @@ _FOLLOWERS = {
 }
 
 _ARGUMENTS = {
-    "export": {"help": "folder of landed CSV files"},
+    "export": {"help": "folder of landed CSV files, or one such file"},
     "warehouse": {"help": "folder of the clean lines, staging and the star"},
     "clean": {"help": "folder that the clean command wrote to"},
     "tables": {"help": "folder of Parquet tables"},
@@ -55,6 +56,8 @@ _ARGUMENTS = {
     "--strict": {"action": "store_true", "help": "publish nothing if a primary key is broken"},
     "--run-id": {"help": "resume this run, passing over the tables that it completed"},
     "--multi-line": {"action": "store_true", "help": "allow line breaks inside quotes"},
+    "--keep": {"nargs": "+", "default": [], "metavar": "NAME", "help": "extra columns to keep"},
+    "--zero-fractions": {"action": "store_true", "help": "read 725.0 as a whole number"},
     "--every": {"help": 'keep looking for files at an interval such as "5 minutes"'},
     "--output": {"help": "folder in which to store the whole result"},
 }
@@ -96,17 +99,20 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument(argument, **_ARGUMENTS[argument])
         options.set_defaults(command=command, **defaults)
 
-    add("profile", _profile, "export", "output")
-    add("clean", _clean, "export", "output")
+    reading, rebuilding = ("--keep", "--zero-fractions"), ("export", "warehouse", "--run-id")
+    add("profile", _profile, "export", "output", "--zero-fractions")
+    add("clean", _clean, "export", "output", *reading)
+    add("ingest", _ingest, "export", "output", *reading)
+    add("stage", _stage, "export", "warehouse", "--namespace", namespace="staging")
     add("load", _load, "warehouse", "--namespace", namespace="staging")
     add("load-database", _load_database, "clean", "--namespace", namespace="staging")
     add("publish", _publish, "warehouse", "--namespace", "--strict", namespace="dw")
     add("register", _register, "warehouse", "--namespace", namespace="dw")
     add("validate", _validate, "warehouse")
     add("reports", _reports, "warehouse", "output")
-    add("refresh", _refresh, "export", "warehouse", "--run-id")
-    add("bulk-refresh", _bulk_refresh, "export", "warehouse", "--run-id", "--multi-line")
-    add("merge", _merge, "clean", "warehouse")
+    add("refresh", _refresh, *rebuilding, *reading, "--namespace", namespace="dw")
+    add("bulk-refresh", _bulk_refresh, *rebuilding, "--multi-line", "--namespace", namespace="dw")
+    add("merge", _merge, "clean", "warehouse", "--namespace", namespace="dw")
     add("watch", _watch, "export", "output", "--every")
     add("follow", _follow, "job", "inbox", "warehouse", "output", "--every")
     add("train", _train, "target", "warehouse", "output")
@@ -115,18 +121,36 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _rules(call: Namespace) -> ReadingRules:
+    return ReadingRules(sorted({normalize_name(name) for name in call.keep}), call.zero_fractions)
+
+
 def _profile(spark: SparkSession, call: Namespace) -> DataFrame:
     """Profile an export before cleaning it."""
-    return export.profile_export(open_landed(spark, call.export), TableFolder(spark, call.output))
+    landed, rules = open_landed(spark, call.export), ReadingRules((), call.zero_fractions)
+    return export.profile_export(landed, TableFolder(spark, call.output), rules)
 
 
 def _clean(spark: SparkSession, call: Namespace) -> DataFrame:
     """Clean an export into CSV files, setting aside what cannot be read."""
     output = TableFolder(spark, call.output)
-    export.clean_export(open_landed(spark, call.export), output)
+    export.clean_export(open_landed(spark, call.export), output, _rules(call))
     return output["summary"]
 
 
+def _ingest(spark: SparkSession, call: Namespace) -> DataFrame:
+    """Profile and clean an export, reading it once."""
+    output = TableFolder(spark, call.output)
+    return export.ingest_export(open_landed(spark, call.export), output, _rules(call))
+
+
+def _stage(spark: SparkSession, call: Namespace) -> DataFrame:
+    """Clean and stage an export with every extra column that its files have."""
+    warehouse = TableFolder(spark, call.warehouse)
+    staging.stage_with_extra_columns(open_landed(spark, call.export), warehouse, call.namespace)
+    return warehouse["extra_columns"].groupBy("column_name", "skipped").count()
+
+
 def _load(spark: SparkSession, call: Namespace) -> DataFrame:
     """Replace the staging table with the clean CSV files in the same folder."""
     controls = staging.load_staging(TableFolder(spark, call.warehouse), call.namespace)
@@ -147,7 +171,7 @@ def _publish(spark: SparkSession, call: Namespace) -> DataFrame:
 
 
 def _register(spark: SparkSession, call: Namespace) -> None:
-    """Point the catalog at the star as it is now stored, as after a refresh or a merge."""
+    """Point a catalog that has not seen it yet at a stored star."""
     catalog.replace_namespace(TableFolder(spark, call.warehouse), call.namespace, STAR_KEYS)
 
 
@@ -169,27 +193,30 @@ def _reports(spark: SparkSession, call: Namespace) -> DataFrame:
 
 def _refresh(spark: SparkSession, call: Namespace) -> DataFrame:
     """Clean, stage, build the star and validate it in one run."""
-    return refresh.refresh_warehouse(spark, call.export, call.warehouse, call.run_id)
+    return refresh.refresh_warehouse(
+        spark, call.export, call.warehouse, call.run_id, call.namespace, _rules(call)
+    )
 
 
 def _bulk_refresh(spark: SparkSession, call: Namespace) -> DataFrame:
-    """Refresh from sound CSV files of any size that share one header."""
+    """Refresh from CSV files that share one header, and stop at any bad record."""
     raw = read_export_csv(spark, call.export, multi_line=call.multi_line)
     warehouse = TableFolder(spark, call.warehouse)
     refresh.refresh_from_raw(raw, Progress.of_run(warehouse, call.run_id))
-    return refresh.check_warehouse(warehouse).orderBy("block", "check_name")
+    return refresh.finish_refresh(warehouse, call.namespace).orderBy("block", "check_name")
 
 
 def _merge(spark: SparkSession, call: Namespace) -> DataFrame:
     """Merge new and restated clean lines into a stored star."""
     clean = TableFolder(spark, call.clean)
     lines = materialize(read_clean_csv(clean), "staged_lines")
-    return update_star(TableFolder(spark, call.warehouse), lines).groupBy("change").count()
+    merged = update.update_published_star(lines, TableFolder(spark, call.warehouse), call.namespace)
+    return merged.groupBy("change").count()
 
 
 def _watch(spark: SparkSession, call: Namespace) -> None:
     """Append to staging the files that have landed since the last call."""
-    landed = read_landing_folder(spark, call.export, streaming=True)
+    landed = watch_landing_folder(spark, call.export)
     job = loads.files_to_staging(landed, TableFolder(spark, call.output))
     running.start(spark, job, call.every).awaitTermination()
 

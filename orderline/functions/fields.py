@@ -17,10 +17,15 @@ def present(field: Column) -> Column:
     return F.when(~field.isin(*MISSING_TOKENS), field)
 
 
-def typed(field: Column, data_type: str) -> Column:
-    """The field as string, int, bigint or double; null if it is missing or no such value."""
+def typed(field: Column, data_type: str, zero_fractions: bool = False) -> Column:
+    """The field as string, int, bigint or double; null if it is missing or no such value.
+
+    With `zero_fractions`, `725.0` is a whole number too.
+    """
     if data_type == "string":
         return present(field)
+    if zero_fractions and data_type != "double":
+        field = F.regexp_replace(field, r"\.0++\z", "")
     return F.when(field.rlike(_NUMBER_FORMS[data_type]), field.try_cast(data_type))
 
 

@@ -32,7 +32,10 @@ def round_half_even(number: Column, places: int) -> Column:
 
 
 def to_money(amount: Column | str) -> Column:
-    """A double as an exact amount in cents, half away from zero. NaN gives null."""
+    """A double as an exact amount in cents, half away from zero.
+
+    NaN gives null, and so does what is too large. The loads list those as `unfit_amounts`.
+    """
     return as_column(amount).try_cast(MONEY)
 
 

@@ -6,18 +6,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderline.cleaning.findings import cleaning_summary
-from orderline.cleaning.intake import take_in
-from orderline.operators.frames import side_by_side
+from orderline.cleaning.intake import Intake, take_in
+from orderline.errors import OrderlineError
+from orderline.functions.numbers import total
+from orderline.operators.frames import columns_of_type, labelled, per_column, side_by_side
 from orderline.profiling import columns, lines, redundancy, values
 from orderline.schema import RAW_COLUMNS, TWIN_OF_KEPT_COLUMN
-from orderline.session import cached, map_concurrently, run_concurrently
+from orderline.session import map_concurrently, run_concurrently
 from orderline.sources.csv_files import CLEAN_CSV, read_clean_csv, write_clean_csv
-from orderline.sources.landed import accepted_records, parse_records
+from orderline.sources.landed import PLAIN_RULES, ReadingRules, unexpected_columns
 from orderline.sources.tables import TableFolder, Tables
 from orderline.validation.totals import verify_load
 
 log = logging.getLogger(__name__)
 
+MAX_EXTRA_COLUMNS = 2000
+
 # The tables of a profile, and how each is made from the raw lines.
 PROFILES = {
     "numeric_summary": lambda raw: columns.describe_numeric(raw, lines.SUMMARY_PLACES),
@@ -33,36 +37,81 @@ PROFILES = {
 }
 
 
-def profile_export(landed: DataFrame, output: TableFolder) -> DataFrame:
+def profile_export(
+    landed: DataFrame, output: TableFolder, rules: ReadingRules = PLAIN_RULES
+) -> DataFrame:
     """Store the `PROFILES` of the readable records, and return their one-row `summary`.
 
-    Personal columns are counted but their values are never stored.
+    Personal columns are counted, but none of their values is in the profile.
     """
-    with cached(accepted_records(parse_records(landed)).select(*RAW_COLUMNS)) as raw:
-        stored = map_concurrently(
-            output.spark, lambda name: output.write(name, PROFILES[name](raw)), PROFILES
-        )
-    return output.write("summary", _profile_summary(stored))
+    with take_in(landed, rules, all_columns=True) as intake:
+        return _store_profile(intake, output)
 
 
-def clean_export(landed: DataFrame, output: TableFolder) -> DataFrame:
+def clean_export(
+    landed: DataFrame, output: TableFolder, rules: ReadingRules = PLAIN_RULES
+) -> DataFrame:
     """Clean the readable records into the CSV folder `clean_lines`, and return it as read back.
 
     Beside it go `rejected_files`, `quarantined_records`, `unreadable_times` and a `summary`. None
     of them holds personal data. A second run replaces them all.
     """
-    with take_in(landed) as intake:
-        run_concurrently(
+    with take_in(landed, rules) as intake:
+        return _store_clean_lines(intake, output)
+
+
+def ingest_export(
+    landed: DataFrame, output: TableFolder, rules: ReadingRules = PLAIN_RULES
+) -> DataFrame:
+    """`clean_export`, and `profile_export` into `profile`, from a single reading of the files.
+
+    Returns and stores `column_figures`: for the `raw` and the `clean` stage, each column's rows,
+    nulls, distinct values and characters. They show what cleaning did to it.
+    """
+    profile = output / "profile"
+    with take_in(landed, rules, all_columns=True) as intake:
+        _, clean = run_concurrently(
             output.spark,
-            lambda: write_clean_csv(intake.lines, output),
-            lambda: output.write_all(intake.findings),
+            lambda: _store_profile(intake, profile),
+            lambda: _store_clean_lines(intake, output),
         )
+        raw = intake.raw_lines().select(*RAW_COLUMNS)
+        stages = {
+            "raw": _column_figures(raw, profile["distinct_counts"]),
+            "clean": _column_figures(clean, columns.distinct_counts(clean, clean.columns)),
+        }
+        return output.write("column_figures", labelled("stage", stages))
+
+
+def find_extra_columns(landed: DataFrame, output: TableFolder) -> list[str]:
+    """The unexpected columns that can be kept. Stores `extra_columns`, with each one's files."""
+    found = output.write("extra_columns", unexpected_columns(landed))
+    kept = found.where(F.isnull("skipped")).select("column_name").distinct()
+    names = sorted(name for (name,) in kept.take(MAX_EXTRA_COLUMNS + 1))
+    if len(names) > MAX_EXTRA_COLUMNS:
+        raise OrderlineError(f"The files have over {MAX_EXTRA_COLUMNS} extra columns: name some")
+    return names
 
+
+def _store_profile(intake: Intake, output: TableFolder) -> DataFrame:
+    raw = intake.raw_lines().select(*RAW_COLUMNS)
+    stored = map_concurrently(output.spark, lambda n: output.write(n, PROFILES[n](raw)), PROFILES)
+    return output.write("summary", _profile_summary(stored))
+
+
+def _store_clean_lines(intake: Intake, output: TableFolder) -> DataFrame:
+    _, findings, accepted = run_concurrently(
+        output.spark,
+        lambda: write_clean_csv(intake.clean_lines(), output),
+        lambda: output.write_all(intake.findings()),
+        intake.raw_lines().count,
+    )
     written = read_clean_csv(output)
+    records = {"rows_read": accepted, "rows_quarantined": findings["quarantined_records"].count()}
     summary = (
         cleaning_summary(written)
         .withColumnRenamed("row_count", "rows_written")
-        .withColumn("rows_read", F.lit(intake.accepted_records).cast("bigint"))
+        .withColumns({name: F.lit(count).cast("bigint") for name, count in records.items()})
     )
     counts = output.write("summary", summary).first()
     log.info("Cleaned the export into %s: %s", output.path, counts.asDict())
@@ -70,6 +119,20 @@ def clean_export(landed: DataFrame, output: TableFolder) -> DataFrame:
     return written
 
 
+def _column_figures(rows: DataFrame, distinct_counts: DataFrame) -> DataFrame:
+    texts = columns_of_type(rows, "string")
+
+    def sizes(name: str) -> dict[str, Column]:
+        return {
+            "row_count": F.count("*"),
+            "null_count": F.count_if(F.isnull(name)),
+            "text_chars": total(F.length(name)) if name in texts else F.lit(None).cast("bigint"),
+        }
+
+    figures = per_column(rows, rows.columns, sizes).join(distinct_counts, "column_name")
+    return figures.select("column_name", "row_count", "null_count", "distinct_count", "text_chars")
+
+
 def _profile_summary(profile: Tables) -> DataFrame:
     def distinct(column: str) -> Column:
         return F.max(F.when(F.col("column_name") == column, F.col("distinct_count")))

@@ -10,10 +10,11 @@ from orderline.errors import BrokenKeyError
 from orderline.functions.nulls import not_null
 from orderline.plans.progress import Progress
 from orderline.schema import FACT, STAR_KEYS
-from orderline.session import map_concurrently
+from orderline.session import map_concurrently, run_concurrently
 from orderline.sources import catalog, files
 from orderline.sources.tables import TableFolder
 from orderline.validation.keys import check_primary_keys
+from orderline.validation.totals import report_unfit_amounts
 from orderline.warehouse import dimensions
 from orderline.warehouse.fact import LOOKUP_COLUMNS, NATURAL_KEYS, build_fact, to_warehouse_types
 
@@ -73,7 +74,12 @@ def write_star(
     stored = map_concurrently(warehouse.spark, write_dimension, names)
     if FACT in tables:
         members = [stored[name] for name in NATURAL_KEYS]
-        progress.complete(FACT, lambda: warehouse.write(FACT, build_fact(staging, *members)))
+        fact = build_fact(staging, *members)
+        run_concurrently(
+            warehouse.spark,
+            lambda: progress.complete(FACT, lambda: warehouse.write(FACT, fact)),
+            lambda: report_unfit_amounts(staging, warehouse),
+        )
 
 
 def finish_build(warehouse: TableFolder, checks: DataFrame) -> None:

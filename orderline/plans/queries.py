@@ -8,15 +8,19 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderline.plans import export, publish, refresh, report_tables, staging
+from orderline.operators.frames import labelled
+from orderline.plans import export, publish, refresh, report_tables, staging, update
 from orderline.plans.progress import Progress
-from orderline.schema import LANDED, RAW, STAGED, STAR_KEYS
+from orderline.reports.overview import monthly_load_figures
+from orderline.schema import FACT, LANDED, RAW, STAGED, STAR_KEYS
+from orderline.sources import catalog
 from orderline.sources.csv_files import write_clean_csv
 from orderline.sources.jdbc import ENVIRONMENT_SETTINGS, Database
 from orderline.sources.tables import TableFolder
-from orderline.sources.workspace import scratch_folder, unique_name
+from orderline.sources.workspace import materialize, scratch_folder, unique_name, working_copy
 from orderline.validation import suite, totals
-from orderline.warehouse.star import open_star
+from orderline.warehouse.dimensions import build_dim_date
+from orderline.warehouse.star import DIMENSION_ATTRIBUTES, Star, open_star
 
 
 def profile_raw_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +42,14 @@ def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.load_staging(folder, unique_name("staging"), source=lines)
 
 
+def stage_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extra fields of each line, from a staging table that keeps every file's own columns."""
+    landed, folder = TableFolder(spark, data_dir)[LANDED], scratch_folder(spark, "staging")
+    staged = staging.stage_with_extra_columns(landed, folder, unique_name("staging"))
+    line = ["order_item_id", "order_id", "order_ts", "order_item_total"]
+    return staging.extra_fields(staged, line)
+
+
 def load_staging_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals of the staged lines after a load into a relational database.
 
@@ -65,7 +77,23 @@ def validate_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late orders by shipping mode, all the way from the landed files through a stored star."""
-    return refresh.refresh_warehouse(spark, data_dir, scratch_folder(spark, "warehouse").path)
+    warehouse = scratch_folder(spark, "warehouse")
+    return refresh.refresh_warehouse(spark, data_dir, warehouse.path, namespace=unique_name("dw"))
+
+
+def update_published_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly figures that readers of a published star get before and after a merge."""
+    tables, namespace = TableFolder(spark, data_dir), unique_name("dw")
+    warehouse = working_copy(tables, FACT, *DIMENSION_ATTRIBUTES)
+    warehouse.write("dim_date", build_dim_date(spark))
+    catalog.replace_namespace(warehouse, namespace, STAR_KEYS)
+
+    def served_figures() -> DataFrame:
+        return monthly_load_figures(Star(catalog.served_tables(spark, namespace, STAR_KEYS)))
+
+    before = materialize(served_figures(), "figures_before")
+    update.update_published_star(tables[STAGED], warehouse, namespace)
+    return labelled("phase", {"before": before, "after": served_figures()})
 
 
 def resume_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

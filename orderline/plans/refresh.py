@@ -14,7 +14,9 @@ from orderline.plans.publish import finish_build, write_star
 from orderline.reports.service import late_rate_by_shipping_mode
 from orderline.schema import STAGED, STAR_KEYS
 from orderline.session import run_concurrently
-from orderline.sources.landed import open_landed
+from orderline.sources import catalog
+from orderline.sources.landed import PLAIN_RULES, ReadingRules
+from orderline.sources.landing_folder import open_landed
 from orderline.sources.tables import TableFolder
 from orderline.validation.keys import referential_integrity
 from orderline.validation.suite import failed_checks, validate_star
@@ -26,9 +28,14 @@ log = logging.getLogger(__name__)
 
 
 def refresh_warehouse(
-    spark: SparkSession, export_dir: str, warehouse_dir: str, run_id: str | None = None
+    spark: SparkSession,
+    export_dir: str,
+    warehouse_dir: str,
+    run_id: str | None = None,
+    namespace: str = "dw",
+    rules: ReadingRules = PLAIN_RULES,
 ) -> DataFrame:
-    """From the files landed in one folder to a validated star in another.
+    """From the files landed in one folder to a validated star in another, and its namespace.
 
     Returns the late orders by shipping mode. What could not be read is listed under `quarantine`
     and the checks under `validation`; a failed check is logged and does not stop the run. No
@@ -38,15 +45,15 @@ def refresh_warehouse(
     progress = Progress.of_run(warehouse, run_id)
 
     def stage_export() -> None:
-        with take_in(open_landed(spark, export_dir)) as intake:
+        with take_in(open_landed(spark, export_dir), rules) as intake:
             run_concurrently(
                 spark,
-                lambda: _stage(intake.lines, intake.accepted_records, warehouse),
-                lambda: (warehouse / "quarantine").write_all(intake.findings),
+                lambda: _stage(intake.clean_lines(), intake.raw_lines().count(), warehouse),
+                lambda: (warehouse / "quarantine").write_all(intake.findings()),
             )
 
     write_star(progress.complete(STAGED, stage_export), progress)
-    check_warehouse(warehouse)
+    finish_refresh(warehouse, namespace)
     return late_rate_by_shipping_mode(Star(warehouse))
 
 
@@ -59,14 +66,15 @@ def refresh_from_raw(
     write_star(staging, progress, tables)
 
 
-def check_warehouse(warehouse: TableFolder) -> DataFrame:
-    """Run the key checks and the other validation, mark the build, and return the verdicts."""
+def finish_refresh(warehouse: TableFolder, namespace: str) -> DataFrame:
+    """Validate the stored star, mark the build, replace its namespace, and return the verdicts."""
     results = warehouse / "validation"
     verdicts = validate_star(warehouse, results)
     finish_build(warehouse, results["primary_keys"])
     failed = failed_checks(verdicts)
     if failed:
         log.warning("Checks that failed in %s: %s", warehouse.path, ", ".join(failed))
+    catalog.replace_namespace(warehouse, namespace, STAR_KEYS)
     return verdicts
 
 

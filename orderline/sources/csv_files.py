@@ -5,11 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderline.functions.csv_text import EXPORT_ENCODING
 from orderline.functions.fields import present, typed
 from orderline.operators.frames import normalize_column_names, require_columns
 from orderline.schema import CLEAN_COLUMNS, RAW_COLUMNS, ddl
-from orderline.sources.landed import EXPORT_ENCODING
-from orderline.sources.tables import TableFolder
+from orderline.sources.tables import TableFolder, note_extra_columns, with_extra_columns
 
 CLEAN_CSV = "clean_lines"
 
@@ -35,9 +35,9 @@ def read_export_csv(
 ) -> DataFrame:
     """Read a raw export whose files share one header, binding `columns` by normalised name.
 
-    One file of any size is read by many tasks, unless `multi_line` allows line breaks inside
-    quotes. This reader is strict: a file with another header or an unreadable number stops the
-    job. Use `orderline.sources.landed` to set such files and records aside instead.
+    This reader is for loads that must be all or nothing: a file with another header or an
+    unreadable number stops the job. `multi_line` allows line breaks inside quotes, at the price of
+    one task per file. Use `orderline.sources.landing_folder` to set bad input aside instead.
     """
     text = spark.read.csv(
         path,
@@ -59,13 +59,18 @@ def read_export_csv(
 
 
 def write_clean_csv(lines: DataFrame, folder: TableFolder) -> None:
-    """Replace the folder's `clean_lines`: UTF-8 CSV files with a header and the clean columns."""
-    writer = lines.select(*CLEAN_COLUMNS).write.options(**_CLEAN_DIALECT)
-    writer.csv(f"{folder.path}/{CLEAN_CSV}", mode="overwrite")
+    """Replace the folder's `clean_lines`: UTF-8 CSV files with a header and the clean columns.
+
+    Any further columns of `lines` follow those, as text.
+    """
+    path, extra = f"{folder.path}/{CLEAN_CSV}", lines.drop(*CLEAN_COLUMNS).columns
+    lines.select(*CLEAN_COLUMNS, *extra).write.options(**_CLEAN_DIALECT).csv(path, mode="overwrite")
+    note_extra_columns(folder.spark, path, extra)
 
 
 def read_clean_csv(folder: TableFolder) -> DataFrame:
     """Read what `write_clean_csv` wrote. Empty text comes back as null; all else is unchanged."""
-    reader = folder.spark.read.schema(ddl(CLEAN_COLUMNS)).options(**_CLEAN_DIALECT)
     path = f"{folder.path}/{CLEAN_CSV}"
+    columns = with_extra_columns(folder.spark, path, CLEAN_COLUMNS)
+    reader = folder.spark.read.schema(ddl(columns)).options(**_CLEAN_DIALECT)
     return reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST")

@@ -1,5 +1,7 @@
 """Paths and small marker files on whatever file system Spark reads the tables from."""
 
+from collections.abc import Sequence
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -18,8 +20,17 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Whether a path with wildcards matches anything."""
-    file_system, location = locate(spark, pattern)
-    return bool(file_system.globStatus(location))
+    return len(_statuses(spark, pattern)) > 0
+
+
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that a path with wildcards matches."""
+    return [found.getPath().toString() for found in _statuses(spark, pattern)]
+
+
+def empty_matches(spark: SparkSession, pattern: str) -> list[str]:
+    """Those of `matches` that hold no byte."""
+    return [found.getPath().toString() for found in _statuses(spark, pattern) if not found.getLen()]
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -56,3 +67,8 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         return bytes(stream.readAllBytes()).decode("utf-8")
     finally:
         stream.close()
+
+
+def _statuses(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
+    file_system, location = locate(spark, pattern)
+    return file_system.globStatus(location) or []

@@ -1,64 +1,50 @@
-"""Landed export files, one row per file, parsed into order lines.
+"""Landed export files, held in rows, parsed into order lines.
 
 Spark's CSV reader binds columns by position and expects all files to share one header. Landed
-files each have their own column order and may be broken, so they are split by the CSV grammar
-below and bound by header name, all in JVM expressions. For large exports that do share a header,
-`orderline.sources.csv_files.read_export_csv` uses the built-in reader.
+files each have their own column order and may be broken, so they are split by the CSV grammar and
+bound by header name, all in JVM expressions.
+
+A row holds a whole file, or one `part` of it with the file's header. A first part's `part` is null.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderline.errors import MissingTableError
+from orderline.functions import csv_text
 from orderline.functions.fields import present, typed
-from orderline.functions.text import normalize_heading
 from orderline.operators.frames import estimated_bytes, named
-from orderline.schema import LANDED, RAW_COLUMNS
-from orderline.sources import files
-from orderline.sources.tables import TableFolder
+from orderline.schema import CLEAN_COLUMNS, RAW_COLUMNS
 
-EXPORT_ENCODING = "ISO-8859-1"
+PART = "part"
+EXTRAS = "extras"
 RECORDS_PER_CHUNK = 1000
 
-_CSV_FILES = "*.[cC][sS][vV]"
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # The most that a binary value can hold.
 _MAX_FILE_BYTES = 2 << 30
 _BYTES_PER_TASK = 32 << 20
 
-# Quotes enclose a field only if they stand at both its ends, so a stray quote spoils no record but
-# its own. Groups repeat possessively, which keeps long fields off the stack.
-_QUOTED = r'(?<![^,\n])"(?>[^"]+|"")*+"(?=,|\r?\n|\z)'
-_FIELD = f"{_QUOTED}|[^,]*"
-_NON_BLANK_LINE_START = r"(?<![^\n])(?![ \t\r]*+(?:\n|\z))"
-_RECORD = rf'{_NON_BLANK_LINE_START}(?>[^"\r\n]+|{_QUOTED}|"|\r(?!\n))++'
-
 
-def open_landed(spark: SparkSession, path: str) -> DataFrame:
-    """The landed files in a folder: its table of them if it has one, or else its CSV files.
+@dataclass(frozen=True)
+class ReadingRules:
+    """What to accept beyond the 51 expected columns in their plain forms.
 
-    Stops if it has neither, so that a wrong path cannot empty a warehouse.
+    `extra_columns` are further normalised header names, kept as text. With `zero_fractions`, a
+    whole number may be written as `725.0`, as tools do that hold a column with gaps as floats.
     """
-    folder = TableFolder(spark, path)
-    if LANDED in folder:
-        return folder[LANDED]
-    if not files.any_match(spark, f"{path}/{_CSV_FILES}"):
-        raise MissingTableError(f"{path} holds neither CSV files nor the table {LANDED}")
-    return read_landing_folder(spark, path)
-
-
-def read_landing_folder(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """The CSV files of a folder as landed files. A file's id is a hash of its path."""
-    reader = spark.readStream if streaming else spark.read
-    found = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return found.load(path, pathGlobFilter=_CSV_FILES).select(
-        F.xxhash64("path").alias("file_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
-        "content",
-    )
+
+    extra_columns: Sequence[str] = ()
+    zero_fractions: bool = False
+
+    def __post_init__(self):
+        taken = [name for name in self.extra_columns if name in RAW_COLUMNS or name in CLEAN_COLUMNS]
+        if taken:
+            raise ValueError(f"Not extra columns: {', '.join(taken)}")
+
+
+PLAIN_RULES = ReadingRules()
 
 
 def check_headers(landed: DataFrame) -> DataFrame:
@@ -66,123 +52,171 @@ def check_headers(landed: DataFrame) -> DataFrame:
 
     A file has `passed` if every expected column comes exactly once. Extra columns do no harm.
     """
-    file = ["file_id", "file_name"]
-    headers = _computed_once(landed, file, header=F.regexp_substr(_text(), F.lit(_RECORD)))
-    names, expected = F.col("names"), _expected_names()
-    repeated = F.filter(names, lambda name, index: F.array_position(names, name) <= index)
-    return _computed_once(headers, file, names=_names(F.col("header"))).select(
-        *file,
+    names = F.col("names")
+    return _headers(landed).select(
+        "file_id",
+        "file_name",
         F.size(names).alias("column_count"),
-        _listed(F.array_except(expected, names)).alias("missing"),
-        _listed(F.array_except(names, expected)).alias("unexpected"),
-        _listed(F.array_intersect(repeated, expected)).alias("clashing"),
+        _missing(names).alias("missing"),
+        _listed(F.array_except(names, _expected_names())).alias("unexpected"),
+        _clashing(names).alias("clashing"),
         _is_usable(names).alias("passed"),
     )
 
 
-def rejected_files(landed: DataFrame) -> DataFrame:
-    """The files that cannot be loaded at all, each with the reason."""
-    reasons = [
-        F.when(F.col(fault) != "", F.concat(F.lit(f"{fault} columns: "), fault))
-        for fault in ("missing", "clashing")
-    ]
-    failed = check_headers(landed).where(~F.col("passed"))
-    return failed.select("file_id", "file_name", F.concat_ws("; ", *reasons).alias("reason"))
+def unexpected_columns(landed: DataFrame) -> DataFrame:
+    """Each usable file's unexpected names, with the reason if one is `skipped` in that file."""
+    names, name = F.col("names"), F.col("column_name")
+    skipped = (
+        F.when(name == "", "no name")
+        .when(_comes_twice(names, name), "comes twice")
+        .when(name.isin(*CLEAN_COLUMNS), "name of a clean column")
+    )
+    return (
+        _headers(landed)
+        .where(_is_usable(names))
+        .withColumn("column_name", F.explode(F.array_except(names, _expected_names())))
+        .select("file_id", "file_name", "column_name", skipped.alias("skipped"))
+    )
+
+
+def storable_header() -> Column:
+    """A header that binds as that of `content` does, and holds no values even if that one does."""
+    names = F.array(_header_names())
+    known = F.transform(names, lambda own: F.when(_is_usable(own), own).otherwise(_known(own)))
+    return F.array_join(known[0], ",")
 
 
 def split_records(landed: DataFrame, records_per_chunk: int = RECORDS_PER_CHUNK) -> DataFrame:
     """One row per record of every file with a usable header, its fields as text or null.
 
-    `record_number` counts a file's non-blank records from 1, after the header. `extra_fields` is
-    the record's field count minus the header's. The expected columns follow under their names.
+    `record_number` counts a file's or part's non-blank records from 1, after the header.
+    `extra_fields` is the record's field count minus the header's. The expected columns follow.
     """
-    chunks = _dealt_out(_chunks(landed, records_per_chunk), landed)
-    layout = ["file_id", "width", "places"]
-    records = chunks.select(
-        *layout, "chunk", F.posexplode_outer("records").alias("offset", "record")
-    ).withColumn("record_number", F.col("chunk") * records_per_chunk + F.col("offset") + 1)
-    texts = F.transform(_fields(F.col("record")), present)
-    split = _computed_once(records, [*layout, "record_number"], fields=texts)
-
-    fields, places = F.col("fields"), F.col("places")
-    return split.select(
-        "file_id",
-        "record_number",
-        (F.size(fields) - F.col("width")).alias("extra_fields"),
-        *[F.get(fields, places[number]).alias(name) for number, name in enumerate(RAW_COLUMNS)],
-    )
+    records = _split(landed, (), records_per_chunk)
+    return records.where(F.isnull("rejection")).drop("rejection", EXTRAS)
 
 
-def parse_records(landed: DataFrame) -> DataFrame:
-    """`split_records` with the declared types, and a `problem` that is null for a sound record.
+def parse_records(landed: DataFrame, rules: ReadingRules = PLAIN_RULES) -> DataFrame:
+    """All that one pass over the files finds: `accepted_records`, and what is `set_aside`.
 
+    A row is a record, with a `problem` that is null if it is sound, or the `rejection` of a file.
     A problem names columns but never quotes a value, since values may be personal.
     """
-    records = split_records(landed)
+    records = _split(landed, rules.extra_columns, RECORDS_PER_CHUNK)
     numeric = {name: data_type for name, data_type in RAW_COLUMNS.items() if data_type != "string"}
-    numbers = {f"typed_{name}": typed(F.col(name), kind) for name, kind in numeric.items()}
+    numbers = {
+        f"typed_{name}": typed(F.col(name), data_type, rules.zero_fractions)
+        for name, data_type in numeric.items()
+    }
     records = _computed_once(records, ["*"], **numbers)
 
     faults = [F.when(F.isnotnull(name) & F.isnull(f"typed_{name}"), name) for name in numeric]
     unreadable = F.concat_ws(",", *faults)
     problem = (
-        F.when(F.col("extra_fields") < 0, "too few fields")
+        F.when(F.isnotnull("rejection"), "rejected file")
+        .when(F.col("extra_fields") < 0, "too few fields")
         .when(F.col("extra_fields") > 0, "too many fields")
         .when(unreadable != "", F.concat(F.lit("unreadable number: "), unreadable))
     )
-    values = [F.col(f"typed_{n}").alias(n) if n in numeric else n for n in RAW_COLUMNS]
-    return records.select("file_id", "record_number", problem.alias("problem"), *values)
+    return records.select(
+        *_origin(landed),
+        "record_number",
+        "rejection",
+        problem.alias("problem"),
+        *[F.col(f"typed_{n}").alias(n) if n in numeric else n for n in RAW_COLUMNS],
+        *([EXTRAS] if rules.extra_columns else []),
+    )
 
 
 def accepted_records(parsed: DataFrame) -> DataFrame:
-    """The sound records of `parse_records`, with the id of their file."""
-    return parsed.where(F.col("problem").isNull()).drop("record_number", "problem")
+    """The sound records, with the id of their file, and any extra fields as the list `extras`."""
+    return parsed.where(F.isnull("problem")).drop(PART, "record_number", "rejection", "problem")
 
 
 def quarantined_records(parsed: DataFrame) -> DataFrame:
-    """Where to find each unsound record of `parse_records`, and what is wrong with it."""
-    unsound = parsed.where(F.col("problem").isNotNull())
-    return unsound.select("file_id", "record_number", F.col("problem").alias("reason"))
+    """Where in its file to find each unsound record, and what is wrong with it."""
+    records, number = parsed.where(F.isnull("rejection")), F.col("record_number").cast("bigint")
+    unsound = records.where(F.isnotnull("problem"))
+    if PART in parsed.columns:
+        place = F.struct("file_id", PART).alias("place")
+        before = F.sum("count").over(Window.partitionBy("file_id").orderBy(PART)) - F.col("count")
+        offsets = records.groupBy("file_id", PART).count().select(place, before.alias("before"))
+        unsound, number = unsound.select("*", place).join(offsets, "place"), number + F.col("before")
+    return unsound.select("file_id", number.alias("record_number"), F.col("problem").alias("reason"))
+
+
+def rejected_files(parsed: DataFrame) -> DataFrame:
+    """The files that cannot be loaded at all, each with the reason."""
+    return _first_parts(parsed).where(F.isnotnull("rejection")).select("file_id", "rejection.*")
 
 
-def set_aside(landed: DataFrame, parsed: DataFrame) -> dict[str, DataFrame]:
+def set_aside(parsed: DataFrame) -> dict[str, DataFrame]:
     """The two tables that account for everything that was not accepted."""
     return {
-        "rejected_files": rejected_files(landed),
+        "rejected_files": rejected_files(parsed),
         "quarantined_records": quarantined_records(parsed),
     }
 
 
-def _chunks(landed: DataFrame, size: int) -> DataFrame:
-    """The `records` of usable files in chunks, with the header's `width` and the `places` in it.
+def _split(landed: DataFrame, extra_columns: Sequence[str], records_per_chunk: int) -> DataFrame:
+    chunks = _dealt_out(_chunks(landed, [*RAW_COLUMNS, *extra_columns], records_per_chunk), landed)
+    layout = [*_origin(landed), "rejection", "width", "places"]
+    records = chunks.select(
+        *layout, "chunk", F.posexplode_outer("records").alias("offset", "record")
+    ).withColumn("record_number", F.col("chunk") * records_per_chunk + F.col("offset") + 1)
+    texts = F.transform(csv_text.fields(F.col("record")), present)
+    split = _computed_once(records, [*layout, "record_number"], fields=texts)
+
+    fields, places = F.col("fields"), F.col("places")
+    extra_places = F.slice(places, len(RAW_COLUMNS) + 1, len(extra_columns))
+    return split.select(
+        *_origin(landed),
+        "record_number",
+        "rejection",
+        (F.size(fields) - F.col("width")).alias("extra_fields"),
+        *[F.get(fields, places[number]).alias(name) for number, name in enumerate(RAW_COLUMNS)],
+        F.transform(extra_places, lambda place: F.get(fields, place)).alias(EXTRAS),
+    )
+
+
+def _chunks(landed: DataFrame, columns: Sequence[str], size: int) -> DataFrame:
+    """Each file's `records` in chunks, with its header's `width` and the `places` of the columns.
 
-    Finding the record ends is the only work that one task does for a whole file.
+    A file that cannot be used gives one row with its `rejection` instead.
     """
     records, names = F.col("records"), F.col("names")
-    all_records = F.regexp_extract_all(_text(), F.lit(_RECORD), 0)
-    split = _computed_once(landed, ["file_id"], records=all_records)
-    headed = _computed_once(split, ["*"], names=_names(F.get(records, 0)))
+    all_records = csv_text.records(csv_text.decoded("content"))
+    split = _computed_once(landed, [*_origin(landed), "file_name"], records=all_records)
+    headed = _computed_once(split, ["*"], names=csv_text.header_names(F.get(records, 0)))
 
-    places = F.transform(_expected_names(), lambda name: F.array_position(names, name) - 1)
+    def place(name: Column) -> Column:
+        return F.when(~_comes_twice(names, name), F.array_position(names, name).cast("int") - 1)
+
+    faults = {"missing": _missing(names), "clashing": _clashing(names)}
+    reasons = [F.when(n != "", F.concat(F.lit(f"{fault} columns: "), n)) for fault, n in faults.items()]
+    rejection = F.struct("file_name", F.concat_ws("; ", *reasons).alias("reason"))
     starts = F.sequence(F.lit(2), F.size(records), F.lit(size))
-    usable = headed.where(_is_usable(names) & (F.size(records) > 1)).select(
-        "file_id",
+    chunks = F.transform(starts, lambda start: F.slice(records, start, size))
+    judged = headed.where(~_is_usable(names) | (F.size(records) > 1)).select(
+        *_origin(landed),
+        F.when(~_is_usable(names), rejection).alias("rejection"),
         F.size(names).alias("width"),
-        places.cast("array<int>").alias("places"),
-        F.transform(starts, lambda start: F.slice(records, start, size)).alias("chunks"),
+        F.transform(_name_list(columns), place).alias("places"),
+        F.when(_is_usable(names), chunks).alias("chunks"),
     )
-    return usable.select("*", F.posexplode_outer("chunks").alias("chunk", "records")).drop("chunks")
+    return judged.select("*", F.posexplode_outer("chunks").alias("chunk", "records")).drop("chunks")
 
 
 def _dealt_out(chunks: DataFrame, landed: DataFrame) -> DataFrame:
     """Spread the chunks evenly, so that many tasks parse one large file.
 
-    Where every core has more to read than a file can hold, no file can hold up the job, and the
-    shuffle is saved.
+    The shuffle is saved where files come in parts already, and where every core has more to read
+    than a file can hold.
     """
     cores = landed.sparkSession.sparkContext.defaultParallelism
     size = 0 if landed.isStreaming else estimated_bytes(landed)
-    if size >= cores * _MAX_FILE_BYTES:
+    if PART in landed.columns or size >= cores * _MAX_FILE_BYTES:
         return chunks
     return chunks.repartition(max(cores, size // _BYTES_PER_TASK), "file_id", "chunk")
 
@@ -192,34 +226,48 @@ def _computed_once(rows: DataFrame, keep: Sequence[str], **costly: Column) -> Da
     return rows.select(*keep, F.inline(F.array(F.struct(*named(costly)))))
 
 
-def _text() -> Column:
-    return F.decode("content", EXPORT_ENCODING)
+def _origin(rows: DataFrame) -> list[str]:
+    return [name for name in ("file_id", PART) if name in rows.columns]
+
+
+def _first_parts(rows: DataFrame) -> DataFrame:
+    return rows.where(F.isnull(PART)) if PART in rows.columns else rows
 
 
-def _fields(record: Column) -> Column:
-    def unquoted(field: Column) -> Column:
-        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        is_quoted = field.startswith('"') & field.rlike(rf"\A{_QUOTED}\z")
-        return F.when(is_quoted, inner).otherwise(field)
+def _headers(landed: DataFrame) -> DataFrame:
+    return _computed_once(_first_parts(landed), ["file_id", "file_name"], names=_header_names())
 
-    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    has_quotes = record.contains('"')
-    return F.when(has_quotes, F.transform(fields, unquoted)).otherwise(F.split(record, ","))
 
+def _header_names() -> Column:
+    return csv_text.header_names(csv_text.first_record(csv_text.decoded("content")))
 
-def _names(header: Column) -> Column:
-    names = F.transform(_fields(header), normalize_heading)
-    return F.coalesce(names, F.array().cast("array<string>"))
+
+def _name_list(names: Sequence[str]) -> Column:
+    return F.split(F.lit(",".join(names)), ",")
 
 
 def _expected_names() -> Column:
-    return F.split(F.lit(",".join(RAW_COLUMNS)), ",")
+    return _name_list(list(RAW_COLUMNS))
+
+
+def _known(names: Column) -> Column:
+    return F.filter(names, lambda name: F.array_contains(_expected_names(), name))
 
 
 def _is_usable(names: Column) -> Column:
-    expected = _expected_names()
-    known = F.filter(names, lambda name: F.array_contains(expected, name))
-    return F.sort_array(known) == F.sort_array(expected)
+    return F.sort_array(_known(names)) == F.sort_array(_expected_names())
+
+
+def _comes_twice(names: Column, name: Column) -> Column:
+    return F.size(F.array_remove(names, name)) < F.size(names) - 1
+
+
+def _missing(names: Column) -> Column:
+    return _listed(F.array_except(_expected_names(), names))
+
+
+def _clashing(names: Column) -> Column:
+    return _listed(F.filter(_expected_names(), lambda name: _comes_twice(names, name)))
 
 
 def _listed(names: Column) -> Column:

@@ -1,39 +1,66 @@
 """Replacing a table with rows computed from that same table, safely across stops.
 
 Spark cannot overwrite what it is reading, and a stop during an overwrite would lose the old rows
-and the new. So the new rows are first stored beside the table and marked as pending. Copying
-them over the table can then be repeated until it has succeeded. They stay until the next rewrite.
+and the new. So the new rows are first stored beside the table and marked as pending. Putting them
+in place can then be repeated until it has succeeded. A dimension is copied over its table. The
+fact is too large for that: its new files are moved in, and those that they replace are moved out.
 """
 
 import json
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from orderline.schema import TABLE_COLUMNS
+from orderline.errors import OrderlineError
+from orderline.schema import FACT, TABLE_COLUMNS
 from orderline.sources import files
-from orderline.sources.tables import Months, TableFolder
+from orderline.sources.tables import MONTH, TableFolder, with_month
+from orderline.sources.workspace import unique_name
 
+KEPT = "kept"
 
-def rewrite(
-    folder: TableFolder, name: str, rows: DataFrame, months: Months | None = None
-) -> DataFrame:
-    """Replace a table, or some `months` of the fact, and return `rows` as stored beside it.
+
+def rewrite(folder: TableFolder, name: str, rows: DataFrame) -> DataFrame:
+    """Replace a table, and return `rows` as stored beside it until the next rewrite.
 
     Compute `rows` from what `recovered` returns, so that an earlier stop does no harm. Columns
     that the table lacks, such as a note of what changed, stay in the returned rows only.
     """
     pending = folder.write(_pending(name), rows)
-    scope = None if months is None else list(months)
-    files.write_marker(folder.spark, _marker(folder, name), json.dumps({"months": scope}))
-    _copy_over(folder, name, pending, months)
+    _commit(folder, name, moves=None)
     return pending
 
 
+def exchange_fact_files(folder: TableFolder, old: Collection[str], lines: DataFrame) -> DataFrame:
+    """Put `lines` in the place of some files of the fact, writing each line once.
+
+    The lines have a column `change`. Returns the whole fact with that column, which is `kept` in
+    all other files. The old files are not deleted: they go to a new folder under `retired`.
+    """
+    spark, table, run = folder.spark, folder.location(FACT), unique_name("merge")
+    if not folder[FACT].where(~F.col("_metadata.file_path").contains(f"/{MONTH}=")).isEmpty():
+        raise OrderlineError(f"{table} is not stored by order month")
+    pending = f"{folder.path}/pending/{run}"
+    with_month(lines).write.parquet(pending, partitionBy=["change", MONTH])
+
+    moves = []
+    for path in files.matches(spark, f"{pending}/*/*/part-*"):
+        change, month, name = path.split("/")[-3:]
+        moves.append((path, f"{table}/{month}/{run}-{change.removeprefix('change=')}-{name}"))
+    for path in old:
+        moves.append((path, "/".join([folder.path, "retired", run, *path.split("/")[-2:]])))
+    _commit(folder, FACT, moves)
+
+    change = F.regexp_substr("_metadata.file_name", F.lit(f"(?<=^{run}-)[a-z]+"))
+    return folder[FACT].withColumn("change", F.coalesce(change, F.lit(KEPT)))
+
+
 def recovered(folder: TableFolder, name: str) -> DataFrame:
-    """A table, after finishing any `rewrite` of it that was stopped halfway."""
+    """A table, after finishing any change of it that was stopped halfway."""
     marker = files.read_marker(folder.spark, _marker(folder, name))
     if marker:
-        _copy_over(folder, name, folder[_pending(name)], json.loads(marker)["months"])
+        _put_in_place(folder, name, json.loads(marker)["moves"])
     return folder[name]
 
 
@@ -43,12 +70,17 @@ def forget_rewrite(folder: TableFolder, name: str) -> None:
         files.write_marker(folder.spark, _marker(folder, name), "")
 
 
-def _copy_over(folder: TableFolder, name: str, pending: DataFrame, months: Months | None) -> None:
-    rows = pending.select(*TABLE_COLUMNS[name])
-    if months is None:
-        folder.write(name, rows)
-    else:
-        folder.write_fact_months(months, rows)
+def _commit(folder: TableFolder, name: str, moves: list[tuple[str, str]] | None) -> None:
+    files.write_marker(folder.spark, _marker(folder, name), json.dumps({"moves": moves}))
+    _put_in_place(folder, name, moves)
+
+
+def _put_in_place(folder: TableFolder, name: str, moves: list[tuple[str, str]] | None) -> None:
+    if moves is None:
+        folder.write(name, folder[_pending(name)].select(*TABLE_COLUMNS[name]))
+    for source, target in moves or ():
+        if files.exists(folder.spark, source):
+            files.move(folder.spark, source, target)
     forget_rewrite(folder, name)
 
 

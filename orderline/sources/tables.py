@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -11,21 +11,21 @@ from pyspark.sql import functions as F
 
 from orderline.errors import MissingTableError, OrderlineError
 from orderline.functions.times import period_start
-from orderline.schema import FACT, TABLE_COLUMNS, ddl
+from orderline.schema import FACT, STAGED, TABLE_COLUMNS, ddl
 from orderline.session import map_concurrently
 from orderline.sources import files
 
-# The fact has one sub-folder per order month. Date filters then skip whole files, and a merge
-# rewrites only the months that it touches. A month is named by its first day, as `2016-01-01`, and
-# None stands for the lines without an order date.
-Months = Collection[str | None]
-_MONTH = "order_month"
+# The fact has one sub-folder per order month, so that date filters skip whole files.
+MONTH = "order_month"
 _PARTS_PER_MONTH = 8
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# Spark's readers pass over files whose names start with an underscore.
+_EXTRA_COLUMNS = "_extra_columns"
 
 # A table that a stream fills has one sub-folder per micro-batch.
 _BATCH = "batch_id"
 MAX_FILES_PER_BATCH = 2000
+MAX_BYTES_PER_BATCH = 8 << 30
 
 
 class Tables(Protocol):
@@ -48,8 +48,18 @@ class TableFolder:
         return files.exists(self.spark, self.location(name))
 
     def __getitem__(self, name: str) -> DataFrame:
-        table = self._scan(name).drop(_BATCH)
-        return table.drop(_MONTH) if name == FACT else table
+        location = self._existing_location(name)
+        if name not in TABLE_COLUMNS:
+            return self.spark.read.parquet(location).drop(_BATCH)
+        columns = self.columns(name)
+        folders = {_BATCH, MONTH} - columns.keys()
+        return self.spark.read.schema(ddl(columns)).parquet(location).drop(*folders)
+
+    def columns(self, name: str) -> Mapping[str, str]:
+        """The names and types of one of the library's own tables. Staging may have extra ones."""
+        if name == STAGED:
+            return with_extra_columns(self.spark, self.location(name), TABLE_COLUMNS[name])
+        return TABLE_COLUMNS[name]
 
     def location(self, name: str) -> str:
         """Where a table lies."""
@@ -59,6 +69,9 @@ class TableFolder:
         """Replace a table and return it as read back."""
         writer = _writer(name, rows).option("partitionOverwriteMode", "static")
         writer.parquet(self.location(name), "overwrite")
+        if name == STAGED:
+            extra = rows.drop(*TABLE_COLUMNS[name]).columns
+            note_extra_columns(self.spark, self.location(name), extra)
         if name in TABLE_COLUMNS:
             return self[name]
         return self.spark.read.schema(rows.schema).parquet(self.location(name))
@@ -90,45 +103,22 @@ class TableFolder:
 
         map_concurrently(self.spark, write, tables)
 
-    def split_fact(self, months: Months) -> tuple[DataFrame, DataFrame]:
-        """The fact lines of some order months, and the others. Each reads only its own files."""
-        fact = self._scan(FACT)
-        if _MONTH not in fact.columns:
-            if fact.inputFiles():
-                raise OrderlineError(f"{self.location(FACT)} is not stored by order month")
-            return fact, fact
-        is_listed = F.col(_MONTH).cast("string").isin([month for month in months if month])
-        is_named = F.when(F.isnull(_MONTH), None in months).otherwise(is_listed)
-        return fact.where(is_named).drop(_MONTH), fact.where(~is_named).drop(_MONTH)
-
-    def write_fact_months(self, months: Months, lines: DataFrame) -> None:
-        """Make `lines` the whole content of some order months, and leave the others alone.
-
-        The lines are not shuffled. They should come from the stored fact or `gathered_by_month`.
-        """
-        location = self.location(FACT)
-        writer = _with_month(lines).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(location, "overwrite", partitionBy=_MONTH)
-        for emptied in set(months) - order_months(lines):
-            folder = f"{location}/{_MONTH}={emptied or _NULL_PARTITION}"
-            lines.where(F.lit(False)).write.parquet(folder, "overwrite")
-
-    def _scan(self, name: str) -> DataFrame:
-        reader = self.spark.read
-        if name in TABLE_COLUMNS:
-            reader = reader.schema(ddl(TABLE_COLUMNS[name]))
-        return reader.parquet(self._existing_location(name))
-
     def _existing_location(self, name: str) -> str:
         if name not in self:
             raise MissingTableError(f"Table {name} is absent: nothing at {self.location(name)}")
         return self.location(name)
 
 
-def order_months(lines: DataFrame) -> set[str | None]:
-    """The fact partitions that lines fall in."""
-    months = _with_month(lines).select(_MONTH).distinct()
-    return {month for (month,) in months.select(F.col(_MONTH).cast("string")).collect()}
+def note_extra_columns(spark: SparkSession, path: str, names: Sequence[str]) -> None:
+    """Record that the files just written to a folder have text columns beyond the declared ones."""
+    if names:
+        files.write_marker(spark, f"{path}/{_EXTRA_COLUMNS}", "\n".join(names))
+
+
+def with_extra_columns(spark: SparkSession, path: str, columns: Mapping[str, str]) -> dict[str, str]:
+    """The declared `columns` of the files in a folder, and then any that were noted as extra."""
+    noted = files.read_marker(spark, f"{path}/{_EXTRA_COLUMNS}") or ""
+    return {**columns, **dict.fromkeys(noted.splitlines(), "string")}
 
 
 def gathered_by_month(lines: DataFrame) -> DataFrame:
@@ -137,15 +127,16 @@ def gathered_by_month(lines: DataFrame) -> DataFrame:
     Late lines otherwise put every month into every task. Each month goes in several parts, so that
     a busy one holds up no task, and Spark splits any part that is still too large.
     """
-    parted = _with_month(lines).withColumn("_part", F.spark_partition_id() % _PARTS_PER_MONTH)
-    return parted.hint("rebalance", _MONTH, "_part").drop(_MONTH, "_part")
+    parted = with_month(lines).withColumn("_part", F.spark_partition_id() % _PARTS_PER_MONTH)
+    return parted.hint("rebalance", MONTH, "_part").drop(MONTH, "_part")
 
 
-def _with_month(lines: DataFrame) -> DataFrame:
-    return lines.withColumn(_MONTH, period_start("order_date"))
+def with_month(lines: DataFrame) -> DataFrame:
+    """Add the month under which each fact line is stored."""
+    return lines.withColumn(MONTH, period_start("order_date"))
 
 
 def _writer(name: str, rows: DataFrame) -> DataFrameWriter:
     if name != FACT:
         return rows.write
-    return _with_month(gathered_by_month(rows)).write.partitionBy(_MONTH)
+    return with_month(gathered_by_month(rows)).write.partitionBy(MONTH)

@@ -27,8 +27,8 @@ def files_to_staging(landed: DataFrame, output: TableFolder) -> DataStreamWriter
     """
 
     def load(files: DataFrame, batch_id: int) -> None:
-        with cached(files), take_in(files) as intake:
-            output.write_batch(batch_id, {STAGED: intake.lines, **intake.findings})
+        with take_in(files) as intake:
+            output.write_batch(batch_id, {STAGED: intake.clean_lines(), **intake.findings()})
 
     digested = landed.withColumn("digest", F.unhex(F.sha2("content", 256)))
     return for_each_batch(drop_repeats(digested, "digest"), load, output, "files_to_staging")

@@ -1,6 +1,7 @@
 """The streaming jobs, fed with the tables in a folder. Each returns its table at the end."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from orderline.schema import FACT, LANDED, PRODUCT_ATTRIBUTES, STAGED
 from orderline.sources.tables import TableFolder
@@ -12,7 +13,13 @@ from orderline.streaming.replay import replay
 def stream_files_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging, filled from files as they land, with each file's content loaded exactly once."""
     tables, output = TableFolder(spark, data_dir), scratch_folder(spark, "stream")
-    replay(tables, LANDED, lambda landed: loads.files_to_staging(landed, output))
+
+    def load(notices: DataFrame) -> DataStreamWriter:
+        arrived = notices.select("file_id").join(tables[LANDED], "file_id")
+        return loads.files_to_staging(arrived, output)
+
+    # The files hold personal data, so only their ids are delivered. The content is read in place.
+    replay(tables, LANDED, load, ["file_id"])
     return output[STAGED]
 
 

@@ -15,6 +15,14 @@ from orderline.schema import DESTINATION_ATTRIBUTES, FACT_COLUMNS, SHIPPING_ATTR
 NATURAL_KEYS = {"dim_geography": DESTINATION_ATTRIBUTES, "dim_shipping": SHIPPING_ATTRIBUTES}
 LOOKUP_COLUMNS = (*DESTINATION_ATTRIBUTES, *SHIPPING_ATTRIBUTES)
 
+# The staged column behind each amount of the fact.
+MONEY_SOURCES = {
+    "gross_sales": "sales",
+    "discount": "order_item_discount",
+    "net_sales": "order_item_total",
+    "profit": "order_profit_per_order",
+}
+
 
 def build_fact(
     staging: DataFrame, geography: DataFrame, shipping: DataFrame, null_safe: bool = False
@@ -65,10 +73,7 @@ def to_warehouse_types(staging: DataFrame) -> DataFrame:
             "ship_date": F.col("ship_ts").cast("date"),
             "payment_type": F.col("type"),
             "quantity": F.col("order_item_quantity"),
-            "gross_sales": to_money("sales"),
-            "discount": to_money("order_item_discount"),
-            "net_sales": to_money("order_item_total"),
-            "profit": to_money("order_profit_per_order"),
+            **{name: to_money(staged) for name, staged in MONEY_SOURCES.items()},
         }
     )
 

@@ -4,16 +4,18 @@ Every job here leaves the same tables when it is run again, also after a stop. O
 may write to a warehouse.
 """
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderline.functions.nulls import not_null
-from orderline.operators.joins import fits_broadcast, lookup
+from orderline.operators.joins import HotKeys, fits_broadcast, lookup
 from orderline.operators.repeats import repeated_keys
 from orderline.schema import CUSTOMER_ATTRIBUTES, FACT, STAR_KEYS
 from orderline.session import run_concurrently
-from orderline.sources.rewrite import recovered, rewrite
-from orderline.sources.tables import TableFolder, gathered_by_month, order_months
+from orderline.sources.rewrite import KEPT, exchange_fact_files, recovered, rewrite
+from orderline.sources.tables import TableFolder, gathered_by_month
 from orderline.sources.workspace import materialize
 from orderline.warehouse import dimensions
 from orderline.warehouse.fact import NATURAL_KEYS, build_fact, null_lookup_columns
@@ -22,8 +24,11 @@ from orderline.warehouse.history import latest_descriptions
 
 def update_star(warehouse: TableFolder, staging: DataFrame) -> DataFrame:
     """Merge staged lines into all dimensions and then the fact. Returns the merged fact."""
-    upsert_dim_customer(warehouse, staging)
-    upsert_dim_product(warehouse, staging)
+    run_concurrently(
+        warehouse.spark,
+        lambda: upsert_dim_customer(warehouse, staging),
+        lambda: upsert_dim_product(warehouse, staging),
+    )
     return merge_fact_lines(warehouse, staging)
 
 
@@ -69,7 +74,7 @@ def extend_dimension(warehouse: TableFolder, name: str, staging: DataFrame) -> D
 
 
 def merge_fact_lines(warehouse: TableFolder, staging: DataFrame) -> DataFrame:
-    """Upsert staged lines into the stored fact by line id, rewriting only the months they touch.
+    """Upsert staged lines into the stored fact by line id, rewriting only the files they touch.
 
     Both surrogate-key dimensions are extended first. Lines that cannot be merged go to the table
     `quarantined_lines`. Returns what `upsert_fact` does.
@@ -99,25 +104,21 @@ def upsert_fact(warehouse: TableFolder, lines: DataFrame) -> DataFrame:
 
     Returns the merged fact with each row's `change`: kept, replaced or inserted.
     """
-    stored = recovered(warehouse, FACT).select("line_id", "order_date")
-    superseded = lookup(stored, lines.select("line_id"), ["line_id"], "left_semi")
-    superseded = materialize(superseded.distinct(), "superseded_lines")
-    replaced = superseded.select("line_id", F.lit("replaced").alias("change"))
-    replaced = materialize(replaced.distinct(), "replaced_line_ids")
+    fact, file = recovered(warehouse, FACT), F.col("_metadata.file_path")
+    hot_ids = HotKeys(fact, ["line_id"])
+    placed = fact.select("line_id", file.alias("file"))
+    superseded = lookup(placed, lines.select("line_id"), ["line_id"], "left_semi", hot_ids)
+    superseded = superseded.groupBy("line_id").agg(F.collect_set("file").alias("files"))
+    superseded = materialize(superseded, "superseded_lines")
+    touched = [path for (path,) in superseded.select(F.explode("files")).distinct().collect()]
 
-    # A restated line may move to another month, so both its old and its new month are rewritten.
-    months = order_months(superseded.select("order_date").union(lines.select("order_date")))
-    touched, untouched = warehouse.split_fact(months)
-    kept = lookup(touched, replaced.select("line_id"), ["line_id"], "left_anti")
+    replaced = superseded.select("line_id", F.lit("replaced").alias("change"))
+    kept = lookup(fact.where(file.isin(touched)), replaced, ["line_id"], "left_anti", hot_ids)
     if not fits_broadcast(replaced):
         kept = gathered_by_month(kept)
-    incoming = gathered_by_month(lookup(lines, replaced, ["line_id"]).fillna("inserted", "change"))
-    rewritten = rewrite(warehouse, FACT, _marked_as_kept(kept).unionByName(incoming), months)
-    return rewritten.unionByName(_marked_as_kept(untouched))
-
-
-def _marked_as_kept(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("change", F.lit("kept"))
+    incoming = lookup(lines, replaced, ["line_id"], "left", hot_ids).fillna("inserted", "change")
+    written = kept.withColumn("change", F.lit(KEPT)).unionByName(gathered_by_month(incoming))
+    return exchange_fact_files(warehouse, [unquote(path) for path in touched], written)
 
 
 def _with_merge_problem(staging: DataFrame) -> DataFrame:

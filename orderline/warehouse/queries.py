@@ -10,7 +10,7 @@ from orderline.schema import FACT, STAGED
 from orderline.session import run_concurrently
 from orderline.sources.tables import TableFolder
 from orderline.sources.workspace import materialize, working_copy
-from orderline.warehouse import dimensions, fact, history, incremental, spellings
+from orderline.warehouse import dimensions, fact, history, incremental, restatements, spellings
 
 
 def build_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,5 +87,11 @@ def merge_fact_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.merge_fact_lines(warehouse, tables[STAGED])
 
 
+def restated_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each value that the staged lines would change in a line that the fact already holds."""
+    tables = TableFolder(spark, data_dir)
+    return restatements.restated_line_changes(tables[FACT], tables[STAGED])
+
+
 def _staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return TableFolder(spark, data_dir)[STAGED]

@@ -1,12 +1,15 @@
 """The commands, run as a user would chain them."""
 
+from datetime import datetime
+
 import pytest
 
 from orderline import cli
+from orderline.plans.publish import publish_star
 from orderline.queries import QUERIES
 from orderline.schema import FACT, STAGED
 from orderline.sources.jdbc import ENVIRONMENT_SETTINGS, Database
-from tests.support.builders import export_csv, star
+from tests.support.builders import export_csv, star, table
 from tests.support.compare import only, values
 
 
@@ -38,17 +41,20 @@ def test_step_by_step_from_an_export_to_a_merged_star(spark, run, export_dir, fo
     (export_dir / "february.csv").write_bytes(export_csv(february))
     assert run("clean", export_dir, (folder / "update").path) == 0
     assert run("merge", (folder / "update").path, folder.path) == 0
-    assert run("register", folder.path) == 0
     assert values(spark.table(f"dw.{FACT}"), "line_id") == [1, 2, 3]
+    assert run("register", folder.path, "--namespace", "second_dw") == 0
+    assert spark.table(f"second_dw.{FACT}").count() == 3
 
 
 @pytest.mark.parametrize("command", ["refresh", "bulk-refresh"])
 def test_a_refresh_reports_failed_checks_and_validate_stops_for_them(
-    run, export_dir, folder, caplog, command
+    spark, run, export_dir, folder, caplog, command
 ):
+    publish_star(table(spark, STAGED, {"order_ts": datetime(2015, 5, 5)}), folder)
     (export_dir / "again.csv").write_bytes(export_csv({}))
     assert run(command, export_dir, folder.path) == 0
     assert values(folder[FACT], "line_id") == [1, 1, 2]
+    assert values(spark.table(f"dw.{FACT}"), "line_id") == [1, 1, 2]
     assert "duplicate_lines" in caplog.text
     assert run("validate", folder.path) == 1
 

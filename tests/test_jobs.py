@@ -1,22 +1,27 @@
 """Jobs of several steps: what they store, and what happens when they stop or run twice."""
 
+import math
 from datetime import datetime
-from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 
+from orderline import plain_sql
+from orderline.cleaning.intake import take_in
 from orderline.errors import BrokenKeyError, ControlTotalError
-from orderline.plans import export, publish, refresh, report_tables, staging
+from orderline.plans import export, publish, refresh, report_tables, staging, update
 from orderline.plans.progress import Progress
-from orderline.schema import FACT, PERSONAL_COLUMNS, PRIMARY_KEYS, RAW, STAGED, STAR_KEYS
+from orderline.reports.service import service_level
+from orderline.schema import FACT, PRIMARY_KEYS, RAW, RAW_COLUMNS, STAGED, STAR_KEYS
 from orderline.sources import jdbc, rewrite
 from orderline.sources.csv_files import write_clean_csv
+from orderline.sources.landed import ReadingRules
 from orderline.sources.tables import TableFolder
 from orderline.sources.workspace import unique_name
-from tests.support.builders import RAW_LINE, export_csv, landed_files, star, table
-from tests.support.compare import only, rows, values
+from orderline.warehouse.star import open_star
+from tests.support.builders import export_csv, landed_files, star, table
+from tests.support.compare import assert_same_result, duck, only, rows, values
+from tests.support.privacy import assert_no_personal_data
 
 # The bad quantity, time and header are made up for the tests.
 EXPORTS = [
@@ -30,14 +35,6 @@ EXPORTS = [
 ]
 
 
-def assert_no_personal_data(folder):
-    stored = [path for path in Path(folder.path).rglob("part-*") if path.is_file()]
-    assert stored
-    for path in stored:
-        text = path.read_text() if path.suffix == ".csv" else str(pq.read_table(path).to_pylist())
-        assert not [name for name in PERSONAL_COLUMNS if str(RAW_LINE[name]) in text]
-
-
 def contents(warehouse):
     return {name: rows(warehouse[name]) for name in PRIMARY_KEYS}
 
@@ -46,7 +43,7 @@ def test_a_profile_stores_its_details_without_personal_values(spark, folder):
     summary = only(export.profile_export(landed_files(spark, *EXPORTS), folder))
     assert (summary.row_count, summary.line_id_unique, summary.late_line_pct) == (3, True, 50.0)
     assert all(name in folder for name in export.PROFILES)
-    assert_no_personal_data(folder)
+    assert_no_personal_data(folder.path)
 
 
 def test_cleaning_an_export_accounts_for_every_record_and_replaces_its_output(spark, folder):
@@ -58,7 +55,7 @@ def test_cleaning_an_export_accounts_for_every_record_and_replaces_its_output(sp
     assert values(folder["unreadable_times"], "ship_text") == ["soon"]
     summary = only(folder["summary"])
     assert (summary.rows_read, summary.rows_written, summary.cancelled_lines) == (3, 3, 1)
-    assert_no_personal_data(folder)
+    assert_no_personal_data(folder.path)
 
 
 def test_loading_twice_replaces_staging_and_a_wrong_count_stops_the_load(spark, folder):
@@ -104,7 +101,7 @@ def test_a_strict_build_with_a_broken_key_leaves_the_stored_star_alone(spark, fo
 
 def test_a_rebuild_is_not_undone_by_an_update_that_stopped_before_it(spark, folder, monkeypatch):
     with monkeypatch.context() as patch:
-        patch.setattr(rewrite, "_copy_over", lambda *_: None)
+        patch.setattr(rewrite, "_put_in_place", lambda *_: None)
         rewrite.rewrite(folder, "dim_product", table(spark, "dim_product", {"product": "Stale"}))
     publish.write_star(table(spark, STAGED, {}), Progress.of_run(folder), ["dim_product"])
     assert values(rewrite.recovered(folder, "dim_product"), "product") == ["Lantern"]
@@ -118,7 +115,7 @@ def test_a_refresh_goes_from_files_to_the_answer_past_failed_checks(spark, folde
     failed = (folder / "validation")["verdicts"].where("NOT passed")
     assert values(failed, "check_name") == ["missing_ship_date"]
     assert values((folder / "quarantine")["rejected_files"], "file_name") == ["1.csv"]
-    assert_no_personal_data(folder)
+    assert_no_personal_data(folder.path)
 
 
 def test_a_resumed_refresh_redoes_only_the_half_written_table(spark, folder, monkeypatch):
@@ -167,7 +164,60 @@ def test_report_tables_hold_their_reports_and_must_agree(spark, folder):
     assert report_tables.refresh_report_tables(shop, folder).count() == 14
     assert only(folder["service_level"]) == (2, 2, 1, 1, 50.0)
 
-    _, service_level = report_tables.REPORT_TABLES["service_level"]
     folder.write("service_level", service_level(star(spark, {}, {"order_id": 2})))
     with pytest.raises(ControlTotalError, match="disagree on late_orders$"):
         report_tables.confirm_headlines(folder)
+
+
+def test_each_report_table_holds_what_its_own_query_gives(spark, folder, awkward_dir):
+    listed = report_tables.refresh_report_tables(open_star(spark, awkward_dir), folder)
+    with duck(awkward_dir) as connection:
+        for name in values(listed, "table_name"):
+            assert_same_result(folder[name], connection.sql(plain_sql.statement(name)))
+
+
+def test_parsed_records_are_stored_with_personal_values_encrypted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("orderline.sources.workspace.shared_root", lambda _: str(tmp_path))
+    with take_in(landed_files(spark, *EXPORTS), all_columns=True) as intake:
+        assert values(intake.raw_lines(), "customer_zipcode") == [98765] * 3
+        assert_no_personal_data(tmp_path)
+    assert not list(tmp_path.rglob("part-*"))
+
+
+def test_named_extra_columns_reach_the_clean_files(spark, folder):
+    extra = {"problem": " two  words ", "zone": "NA"}
+    files = landed_files(spark, export_csv(extra, columns=[*extra, *RAW_COLUMNS]))
+    kept = export.clean_export(files, folder, ReadingRules(list(extra)))
+    assert (len(kept.columns), only(kept)[40:]) == (42, ("two words", None))
+    assert len(export.clean_export(files, folder).columns) == 40
+
+
+def test_staging_gets_every_extra_column_that_can_be_told_apart(spark, folder):
+    # The clashing headers are made up for the test.
+    extra = {"batch_id": "b1", "2017": "y", "zone": "z", "margin": "m", "?": "q"}
+    files = landed_files(
+        spark,
+        export_csv(extra, columns=[*extra, "zone", *RAW_COLUMNS]),
+        export_csv({"order_item_id": 2, "zone": "east"}, columns=[*RAW_COLUMNS, "zone"]),
+        b"Rejected\n1\n",
+    )
+    staged = staging.stage_with_extra_columns(files, folder, unique_name("staging"))
+    assert staged.columns[40:] == ["2017", "batch_id", "zone"]
+    assert [row[40:] for row in rows(staged)] == [("y", "b1", None), (None, None, "east")]
+    skipped = folder["extra_columns"].where("skipped IS NOT NULL")
+    assert values(skipped, "column_name") == ["", "margin", "zone"]
+
+
+def test_an_update_is_served_by_name_reports_unfit_amounts_and_can_be_repeated(spark, folder, caplog):
+    namespace = unique_name("dw")
+    publish.publish_star(table(spark, STAGED, {"sales": 1e17}), folder, namespace)
+    assert rows((folder / "validation")["unfit_amounts"]) == [(1, "sales", 1e17)]
+
+    later = {"order_item_id": 2, "order_ts": datetime(2017, 5, 5), "customer_id": 8}
+    amounts = {"sales": math.nan, "order_item_total": -math.inf, "order_item_discount": 9e15}
+    for _ in range(2):
+        update.update_published_star(table(spark, STAGED, later | amounts), folder, namespace)
+        assert values(spark.table(f"{namespace}.{FACT}"), "line_id") == [1, 2]
+        assert values(spark.table(f"{namespace}.dim_customer"), "customer_id") == [1, 8]
+    assert rows((folder / "validation")["unfit_amounts"]) == [(2, "order_item_total", -math.inf)]
+    assert "1 amounts do not fit" in caplog.text

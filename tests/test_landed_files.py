@@ -1,6 +1,7 @@
 """Reading landed exports. The broken files and records here are made up for the tests."""
 
 import csv
+import random
 
 import pytest
 from hypothesis import given, settings
@@ -8,9 +9,10 @@ from hypothesis import strategies as st
 
 from orderline.errors import MissingTableError
 from orderline.functions.fields import MISSING_TOKENS
-from orderline.schema import RAW_COLUMNS
+from orderline.schema import LANDED, RAW_COLUMNS
 from orderline.sources import landed
-from tests.support.builders import RAW_LINE, export_csv, landed_files
+from orderline.sources.landing_folder import open_landed, read_landing_folder
+from tests.support.builders import RAW_LINE, export_csv, landed_files, table
 from tests.support.compare import only, plan, rows, values
 
 COLUMNS = list(RAW_COLUMNS)
@@ -82,7 +84,7 @@ def test_headers_report_missing_unexpected_and_clashing_names(spark):
         (2, 50, "order_id,order_item_id", "", "sales", False),
         (3, 0, ",".join(sorted(COLUMNS)), "", "", False),
     ]
-    reasons = dict(rows(landed.rejected_files(files), "file_id", "reason"))
+    reasons = dict(rows(landed.rejected_files(landed.parse_records(files)), "file_id", "reason"))
     assert reasons.keys() == {2, 3}
     assert reasons[2] == "missing columns: order_id,order_item_id; clashing columns: sales"
     assert landed.split_records(files).count() == 0
@@ -91,14 +93,14 @@ def test_headers_report_missing_unexpected_and_clashing_names(spark):
 def test_a_folder_of_csv_files_is_read_as_landed_files(spark, tmp_path):
     (tmp_path / "January.CSV").write_bytes(export_csv({}))
     (tmp_path / "notes.txt").write_text("not an export")
-    file = only(landed.open_landed(spark, str(tmp_path)))
+    file = only(open_landed(spark, str(tmp_path)))
     assert (file.file_name, file.content) == ("January.CSV", export_csv({}))
 
 
 @pytest.mark.parametrize("name", ["", "absent"])
 def test_a_folder_without_exports_is_an_error(spark, tmp_path, name):
     with pytest.raises(MissingTableError, match="neither CSV files"):
-        landed.open_landed(spark, str(tmp_path / name))
+        open_landed(spark, str(tmp_path / name))
 
 
 @pytest.mark.parametrize(("largest_file", "is_shuffled"), [(2**31, True), (1, False)])
@@ -106,5 +108,41 @@ def test_records_are_dealt_out_only_if_one_file_could_dominate(
     spark, monkeypatch, sample_dir, largest_file, is_shuffled
 ):
     monkeypatch.setattr(landed, "_MAX_FILE_BYTES", largest_file)
-    records = landed.split_records(landed.open_landed(spark, sample_dir))
+    records = landed.split_records(open_landed(spark, sample_dir))
     assert ("Exchange" in plan(records)) == is_shuffled
+
+
+def test_a_folder_read_in_many_parts_gives_what_the_table_of_its_files_gives(
+    spark, folder, tmp_path, configure
+):
+    configure({"spark.sql.files.maxPartitionBytes": "30000"})
+    chance = random.Random(0)
+    texts = ["".join(chance.choices('",\r\n é', k=chance.randrange(7))) for _ in range(300)]
+    changes = [{"type": text, "sales": chance.choice([1, 2, 3, "?"])} for text in texts]
+    contents = {
+        "a b+c.csv": b"\n" * 9 + export_csv(*changes, columns=["two\nlines", *COLUMNS]),
+        "strays.csv": export_csv(*changes[:60]).replace(b"Lantern", b'"5 in')[:-2],
+        "headless.csv": export_csv(*changes[:20]).partition(b"\n")[2],
+        "empty.csv": b"",
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+
+    def outcome(name, files):
+        parsed = folder.write(name, landed.parse_records(files))
+        tables = landed.accepted_records(parsed), *landed.set_aside(parsed).values()
+        return [rows(found.drop("file_id")) for found in tables]
+
+    parts = folder.write("parts", read_landing_folder(spark, str(tmp_path), lines_per_block=2.6))
+    whole = table(spark, LANDED, *[{"file_name": n, "content": c} for n, c in contents.items()])
+    accepted_lines, rejected, quarantined = outcome("from_table", whole)
+    assert outcome("from_folder", parts) == [accepted_lines, rejected, quarantined]
+    assert (len(accepted_lines) > 200, len(rejected), len(quarantined) > 50) == (True, 2, True)
+    assert parts.count() > 100
+
+
+def test_whole_numbers_may_have_a_zero_fraction_if_the_rules_say_so(spark):
+    files = landed_files(spark, export_csv(*[{"order_zipcode": n} for n in ("725.0", "725.5", ".0")]))
+    for zero_fractions, zip_codes in [(False, []), (True, [725])]:
+        parsed = landed.parse_records(files, landed.ReadingRules(zero_fractions=zero_fractions))
+        assert values(landed.accepted_records(parsed), "order_zipcode") == zip_codes

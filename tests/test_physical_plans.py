@@ -3,10 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from orderline.operators.ranking import running_totals
 from orderline.queries import QUERIES
-from orderline.schema import PERSONAL_COLUMNS
+from orderline.schema import FACT, PERSONAL_COLUMNS
+from orderline.sources.workspace import materialize
 from tests.support.compare import plan
+from tests.support.executions import executed_plans, scans_of, slow_operators
 
 
 @pytest.fixture
@@ -44,11 +48,42 @@ def test_the_service_level_reads_three_columns_and_shuffles_orders_once(plan_of)
     assert service_level.count("Exchange hashpartitioning") == 1
 
 
+@pytest.mark.parametrize("name", ["slice_measures", "slicer_cube"])
+def test_the_fact_meets_the_customers_once(spark, sample_dir, as_at_scale, name):
+    with executed_plans(spark) as plans:
+        QUERIES[name](spark, sample_dir).collect()
+    assert len(re.findall(r"Left keys.*: \[customer_id", "".join(plans))) == 1
+
+
 @pytest.mark.parametrize(
-    "name", ["executive_summary", "discount_effectiveness", "geography_performance", "slicer_cube"]
+    ("name", "passes"),
+    [
+        ("discount_effectiveness", 1),
+        ("geography_performance", 1),
+        ("referential_integrity", 1),
+        ("executive_summary", 2),
+        ("customer_segment_performance", 2),
+        ("refresh_report_tables", 4),
+    ],
 )
-def test_amounts_are_never_shuffled_by_order(plan_of, name):
-    assert not [read for read in columns_read(plan_of(name)) if {"order_id", "profit"} <= read]
+def test_passes_over_the_fact(spark, sample_dir, name, passes):
+    with executed_plans(spark) as plans:
+        QUERIES[name](spark, sample_dir).collect()
+    assert scans_of(plans, FACT) == passes
+
+
+def test_running_totals_shuffle_their_rows_once(spark, as_at_scale):
+    with executed_plans(spark) as plans:
+        running_totals(spark.range(1000), ["id"], {"ids": F.col("id")}).collect()
+    assert not [own for own in plans[:-1] if "Exchange" in own]
+    assert len(re.findall(r"\) Exchange\nInput.*\[id#", plans[-1])) == 1
+
+
+def test_a_python_function_before_a_write_is_noticed(spark):
+    with executed_plans(spark) as plans:
+        result = materialize(spark.range(1).select(F.udf(str)("id").alias("text")), "planted")
+    assert not slow_operators([plan(result)])
+    assert slow_operators(plans) == ["EvalPython"]
 
 
 @pytest.mark.parametrize(

@@ -1,6 +1,7 @@
 """Exact profiles on small tables, and estimates against exact answers."""
 
 import math
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -140,3 +141,36 @@ def test_a_frequent_key_is_found_among_many_nulls_and_rare_keys(spark):
     key = F.when(number % 1000 == 0, -1).when(number % 10 == 0, number)
     frame = spark.range(200_000, numPartitions=16).select(key.alias("key"))
     assert rows(sketches.frequent_keys(frame, ["key"])) == [("key", -1, 200)]
+
+
+@pytest.fixture
+def four_raw_lines(spark):
+    # The unreadable and the backdated time are made up for the tests.
+    return table(
+        spark,
+        RAW,
+        {"order_item_id": 9, "days_for_shipping_real": 5, "order_profit_per_order": -0.001},
+        {"days_for_shipping_real": 6, "delivery_status": "Late", "late_delivery_risk": 1},
+        {"days_for_shipping_real": None, "order_date_dateorders": "1/7/2016 2:06"},
+        {"order_item_id": None, "delivery_status": None, "order_date_dateorders": "soon"},
+    )
+
+
+def test_recorded_lateness_is_set_against_the_day_counts(four_raw_lines):
+    assert rows(lines.late_rule_agreement(four_raw_lines)) == [("Late", 1, 0), ("On time", 1, 1)]
+    by_risk = lines.late_rule_agreement(four_raw_lines, "late_delivery_risk")
+    assert rows(by_risk) == [(0, 1, 2), (1, 1, 0)]
+
+
+def test_any_negative_profit_is_a_loss(four_raw_lines):
+    assert only(lines.line_shares(four_raw_lines)) == (50.0, 25.0)
+
+
+def test_the_period_is_checked_to_the_minute(four_raw_lines):
+    period = only(lines.timestamp_period_check(four_raw_lines))
+    assert period == (datetime(2016, 1, 3, 2, 5), datetime(2016, 1, 7, 2, 6), 1)
+
+
+def test_a_preview_shows_the_lowest_ids_first(four_raw_lines):
+    preview = values.preview_rows(four_raw_lines, ["order_item_id", "delivery_status"], 3)
+    assert rows(preview) == [(1, 2, "Late"), (2, 3, "On time"), (3, 9, "On time")]

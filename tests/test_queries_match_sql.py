@@ -11,16 +11,16 @@ import pytest
 from orderline import plain_sql
 from orderline.queries import QUERIES
 from orderline.session import changed_settings
-from tests.support.compare import assert_same_result, duck, plan
+from tests.support.compare import assert_same_result, duck
+from tests.support.executions import executed_plans, slow_operators
 from tests.support.scale import paths_of_large_tables
 
 
 def compare(spark, name, data_dir):
-    result = QUERIES[name](spark, data_dir)
-    with duck(data_dir) as connection:
-        assert_same_result(result, connection.sql(plain_sql.statement(name)))
-    for slow_operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
-        assert slow_operator not in plan(result)
+    with executed_plans(spark) as plans, duck(data_dir) as connection:
+        assert_same_result(QUERIES[name](spark, data_dir), connection.sql(plain_sql.statement(name)))
+    assert plans
+    assert not slow_operators(plans)
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])

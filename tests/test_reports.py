@@ -5,6 +5,7 @@ from collections import Counter
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderline.queries import QUERIES
 from orderline.reports import (
@@ -17,8 +18,10 @@ from orderline.reports import (
     profit,
     retention,
     service,
+    statuses,
     trends,
 )
+from orderline.warehouse.star import Star
 from tests.support.builders import star
 from tests.support.compare import duck, only, rows, values
 
@@ -228,3 +231,80 @@ def test_estimates_by_period_are_within_five_percent(spark, request, data_dir):
     for estimate, truth in zip(estimates, exact.fetchall(), strict=True):
         assert estimate[:4] == truth[:4]
         assert estimate[4:] == pytest.approx(truth[4:], rel=0.05)
+
+
+@pytest.fixture
+def small_shop(spark):
+    """Three orders of two customers: a late one of two lines, one on time and one cancelled."""
+    return star(
+        spark,
+        LATE,
+        {"profit": -30, "product_id": 2, "order_status": "PENDING"},
+        {"order_id": 2, "customer_id": 2, "net_sales": 30, "profit": -6},
+        LATE | {"order_id": 3, "is_cancelled": 1, "profit": 57},
+        dim_customer=[{}, {"segment": "Reseller"}],
+        dim_product=[{}, {"product": "Torch"}],
+    )
+
+
+def test_the_executive_summary_by_hand(small_shop):
+    commercial = (4, 3, 2, 8, 400, 40, 300, 30, 0.1, 0.5)
+    assert only(overview.executive_summary(small_shop)) == (*commercial, 2, 1, 1, 50.0)
+
+
+def test_late_and_on_time_orders_have_margins_of_their_own(small_shop):
+    assert rows(service.margin_vs_service(small_shop)) == [
+        ("Standard Class", 0, 1, 30, -6, -0.2),
+        ("Standard Class", 1, 1, 180, -21, -21 / 180),
+    ]
+
+
+def test_the_profit_distribution_by_hand(small_shop):
+    distribution = only(profit.profit_distribution(small_shop))
+    assert distribution == ("Garden", "Lamps", 4, 66, -36, 30, 0.5, -12.0, 1.5, 21.0)
+
+
+def test_products_are_ranked_by_their_losses_and_not_by_their_profit(small_shop):
+    assert rows(profit.top_loss_products(small_shop)) == [
+        ("North", 1, 2, "Torch", 1, -30, -30),
+        ("North", 2, 1, "Lantern", 1, -6, 60),
+    ]
+
+
+def test_segments_share_out_customers_orders_and_sales(small_shop):
+    shown = ("segment", "customer_count", "order_count", "net_sales", "margin", "sales_share")
+    assert rows(markets.customer_segment_performance(small_shop), *shown) == [
+        ("Household", 1, 2, 270, 36 / 270, 0.9),
+        ("Reseller", 1, 1, 30, -0.2, 0.1),
+    ]
+
+
+def test_an_open_order_conflicts_with_any_of_its_delivery_data(spark):
+    undelivered = {"order_status": "PENDING", "delivery_status": None, "ship_date": None}
+    lines = orders({}, LATE | {"order_status": "PENDING"}, undelivered, undelivered | {"actual_days": None})
+    assert rows(statuses.status_delivery_conflicts(star(spark, *lines, lines[1]))) == [
+        ("PENDING", "On time", 2, 2, 1),
+        ("PENDING", None, 1, 0, 1),
+    ]
+
+
+def test_late_rates_of_some_sixty_thousand_orders(spark):
+    # Eligible and late orders of each shipping mode, as a retailer reported them.
+    counts = {
+        "First Class": (9602, 9602),
+        "Second Class": (12256, 9803),
+        "Same Day": (3407, 1648),
+        "Standard Class": (37632, 14995),
+    }
+    modes = [{"shipping_mode": mode} for mode in counts]
+    seeds = [
+        {"shipping_id": key, "quantity": eligible, "actual_days": late}
+        for key, (eligible, late) in enumerate(counts.values(), 1)
+    ]
+    shop = star(spark, *seeds, *seeds, dim_shipping=modes)
+    fact = shop.fact.withColumn("n", F.explode(F.sequence(F.lit(1), "quantity"))).withColumns(
+        {"order_id": F.expr("n * 4 + shipping_id"), "is_late": F.expr("int(n <= actual_days)")}
+    )
+    report = service.late_rate_by_shipping_mode(Star(shop.tables, fact))
+    rates = dict(rows(report, "shipping_mode", "late_rate_pct"))
+    assert [rates[mode] for mode in [*counts, None]] == [100.0, 79.99, 48.37, 39.85, 57.31]

@@ -13,7 +13,7 @@ from orderline import errors
 from orderline.schema import FACT, STAGED
 from orderline.session import run_concurrently
 from orderline.sources import catalog, csv_files, jdbc, workspace
-from orderline.sources.rewrite import recovered, rewrite
+from orderline.sources.rewrite import exchange_fact_files, recovered, rewrite
 from orderline.sources.tables import TableFolder
 from tests.support.builders import RAW_LINE, export_csv, table
 from tests.support.compare import assert_same_rows, rows, values
@@ -40,8 +40,7 @@ def test_an_absent_table_is_named(folder):
 def test_the_fact_is_stored_by_month_and_read_back_unchanged(spark, folder):
     fact = table(spark, FACT, {}, {"order_date": date(2017, 5, 9)}, {"order_date": None})
     assert rows(folder.write(FACT, fact)) == rows(fact)
-    for months, lines in [(["2017-05-01"], [[2], [1, 3]]), ([None], [[3], [1, 2]])]:
-        assert [values(part, "line_id") for part in folder.split_fact(months)] == lines
+    assert len({Path(path).parent for path in folder[FACT].inputFiles()}) == 3
 
 
 def test_a_month_of_identical_lines_is_written_by_several_tasks(spark, folder, as_at_scale):
@@ -49,10 +48,10 @@ def test_a_month_of_identical_lines_is_written_by_several_tasks(spark, folder, a
     assert len(folder.write(FACT, copies).inputFiles()) > 3
 
 
-def test_a_fact_that_is_not_stored_by_month_cannot_be_split(spark, folder):
+def test_a_fact_that_is_not_stored_by_month_takes_no_new_files(spark, folder):
     table(spark, FACT, {}).write.parquet(folder.location(FACT))
     with pytest.raises(errors.OrderlineError, match="not stored by order month"):
-        folder.split_fact([None])
+        exchange_fact_files(folder, [], table(spark, FACT, {}).withColumn("change", F.lit("new")))
 
 
 def test_a_stream_may_not_add_to_a_table_that_was_written_whole(spark, folder):
@@ -104,6 +103,8 @@ def test_database_settings_come_from_the_environment_and_are_never_shown():
     database = jdbc.Database.from_environment(environment)
     assert database.options()["password"] == "made-up-password"
     assert "made-up-password" not in repr(database)
+    wider = jdbc.Database.from_environment({**environment, jdbc.CONNECTIONS_SETTING: "64"})
+    assert (database.connections, wider.connections) == (8, 64)
 
     with pytest.raises(errors.MissingSettingError, match="ORDERLINE_DB_USER"):
         jdbc.Database.from_environment({**environment, "ORDERLINE_DB_USER": ""})
@@ -187,3 +188,8 @@ def test_concurrent_actions_all_end_before_a_failure_is_raised(spark, folder):
     with pytest.raises(ZeroDivisionError):
         run_concurrently(spark, lambda: 1 / 0, lambda: folder.write("numbers", spark.range(3)))
     assert folder["numbers"].count() == 3
+
+
+def test_numbers_that_a_database_cannot_hold_are_counted(spark):
+    lines = table(spark, STAGED, {"sales": math.nan, "margin": -math.inf}, {"sales": None})
+    assert rows(lines.agg(jdbc.unstorable_numbers(lines))) == [(2,)]

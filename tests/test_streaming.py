@@ -7,10 +7,11 @@ from pyspark.errors import StreamingQueryException
 
 from orderline.schema import FACT, LANDED, STAGED
 from orderline.sources.tables import TableFolder
-from orderline.streaming import loads, running, totals
+from orderline.streaming import loads, queries, running, totals
 from orderline.streaming.replay import replay
 from tests.support.builders import export_csv, star, table
 from tests.support.compare import only, rows, values
+from tests.support.privacy import assert_no_personal_data
 
 
 @pytest.fixture
@@ -113,3 +114,20 @@ def test_a_replay_feeds_each_row_once_and_leaves_the_session_as_it_was(spark, fo
     assert sorted(batches) == [0, 1, 2]
     assert sorted(sum(batches.values(), [])) == list(range(1, 91))
     assert spark.conf.getAll == settings
+
+
+def test_no_personal_value_lies_in_scratch_while_files_are_replayed(
+    spark, folder, tmp_path, monkeypatch
+):
+    scratch, write, looks = tmp_path / "scratch", TableFolder.write_batch, []
+    monkeypatch.setattr("orderline.sources.workspace.shared_root", lambda _: str(scratch))
+
+    def write_and_look(*arguments):
+        write(*arguments)
+        looks.append(assert_no_personal_data(scratch))
+
+    monkeypatch.setattr(TableFolder, "write_batch", write_and_look)
+    files = [{"content": export_csv({"order_item_id": number})} for number in range(3)]
+    folder.write(LANDED, table(spark, LANDED, *files).coalesce(1))
+    assert values(queries.stream_files_to_staging(spark, folder.path), "order_item_id") == [0, 1, 2]
+    assert len(looks) == 3

@@ -2,12 +2,14 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from orderline.schema import FACT, STAGED
-from orderline.sources.tables import TableFolder
-from orderline.warehouse import dimensions, fact, history, incremental, spellings
+from orderline.sources import files
+from orderline.warehouse import dimensions, fact, history, incremental, restatements, spellings
 from tests.support.builders import star, table
 from tests.support.compare import only, rows, values
 
@@ -148,16 +150,43 @@ def test_a_merge_replaces_inserts_and_sets_aside(spark, warehouse):
 
 def test_a_merge_that_stopped_while_rewriting_loses_nothing(spark, warehouse, monkeypatch):
     moved_to_january = table(spark, STAGED, {"order_item_id": 2})
-    write_months = TableFolder.write_fact_months
+    move = files.move
 
-    def lose_the_months(self, months, lines):
-        write_months(self, months, lines.limit(0))
+    def stop_after_one_file(*arguments):
+        move(*arguments)
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(TableFolder, "write_fact_months", lose_the_months)
+        patch.setattr(files, "move", stop_after_one_file)
         incremental.merge_fact_lines(warehouse, moved_to_january)
     incremental.merge_fact_lines(warehouse, moved_to_january)
 
     merged = [(line, day.month) for line, day in rows(warehouse[FACT], "line_id", "order_date")]
     assert merged == [(1, 1), (1, 1), (2, 1), (3, 3), (None, 1)]
+
+
+def test_a_merge_writes_only_the_files_of_restated_lines_and_each_row_once(spark, warehouse):
+    def stored_rows():
+        return sum(pq.read_metadata(p).num_rows for p in Path(warehouse.path).rglob("*part-*.parquet"))
+
+    earlier = set(warehouse[FACT].inputFiles())
+    warehouse.append(FACT, table(spark, FACT, {"line_id": 8}, {"line_id": 9}).coalesce(1))
+    before = stored_rows()
+    merged = incremental.upsert_fact(warehouse, table(spark, FACT, {"line_id": 9}, {"line_id": 10}))
+
+    assert rows(merged.where("line_id > 7"), "line_id", "change") == [
+        (8, "kept"),
+        (9, "replaced"),
+        (10, "inserted"),
+    ]
+    assert earlier < set(warehouse[FACT].inputFiles())
+    assert stored_rows() - before == 3
+
+
+def test_a_restatement_lists_each_value_that_differs(spark):
+    restated = {"order_item_id": 1, "order_status": None, "order_profit_per_order": -0.5}
+    staging = table(spark, STAGED, restated, {}, restated, {"order_item_id": 7, "type": "WIRE"})
+    assert rows(restatements.restated_line_changes(table(spark, FACT, {}, {}), staging)) == [
+        (1, "order_status", "COMPLETE", None),
+        (1, "profit", "9.00", "-0.50"),
+    ]

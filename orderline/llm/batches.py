@@ -1,6 +1,6 @@
 """Working on Arrow batches of texts inside a task, a bounded number of bytes at a time."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 WHITE_SPACE = b" \t\n\r\f\v"
 # Every ASCII character that is neither a letter nor a digit.
@@ -31,20 +31,22 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
 
 
-def text_slices(texts: pa.Array, *others: pa.Array) -> Iterator[list[pa.Array]]:
-    """Cut columns into slices of about `SLICE_BYTES` of whole texts. Null texts become empty."""
-    texts = texts.fill_null("").cast(pa.large_string())
+def text_slices(columns: Sequence[pa.Array], size: int = SLICE_BYTES) -> Iterator[list[pa.Array]]:
+    """Cut texts, and columns beside them, after about `size` bytes. Null texts become empty."""
+    texts = columns[0].fill_null("").cast(pa.large_string())
     _, offsets = text_bytes(texts)
-    cuts = np.flatnonzero(np.diff(offsets[:-1] // SLICE_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(offsets[:-1] // size)) + 1
     for start, end in pairwise([0, *cuts.tolist(), len(texts)]):
-        yield [column[start:end] for column in (texts, *others)]
+        yield [column[start:end] for column in (texts, *columns[1:])]
 
 
-def text_udf(function: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
+def text_udf(
+    function: Callable[..., pa.Array], return_type: str, size: int = SLICE_BYTES
+) -> Callable[..., Column]:
     """Make a column function of one that takes `text_slices` and gives one value per text."""
 
     def on_batch(*columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(*sliced) for sliced in text_slices(*columns)])
+        return pa.concat_arrays([function(*sliced) for sliced in text_slices(columns, size)])
 
     on_batch.__name__ = function.__name__
     return F.arrow_udf(on_batch, return_type)

@@ -7,24 +7,23 @@ piece's rank says which place of which pattern it takes, so none is handled outs
 Token ids are held as binary values of little-endian unsigned 32-bit numbers.
 """
 
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from orderline.llm.batches import WHITE_SPACE, split_words, text_bytes, text_udf
-from orderline.llm.columns import constants, interval_of, spare_name
+from orderline.llm.batches import text_udf
+from orderline.llm.columns import constants, interval_of
 from orderline.llm.cutting_stock import Plan, plan_bins
+from orderline.llm.encoding import TOKEN_ID, Encoder
+from orderline.operators.frames import spare_name
 from orderline.operators.ranking import number_rows
 from orderline.sources.workspace import materialize
 
-TOKEN_ID = np.dtype("<u4")
-
-_MAX_CACHED_WORDS = 500_000
+_SLICE_BYTES = 4 << 20
+_PIECES_TYPE = "array<struct<start: bigint, doc_tokens: bigint, ids: binary>>"
 _PIECE = pa.struct({"start": pa.int64(), "doc_tokens": pa.int64(), "ids": pa.binary()})
 
 
@@ -37,7 +36,7 @@ def cut_documents(
     of `doc_tokens`, and its own `ids`. A null or empty text gives one piece with `end_id` alone.
     Repeated rows and rows without an id are cut like any other, and other columns are ignored.
     """
-    encoder = _Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
+    encoder = Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
     ending, width = np.array([end_id], TOKEN_ID).tobytes(), TOKEN_ID.itemsize
 
     def cut(ids: bytes) -> list[tuple[int, int, bytes]]:
@@ -48,7 +47,7 @@ def cut_documents(
     def token_pieces(texts: pa.Array) -> pa.Array:
         return pa.array([cut(ids + ending) for ids in encoder.encode(texts)], pa.list_(_PIECE))
 
-    pieces = text_udf(token_pieces, "array<struct<start: bigint, doc_tokens: bigint, ids: binary>>")
+    pieces = text_udf(token_pieces, _PIECES_TYPE, _SLICE_BYTES)
     length = (F.octet_length("ids") / width).cast("long")
     return documents.select("doc_id", F.inline(pieces("text"))).select(
         "doc_id", "start", length.alias("length"), "doc_tokens", "ids"
@@ -125,31 +124,3 @@ def _sequence_of(rank: Column, plan: Plan) -> Column:
     in_run = rank - constants(first_ranks)[run]
     step = F.call_function("div", in_run, constants(per_sequence)[run])
     return constants(first_sequences)[run] + step
-
-
-class _Encoder:
-    """A tokenizer that encodes each distinct word once, if white space means nothing to it."""
-
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
-        probe = " It's 12 ,\n\tagain.  Again \r\n"
-        self.by_word = self._ids(probe) == b"".join(map(self._ids, probe.split()))
-
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        if not self.by_word:
-            return [self._ids(text) for text in texts.to_pylist()]
-        if len(self.known) > _MAX_CACHED_WORDS:
-            self.known.clear()
-        words = split_words(texts, WHITE_SPACE)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        self.known.update({word: self._ids(word) for word in vocabulary if word not in self.known})
-        by_code = pa.array([self.known[word] for word in vocabulary], pa.large_binary())
-        ids, word_offsets = text_bytes(by_code.take(words.codes))
-        return [ids[start:end].tobytes() for start, end in pairwise(word_offsets[words.offsets])]
-
-    def _ids(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, TOKEN_ID).tobytes()

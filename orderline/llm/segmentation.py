@@ -42,7 +42,7 @@ def sample_segmentations(
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts, keys, seeds in text_slices(*batch.columns):
+            for texts, keys, seeds in text_slices(batch.columns):
                 by_text = sample_texts(texts, seeds.to_numpy(), vocabulary, samples, alpha)
                 yield _sample_rows(keys, texts, by_text, vocabulary)
 

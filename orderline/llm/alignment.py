@@ -1,61 +1,111 @@
 """Banded alignment of word sequences, by furthest-reaching diagonals (Ukkonen, 1985)."""
 
+from collections.abc import Iterator, Sequence
+from itertools import groupby
+
 import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+
+from orderline.llm.batches import offsets_of, places_in_runs
 
-_STRIDE = 32
+_STRIDE = 16
+_DIAGONALS_AT_ONCE = 1 << 15
 _UNREACHED = -(1 << 40)
 
 
-def are_similar(left: np.ndarray, right: np.ndarray, threshold: float) -> bool:
-    """Whether 1 less the edit distance over the longer length is at least `threshold`."""
-    limit = int((1 - threshold) * max(len(left), len(right)) + 1e-9)
-    return _unmatched(left, right) <= limit and edit_distance(left, right, limit) is not None
-
-
-def edit_distance(left: np.ndarray, right: np.ndarray, limit: int) -> int | None:
-    """The fewest insertions, deletions and substitutions between two sequences of numbers from 0.
-
-    Gives None if that is above `limit`. Only the band of diagonals from which the end is still
-    within the limit is followed, so memory is linear and close sequences align fast at any length.
-    """
-    goal = len(right) - len(left)
-    if abs(goal) > limit:
-        return None
-    # Diagonal d pairs left[i] with right[i + d]. Its entry in `reach` is the furthest such i.
-    centre = limit + 1
-    reach = np.full(2 * centre + 1, _UNREACHED)
-    reach[centre] = -1
-    ahead_left, ahead_right = _stretches(left, filler=-1), _stretches(right, filler=-2)
-    for edits in range(limit + 1):
-        low = max(-edits, goal - (limit - edits), -len(left)) + centre
-        high = min(edits, goal + (limit - edits), len(right)) + centre + 1
-        diagonals = np.arange(low - centre, high - centre)
-        rows = np.maximum(reach[low:high], reach[low + 1 : high + 1]) + 1
-        rows = np.maximum(rows, reach[low - 1 : high - 1])
-        rows = np.minimum(rows, np.minimum(len(left), len(right) - diagonals))
-
-        sliding = np.flatnonzero(ahead_left[rows, 0] == ahead_right[rows + diagonals, 0])
-        while len(sliding):
-            starts = rows[sliding]
-            agree = ahead_left[starts] == ahead_right[starts + diagonals[sliding]]
-            runs = np.logical_and.accumulate(agree, axis=1).sum(axis=1)
-            rows[sliding] = starts + runs
-            sliding = sliding[runs == _STRIDE]
+def labelled_words(words: np.ndarray) -> np.ndarray:
+    """A text's 32-bit words as a set: each is joined with the number of its occurrence."""
+    ordered = np.sort(words)
+    return (places_in_runs(ordered) << 32) | ordered
+
+
+class Aligner:
+    """Compares pairs of some texts. Pairs are given as two rows of text numbers."""
+
+    def __init__(self, texts: Sequence[np.ndarray]):
+        self._texts, self._lengths = texts, np.array([len(words) for words in texts])
+        self._starts = offsets_of(self._lengths + 1)
+        # Each text ends in a mark that matches nothing on the other side.
+        self._left, self._right = (
+            np.concatenate([*(part for words in texts for part in (words, [end])), [end] * _STRIDE])
+            for end in (-1, -2)
+        )
+        self._ahead = [sliding_window_view(side, _STRIDE) for side in (self._left, self._right)]
+
+    def are_similar(self, pairs: np.ndarray, threshold: float) -> np.ndarray:
+        """Whether 1 less the edit distance over the longer length is at least `threshold`."""
+        limits = self._limits(pairs, threshold)
+        return self.distances(pairs, limits) <= limits
 
-        reach[low:high] = rows
-        if reach[goal + centre] == len(left):
-            return edits
-    return None
+    def spare_edits(self, pairs: np.ndarray, threshold: float) -> np.ndarray:
+        """The edits that `threshold` allows, less one for each word that lacks a partner at all.
 
+        A pair below 0 cannot be similar, and finding that out costs far less than aligning it.
+        """
+        labelled = pa.array(np.concatenate([*map(labelled_words, self._texts)])).dictionary_encode()
+        bags = np.split(labelled.indices.to_numpy(), np.cumsum(self._lengths)[:-1])
+        shared, holder = np.zeros(pairs.shape[1], np.int64), np.full(len(labelled.dictionary), -1)
+        for left, own in groupby(enumerate(pairs.T.tolist()), key=lambda entry: entry[1][0]):
+            holder[bags[left]] = left
+            for number, (_, right) in own:
+                shared[number] = np.count_nonzero(holder.take(bags[right]) == left)
+        return self._limits(pairs, threshold) - (self._lengths[pairs].max(axis=0) - shared)
+
+    def distances(self, pairs: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """Each pair's fewest insertions, deletions and substitutions, or its limit and 1 if more.
+
+        Only the band of diagonals from which the end is still within the limit is followed, so
+        memory is linear and close texts align fast at any length.
+        """
+        distances = limits + 1
+        for alike in _in_order_of_limit(limits):
+            distances[alike] = self._align(pairs[:, alike], limits[alike])
+        return distances
+
+    def _align(self, pairs: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        # Diagonal d pairs left word i with right word i + d. `reach` has the furthest such i.
+        centre, distances = limits.max() + 1, limits + 1
+        reach = np.full((len(limits), 2 * centre + 1), _UNREACHED)
+        reach[:, centre] = -1
+        goals = self._lengths[pairs[1]] - self._lengths[pairs[0]]
+        going, edits = np.flatnonzero(np.abs(goals) <= limits), 0
+        while len(going):
+            (left, right), goal, spare = pairs[:, going, None], goals[going], limits[going] - edits
+            low, high = max(-edits, (goal - spare).min()), min(edits, (goal + spare).max())
+            diagonals = np.arange(low, high + 1)
+            band = reach[going, low + centre - 1 : high + centre + 2]
+            rows = np.maximum(np.maximum(band[:, 1:-1], band[:, 2:]) + 1, band[:, :-2])
+            rows = np.minimum(np.minimum(rows, self._lengths[left]), self._lengths[right] - diagonals)
+            rows += self._runs(self._starts[left] + rows, self._starts[right] + rows + diagonals)
+            reach[going, low + centre : high + centre + 1] = rows
+
+            has_arrived = reach[going, goal + centre] == self._lengths[left[:, 0]]
+            distances[going[has_arrived]] = edits
+            going, edits = going[~has_arrived & (spare > 0)], edits + 1
+        return distances
+
+    def _runs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """How many words agree from each two places on."""
+        runs, places = np.zeros(left.size, np.int64), (left.ravel(), right.ravel())
+        agree = self._left.take(places[0], mode="clip") == self._right.take(places[1], mode="clip")
+        sliding = np.flatnonzero(agree)
+        while len(sliding):
+            at_left, at_right = (own[sliding] + runs[sliding] for own in places)
+            differ = self._ahead[0][at_left] != self._ahead[1][at_right]
+            steps = np.where(differ.any(axis=1), differ.argmax(axis=1), _STRIDE)
+            runs[sliding] += steps
+            sliding = sliding[steps == _STRIDE]
+        return runs.reshape(left.shape)
 
-def _stretches(words: np.ndarray, filler: int) -> np.ndarray:
-    """A view whose row i holds the `_STRIDE` words from i on."""
-    padded = np.concatenate([words, np.full(_STRIDE, filler)])
-    return np.lib.stride_tricks.sliding_window_view(padded, _STRIDE)
+    def _limits(self, pairs: np.ndarray, threshold: float) -> np.ndarray:
+        return ((1 - threshold) * self._lengths[pairs].max(axis=0) + 1e-9).astype(np.int64)
 
 
-def _unmatched(left: np.ndarray, right: np.ndarray) -> int:
-    """The words of the longer side that lack a partner in any order: a bound on the distance."""
-    words, codes = np.unique(np.concatenate([left, right]), return_inverse=True)
-    counts = [np.bincount(side, minlength=len(words)) for side in np.split(codes, [len(left)])]
-    return max(len(left), len(right)) - np.minimum(*counts).sum()
+def _in_order_of_limit(limits: np.ndarray) -> Iterator[np.ndarray]:
+    """Groups of pairs with bands of about one width, which are aligned side by side."""
+    order = np.argsort(-limits, kind="stable")
+    while len(order):
+        count = _DIAGONALS_AT_ONCE // (limits[order[0]] + 1) + 1
+        yield order[:count]
+        order = order[count:]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderline.llm.columns import fingerprint
 from orderline.llm.projection_forest import ProjectionForest
-from orderline.llm.tiles import TILE, deal_into_tiles, tile_sides
+from orderline.llm.tiles import Tile, deal_into_tiles, map_tiles
 from orderline.llm.union import classes_of, unite
 from orderline.llm.vectors import has_direction, unit_vectors
 from orderline.operators.joins import lookup
@@ -54,12 +54,12 @@ def embedding_components(
         dimensions = points.agg(F.max(F.size("embedding"))).first()[0] or 1
         forest = ProjectionForest(dimensions, threshold, miss_rate, seed)
 
-        def link_within(tile: pa.Table) -> pa.Table:
+        def link_within(tile: Tile) -> pa.RecordBatch:
             return _link_within(tile, forest, threshold)
 
         planted = _with_depth(points.drop("identity"), leaf_rows, scratch)
-        tiles = deal_into_tiles(_in_leaves(planted, forest), block_rows, scratch).groupBy(*TILE)
-        found = tiles.applyInArrow(link_within, "node bigint, peer bigint, links bigint")
+        tiles = deal_into_tiles(_in_leaves(planted, forest), block_rows, scratch)
+        found = map_tiles(tiles, link_within, "node bigint, peer bigint, links bigint")
         linked = materialize(_linked_points(points, scratch.write("found", found)), "linked_vectors")
 
     keyed = embeddings.select("vec_id", F.when(has_direction(), identity).alias("identity"))
@@ -96,35 +96,33 @@ def _in_leaves(points: DataFrame, forest: ProjectionForest) -> DataFrame:
     return points.mapInArrow(descend, points.withColumns({"bucket": number, "tree": number}).schema)
 
 
-def _link_within(tile: pa.Table, forest: ProjectionForest, threshold: float) -> pa.Table:
+def _link_within(tile: Tile, forest: ProjectionForest, threshold: float) -> pa.RecordBatch:
     """For each `node` with new links in a tile, their number and the smallest `peer` reached."""
-    left, right, is_pair = tile_sides(tile)
-    vectors = unit_vectors(tile["embedding"], forest.dimensions)
-    near_left, near_right = np.nonzero(is_pair & (vectors[left] @ vectors[right].T >= threshold))
-    pairs = np.stack([left[near_left], right[near_right]])
-
-    # A pair may meet in many trees. It counts in the first, which any task can work out.
-    groups, depth = tile["group"].to_numpy(), tile["depth"][0].as_py()
-    for earlier in range(tile["tree"][0].as_py()):
-        if not pairs.size:
-            break
-        rows, leaves = forest.leaves(vectors, groups, earlier, depth)
-        distinct_leaves, leaf_numbers = np.unique(leaves, return_inverse=True)
-        is_in = np.zeros((len(vectors), len(distinct_leaves)), np.float32)
-        is_in[rows, leaf_numbers] = 1
-        pairs = pairs[:, (is_in @ is_in.T)[pairs[0], pairs[1]] == 0]
-
-    ends = tile["id"].to_numpy()[pairs]
+    members = tile.members
+    vectors = unit_vectors(members["embedding"], forest.dimensions)
+    pairs = tile.pairs(vectors[tile.left] @ vectors[tile.right].T >= threshold)
+
+    # A pair may meet in many leaves. It counts in the first, which any task can work out.
+    own_tree, own_leaf, depth = (members[name][0].as_py() for name in ("tree", "bucket", "depth"))
+    for tree in range(own_tree + 1):
+        if pairs.size:
+            rows, leaves = forest.leaves(vectors, members["group"].to_numpy(), tree, depth)
+            distinct, numbers = np.unique(leaves, return_inverse=True)
+            is_in_earlier = np.zeros((len(vectors), len(distinct)), np.float32)
+            is_in_earlier[rows, numbers] = (tree < own_tree) | (leaves < own_leaf)
+            pairs = pairs[:, (is_in_earlier @ is_in_earlier.T)[pairs[0], pairs[1]] == 0]
+
+    ends = members["id"].to_numpy()[pairs]
     nodes, peers = unite(*ends)
     links = np.zeros(len(nodes), np.int64)
-    np.add.at(links, np.searchsorted(nodes, ends), tile["copies"].to_numpy()[pairs[::-1]])
-    return pa.table({"node": nodes, "peer": peers, "links": links})
+    np.add.at(links, np.searchsorted(nodes, ends), members["copies"].to_numpy()[pairs[::-1]])
+    return pa.record_batch({"node": nodes, "peer": peers, "links": links})
 
 
 def _linked_points(points: DataFrame, found: DataFrame) -> DataFrame:
     """`identity`, `n_links` and `component_id` of each point that has links or copies."""
     degrees = found.groupBy(F.col("node").alias("id")).agg(F.sum("links").alias("links"))
-    roots = classes_of(found).withColumnRenamed("node", "id")
+    roots = classes_of(found.select(F.array("node", "peer").alias("nodes"))).toDF("id", "root")
     return (
         points.join(degrees, "id", "left")
         .join(roots, "id", "left")

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+from orderline.llm.alignment import labelled_words
 from orderline.llm.batches import ASCII_SEPARATORS, mix, places_in_runs, split_words
 
 WORD = np.dtype("<u4")
@@ -84,20 +85,19 @@ def signature(words: np.ndarray) -> bytes:
     The labelled words are hashed into bins. Each bin tells whether it is used, and one bit of its
     smallest hash.
     """
-    ordered = np.sort(words)
-    hashes, bins = np.divmod(mix((places_in_runs(ordered) << 32) | ordered), _SIGNATURE_BINS)
+    hashes, bins = np.divmod(mix(labelled_words(words)), _SIGNATURE_BINS)
     unused = np.uint64(1 << 63)
     smallest = np.full(_SIGNATURE_BINS, unused)
     np.minimum.at(smallest, bins.view(np.int64), hashes)
     return np.packbits([smallest != unused, smallest & 1 == 1]).tobytes()
 
 
-def spare_overlap(
+def may_overlap(
     signatures: list[bytes], lengths: np.ndarray, left: np.ndarray, right: np.ndarray, least: float
 ) -> np.ndarray:
-    """For each left and right text, their estimated overlap less what similarity `least` needs.
+    """For each left and right text, whether they may share the words that similarity `least` needs.
 
-    Texts that share only boilerplate collide in some sketches too. They come out below 0 here.
+    Texts that share only boilerplate collide in some sketches too. This tells them apart.
     """
     bits = np.unpackbits(np.frombuffer(b"".join(signatures), np.uint8))
     used, odd = bits.reshape(-1, 2, _SIGNATURE_BINS).astype(np.float32).swapaxes(0, 1)
@@ -109,4 +109,4 @@ def spare_overlap(
     lengths = lengths.astype(np.float32)
     shared = least * np.maximum(lengths[left, None], lengths[right])
     needed = shared / (lengths[left, None] + lengths[right] - shared)
-    return (equal + 1) / either + _SIGNATURE_SLACK - needed
+    return (equal + 1) / either + _SIGNATURE_SLACK >= needed

@@ -1,36 +1,36 @@
 """Near-duplicate documents: Order MinHash for candidates, banded alignment for the verdict.
 
-Texts that agree in a sketch share a bucket. The classes are the same as if every plausible pair of
-every bucket were aligned, but a pair is skipped once other links have joined its two texts:
+Texts that agree in a sketch share a bucket. The classes are those that aligning every plausible
+pair of every bucket would give. But a pair is skipped once other links have joined its texts, and
+none is aligned again for each of the dozens of buckets that similar texts share:
 
-1. Each text is aligned with one earlier text, the one that leads most of its buckets. That already
+1. A text is aligned with the earlier text that leads most of its buckets, if those are many. That
    unites a group of near copies of any size, with one alignment per member.
-2. Buckets that still hold several classes are compared in tiles, by signature. Each class has its
-   most promising pairs aligned.
-3. All pairs that were held back, and whose texts are still apart, are aligned.
+2. Buckets that still hold several classes are compared in tiles, by short signatures. Texts that
+   plausible pairs connect form a neighbourhood. Most texts that share boilerplate drop out here.
+3. Each neighbourhood is compared in tiles once more, with the words themselves.
 """
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderline.llm.alignment import are_similar
+from orderline.llm.alignment import Aligner
 from orderline.llm.batches import lists, places_in_runs, structs, text_udf
 from orderline.llm.columns import fingerprint, whole_text
-from orderline.llm.order_minhash import WORD, OrderMinHash, hashed_words, signature, spare_overlap
-from orderline.llm.tiles import TILE, deal_into_tiles, tile_sides
-from orderline.llm.union import classes_of
-from orderline.operators.joins import fits_broadcast, lookup
+from orderline.llm.order_minhash import OrderMinHash, hashed_words, may_overlap, signature
+from orderline.llm.tiles import Tile, deal_into_tiles, map_tiles
+from orderline.llm.union import LINKS_SCHEMA, as_links, classes_of, roots_of
+from orderline.operators.joins import lookup
 from orderline.sources.tables import TableFolder
 from orderline.sources.workspace import materialize, temporary_folder
 
 DEFAULT_SKETCH = OrderMinHash()
 
-_PROMISING_PAIRS = 4
+_TELLING_BUCKETS = 16
 _SIZING_ONE_IN = 32
+_BYTES_PER_ROW = 4096
 
 
 def near_duplicate_classes(
@@ -54,11 +54,18 @@ def near_duplicate_classes(
     with temporary_folder(documents.sparkSession, "text_dedup") as scratch:
         texts = scratch.write("texts", _sketched_texts(rows, sketch))
         members = scratch.write("members", _shared_buckets(texts, block_rows, scratch))
-        words = scratch.write("words", _words_of(rows, members, scratch))
-        roots = _Linker(texts, words, threshold, block_rows).roots(members, scratch)
-
-        classes = texts.join(roots.toDF("id", "root"), "id", "left")
-        classes = classes.select("content", F.coalesce("root", "id").alias("class_id"))
+        links = scratch.write("links", _links_to_leaders(rows, members, threshold, scratch))
+        roots = classes_of(links)
+
+        classed = _with_class(texts, roots)
+        signed = members.drop("leader").join(classed.drop("content", "buckets"), "id")
+        nearby = scratch.write("nearby", _plausible_groups(signed, threshold, block_rows, scratch))
+        if not nearby.isEmpty():
+            tiles = _neighbourhood_tiles(rows, classed, nearby, block_rows, scratch / "verifying")
+            more = map_tiles(tiles, lambda tile: _links_within(tile, threshold), LINKS_SCHEMA)
+            classed = _with_class(texts, classes_of(links.union(scratch.write("more", more))))
+
+        classes = classed.select("content", "class_id")
         by_id = lookup(rows.select("id", "content"), classes, ["content"]).groupBy("id")
         result = by_id.agg(F.min("class_id").alias("class_id"), F.count("*").alias("n_rows"))
         result = materialize(result, "near_duplicate_classes")
@@ -116,113 +123,84 @@ def _shared_buckets(texts: DataFrame, block_rows: int, scratch: TableFolder) ->
     )
 
 
-def _words_of(rows: DataFrame, members: DataFrame, scratch: TableFolder) -> DataFrame:
-    """`id` and `words` of just the texts that may have to be aligned."""
-
-    def word_hashes(texts: pa.Array) -> pa.Array:
-        return pa.array([words.tobytes() for words in hashed_words(texts)], pa.binary())
-
-    suspects = scratch.write("suspects", members.select("id").distinct())
-    words = text_udf(word_hashes, "binary")("text").alias("words")
-    return lookup(rows, suspects, ["id"], "left_semi").select("id", words).distinct()
-
-
-@dataclass(frozen=True)
-class _Linker:
-    """The three steps from shared buckets to classes."""
-
-    texts: DataFrame
-    words: DataFrame
-    threshold: float
-    block_rows: int
-
-    def roots(self, members: DataFrame, scratch: TableFolder) -> DataFrame:
-        """Each `node` that is not the first text of its class, with that `root`."""
-        votes = members.where("id != leader").groupBy("id", "leader").count()
-        favourite = F.min_by("leader", F.struct(-F.col("count"), "leader"))
-        pairs = votes.groupBy("id").agg(favourite).toDF("node", "peer")
-        tried = scratch.write("pairs", pairs)
-        links = scratch.write("links", self._aligned(tried))
-        roots = scratch.write("roots", classes_of(links))
-
-        for name, quota in (("promising", _PROMISING_PAIRS), ("remaining", None)):
-            step = scratch / name
-            found = step.write("found", self._candidates(members, roots, quota, step))
-            pairs = step.write("pairs", found.select("node", "peer").subtract(tried))
-            links = step.write("links", self._aligned(pairs))
-            if not links.isEmpty():
-                roots = step.write("roots", classes_of(links.union(roots)))
-            unfinished = step.write("unfinished", found.where("held_back").select("bucket").distinct())
-            if unfinished.isEmpty():
-                break
-            members, tried = lookup(members, unfinished, ["bucket"], "left_semi"), tried.union(pairs)
-        return roots
-
-    def _aligned(self, pairs: DataFrame) -> DataFrame:
-        """Those of the stored pairs whose texts are similar enough."""
-        threshold, words = self.threshold, self.words
-
-        @F.arrow_udf("boolean")
-        def is_similar(left: pa.Array, right: pa.Array) -> pa.Array:
-            sides = [(np.frombuffer(text.as_py(), WORD) for text in side) for side in (left, right)]
-            verdicts = [are_similar(*pair, threshold) for pair in zip(*sides, strict=True)]
-            return pa.array(verdicts, pa.bool_())
-
-        if fits_broadcast(pairs):
-            named = pairs.select(F.explode(F.array("node", "peer")).alias("id"))
-            words = words.join(F.broadcast(named), "id", "left_semi")
-        both = pairs
-        for side in ("node", "peer"):
-            both = lookup(both, words.toDF(side, f"{side}_words"), [side], "inner", keys_like=pairs)
-        return both.where(is_similar("node_words", "peer_words")).select("node", "peer")
-
-    def _candidates(
-        self, members: DataFrame, roots: DataFrame, quota: int | None, scratch: TableFolder
-    ) -> DataFrame:
-        """The plausible pairs of texts that share a `bucket` but not yet a class."""
-        classed = lookup(members, roots.toDF("id", "root"), ["id"]).select(
-            "bucket", "id", F.coalesce("root", "id").alias("class_id")
-        )
-        mixed = (
-            classed.groupBy("bucket", "class_id")
-            .count()
-            .groupBy("bucket")
-            .agg(F.count("*").alias("classes"), F.max_by("class_id", "count").alias("largest"))
-            .where("classes > 1")
-            .drop("classes")
-        )
-        unsettled = lookup(classed, scratch.write("mixed", mixed), ["bucket"], "inner", members)
-        unsettled = scratch.write("unsettled", unsettled)
-        in_largest = F.col("class_id") == F.col("largest")
-        tiles = deal_into_tiles(unsettled, self.block_rows, scratch, in_largest).drop("largest")
-        threshold = self.threshold
-
-        def compare(tile: pa.Table) -> pa.Table:
-            return _plausible_pairs(tile, threshold, quota)
-
-        signed = tiles.join(self.texts.select("id", "length", "signature"), "id").groupBy(*TILE)
-        return signed.applyInArrow(compare, "bucket long, node long, peer long, held_back boolean")
-
-
-def _plausible_pairs(tile: pa.Table, threshold: float, quota: int | None) -> pa.Table:
-    """A tile's pairs across classes that their signatures allow; with a `quota`, each class's best."""
-    left, right, is_pair = tile_sides(tile)
-    ids, classes, lengths = (tile[name].to_numpy() for name in ("id", "class_id", "length"))
-    spare = spare_overlap(tile["signature"].to_pylist(), lengths, left, right, threshold)
-    at_left, at_right = np.nonzero(is_pair & (spare >= 0) & (classes[left, None] != classes[right]))
-    pairs = np.stack([left[at_left], right[at_right]])
-
-    is_chosen = np.full(len(at_left), quota is None)
-    if quota is not None:
-        owners = classes[pairs].ravel()
-        order = np.lexsort((-np.tile(spare[at_left, at_right], 2), owners))
-        is_chosen[order[places_in_runs(owners[order]) < quota] % len(at_left)] = True
-    peers, nodes = np.sort(ids[pairs[:, is_chosen]], axis=0)
-    return pa.table(
-        {
-            "bucket": pa.repeat(tile["bucket"][0], len(nodes)),
-            "node": nodes,
-            "peer": peers,
-            "held_back": pa.repeat(not is_chosen.all(), len(nodes)),
-        }
-    )
+def _links_to_leaders(
+    rows: DataFrame, members: DataFrame, threshold: float, scratch: TableFolder
+) -> DataFrame:
+    """The first step: at most one link per text."""
+
+    def is_similar(left: pa.Array, right: pa.Array) -> pa.Array:
+        aligner = Aligner(hashed_words(pa.concat_arrays([left, right.cast(left.type)])))
+        return pa.array(aligner.are_similar(np.arange(2 * len(left)).reshape(2, -1), threshold))
+
+    votes = members.where("id != leader").groupBy("id", "leader").count()
+    favourite = F.min_by("leader", F.struct(-F.col("count"), "leader")).alias("leader")
+    pairs = votes.where(F.col("count") >= _TELLING_BUCKETS).groupBy("id").agg(favourite)
+    pairs = scratch.write("pairs", pairs)
+    named = pairs.select("id").union(pairs.select("leader"))
+    texts = scratch.write("paired_texts", _texts_of(rows, named.distinct()))
+
+    leaders = texts.toDF("leader", "leader_text")
+    both = lookup(pairs.join(texts, "id"), leaders, ["leader"], "inner", keys_like=pairs)
+    similar = both.where(text_udf(is_similar, "boolean")("text", "leader_text"))
+    return similar.select(F.array("leader", "id").alias("nodes"))
+
+
+def _plausible_groups(
+    signed: DataFrame, threshold: float, block_rows: int, scratch: TableFolder
+) -> DataFrame:
+    """The second step: in each tile, the sets of texts that plausible pairs connect."""
+
+    def by_signature(tile: Tile) -> pa.RecordBatch:
+        signatures, lengths = tile.members["signature"].to_pylist(), tile.members["length"].to_numpy()
+        pairs = tile.pairs(may_overlap(signatures, lengths, tile.left, tile.right, threshold))
+        return as_links(tile.members["id"].to_numpy(), pairs)
+
+    return map_tiles(deal_into_tiles(signed, block_rows, scratch), by_signature, LINKS_SCHEMA)
+
+
+def _neighbourhood_tiles(
+    rows: DataFrame, classed: DataFrame, nearby: DataFrame, block_rows: int, scratch: TableFolder
+) -> DataFrame:
+    """Tiles of whole texts, each neighbourhood being a bucket. Long texts make smaller blocks."""
+    ends = classes_of(nearby).select(F.explode(F.array("node", "root")), "root").toDF("id", "bucket")
+    residents = scratch.write("residents", ends.distinct().join(classed.select("id", "class_id"), "id"))
+    members = scratch.write("members", _texts_of(rows, residents))
+    return deal_into_tiles(members, block_rows, scratch, 1 + F.octet_length("text") / _BYTES_PER_ROW)
+
+
+def _links_within(tile: Tile, threshold: float) -> pa.RecordBatch:
+    """The third step. Each class tries its best pairs first, since a link makes others needless."""
+    words = hashed_words(tile.members["text"].cast(pa.large_string()))
+    signatures, lengths = list(map(signature, words)), np.array(list(map(len, words)))
+    pairs = tile.pairs(may_overlap(signatures, lengths, tile.left, tile.right, threshold))
+    aligner = Aligner(words)
+    spare = aligner.spare_edits(pairs, threshold)
+    pairs = pairs[:, np.argsort(-spare, kind="stable")[: np.count_nonzero(spare >= 0)]]
+
+    _, classes = np.unique(tile.members["class_id"].to_numpy(), return_inverse=True)
+    links, quota = pairs[:, :0], 1
+    while pairs.size:
+        is_due = _is_among_first(classes[pairs], quota)
+        due, pairs = pairs[:, is_due], pairs[:, ~is_due]
+        links = np.hstack([links, due[:, aligner.are_similar(due, threshold)]])
+        classes = roots_of(len(classes), classes[links])[classes]
+        pairs, quota = pairs[:, classes[pairs[0]] != classes[pairs[1]]], 8 * quota
+    return as_links(tile.members["id"].to_numpy(), links)
+
+
+def _is_among_first(pairs: np.ndarray, quota: int) -> np.ndarray:
+    """Whether a pair is one of the first `quota` that either of its numbers is in."""
+    ends = pairs.T.ravel()
+    order, places = np.argsort(ends, kind="stable"), np.empty(len(ends), np.int64)
+    places[order] = places_in_runs(ends[order])
+    return places.reshape(-1, 2).min(axis=1) < quota
+
+
+def _texts_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Add `text` to rows with one `id` each."""
+    return lookup(rows.select("id", "text"), wanted, ["id"], "inner").distinct()
+
+
+def _with_class(texts: DataFrame, roots: DataFrame) -> DataFrame:
+    classed = texts.join(roots.toDF("id", "class_id"), "id", "left")
+    return classed.withColumn("class_id", F.coalesce("class_id", "id"))

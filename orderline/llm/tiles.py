@@ -1,9 +1,13 @@
 """Comparing the members of a bucket with each other, however crowded the bucket is.
 
-A crowded bucket is dealt into blocks, and each two blocks meet in a tile of their own. A task so
-holds two blocks at most, any two members share exactly one tile, and no pair becomes a row.
+A crowded bucket is dealt into blocks. A tile is one block, whose members meet each other, or two
+blocks, whose members meet across. A task so holds two blocks at a time, any two members are
+compared in exactly one tile, and no pair becomes a row.
 """
 
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -12,47 +16,85 @@ from pyspark.sql import functions as F
 from orderline.operators.joins import lookup
 from orderline.sources.tables import TableFolder
 
-TILE = ("bucket", "low_block", "high_block")
+
+class Tile(NamedTuple):
+    """Members, the row numbers of two sides, and a mask over those with the pairs to compare."""
+
+    members: pa.RecordBatch
+    left: np.ndarray
+    right: np.ndarray
+    is_pair: np.ndarray
+
+    def pairs(self, passes: np.ndarray) -> np.ndarray:
+        """The row numbers, left over right, of the pairs to compare that a second mask has too."""
+        at_left, at_right = np.nonzero(self.is_pair & passes)
+        return np.stack([self.left[at_left], self.right[at_right]])
 
 
 def deal_into_tiles(
-    members: DataFrame, block_rows: int, scratch: TableFolder, is_settled: Column | None = None
+    members: DataFrame, block_size: int, scratch: TableFolder, size: Column | int = 1
 ) -> DataFrame:
-    """Repeat each member, a row with a `bucket` and an `id`, for every `TILE` that it is in.
+    """One row per tile, with its `blocks`, from rows that have a `bucket` and an `id`.
 
-    Members that `is_settled` marks need not meet each other. A bucket of mostly such members then
-    costs in proportion to its size, not to the square of it.
+    A block holds members of about `block_size` in all. If members have a `class_id`, those of one
+    class are not compared. A bucket that is mostly one class then costs in proportion to its size.
     """
-    is_settled = F.lit(False) if is_settled is None else is_settled
-    sizes = members.groupBy("bucket").agg(
-        F.count("*").alias("members"),
-        F.ceil(F.count_if(~is_settled) / block_rows).alias("open_blocks"),
-        F.ceil(F.count_if(is_settled) / block_rows).alias("settled_blocks"),
-    )
-    crowded = scratch.write("crowded", sizes.where(F.col("members") > block_rows).drop("members"))
-
-    open_blocks = F.greatest("open_blocks", F.lit(1))
-    settled_blocks = F.coalesce("settled_blocks", F.lit(0))
-    is_apart = is_settled & (settled_blocks > 0)
-    lot = F.xxhash64("id")
-    block = F.when(is_apart, open_blocks + F.pmod(lot, settled_blocks))
-    partners = F.when(is_apart, open_blocks).otherwise(open_blocks + settled_blocks)
-    return (
-        lookup(members, crowded, ["bucket"])
-        .withColumn("block", block.otherwise(F.pmod(lot, open_blocks)))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .select(
-            *members.columns,
-            "block",
-            F.least("block", "partner").alias("low_block"),
-            F.greatest("block", "partner").alias("high_block"),
+    has_classes = "class_id" in members.columns
+    class_id = F.col("class_id") if has_classes else F.lit(None).cast("long")
+    whole, settled = F.sum("size"), F.max("size") if has_classes else F.lit(0)
+    crowded = (
+        members.groupBy("bucket", class_id.alias("class_id"))
+        .agg(F.sum(F.lit(size)).alias("size"))
+        .groupBy("bucket")
+        .agg(
+            (whole > block_size).alias("is_crowded"),
+            F.max_by("class_id", "size").alias("largest"),
+            F.ceil((whole - settled) / block_size).alias("open_blocks"),
+            F.ceil(settled / block_size).alias("settled_blocks"),
         )
+        .where("is_crowded")
+    )
+    placed = lookup(members, scratch.write("crowded", crowded), ["bucket"])
+
+    # The largest class gets blocks of its own, which meet only the others.
+    is_settled, lot, open_blocks = class_id == F.col("largest"), F.xxhash64("id"), F.col("open_blocks")
+    block = F.when(is_settled, open_blocks + F.pmod(lot, "settled_blocks"))
+    partners = F.when(is_settled, open_blocks).otherwise(open_blocks + F.col("settled_blocks"))
+    blocks = (
+        placed.withColumns({"block": block.otherwise(F.pmod(lot, open_blocks)), "partners": partners})
+        .repartition("bucket", "block")
+        .groupBy("bucket", "block", "partners")
+        .agg(F.collect_list(F.struct(*members.columns)).alias("members"))
     )
 
+    kinds = F.col("members")["class_id" if has_classes else "id"]
+    within = blocks.where(F.array_min(kinds) < F.array_max(kinds)).select(F.array("members"))
+    across = (
+        blocks.where(F.col("partners") > 0)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
+        .where(F.col("partner") != F.col("block"))
+        .groupBy("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
+        .agg(F.collect_list("members").alias("blocks"))
+    )
+    return across.where(F.size("blocks") == 2).select("blocks").union(within)
+
+
+def map_tiles(tiles: DataFrame, compare: Callable[[Tile], pa.RecordBatch], schema: str) -> DataFrame:
+    """The rows that `compare` gives for all tiles."""
+
+    def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.concat_batches([compare(_tile(blocks.values)) for blocks in batch["blocks"]])
+
+    return tiles.mapInArrow(compare_tiles, schema)
+
 
-def tile_sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row numbers of a tile's two blocks, and a mask that has each pair of them once."""
-    blocks = tile["block"].to_numpy()
-    low, high = tile["low_block"][0].as_py(), tile["high_block"][0].as_py()
-    left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-    return left, right, (left[:, None] < right) | (low != high)
+def _tile(blocks: pa.ListArray) -> Tile:
+    members = pa.RecordBatch.from_struct_array(blocks.flatten())
+    rows, first = np.arange(len(members)), len(blocks[0])
+    left, right = rows[:first], rows[first:] if len(blocks) == 2 else rows
+    is_pair = left[:, None] < right
+    if "class_id" in members.column_names:
+        classes = members["class_id"].to_numpy()
+        is_pair &= classes[left, None] != classes[right]
+    return Tile(members, left, right, is_pair)

@@ -4,46 +4,65 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from orderline.functions.numbers import total
+from orderline.llm.batches import lists
 from orderline.operators.components import connected_components
 
-LINKS_PER_TASK = 1_000_000
+LINKS_SCHEMA = "nodes array<bigint>"
+NODES_PER_TASK = 2_000_000
 
 
 def classes_of(links: DataFrame) -> DataFrame:
-    """For stored links of a `node` and a `peer`, each `node` whose class has a smaller `root`.
+    """For stored lists of `nodes` that belong together, each `node` that has a smaller `root`.
 
-    Each task first unites a bounded share of the links in memory. That flattens most chains, so
+    Each task first unites a bounded share of the lists in memory. That flattens most chains, so
     that few passes of shuffles remain for the classes that span several tasks.
     """
-    tasks = links.count() // LINKS_PER_TASK + 1
-    ends = links.select("node", "peer").coalesce(tasks)
-    return connected_components(ends.mapInArrow(_unite_batches, "node bigint, peer bigint"))
+    tasks = links.agg(total(F.size("nodes"))).first()[0] // NODES_PER_TASK + 1
+    shares = links.select("nodes").coalesce(tasks)
+    return connected_components(shares.mapInArrow(_unite_batches, "node bigint, peer bigint"))
 
 
 def unite(nodes: np.ndarray, peers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ends of some links, ascending, and the smallest end that each can reach."""
     members, ends = np.unique(np.concatenate([nodes, peers]), return_inverse=True)
-    ends, parents = ends.reshape(2, -1), np.arange(len(members))
-    while ends.size:
-        np.minimum.at(parents, ends.max(axis=0), ends.min(axis=0))
+    return members, members[roots_of(len(members), ends.reshape(2, -1))]
+
+
+def roots_of(count: int, pairs: np.ndarray) -> np.ndarray:
+    """For each number below `count`, the smallest one that pairs of them connect it with."""
+    parents = np.arange(count)
+    while pairs.size:
+        np.minimum.at(parents, pairs.max(axis=0), pairs.min(axis=0))
         while not np.array_equal(grandparents := parents[parents], parents):
             parents = grandparents
-        ends = parents[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    return members, members[parents]
+        pairs = parents[pairs]
+        pairs = pairs[:, pairs[0] != pairs[1]]
+    return parents
+
+
+def as_links(ids: np.ndarray, pairs: np.ndarray) -> pa.RecordBatch:
+    """One list of `nodes` for each set of ids that pairs of their row numbers connect."""
+    roots = roots_of(len(ids), pairs)
+    linked = np.flatnonzero(np.bincount(roots)[roots] > 1)
+    linked = linked[np.argsort(roots[linked])]
+    offsets = np.append(np.flatnonzero(np.diff(roots[linked], prepend=-1)), len(linked))
+    return pa.record_batch([lists(offsets, ids[linked])], ["nodes"])
 
 
 def _unite_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def united(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-        ends = [column.to_numpy() for column in pa.Table.from_batches(held).columns]
-        return pa.record_batch(list(unite(*ends)), ["node", "peer"])
+    def united(held: list[np.ndarray]) -> pa.RecordBatch:
+        return pa.record_batch(list(unite(*np.hstack(held))), ["node", "peer"])
 
     held = []
-    for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) >= LINKS_PER_TASK:
+    for (nodes,) in (batch.columns for batch in batches):
+        firsts = pc.list_element(nodes, 0).take(nodes.value_parent_indices())
+        held.append(np.stack([nodes.flatten().to_numpy(), firsts.to_numpy()]))
+        if sum(ends.shape[1] for ends in held) >= NODES_PER_TASK:
             yield united(held)
             held = []
     if held:

@@ -22,7 +22,7 @@ from orderline.llm.columns import fingerprint
 from orderline.llm.hilbert import ShiftedCurves
 from orderline.llm.vectors import has_direction, row_products, unit_vectors
 from orderline.operators.joins import lookup
-from orderline.operators.ranking import running_totals, top_per_group
+from orderline.operators.ranking import number_rows, top_per_group
 from orderline.sources.workspace import materialize, temporary_folder
 
 RESULT_SCHEMA = "query_id bigint, rank int, vec_id bigint, score double"
@@ -61,11 +61,11 @@ def nearest_neighbours(
         sampled = points.orderBy("point").limit(sample_rows).toArrow()["embedding"]
         if not len(sampled):
             return spark.createDataFrame([], RESULT_SCHEMA)
-        dimensions = points.agg(F.max(F.size("embedding"))).first()[0]
+        count, dimensions = points.agg(F.count("*"), F.max(F.size("embedding"))).first()
         orderings = ShiftedCurves(unit_vectors(sampled, dimensions), curves, seed)
-        index = scratch.write("index", _with_positions(points, orderings, dimensions))
+        index = scratch.write("index", _with_positions(points, count, orderings, dimensions))
         window = _measured_window(index, dimensions, k, recall, sample_rows)
-        nearest = materialize(_search(index, dimensions, k + 1, window), "nearest_points")
+        nearest = materialize(_search(index, count, dimensions, k + 1, window), "nearest_points")
 
     queries = rows.where("is_query").select("vec_id", fingerprint(F.col("embedding"))).distinct()
     others = F.filter("nearest", lambda hit: hit["vec_id"] != F.col("query_id"))
@@ -86,7 +86,9 @@ def _distinct_points(rows: DataFrame, k: int) -> DataFrame:
     return points.withColumn("point", fingerprint(F.col("embedding")))
 
 
-def _with_positions(points: DataFrame, curves: ShiftedCurves, dimensions: int) -> DataFrame:
+def _with_positions(
+    points: DataFrame, count: int, curves: ShiftedCurves, dimensions: int
+) -> DataFrame:
     """Add `positions`: the point's rank, from 0, among all points on each curve."""
 
     @F.arrow_udf("array<bigint>")
@@ -95,9 +97,10 @@ def _with_positions(points: DataFrame, curves: ShiftedCurves, dimensions: int) -
         return lists(np.arange(len(keys) + 1) * keys.shape[1], keys.ravel())
 
     keys = points.select("point", F.posexplode(curve_keys("embedding")).alias("curve", "key"))
-    ranked = running_totals(keys, ["key", "point"], {"rows": F.lit(1)}, within=["curve"])
-    place = F.struct("curve", (F.col("running_rows") - 1).alias("position"))
-    positions = F.sort_array(F.collect_list(place))["position"].alias("positions")
+    # The curves are sorted one after another, so a point's ranks ascend with the curve.
+    ranked = number_rows(keys, ["curve", "key", "point"], "rank")
+    ranks = F.sort_array(F.collect_list("rank"))
+    positions = F.transform(ranks, lambda rank: (rank - 1) % count).alias("positions")
     return points.join(ranked.groupBy("point").agg(positions), "point")
 
 
@@ -120,9 +123,9 @@ def _measured_window(index: DataFrame, dimensions: int, k: int, recall: float, r
     return max(k, int(np.quantile(reaches or [0], recall, method="higher")))
 
 
-def _search(index: DataFrame, dimensions: int, count: int, window: int) -> DataFrame:
+def _search(index: DataFrame, points: int, dimensions: int, count: int, window: int) -> DataFrame:
     """For each queried `point`, the `count` `nearest` ids in the blocks that its windows touch."""
-    block_rows, last = min(window, MAX_BLOCK_ROWS), index.count() - 1
+    block_rows, last = min(window, MAX_BLOCK_ROWS), points - 1
 
     def part_of(position: Column, rows: int) -> Column:
         return F.floor(F.greatest(F.least(position, F.lit(last)), F.lit(0)) / rows)

@@ -17,9 +17,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderline.llm.columns import fingerprint, let, spare_name, whole_text
+from orderline.llm.columns import fingerprint, let, whole_text
 from orderline.llm.identifiers import IDENTIFIERS, Identifier
-from orderline.operators.frames import stack
+from orderline.operators.frames import spare_name, stack
 from orderline.operators.joins import lookup
 from orderline.sources.tables import TableFolder
 from orderline.sources.workspace import materialize, temporary_folder
@@ -70,9 +70,11 @@ def sanitise(documents: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame
     with temporary_folder(documents.sparkSession, "sanitising") as scratch:
         exposed = scratch.write("exposed", _texts_with_identifiers(texts, policy))
         mentions = scratch.write("mentions", _find(exposed, policy.identifiers))
-        unsafe = scratch.write("unsafe", _unsafe_terms(texts, exposed, mentions, policy, scratch))
-        masked = mentions.withColumn("replacement", F.format_string("[%s]", F.upper("kind")))
-        spans = masked.unionByName(_term_spans(exposed, unsafe, policy))
+        spans = mentions.withColumn("replacement", F.format_string("[%s]", F.upper("kind")))
+        entities = _recurring_entities(exposed, mentions, policy, scratch)
+        if entities is not None:
+            unsafe = _unsafe_terms(texts, exposed, entities, policy, scratch)
+            spans = spans.unionByName(_term_spans(exposed, scratch.write("unsafe", unsafe), policy))
         edits = materialize(_edits_by_text(spans, policy), "sanitising_edits")
 
     text_id, own_edits = spare_name(documents, "text_id"), spare_name(documents, "edits")
@@ -130,7 +132,7 @@ def _terms(policy: Policy) -> Column:
 
 
 def _unsafe_terms(
-    texts: DataFrame, exposed: DataFrame, mentions: DataFrame, policy: Policy, scratch: TableFolder
+    texts: DataFrame, exposed: DataFrame, entities: DataFrame, policy: Policy, scratch: TableFolder
 ) -> DataFrame:
     """Each `text_id` and `term` where the term discloses too much of an entity in that text."""
     total = max(texts.count(), 1)
@@ -145,14 +147,13 @@ def _unsafe_terms(
         return counted.where(F.col("n") >= policy.min_texts)
 
     # Before any pairs are formed, most terms are cleared by a bound: they would be safe even if
-    # all their texts with an identifier named one and the same, very rare entity.
-    uses = exposed.select("text_id", "copies", _terms(policy))
+    # all their texts with a recurring entity named one and the same, very rare one.
+    uses = exposed.join(entities, "text_id", "left_semi").select("text_id", "copies", _terms(policy))
     frequencies = texts.select(_terms(policy)).groupBy("term").agg(F.count("*").alias("with_term"))
     suspects = meetings(uses, "term").join(frequencies, "term")
     suspects = suspects.where(discloses_too_much(F.col("together"), F.lit(policy.min_texts)))
     suspects = scratch.write("suspects", suspects.select("term", "with_term"))
 
-    entities = _recurring_entities(exposed, mentions, policy, scratch)
     pairs = lookup(uses, suspects, ["term"], "inner").join(entities, "text_id")
     pairs = scratch.write("pairs", pairs)
     telling = meetings(pairs, "entity", "term", "with_entity", "with_term")
@@ -164,11 +165,11 @@ def _unsafe_terms(
 
 def _recurring_entities(
     exposed: DataFrame, mentions: DataFrame, policy: Policy, scratch: TableFolder
-) -> DataFrame:
+) -> DataFrame | None:
     """`text_id`, `entity` and `with_entity`, its number of documents, for entities in many texts.
 
     Entities that come in the very same texts, as those of a copied directory do, are disclosed by
-    the same terms. One of them stands for all.
+    the same terms. One of them stands for all. Gives None if no entity recurs.
     """
     named = mentions.select("text_id", F.lower("value").alias("entity")).distinct()
     counted = (
@@ -183,7 +184,7 @@ def _recurring_entities(
     )
     distinct = counted.groupBy("text_set", "with_entity").agg(F.min("entity").alias("entity"))
     entities = scratch.write("entities", distinct.drop("text_set"))
-    return lookup(named, entities, ["entity"], "inner")
+    return None if entities.isEmpty() else lookup(named, entities, ["entity"], "inner")
 
 
 def _term_spans(exposed: DataFrame, unsafe: DataFrame, policy: Policy) -> DataFrame:

@@ -13,7 +13,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderline.llm.columns import constants, interval_of, spare_name, whole_text
+from orderline.llm.columns import constants, interval_of, whole_text
+from orderline.operators.frames import spare_name
 from orderline.sources.workspace import temporary_folder
 
 ROW_OVERHEAD_BYTES = 8

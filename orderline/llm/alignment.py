@@ -76,7 +76,8 @@ class Aligner:
             diagonals = np.arange(low, high + 1)
             band = reach[going, low + centre - 1 : high + centre + 2]
             rows = np.maximum(np.maximum(band[:, 1:-1], band[:, 2:]) + 1, band[:, :-2])
-            rows = np.minimum(np.minimum(rows, self._lengths[left]), self._lengths[right] - diagonals)
+            ends = np.minimum(self._lengths[left], self._lengths[right] - diagonals)
+            rows = np.minimum(rows, ends)
             rows += self._runs(self._starts[left] + rows, self._starts[right] + rows + diagonals)
             reach[going, low + centre : high + centre + 1] = rows
 

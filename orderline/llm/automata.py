@@ -1,4 +1,4 @@
-"""Compiling template markup into an automaton over words. See `license_templates` for the markup."""
+"""Compiling the markup that `license_templates` describes into an automaton over words."""
 
 import re
 from collections import defaultdict, deque

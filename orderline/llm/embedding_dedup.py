@@ -43,11 +43,12 @@ def embedding_components(
     Other columns are ignored.
     """
     identity = fingerprint(F.struct("label", "embedding")).alias("identity")
+    first_id = F.min("vec_id").cast("long")
     with temporary_folder(embeddings.sparkSession, "embedding_dedup") as scratch:
         distinct = (
             embeddings.where(has_direction() & F.isnotnull("label"))
             .groupBy("label", "embedding")
-            .agg(F.min("vec_id").cast("long").alias("id"), F.count_distinct("vec_id").alias("copies"))
+            .agg(first_id.alias("id"), F.count_distinct("vec_id").alias("copies"))
             .select("id", "copies", "embedding", identity, F.xxhash64("label").alias("group"))
         )
         points = scratch.write("points", distinct)
@@ -60,7 +61,8 @@ def embedding_components(
         planted = _with_depth(points.drop("identity"), leaf_rows, scratch)
         tiles = deal_into_tiles(_in_leaves(planted, forest), block_rows, scratch)
         found = map_tiles(tiles, link_within, "node bigint, peer bigint, links bigint")
-        linked = materialize(_linked_points(points, scratch.write("found", found)), "linked_vectors")
+        linked = _linked_points(points, scratch.write("found", found))
+        linked = materialize(linked, "linked_vectors")
 
     keyed = embeddings.select("vec_id", F.when(has_direction(), identity).alias("identity"))
     component = F.coalesce("component_id", "vec_id")

@@ -2,7 +2,7 @@
 
 Two kinds of markup say what may vary, as in the SPDX matching guidelines:
 
-- `[...]` is an optional region. Regions may be nested.
+- `[...]` is an optional region. Regions may be nested, and may hold bars too.
 - `{name:2-9}` is a replaceable region of any 2 to 9 words, and `{a|b c}` is one of the wordings
   between the bars.
 
@@ -25,7 +25,8 @@ class Template(NamedTuple):
     markup: str
 
 
-_UNDER = "{licensed|licenced|released|distributed|published|available} under [the terms of] [{the|a}]"
+_GRANTED = "{licensed|licenced|released|distributed|published|available}"
+_UNDER = _GRANTED + " under [the terms of] [the|a]"
 
 _CREATIVE_COMMONS_TERMS = {
     "by": "Attribution",

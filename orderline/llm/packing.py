@@ -20,7 +20,7 @@ from orderline.llm.cutting_stock import Plan, plan_bins
 from orderline.llm.encoding import TOKEN_ID, Encoder
 from orderline.operators.frames import spare_name
 from orderline.operators.ranking import number_rows
-from orderline.sources.workspace import materialize
+from orderline.sources.workspace import scratch_folder
 
 _SLICE_BYTES = 4 << 20
 _PIECES_TYPE = "array<struct<start: bigint, doc_tokens: bigint, ids: binary>>"
@@ -67,10 +67,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, length_classes: int = 512) ->
     widest = capacity // step
     width = F.least(F.ceil(F.col("length") / step), F.lit(widest))
 
-    # These numbers depend on the partitions, so they are read only from the stored table.
     number = spare_name(pieces, "piece_number")
-    numbered = pieces.drop("sequence_id", "offset").withColumn(number, F.monotonically_increasing_id())
-    stored = materialize(numbered, "pieces")
+    stored = _stored_with_numbers(pieces.drop("sequence_id", "offset"), number)
 
     demand = np.zeros(widest + 1, np.int64)
     fitting_width = F.when(F.col("length").between(1, capacity), width)
@@ -111,6 +109,14 @@ def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int = 0) -> Dat
     )
 
 
+def _stored_with_numbers(pieces: DataFrame, name: str) -> DataFrame:
+    """Tell pieces apart by a number. It depends on the partitions, so it is fixed by storing it."""
+    spark, numbered = pieces.sparkSession, pieces.withColumn(name, F.monotonically_increasing_id())
+    location = scratch_folder(spark, "packing").location("pieces")
+    numbered.write.parquet(location, compression="zstd")
+    return spark.read.schema(numbered.schema).parquet(location)
+
+
 def _sequence_of(rank: Column, plan: Plan) -> Column:
     """Deal ranks to sequences. Each pattern takes one run of ranks for each width that it holds."""
     runs, first_sequence = [], 0

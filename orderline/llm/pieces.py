@@ -79,7 +79,7 @@ class Vocabulary:
         return [(1, bare, self._byte_ids[data[positions[bare]]]), *found]
 
     def _build_trie(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each state's next state for each byte, 0 if none, and the piece that ends there, or -1."""
+        """Each state's next state by byte, 0 if none, and the piece that ends there, or -1."""
         spellings = self._text_pieces.values()
         prefixes = sorted({spelt[:end] for spelt in spellings for end in range(len(spelt) + 1)})
         states = {prefix: state for state, prefix in enumerate(prefixes)}

@@ -71,7 +71,7 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's toxicity, by a model that has not seen the `held_out` third of the labels."""
+    """Every document's toxicity, by a model learned without the `held_out` third of the labels."""
     documents, held_out = _documents(spark, data_dir), _fold(3) == 1
     model = fit_toxicity(documents, TableFolder(spark, data_dir)["labels"].where(~held_out))
     return model.score(documents).select(

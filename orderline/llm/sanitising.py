@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from orderline.llm.columns import fingerprint, let, whole_text
 from orderline.llm.identifiers import IDENTIFIERS, Identifier
 from orderline.operators.frames import spare_name, stack
-from orderline.operators.joins import lookup
+from orderline.operators.joins import fits_broadcast, lookup
 from orderline.sources.tables import TableFolder
 from orderline.sources.workspace import materialize, temporary_folder
 
@@ -28,6 +28,7 @@ TERM = "term"
 REMOVED = "[REMOVED]"
 
 _WORD = Identifier(TERM, r"[\p{L}\p{M}\p{N}]++")
+_TERM_SPAN = "struct<start: bigint, end: bigint, replacement: string>"
 _SPAN_FIELDS = ("kind", "start", "end", "replacement")
 
 
@@ -74,26 +75,41 @@ def sanitise(documents: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame
         entities = _recurring_entities(exposed, mentions, policy, scratch)
         if entities is not None:
             unsafe = _unsafe_terms(texts, exposed, entities, policy, scratch)
-            spans = spans.unionByName(_term_spans(exposed, scratch.write("unsafe", unsafe), policy))
+            terms = _term_spans(exposed, scratch.write("unsafe", unsafe), policy)
+            spans = spans.drop("value").unionByName(terms)
         edits = materialize(_edits_by_text(spans, policy), "sanitising_edits")
 
-    text_id, own_edits = spare_name(documents, "text_id"), spare_name(documents, "edits")
-    keyed = documents.withColumn(text_id, fingerprint(whole_text()))
-    spans = F.transform(own_edits, lambda edit: F.struct(*[edit[f].alias(f) for f in _SPAN_FIELDS]))
-    rewritten = F.when(F.isnull(own_edits), F.col("text")).otherwise(_rewrite(F.col(own_edits)))
+    name = spare_name(documents, "edits")
+    spans = F.transform(name, lambda edit: F.struct(*[edit[f].alias(f) for f in _SPAN_FIELDS]))
+    rewritten = F.when(F.isnull(name), F.col("text")).otherwise(_rewrite(F.col(name)))
     return (
-        lookup(keyed, edits.toDF(text_id, own_edits), [text_id])
+        _with_edits(documents, edits.withColumnRenamed("edits", name), policy)
         .withColumns({"spans": F.coalesce(spans, F.array()), "sanitised_text": rewritten})
-        .drop(text_id, own_edits)
+        .drop(name)
     )
 
 
+def _has_identifier(policy: Policy) -> Column:
+    return reduce(or_, [identifier.occurs_in(whole_text()) for identifier in policy.identifiers])
+
+
 def _texts_with_identifiers(texts: DataFrame, policy: Policy) -> DataFrame:
     """Each such `text` once, with its `text_id` and its number of `copies`."""
-    text = F.col("text")
-    exposed = texts.where(reduce(or_, [kind.occurs_in(text) for kind in policy.identifiers]))
+    exposed = texts.where(_has_identifier(policy))
     distinct = exposed.groupBy("text").agg(F.count("*").alias("copies"))
-    return distinct.withColumn("text_id", fingerprint(text))
+    return distinct.withColumn("text_id", fingerprint(F.col("text")))
+
+
+def _with_edits(documents: DataFrame, edits: DataFrame, policy: Policy) -> DataFrame:
+    """Join documents to the edits of their text. The many that have none are never shuffled."""
+    text_id = spare_name(documents, "text_id")
+    keyed = documents.withColumn(text_id, fingerprint(whole_text()))
+    edits = edits.withColumnRenamed("text_id", text_id)
+    if fits_broadcast(edits):
+        return lookup(keyed, edits, [text_id]).drop(text_id)
+    exposed = lookup(keyed.where(_has_identifier(policy)), edits, [text_id], keys_like=keyed)
+    others = documents.where(~_has_identifier(policy))
+    return others.unionByName(exposed.drop(text_id), allowMissingColumns=True)
 
 
 def _find(texts: DataFrame, identifiers: Sequence[Identifier]) -> DataFrame:
@@ -104,23 +120,28 @@ def _find(texts: DataFrame, identifiers: Sequence[Identifier]) -> DataFrame:
     """
 
     def candidates(identifier: Identifier) -> DataFrame:
-        gaps = F.transform(F.split("text", identifier.pattern), lambda gap: F.length(gap))
-        pairs = F.arrays_zip(identifier.candidates(F.col("text")).alias("value"), gaps.alias("gap"))
-        found = texts.select("text_id", F.posexplode(pairs).alias("place", "pair"))
+        pairs = F.posexplode(_matches_and_gaps(identifier))
+        found = texts.select("text_id", pairs.alias("place", "pair"))
         return found.select("text_id", F.lit(identifier.kind).alias("kind"), "place", "pair.*")
 
     value = F.col("value")
     so_far = Window.partitionBy("text_id", "kind").orderBy("place")
     end = F.sum(F.col("gap") + F.length(value)).over(so_far)
-    is_valid = F.coalesce(*[F.when(F.col("kind") == i.kind, i.is_valid(value)) for i in identifiers])
+    tests = [F.when(F.col("kind") == own.kind, own.is_valid(value)) for own in identifiers]
     return (
         stack(map(candidates, identifiers))
         .where(value.isNotNull())
         .select("text_id", "kind", value, (end - F.length(value)).alias("start"), end.alias("end"))
-        .where(is_valid)
+        .where(F.coalesce(*tests))
     )
 
 
+def _matches_and_gaps(identifier: Identifier) -> Column:
+    """Each match's `value` in `text`, and the length of the `gap` before it; then the last gap."""
+    gaps = F.transform(F.split("text", identifier.pattern), lambda gap: F.length(gap))
+    return F.arrays_zip(identifier.candidates(F.col("text")).alias("value"), gaps.alias("gap"))
+
+
 def _terms(policy: Policy) -> Column:
     """One row for each distinct word of a text and each distinct generalisation of one."""
 
@@ -143,12 +164,12 @@ def _unsafe_terms(
         return (mutual > 0) & (mutual >= policy.max_disclosure * information)
 
     def meetings(rows: DataFrame, *keys: str) -> DataFrame:
-        counted = rows.groupBy(*keys).agg(F.sum("copies").alias("together"), F.count("*").alias("n"))
-        return counted.where(F.col("n") >= policy.min_texts)
+        counts = F.sum("copies").alias("together"), F.count("*").alias("texts")
+        return rows.groupBy(*keys).agg(*counts).where(F.col("texts") >= policy.min_texts)
 
     # Before any pairs are formed, most terms are cleared by a bound: they would be safe even if
-    # all their texts with a recurring entity named one and the same, very rare one.
-    uses = exposed.join(entities, "text_id", "left_semi").select("text_id", "copies", _terms(policy))
+    # all their texts with an identifier named one and the same, very rare entity.
+    uses = exposed.select("text_id", "copies", _terms(policy))
     frequencies = texts.select(_terms(policy)).groupBy("term").agg(F.count("*").alias("with_term"))
     suspects = meetings(uses, "term").join(frequencies, "term")
     suspects = suspects.where(discloses_too_much(F.col("together"), F.lit(policy.min_texts)))
@@ -191,12 +212,25 @@ def _term_spans(exposed: DataFrame, unsafe: DataFrame, policy: Policy) -> DataFr
     """Every use of an unsafe term, to be replaced by its generalisation if that one is safe."""
     broader = unsafe.withColumn("broader", policy.generalise(F.col("term")))
     also_unsafe = unsafe.toDF("text_id", "broader").withColumn("removal", F.lit(REMOVED))
-    replacements = broader.join(also_unsafe, ["text_id", "broader"], "left").select(
-        "text_id", "term", F.coalesce("removal", "broader", F.lit(REMOVED)).alias("replacement")
+    replacement = F.struct("term", F.coalesce("removal", "broader", F.lit(REMOVED)))
+    replacements = (
+        broader.join(also_unsafe, ["text_id", "broader"], "left")
+        .groupBy("text_id")
+        .agg(F.map_from_entries(F.collect_list(replacement)).alias("replacements"))
     )
-    words = _find(exposed.join(unsafe, "text_id", "left_semi"), [_WORD])
-    spans = words.withColumn("term", F.lower("value")).join(replacements, ["text_id", "term"])
-    return spans.drop("term")
+
+    def read_word(so_far: Column, word: Column) -> Column:
+        start = so_far["end"] + word["gap"]
+        end = start + F.length(word["value"])
+        own = F.try_element_at("replacements", F.lower(word["value"]))
+        added = F.concat(so_far["spans"], F.array(F.struct(start, end, own).cast(_TERM_SPAN)))
+        spans = F.when(own.isNull(), so_far["spans"]).otherwise(added)
+        return F.struct(end.alias("end"), spans.alias("spans"))
+
+    nothing = F.struct(F.lit(0), F.array()).cast(f"struct<end: int, spans: array<{_TERM_SPAN}>>")
+    spans = F.aggregate(_matches_and_gaps(_WORD), nothing, read_word)["spans"]
+    found = exposed.join(replacements, "text_id").select("text_id", F.inline(spans))
+    return found.withColumn("kind", F.lit(TERM))
 
 
 def _edits_by_text(spans: DataFrame, policy: Policy) -> DataFrame:

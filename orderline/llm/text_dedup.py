@@ -151,7 +151,8 @@ def _plausible_groups(
     """The second step: in each tile, the sets of texts that plausible pairs connect."""
 
     def by_signature(tile: Tile) -> pa.RecordBatch:
-        signatures, lengths = tile.members["signature"].to_pylist(), tile.members["length"].to_numpy()
+        signatures = tile.members["signature"].to_pylist()
+        lengths = tile.members["length"].to_numpy()
         pairs = tile.pairs(may_overlap(signatures, lengths, tile.left, tile.right, threshold))
         return as_links(tile.members["id"].to_numpy(), pairs)
 
@@ -162,10 +163,11 @@ def _neighbourhood_tiles(
     rows: DataFrame, classed: DataFrame, nearby: DataFrame, block_rows: int, scratch: TableFolder
 ) -> DataFrame:
     """Tiles of whole texts, each neighbourhood being a bucket. Long texts make smaller blocks."""
-    ends = classes_of(nearby).select(F.explode(F.array("node", "root")), "root").toDF("id", "bucket")
-    residents = scratch.write("residents", ends.distinct().join(classed.select("id", "class_id"), "id"))
-    members = scratch.write("members", _texts_of(rows, residents))
-    return deal_into_tiles(members, block_rows, scratch, 1 + F.octet_length("text") / _BYTES_PER_ROW)
+    ends = classes_of(nearby).select(F.explode(F.array("node", "root")), "root")
+    residents = ends.toDF("id", "bucket").distinct().join(classed.select("id", "class_id"), "id")
+    members = scratch.write("members", _texts_of(rows, scratch.write("residents", residents)))
+    size = 1 + F.octet_length("text") / _BYTES_PER_ROW
+    return deal_into_tiles(members, block_rows, scratch, size)
 
 
 def _links_within(tile: Tile, threshold: float) -> pa.RecordBatch:

@@ -57,11 +57,13 @@ def deal_into_tiles(
     placed = lookup(members, scratch.write("crowded", crowded), ["bucket"])
 
     # The largest class gets blocks of its own, which meet only the others.
-    is_settled, lot, open_blocks = class_id == F.col("largest"), F.xxhash64("id"), F.col("open_blocks")
+    is_settled, open_blocks = class_id == F.col("largest"), F.col("open_blocks")
+    lot = F.xxhash64("id")
     block = F.when(is_settled, open_blocks + F.pmod(lot, "settled_blocks"))
     partners = F.when(is_settled, open_blocks).otherwise(open_blocks + F.col("settled_blocks"))
     blocks = (
-        placed.withColumns({"block": block.otherwise(F.pmod(lot, open_blocks)), "partners": partners})
+        placed.withColumn("block", block.otherwise(F.pmod(lot, open_blocks)))
+        .withColumn("partners", partners)
         .repartition("bucket", "block")
         .groupBy("bucket", "block", "partners")
         .agg(F.collect_list(F.struct(*members.columns)).alias("members"))
@@ -79,7 +81,9 @@ def deal_into_tiles(
     return across.where(F.size("blocks") == 2).select("blocks").union(within)
 
 
-def map_tiles(tiles: DataFrame, compare: Callable[[Tile], pa.RecordBatch], schema: str) -> DataFrame:
+def map_tiles(
+    tiles: DataFrame, compare: Callable[[Tile], pa.RecordBatch], schema: str
+) -> DataFrame:
     """The rows that `compare` gives for all tiles."""
 
     def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

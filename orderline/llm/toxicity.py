@@ -26,6 +26,7 @@ _WHOLE_LEXICON = _FOLDS
 _CALIBRATE_ONE_IN = 4
 _MIN_TERM_WEIGHT = 0.3
 _EXAMPLES_PER_TASK = 25_000
+_TREE_SETTINGS = {"maxDepth": 3, "stepSize": 0.2, "minInstancesPerNode": 2, "seed": 0}
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,7 @@ def fit_toxicity(
         tasks = described.count() // _EXAMPLES_PER_TASK + 1
         is_blank, calibrates = F.col("text") == "", F.col("lot") % _CALIBRATE_ONE_IN == 0
         training = described.where(is_blank | ~calibrates).select("lot", "label", "features")
-        learner = GBTClassifier(maxIter=trees, maxDepth=3, stepSize=0.2, minInstancesPerNode=2, seed=0)
+        learner = GBTClassifier(maxIter=trees, **_TREE_SETTINGS)
         model = learner.fit(training.repartition(tasks).sortWithinPartitions("lot"))
         unseen = _with_tree_score(model, described.where(is_blank | calibrates), "features", "raw")
         calibration = IsotonicRegression(featuresCol="raw").fit(_anchored(unseen))
@@ -78,7 +79,8 @@ def fit_toxicity(
 def _examples(documents: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     """Each labelled `text` once, with its `label`, its `fold` and a random number, its `lot`."""
     known = labels.select("doc_id", F.col("toxic").cast("double").alias("label"))
-    known = known.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.max("label").alias("label"))
+    known = known.where(F.col("label").isin(0, 1))
+    known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     texts = documents.select("doc_id", whole_text().alias("text")).where(F.col("text") != "")
     labelled = texts.join(F.broadcast(chosen), "doc_id").groupBy("text").agg(F.max("label"))

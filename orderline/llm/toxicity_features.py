@@ -18,7 +18,10 @@ SEED_LEXICON = """
 
 # Words that address the reader, in English, German, French and Spanish.
 SECOND_PERSON = """
-    you your youre yours yourself u ur du dich dir dein deine euch tu toi vous votre tú usted ustedes
+    you your youre yours yourself u ur
+    du dich dir dein deine euch
+    tu toi vous votre
+    tú usted ustedes
 """.split()
 
 FEATURES = (
@@ -140,7 +143,8 @@ def _unmasked(words: pa.Array) -> tuple[pa.Array, pa.Array]:
     lines = _STRETCHED.sub(r"\1", _FILLER.sub("", lines.translate(_LOOKALIKES)))
     meant = pa.array(lines.split("\n")[:-1], pa.large_string())
     is_masked = pc.invert(pc.match_substring_regex(odd, _PLAIN_SPELLING))
-    return pc.replace_with_mask(words, is_odd, meant), pc.replace_with_mask(is_odd, is_odd, is_masked)
+    is_masked = pc.replace_with_mask(is_odd, is_odd, is_masked)
+    return pc.replace_with_mask(words, is_odd, meant), is_masked
 
 
 def _stems(words: pa.Array) -> pa.Array:

@@ -27,5 +27,5 @@ def unit_vectors(embeddings: pa.Array | pa.ChunkedArray, dimensions: int) -> np.
 
 
 def row_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Dot products row by row. Unlike a matrix product's, their last bits are alike in any batch."""
+    """Dot products row by row. Unlike a matrix product, they round alike in any batch."""
     return (left * right).sum(axis=1)

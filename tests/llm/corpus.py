@@ -25,7 +25,8 @@ ODD_TEXTS = [None, "", " \n\t", "?!", "0", "\x00", "😀 漢字 İß ﬁ ▁ é
 def prose(seed, words=60, language="aa"):
     """A text of invented words that depends only on its arguments."""
     chance, syllables = random.Random(f"{seed}{language}"), SYLLABLES[language]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(2, 4))) for _ in range(words))
+    spelt = ("".join(chance.choices(syllables, k=chance.randint(2, 4))) for _ in range(words))
+    return " ".join(spelt)
 
 
 def edited(text, share, seed=0):

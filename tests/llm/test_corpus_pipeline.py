@@ -12,13 +12,16 @@ def test_each_stage_removes_or_changes_its_own_cases_and_nothing_else(spark, fol
     texts = [prose(n, 60, language) for n, language in enumerate(languages)]
     toxic = set(range(90, 120))
     texts = [f"{text} you stupid idiot" if n in toxic else text for n, text in enumerate(texts)]
-    texts += [None, "12 34", "漢字 かな", texts[0], edited(texts[1], 0.05), f"{prose(500)} k@post.invalid"]
-    table = documents(spark, texts, lang=languages + [None] * 6).withColumn("n_chars", F.length("text"))
+    texts += [None, "12 34", "漢字 かな", texts[0], edited(texts[1], 0.05)]
+    texts += [f"{prose(500)} k@post.invalid"]
+    table = documents(spark, texts, lang=languages + [None] * 6)
+    table = table.withColumn("n_chars", F.length("text"))
     docs = folder.write("documents", with_clashing_columns(table))
     folder.write("labels", spark.range(120).selectExpr("id AS doc_id", "int(id >= 90) AS toxic"))
 
     *filters, (_, pack) = corpus_pipeline.STAGES
-    for (name, stage), removed in zip(filters, [toxic, {120, 121, 122}, {123, 124}, set()], strict=True):
+    removals = [toxic, {120, 121, 122}, {123, 124}, set()]
+    for (name, stage), removed in zip(filters, removals, strict=True):
         kept = folder.write(name, stage(spark, docs, folder.path))
         assert kept.dtypes == docs.dtypes
         assert values(kept, "doc_id") == sorted(set(values(docs, "doc_id")) - removed)

@@ -14,7 +14,9 @@ from tests.support.compare import assert_same_rows, plan, rows
 
 def profile(texts, size):
     words = [f" {word} " for text in texts for word in re.findall(r"[^\W\d_]+", text.lower())]
-    grams = Counter(w[at : at + n] for w in words for n in (1, 2, 3) for at in range(len(w) - n + 1))
+    grams = Counter(
+        word[at : at + n] for word in words for n in (1, 2, 3) for at in range(len(word) - n + 1)
+    )
     return sorted(grams.keys() - {" "}, key=lambda gram: (-grams[gram], gram))[:size]
 
 
@@ -30,7 +32,8 @@ def nearest(text, profiles):
 def test_profiles_and_distances_equal_a_plain_count(spark):
     languages = list(SYLLABLES) * 8
     texts = [prose(n, 40, language).title() + ", 42!" for n, language in enumerate(languages)]
-    training = documents(spark, [*texts, "unlabelled", None, "7"], lang=[*languages, None, "aa", "zz"])
+    labels = [*languages, None, "aa", "zz"]
+    training = documents(spark, [*texts, "unlabelled", None, "7"], lang=labels)
     profiles = learn_profiles(training, 80)
     assert profiles == {language: profile(texts[n::3], 80) for n, language in enumerate(SYLLABLES)}
 

@@ -79,5 +79,6 @@ def test_mentions_equal_a_plain_search_on_odd_long_and_repeated_rows(spark, fold
         return len(words), len(found), starts[0], starts[-1], ",".join(sorted(labels))
 
     folder.write("documents", documents(spark, texts))
-    assert [row[1:6] for row in rows(license_findings(spark, folder.path))] == list(map(mentions, texts))
+    found = rows(license_findings(spark, folder.path))
+    assert [row[1:6] for row in found] == list(map(mentions, texts))
     assert rows(scan_licenses(documents(spark, []))) == []

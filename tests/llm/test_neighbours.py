@@ -36,7 +36,7 @@ def test_recall_against_an_exact_search(spark, monkeypatch, as_at_scale, cluster
     true = {(query, n) for query in range(0, 1500, 20) for n in np.argsort(-exact[query])[:5]}
     assert len(true & {(query, other) for query, _, other, _ in found}) >= 0.9 * len(true)
     assert [row[:2] for row in found] == list(product(range(0, 1500, 20), range(1, 6)))
-    assert [row[3] for row in found] == pytest.approx([exact[q, n] for q, _, n, _ in found], abs=1e-14)
+    assert max(abs(score - exact[query, other]) for query, _, other, score in found) < 1e-14
     assert found == sorted(found, key=lambda row: (row[0], -row[3]))
     assert windows[0] < widest_window
 

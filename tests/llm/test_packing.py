@@ -80,7 +80,8 @@ def test_every_id_is_packed_once_with_little_padding(spark, as_at_scale):
         for start in range(0, len(own), 256)
     ]
     found, sequences = packed.collect(), defaultdict(list)
-    assert sorted((str(r.doc_id), r.start, r.doc_tokens, numbers(r.ids)) for r in found) == sorted(expected)
+    cut = [(str(own.doc_id), own.start, own.doc_tokens, numbers(own.ids)) for own in found]
+    assert sorted(cut) == sorted(expected)
 
     for piece in sorted(found, key=lambda piece: piece.offset):
         sequences[piece.sequence_id].append(piece)

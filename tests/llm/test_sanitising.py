@@ -41,7 +41,8 @@ def plain_findings(text):
 
 def test_identifiers_equal_the_plain_patterns(spark, folder):
     chance = random.Random(0)
-    parts = [*"@.-+ _(1a😀\n", "a@b.invalid", "10.0.0.255", "256", "4111 1111 1111 1111", "+1 555 010 0199"]
+    whole = ["a@b.invalid", "10.0.0.255", "256", "4111 1111 1111 1111", "+1 555 010 0199"]
+    parts = [*"@.-+ _(1a😀\n", *whole]
     texts = [
         *["".join(chance.choices(parts, k=12)) for _ in range(400)],
         *ODD_TEXTS,
@@ -58,7 +59,8 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark, as_at_
     letters = [f"Zyxwold {n} of Marwick wrote from zyxwold@post.invalid" for n in range(3)]
     others = [f"Marlow {n} of Post wrote from home, invalid" for n in range(20)]
     overlapping = "😀 call +4 111 111 111 111 111 or +1 (555) 010.0.1.99 now"
-    table = documents(spark, [*letters, letters[0], overlapping, None, *others], [0, 1, 2, 0, *range(3, 25)])
+    texts = [*letters, letters[0], overlapping, None, *others]
+    table = documents(spark, texts, [0, 1, 2, 0, *range(3, 25)])
     sanitised = sanitise(with_clashing_columns(table))
     assert rows(sanitised, "doc_id", "sanitised_text") == [
         *[(n, f"[REMOVED] {n} of mar* wrote from [EMAIL]") for n in (0, 0, 1, 2)],
@@ -86,7 +88,8 @@ def test_unsafe_terms_equal_those_of_a_plain_count(spark):
 
     expected = [[t for t in bag[:2] if bag[2] != "none" and is_unsafe(t, bag[2])] for bag in bags]
     found = sanitise(documents(spark, texts), policy).orderBy("doc_id").collect()
-    assert [[r.text[s.start : s.end] for s in r.spans if s.kind == "term"] for r in found] == expected
+    terms = [[row.text[s.start : s.end] for s in row.spans if s.kind == "term"] for row in found]
+    assert terms == expected
     assert 20 < sum(map(len, expected)) < 100
 
 

@@ -70,7 +70,8 @@ def test_samples_follow_drawing_without_replacement(vocabulary, processor):
 
 
 def test_inclusion_scores_make_estimates_unbiased(vocabulary, processor):
-    mean_length = sum(len(ids) * p for ids, p in all_segmentations(vocabulary, processor, "the cat").items())
+    chances = all_segmentations(vocabulary, processor, "the cat")
+    mean_length = sum(len(ids) * chance for ids, chance in chances.items())
     estimates = [
         sum(len(s.ids) * math.exp(s.log_prob - s.log_inclusion) for s in drawn)
         for drawn in sample(vocabulary, ["the cat"] * 4000, 5)
@@ -109,5 +110,6 @@ def test_odd_long_and_repeated_rows_are_encoded_whole(spark):
 
 
 def test_ids_that_are_no_pieces_decode_to_null(spark):
-    lists = spark.createDataFrame([(None,), ([None],), ([-1],), ([10**6],), ([1, 2],)], "i array<int>")
+    ids = [None, [None], [-1], [10**6], [1, 2]]
+    lists = spark.createDataFrame([(own,) for own in ids], "i array<int>")
     assert [text for (text,) in lists.select(decode_ids("i", MODEL)).collect()] == [None] * 4 + [""]

@@ -27,7 +27,8 @@ def test_lopsided_keys_are_sorted_and_every_splitter_meets_the_tolerance(spark,
 
     assert [row[2] for row in placed] == sorted(key for key, _ in table.collect())
     assert_gapless(placed)
-    below = list(accumulate(sum(row[3] for row in own) for _, own in groupby(placed, lambda r: r[0])))
+    sizes = [sum(row[3] for row in own) for _, own in groupby(placed, lambda row: row[0])]
+    below = list(accumulate(sizes))
     assert all(abs(5 * own / below[-1] - shard) <= 0.001 for shard, own in enumerate(below, 1))
 
 

@@ -89,7 +89,8 @@ def test_classes_equal_those_of_aligning_every_pair(spark, as_at_scale):
 def test_odd_long_and_repeated_rows(spark):
     long = prose(1, 40_000)
     other_end = f"{long[: len(long) // 2]} {prose(2, 20_000)}"
-    texts = [None, "", "?!", "?!", "...", "Hi", "hi!", long, edited(long, 0.01), other_end, *["same"] * 4]
+    texts = [None, "", "?!", "?!", "...", "Hi", "hi!", long, edited(long, 0.01), other_end]
+    texts += ["same"] * 4
     table = with_clashing_columns(documents(spark, texts, [*range(10), 10, 10, None, None]))
     kept = text_dedup.drop_near_duplicates(table)
     assert kept.columns == table.columns

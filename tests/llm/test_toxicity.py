@@ -14,7 +14,8 @@ from tests.support.compare import plan, rows, values
 
 def features(*texts, variant=0):
     lexicon = Lexicon({"grobnik": [0.75, 0], "vrux-": [0.5, 0]}, 2)
-    table = dense_features(pa.array(texts, pa.large_string()), lexicon, pa.repeat(variant, len(texts)))
+    variants = pa.repeat(variant, len(texts))
+    table = dense_features(pa.array(texts, pa.large_string()), lexicon, variants)
     return [dict(zip(FEATURES, own, strict=True)) for own in table.to_pylist()]
 
 

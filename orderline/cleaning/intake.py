@@ -19,7 +19,7 @@ from orderline.sources.workspace import temporary_folder
 
 @dataclass(frozen=True)
 class Intake:
-    """What came of some landed files: their stored records, and the rules that they were read by."""
+    """What came of some landed files: their stored records, and the rules they were read by."""
 
     parsed: DataFrame
     rules: ReadingRules

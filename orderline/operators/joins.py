@@ -17,7 +17,7 @@ _STREAM_SALTS = 16
 
 
 class HotKeys:
-    """The most common keys of some rows. They are looked for once, and only if a join needs them."""
+    """The most common keys of some rows, looked for once and only if a join needs them."""
 
     def __init__(self, rows: DataFrame, on: Sequence[str]):
         self._keys = rows.select(*on)

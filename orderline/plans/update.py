@@ -37,7 +37,7 @@ def update_published_star(
         lambda: report_unfit_amounts(staging, warehouse),
     )
     failed = [f"key of {check.table_name}" for check in keys.where("NOT key_holds").collect()]
-    failed += [f"orphans of {check.dimension}" for check in references.where("NOT passed").collect()]
+    failed += [f"orphans of {own.dimension}" for own in references.where("NOT passed").collect()]
     if failed:
         log.warning("Checks that failed in %s: %s", warehouse.path, ", ".join(sorted(failed)))
     return merged

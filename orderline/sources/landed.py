@@ -39,7 +39,7 @@ class ReadingRules:
     zero_fractions: bool = False
 
     def __post_init__(self):
-        taken = [name for name in self.extra_columns if name in RAW_COLUMNS or name in CLEAN_COLUMNS]
+        taken = [name for name in self.extra_columns if name in RAW_COLUMNS | CLEAN_COLUMNS]
         if taken:
             raise ValueError(f"Not extra columns: {', '.join(taken)}")
 
@@ -142,8 +142,9 @@ def quarantined_records(parsed: DataFrame) -> DataFrame:
         place = F.struct("file_id", PART).alias("place")
         before = F.sum("count").over(Window.partitionBy("file_id").orderBy(PART)) - F.col("count")
         offsets = records.groupBy("file_id", PART).count().select(place, before.alias("before"))
-        unsound, number = unsound.select("*", place).join(offsets, "place"), number + F.col("before")
-    return unsound.select("file_id", number.alias("record_number"), F.col("problem").alias("reason"))
+        unsound = unsound.select("*", place).join(offsets, "place")
+        number += F.col("before")
+    return unsound.select("file_id", number, "problem").toDF("file_id", "record_number", "reason")
 
 
 def rejected_files(parsed: DataFrame) -> DataFrame:
@@ -194,7 +195,10 @@ def _chunks(landed: DataFrame, columns: Sequence[str], size: int) -> DataFrame:
         return F.when(~_comes_twice(names, name), F.array_position(names, name).cast("int") - 1)
 
     faults = {"missing": _missing(names), "clashing": _clashing(names)}
-    reasons = [F.when(n != "", F.concat(F.lit(f"{fault} columns: "), n)) for fault, n in faults.items()]
+    reasons = [
+        F.when(listed != "", F.concat(F.lit(f"{fault} columns: "), listed))
+        for fault, listed in faults.items()
+    ]
     rejection = F.struct("file_name", F.concat_ws("; ", *reasons).alias("reason"))
     starts = F.sequence(F.lit(2), F.size(records), F.lit(size))
     chunks = F.transform(starts, lambda start: F.slice(records, start, size))

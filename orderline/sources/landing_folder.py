@@ -43,13 +43,14 @@ def open_landed(spark: SparkSession, path: str) -> DataFrame:
 def read_landing_folder(
     spark: SparkSession, path: str, lines_per_block: float = LINES_PER_BLOCK
 ) -> DataFrame:
-    """`file_id`, a hash of the path, `file_name`, `part` and `content` of each part of each file."""
+    """One row per `part` of each file. The `file_id` is a hash of the file's path."""
     lines = _numbered_lines(spark, path, lines_per_block)
     moved = materialize(_moved_blocks(lines), "export_blocks")
     placed = lookup(lines, moved, ["file_id", "block"], keys_like=moved)
 
     headers = _parts(placed.where("is_first")).select("file_id", storable_header().alias("header"))
-    parts = lookup(_parts(placed), materialize(headers, "export_headers"), ["file_id"], "left", lines)
+    headers = materialize(headers, "export_headers")
+    parts = lookup(_parts(placed), headers, ["file_id"], keys_like=lines)
     headed = F.concat(F.col("header").cast("binary"), F.lit(b"\n"), "content")
     parts = parts.withColumn("content", F.when(F.isnull(PART), F.col("content")).otherwise(headed))
     return parts.drop("header").unionByName(_empty_files(spark, path), allowMissingColumns=True)
@@ -71,7 +72,8 @@ def _numbered_lines(spark: SparkSession, path: str, lines_per_block: float) -> D
         F.col("value").cast("binary").alias("bytes"),
     )
     # Spark splits files by the cores that it has at the time. Every pass must see the same splits.
-    pinned = DataFrame(spark._jsparkSession.createDataFrame(text._jdf.rdd(), text._jdf.schema()), spark)
+    fixed_splits = spark._jsparkSession.createDataFrame(text._jdf.rdd(), text._jdf.schema())
+    pinned = DataFrame(fixed_splits, spark)
     block = F.struct("split", F.floor(F.col("number") / lines_per_block).alias("run"))
     return pinned.withColumn("number", F.monotonically_increasing_id()).withColumn("block", block)
 
@@ -92,7 +94,8 @@ def _moved_blocks(lines: DataFrame) -> DataFrame:
     file = Window.partitionBy("file_id")
     so_far, from_here_on = file.orderBy("block"), file.orderBy(F.desc("block"))
     before = so_far.rowsBetween(Window.unboundedPreceding, -1)
-    may_be_quoted = F.last("may_open", True).over(before) & F.last("may_close", True).over(from_here_on)
+    may_be_open = F.last("may_open", True).over(before)
+    may_be_quoted = may_be_open & F.last("may_close", True).over(from_here_on)
     starts_part = F.bool_or("has_text").over(before) & ~may_be_quoted.eqNullSafe(True)
     return (
         blocks.withColumn("start", F.when(starts_part, F.col("block")))
@@ -104,7 +107,8 @@ def _moved_blocks(lines: DataFrame) -> DataFrame:
 
 def _parts(placed: DataFrame) -> DataFrame:
     part = F.when(F.isnull("is_first"), F.col("block")).otherwise(F.col("from")).alias(PART)
-    lines = F.sort_array(F.collect_list(F.struct("number", csv_text.decoded("bytes").alias("line"))))
+    line = F.struct("number", csv_text.decoded("bytes").alias("line"))
+    lines = F.sort_array(F.collect_list(line))
     text = F.concat(F.array_join(lines["line"], "\n"), F.lit("\n"))
     content = F.encode(text, csv_text.EXPORT_ENCODING).alias("content")
     return placed.groupBy("file_id", "file_name", part).agg(content)

@@ -115,7 +115,9 @@ def note_extra_columns(spark: SparkSession, path: str, names: Sequence[str]) ->
         files.write_marker(spark, f"{path}/{_EXTRA_COLUMNS}", "\n".join(names))
 
 
-def with_extra_columns(spark: SparkSession, path: str, columns: Mapping[str, str]) -> dict[str, str]:
+def with_extra_columns(
+    spark: SparkSession, path: str, columns: Mapping[str, str]
+) -> dict[str, str]:
     """The declared `columns` of the files in a folder, and then any that were noted as extra."""
     noted = files.read_marker(spark, f"{path}/{_EXTRA_COLUMNS}") or ""
     return {**columns, **dict.fromkeys(noted.splitlines(), "string")}

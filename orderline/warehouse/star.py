@@ -52,7 +52,7 @@ class Star:
         return self.fact.select("customer_id").distinct()
 
     def describe(self, rows: DataFrame, *attributes: str, hot_keys: bool = True) -> DataFrame:
-        """Add dimension or calendar attributes, or `has_delivery`, to rows that hold the fact's keys.
+        """Add dimension or calendar attributes, or `has_delivery`, to rows with the fact's keys.
 
         No row is lost or repeated: a key without a dimension row gives nulls. Attributes that the
         rows already have are left as they are. Rows that were summed up per key have no `hot_keys`

@@ -208,7 +208,7 @@ def test_staging_gets_every_extra_column_that_can_be_told_apart(spark, folder):
     assert values(skipped, "column_name") == ["", "margin", "zone"]
 
 
-def test_an_update_is_served_by_name_reports_unfit_amounts_and_can_be_repeated(spark, folder, caplog):
+def test_a_repeated_update_is_served_by_name_and_reports_unfit_amounts(spark, folder, caplog):
     namespace = unique_name("dw")
     publish.publish_star(table(spark, STAGED, {"sales": 1e17}), folder, namespace)
     assert rows((folder / "validation")["unfit_amounts"]) == [(1, "sales", 1e17)]

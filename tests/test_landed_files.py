@@ -142,7 +142,8 @@ def test_a_folder_read_in_many_parts_gives_what_the_table_of_its_files_gives(
 
 
 def test_whole_numbers_may_have_a_zero_fraction_if_the_rules_say_so(spark):
-    files = landed_files(spark, export_csv(*[{"order_zipcode": n} for n in ("725.0", "725.5", ".0")]))
+    changes = [{"order_zipcode": code} for code in ("725.0", "725.5", ".0")]
+    files = landed_files(spark, export_csv(*changes))
     for zero_fractions, zip_codes in [(False, []), (True, [725])]:
         parsed = landed.parse_records(files, landed.ReadingRules(zero_fractions=zero_fractions))
         assert values(landed.accepted_records(parsed), "order_zipcode") == zip_codes

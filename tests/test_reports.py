@@ -281,7 +281,8 @@ def test_segments_share_out_customers_orders_and_sales(small_shop):
 
 def test_an_open_order_conflicts_with_any_of_its_delivery_data(spark):
     undelivered = {"order_status": "PENDING", "delivery_status": None, "ship_date": None}
-    lines = orders({}, LATE | {"order_status": "PENDING"}, undelivered, undelivered | {"actual_days": None})
+    untimed = undelivered | {"actual_days": None}
+    lines = orders({}, LATE | {"order_status": "PENDING"}, undelivered, untimed)
     assert rows(statuses.status_delivery_conflicts(star(spark, *lines, lines[1]))) == [
         ("PENDING", "On time", 2, 2, 1),
         ("PENDING", None, 1, 0, 1),

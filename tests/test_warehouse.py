@@ -167,7 +167,8 @@ def test_a_merge_that_stopped_while_rewriting_loses_nothing(spark, warehouse, mo
 
 def test_a_merge_writes_only_the_files_of_restated_lines_and_each_row_once(spark, warehouse):
     def stored_rows():
-        return sum(pq.read_metadata(p).num_rows for p in Path(warehouse.path).rglob("*part-*.parquet"))
+        stored = Path(warehouse.path).rglob("*part-*.parquet")
+        return sum(pq.read_metadata(path).num_rows for path in stored)
 
     earlier = set(warehouse[FACT].inputFiles())
     warehouse.append(FACT, table(spark, FACT, {"line_id": 8}, {"line_id": 9}).coalesce(1))

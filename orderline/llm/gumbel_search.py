@@ -8,7 +8,7 @@ backward scores give its probability exactly, so the search only opens sets that
 
 import heapq
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import count
 from random import Random
 from typing import NamedTuple
@@ -27,35 +27,19 @@ class Sample(NamedTuple):
 
 
 class _Path(NamedTuple):
-    """A whole path. `onward[i]` is the log-probability of its edges from the ith on."""
+    """A whole path. `costs[i]` is minus the log-probability of its first i edges."""
 
     edges: np.ndarray
-    onward: np.ndarray
+    costs: np.ndarray
 
 
-class _Paths(NamedTuple):
-    """The paths that begin with the first `depth` edges of a path that was `taken`, but that one.
+class _Branches(NamedTuple):
+    """The paths that leave `trunk` at a step in `range(first, end)`; by one `turn`, if set."""
 
-    If there is a `turn`, they are those that then leave it by this edge. Either way their beginning
-    has the probability `log_prob`, and leads to `node` of `chunk`.
-    """
-
-    taken: _Path | None
-    depth: int
-    turn: int | None
-    log_prob: float
-    chunk: int
-    node: int
-
-    def is_whole(self) -> bool:
-        """Whether no path with this beginning was taken."""
-        return self.taken is None or self.turn is not None
-
-    def log_mass(self) -> float:
-        if self.is_whole():
-            return self.log_prob
-        left = -math.expm1(self.taken.onward.item(self.depth))
-        return self.log_prob + math.log(left) if left > 0 else -math.inf
+    trunk: _Path
+    first: int
+    end: int
+    turn: int | None = None
 
 
 class GumbelSearch:
@@ -66,73 +50,74 @@ class GumbelSearch:
     ):
         self._lattice, self._draws, self._random = lattice, draws, Random(seed)
         self._first_chunk, self._end_chunk = lattice.text_chunks[text : text + 2].tolist()
+        # Disjoint sets that hold every path not yet found, best perturbed score first.
+        self._agenda: list[tuple[float, int, _Branches]] = []
+        self._arrivals = count()
+        self._found: list[_Path] = []
 
     def samples(self) -> list[Sample]:
         """As many distinct paths as there are draws, or all paths if fewer, in the order drawn."""
-        everything = _Paths(None, 0, None, 0.0, self._first_chunk, self._entry(self._first_chunk))
-        turn = count()
-        agenda = [(-self._gumbel(), next(turn), everything)]
-        found = []
-        while agenda and len(found) < len(self._draws):
-            cost, _, paths = heapq.heappop(agenda)
-            if paths.is_whole():
-                # The best child inherits its parent's score, so the search runs straight to a leaf.
-                found.append(self._descend(paths, *self._draws[len(found)]))
-                depth = paths.depth + (paths.turn is not None)
-                rest = paths._replace(taken=found[-1], depth=depth, turn=None)
-                parts = [(self._score_below(-cost, rest.log_mass()), rest)]
-            else:
-                parts = self._scored_children(paths, -cost)
-            for score, part in parts:
-                if score > -math.inf:
-                    heapq.heappush(agenda, (-score, next(turn), part))
-
-        threshold = -agenda[0][0] if agenda else -math.inf
+        self._descend([], self._gumbel())
+        while self._agenda and len(self._found) < len(self._draws):
+            cost, _, best = heapq.heappop(self._agenda)
+            if best.turn is None:
+                best = self._narrow(best, -cost)
+            self._descend([*best.trunk.edges[: best.first].tolist(), best.turn], -cost)
+
+        threshold = -self._agenda[0][0] if self._agenda else -math.inf
         return [
-            Sample(self._lattice.pieces[edges], onward[0], _log_exceeds(onward[0] - threshold))
-            for edges, onward in found
+            Sample(self._lattice.pieces[edges], 0 - costs[-1], _log_exceeds(-costs[-1] - threshold))
+            for edges, costs in self._found
         ]
 
-    def _scored_children(self, paths: _Paths, score: float) -> list[tuple[float, _Paths]]:
-        """Split a set by its next edge. One part, chosen by probability, holds its best path."""
-        children = list(self._children(paths))
-        masses = [child.log_mass() for child in children]
-        heir = max(range(len(children)), key=lambda index: masses[index] + self._gumbel())
-        scores = [self._score_below(score, mass) for mass in masses]
-        scores[heir] = score
-        return list(zip(scores, children, strict=True))
-
-    def _children(self, paths: _Paths) -> Iterator[_Paths]:
-        lattice, taken, depth = self._lattice, paths.taken, paths.depth
-        for edge in lattice.edges_of(paths.node):
-            chunk, node = paths.chunk, lattice.targets.item(edge)
-            if node == END:
-                chunk, node = chunk + 1, self._entry(chunk + 1)
-            beginning = (depth + 1, None) if edge == taken.edges.item(depth) else (depth, edge)
-            log_prob = paths.log_prob + lattice.log_probs.item(edge)
-            yield _Paths(taken, *beginning, log_prob, chunk, node)
-
-    def _descend(self, paths: _Paths, drawn: np.ndarray, starts: np.ndarray) -> _Path:
-        """A random path of a set: walk to the end of the chunk, then follow a fresh draw."""
-        lattice, node = self._lattice, paths.node
-        walked = [*paths.taken.edges[: paths.depth].tolist(), paths.turn] if paths.taken else []
-        while node != END:
-            edges = lattice.edges_of(node)
-            walked.append(max(edges, key=lambda e: lattice.log_probs.item(e) + self._gumbel()))
-            node = lattice.targets.item(walked[-1])
-        later = drawn[starts[min(paths.chunk + 1, self._end_chunk)] : starts[self._end_chunk]]
-        edges = np.concatenate([np.array(walked, np.int64), later])
-        backward = np.zeros(len(edges) + 1)
-        lattice.log_probs[edges][::-1].cumsum(out=backward[1:])
-        return _Path(edges, backward[::-1])
+    def _narrow(self, branches: _Branches, score: float) -> _Branches:
+        """Draw the turn that a set's best path takes. The rest of the set goes on the agenda."""
+        (edges, costs), first, end, _ = branches
+        lattice, low, high = self._lattice, costs.item(first), costs.item(end)
+        lot = low - math.log1p(self._random.random() * math.expm1(low - high))
+        step = int(costs.searchsorted(min(lot, math.nextafter(high, 0)), "right")) - 1
+        turns = lattice.rivals_of(edges.item(step))
+        turns.remove(best := self._choose(turns))
+
+        self._offer(_Branches(branches.trunk, first, step), score)
+        self._offer(_Branches(branches.trunk, step + 1, end), score)
+        for turn in turns:
+            self._offer(_Branches(branches.trunk, step, step + 1, turn), score)
+        return _Branches(branches.trunk, step, step + 1, best)
+
+    def _descend(self, walked: list[int], score: float) -> None:
+        """Follow the best path with a beginning. It inherits the score, so nothing can overtake it.
+
+        The path is walked to the end of its chunk, and from there on taken from a fresh draw.
+        """
+        lattice, fixed, (drawn, starts) = self._lattice, len(walked), self._draws[len(self._found)]
+        while walked and (node := lattice.targets.item(walked[-1])) != END:
+            walked.append(self._choose(lattice.edges_of(node)))
+        chunk = self._first_chunk + sum(lattice.targets.item(edge) == END for edge in walked)
+        later = drawn[starts[chunk] : starts[self._end_chunk]]
 
-    def _score_below(self, ceiling: float, log_mass: float) -> float:
-        """The highest perturbed score of a set, given that it is below `ceiling`."""
+        edges = np.concatenate([np.array(walked, np.int64), later])
+        costs = np.zeros(len(edges) + 1)
+        np.negative(lattice.log_probs[edges]).cumsum(out=costs[1:])
+        self._found.append(_Path(edges, costs))
+        self._offer(_Branches(self._found[-1], fixed, len(edges)), score)
+
+    def _offer(self, branches: _Branches, ceiling: float) -> None:
+        """Put a set on the agenda with its best perturbed score, known to be below `ceiling`."""
+        (_, costs), first, end, turn = branches
+        low, high = costs.item(first), costs.item(end)
+        if turn is not None:
+            log_mass = self._lattice.log_probs.item(turn) - low
+        elif low < high:
+            log_mass = math.log(-math.expm1(low - high)) - low
+        else:
+            return
         free = log_mass + self._gumbel()
-        return min(free, ceiling) - math.log1p(math.exp(-abs(free - ceiling)))
+        score = min(free, ceiling) - math.log1p(math.exp(-abs(free - ceiling)))
+        heapq.heappush(self._agenda, (-score, next(self._arrivals), branches))
 
-    def _entry(self, chunk: int) -> int:
-        return self._lattice.entries.item(chunk) if chunk < self._end_chunk else END
+    def _choose(self, edges: Sequence[int]) -> int:
+        return max(edges, key=lambda edge: self._lattice.log_probs.item(edge) + self._gumbel())
 
     def _gumbel(self) -> float:
         return -math.log(self._random.expovariate(1) or math.ulp(0))

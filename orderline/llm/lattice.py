@@ -18,7 +18,7 @@ from orderline.llm.pieces import Vocabulary
 END = -1
 
 # An edge that has a rival is never quite certain, however its probability rounds.
-_ALMOST_CERTAIN = -1e-300
+_ALMOST_CERTAIN = -1e-12
 # The multiplier and increment of Knuth's 64-bit linear congruential generator.
 _MULTIPLIER, _INCREMENT = np.uint64(6364136223846793005), np.uint64(1442695040888963407)
 
@@ -63,6 +63,11 @@ class Lattice:
         """The edges that leave a node."""
         return range(self.first_edges.item(node), self.first_edges.item(node + 1))
 
+    def rivals_of(self, edge: int) -> list[int]:
+        """The other edges that leave the same node."""
+        node = int(self.first_edges.searchsorted(edge, "right")) - 1
+        return [rival for rival in self.edges_of(node) if rival != edge]
+
     def draw_paths(self, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """One random path through every text: its edges, and where those of each chunk begin.
 

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from orderline.llm.batches import text_bytes
+from orderline.llm.batches import cut_bytes, text_bytes
 
 _SPACE_MARK = "▁"
 _BYTE_PENALTY = 10.0
@@ -46,10 +46,14 @@ class Vocabulary:
         self._joins[[a << 8 | b for s in self._text_pieces.values() for a, b in pairwise(s)]] = True
         self._trie: tuple[np.ndarray, np.ndarray] | None = None
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text that ids spell. Control ids spell nothing, and broken UTF-8 gives U+FFFD."""
-        spelt, _ = text_bytes(self.spellings.take(ids))
-        return spelt.tobytes().removeprefix(b" ").decode(errors="replace")
+    def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
+        """The text that the ids between each two offsets spell.
+
+        Control ids spell nothing, and broken UTF-8 gives U+FFFD.
+        """
+        spelt, starts = text_bytes(self.spellings.take(ids))
+        texts = cut_bytes(spelt, starts[offsets]).to_pylist()
+        return [text.removeprefix(b" ").decode(errors="replace") for text in texts]
 
     def can_join(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
         """Whether any piece has each of these pairs of bytes side by side."""

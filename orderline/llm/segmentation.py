@@ -11,6 +11,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from orderline.llm.gumbel_search import GumbelSearch, Sample
 from orderline.llm.lattice import Lattice
 from orderline.llm.pieces import Vocabulary
 
+_SLICE_BYTES = 4 << 20
 _SAMPLE_SCHEMA = """
     doc_id bigint, sample int, ids array<int>, log_prob double, log_inclusion double,
     round_trip boolean
@@ -42,7 +44,7 @@ def sample_segmentations(
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts, keys, seeds in text_slices(batch.columns):
+            for texts, keys, seeds in text_slices(batch.columns, _SLICE_BYTES):
                 by_text = sample_texts(texts, seeds.to_numpy(), vocabulary, samples, alpha)
                 yield _sample_rows(keys, texts, by_text, vocabulary)
 
@@ -58,7 +60,7 @@ def decode_ids(ids: Column | str, model_file: str) -> Column:
     def spell(own: np.ndarray | None) -> str | None:
         if own is None or not np.all((own >= 0) & (own < len(vocabulary.spellings))):
             return None
-        return vocabulary.decode(own.astype(np.int64))
+        return vocabulary.decode(own.astype(np.int64), offsets_of([len(own)]))[0]
 
     @F.arrow_udf("string")
     def decoded(batch: pa.Array) -> pa.Array:
@@ -84,16 +86,15 @@ def _sample_rows(
 ) -> pa.RecordBatch:
     rows = np.repeat(np.arange(len(texts)), [len(own) for own in by_text])
     ids, log_probs, log_inclusions = zip(*chain.from_iterable(by_text), strict=True)
-    originals = texts.to_pylist()
+    ids, offsets = np.concatenate(ids), offsets_of([len(own) for own in ids])
+    decoded = pa.array(vocabulary.decode(ids, offsets), texts.type)
     return pa.record_batch(
         {
             "doc_id": keys.take(rows),
             "sample": places_in_runs(rows).astype(np.int32),
-            "ids": lists(offsets_of([len(own) for own in ids]), np.concatenate(ids)),
+            "ids": lists(offsets, ids),
             "log_prob": np.array(log_probs),
             "log_inclusion": np.array(log_inclusions),
-            "round_trip": [
-                vocabulary.decode(own) == originals[row] for own, row in zip(ids, rows, strict=True)
-            ],
+            "round_trip": pc.equal(decoded, texts.take(rows)),
         }
     )

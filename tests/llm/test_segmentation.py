@@ -83,7 +83,7 @@ def test_inclusion_scores_make_estimates_unbiased(vocabulary, processor):
 @given(st.lists(st.text(max_size=30), min_size=1, max_size=8))
 def test_any_text_is_decoded_exactly_also_by_the_library(vocabulary, processor, texts):
     for text, drawn in zip(texts, sample(vocabulary, texts, 3), strict=True):
-        assert {vocabulary.decode(s.ids) for s in drawn} == {text}
+        assert {vocabulary.decode(s.ids, [0, len(s.ids)])[0] for s in drawn} == {text}
         assert {processor.decode(s.ids.tolist()) for s in drawn} == {text}
 
 

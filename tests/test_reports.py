@@ -239,8 +239,8 @@ def small_shop(spark):
     return star(
         spark,
         LATE,
-        {"profit": -30, "product_id": 2, "order_status": "PENDING"},
-        {"order_id": 2, "customer_id": 2, "net_sales": 30, "profit": -6},
+        {"profit": -30, "is_loss": 1, "product_id": 2, "order_status": "PENDING"},
+        {"order_id": 2, "customer_id": 2, "net_sales": 30, "profit": -6, "is_loss": 1},
         LATE | {"order_id": 3, "is_cancelled": 1, "profit": 57},
         dim_customer=[{}, {"segment": "Reseller"}],
         dim_product=[{}, {"product": "Torch"}],

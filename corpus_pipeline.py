@@ -28,8 +28,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that resemble no language of the folder's documents, or have no letter at all."""
+    """Drop texts that resemble no language of the folder's documents, or have no letter at all.
+
+    If none of those documents names its language, there is nothing to judge by and all stay.
+    """
     profiles = learn_profiles(TableFolder(spark, sf_dir)["documents"])
+    if not profiles:
+        return docs
     is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= MIN_LANGUAGE_SCORE)
     return identify_language(_wrapped(docs), profiles).where(is_known).select("document.*")
 

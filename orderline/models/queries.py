@@ -13,8 +13,10 @@ from orderline.models import (
     repeat_business,
 )
 from orderline.models.order_model import Target
+from orderline.schema import HISTORY
+from orderline.sources.tables import TableFolder
 from orderline.sources.workspace import scratch_folder
-from orderline.warehouse.star import open_star
+from orderline.warehouse.star import Star, open_star
 
 log = logging.getLogger(__name__)
 
@@ -63,5 +65,12 @@ def delay_effect_on_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeat_business.delay_effect_on_retention(open_star(spark, data_dir))
 
 
+def delay_effect_in_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repeat purchases lost to delays in the purchase history, by like market and mode."""
+    tables = TableFolder(spark, data_dir)
+    history = Star(tables, tables[HISTORY])
+    return repeat_business.delay_effect_on_retention(history, matched_on=("market", "shipping_id"))
+
+
 def _backtest(spark: SparkSession, data_dir: str, target: Target) -> DataFrame:
     return predictions.backtest(open_star(spark, data_dir), target, scratch_folder(spark, "model"))

@@ -167,6 +167,7 @@ LANDED = "landed_files"
 RAW = "raw_order_lines"
 STAGED = "staged_lines"
 FACT = "fact_order_lines"
+HISTORY = "purchase_history"
 
 # Tables whose layout this library owns. They are read with these types instead of inferred ones.
 TABLE_COLUMNS = {
@@ -178,6 +179,8 @@ TABLE_COLUMNS = {
     },
     STAGED: CLEAN_COLUMNS,
     FACT: FACT_COLUMNS,
+    # An extract with only some of the fact's columns. The others read as null.
+    HISTORY: FACT_COLUMNS,
     "dim_customer": {
         "customer_id": "bigint",
         "segment": "string",

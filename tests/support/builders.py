@@ -13,6 +13,7 @@ import pyarrow as pa
 from orderline.schema import (
     CLEAN_COLUMNS,
     FACT,
+    HISTORY,
     LANDED,
     MONEY,
     RAW,
@@ -125,6 +126,7 @@ PLAIN_ROWS = {
     RAW: RAW_LINE,
     STAGED: STAGED_LINE,
     FACT: FACT_LINE,
+    HISTORY: FACT_LINE,
     LANDED: {"file_name": "export.csv", "landed_at": datetime(2016, 2, 1), "content": b""},
     "dim_customer": dict(segment="Household", city="Ashford", state="Kent", country="Homeland"),
     "dim_product": dict(product="Lantern", category="Lamps", department="Garden", price=50.0),

@@ -256,3 +256,8 @@ def test_every_busy_value_among_thousands_gets_its_planted_effect(spark, is_flag
     errors = [abs(guess - outcome) for guess, outcome in rows(scored, "guess", "outcome")]
     assert len(errors) == 100
     assert max(errors) < 0.1
+
+
+def test_the_history_shows_that_delays_cost_repeat_purchases(spark, large_sample_dir):
+    effect = only(QUERIES["delay_effect_in_history"](spark, large_sample_dir).where("is_total"))
+    assert effect.upper_limit < 0 < effect.lost_repurchases

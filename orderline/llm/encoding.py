@@ -1,5 +1,7 @@
 """Token ids from a `tokenizers` vocabulary, without encoding the same word again and again."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,9 +11,11 @@ from orderline.llm.batches import WHITE_SPACE, Words, cut_bytes, split_words, te
 
 TOKEN_ID = np.dtype("<u4")
 
+_ID_BYTES = TOKEN_ID.itemsize
 _MAX_KNOWN_WORDS = 1_000_000
 _WORDS_PER_CALL = 128
 _DIVIDER = "`"
+_SMALL_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 _CLOSING_SIGNS = "[.,;:!?%&*$#]"
 _PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+{_CLOSING_SIGNS}*$"
 _PROBE = " It's 12 ,\n\tagain.  ÉTÉ!? Straße;:%&*$# \r\n"
@@ -21,8 +25,7 @@ class Encoder:
     """Gives the ids that the tokenizer gives for a whole text, without special tokens added.
 
     For a tokenizer that drops white space and case, a text's ids are those of its words. Each
-    distinct word is then encoded once, in one call with many others. Any other tokenizer is given
-    the texts as they are.
+    distinct word is then encoded once. Any other tokenizer is given the texts as they are.
     """
 
     def __init__(self, definition: str):
@@ -49,13 +52,30 @@ class Encoder:
         """The ids of distinct words. Those not met before are encoded and remembered."""
         known = len(self._words) if len(self._words) <= _MAX_KNOWN_WORDS else 0
         numbered = pa.concat_arrays([self._words[:known], words]).dictionary_encode()
-        new = numbered.dictionary[known:].to_numpy(zero_copy_only=False).tolist()
-        calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
-        added = [ids for call in calls for ids in self._ids_of_each(call)]
+        added = self._ids_of_new(numbered.dictionary[known:])
         self._words = numbered.dictionary
-        self._word_ids = pa.concat_arrays([self._word_ids[:known], pa.array(added, "large_binary")])
+        self._word_ids = pa.concat_arrays([self._word_ids[:known], added])
         return self._word_ids.take(numbered.indices[known:])
 
+    def _ids_of_new(self, words: pa.Array) -> pa.Array:
+        is_bare = pc.match_substring_regex(words, f"^[{_SMALL_LETTERS}]+$")
+        bare = self._ids_of_bare(words.filter(is_bare).to_numpy(zero_copy_only=False))
+        rest = words.filter(pc.invert(is_bare)).to_pylist()
+        calls = (rest[at : at + _WORDS_PER_CALL] for at in range(0, len(rest), _WORDS_PER_CALL))
+        others = (ids for call in calls for ids in self._ids_of_each(call))
+        in_order = [next(bare if own else others) for own in is_bare.to_numpy(False).tolist()]
+        return pa.array(in_order, pa.large_binary())
+
+    def _ids_of_bare(self, words: Iterable[str]) -> Iterator[bytes]:
+        """Runs of small letters need no normalising or splitting, and go straight to the model."""
+        split, tokenize = self._tokenizer.pre_tokenizer, self._tokenizer.model.tokenize
+        spellings = [chr(code) for code in range(256)]
+        for letter in _SMALL_LETTERS if split else ():
+            spellings[ord(letter)] = "".join(part for part, _ in split.pre_tokenize_str(letter))
+        for word in words:
+            tokens = tokenize(word if word.isascii() else word.translate(spellings))
+            yield b"".join([token.id.to_bytes(_ID_BYTES, "little") for token in tokens])
+
     def _ids_of_each(self, words: list[str]) -> list[bytes]:
         """Encode words with a divider between them, or singly if that cannot be told from them."""
         joined = self._ids(f" {_DIVIDER} ".join(words))

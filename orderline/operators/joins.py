@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import cached_property
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ MIN_BROADCAST_BYTES = 1 << 20
 
 _HOT_KEY_SHARE = 0.005
 _HOT_KEY_SAMPLE = 0.02
+_SALTS_PER_TASK_LOAD = 4
 _STREAM_SALTS = 16
 
 
@@ -24,17 +26,33 @@ class HotKeys:
 
     @cached_property
     def salts(self) -> Column:
-        """The number of tasks over which the rows of a key may be spread."""
+        """The number of tasks over which the rows of a key may be spread.
+
+        It follows the key's share of the rows, so all keys together need only a few per task.
+        """
         if self._keys.isStreaming:
             # A stream cannot be looked at ahead of time, so every key is spread a little.
             return F.lit(_STREAM_SALTS)
 
         key_hash = F.xxhash64(*[F.col(name).cast(kind) for name, kind in self._keys.dtypes])
         sample = self._keys.select(key_hash.alias("key")).sample(_HOT_KEY_SAMPLE, seed=0)
-        # The sketch holds 1 / _HOT_KEY_SHARE keys at most.
-        hot_keys = sample.freqItems(["key"], _HOT_KEY_SHARE).first()[0]
         tasks = int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return F.when(key_hash.isin(hot_keys), tasks).otherwise(1)
+        spread = {
+            key: min(ceil(_SALTS_PER_TASK_LOAD * share * tasks), tasks)
+            for key, share in _hot_shares(sample).items()
+        }
+        by_key = F.map_from_arrays(
+            F.lit(list(spread)).cast("array<bigint>"),
+            F.lit(list(spread.values())).cast("array<int>"),
+        )
+        return F.coalesce(F.try_element_at(by_key, key_hash), F.lit(1))
+
+
+def _hot_shares(sample: DataFrame) -> dict[int, float]:
+    """Each `key` that holds `_HOT_KEY_SHARE` of the rows or more, with its share, from one pass."""
+    common = F.call_function("approx_top_k", F.col("key"), F.lit(ceil(1 / _HOT_KEY_SHARE)))
+    total, counts = sample.agg(F.count("*"), common).first()
+    return {key: count / total for key, count in counts if count >= _HOT_KEY_SHARE * total}
 
 
 def fits_broadcast(table: DataFrame) -> bool:

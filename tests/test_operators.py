@@ -13,7 +13,7 @@ from orderline.errors import MissingColumnsError, NotConvergedError
 from orderline.operators import frames, ranking
 from orderline.operators.components import connected_components
 from orderline.operators.cube import summarize_cube
-from orderline.operators.joins import lookup
+from orderline.operators.joins import HotKeys, lookup
 from orderline.operators.measures import filter_eligible
 from orderline.operators.quantiles import exact_quantiles
 from orderline.operators.repeats import repeated_keys
@@ -193,3 +193,18 @@ def test_components_that_are_still_merging_are_an_error(spark):
     chain = spark.range(64).select(F.col("id").alias("node"), (F.col("id") + 1).alias("peer"))
     with pytest.raises(NotConvergedError):
         connected_components(chain, max_passes=1)
+
+
+def test_only_hot_keys_are_salted_and_each_by_its_share(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "1000"})
+    lot = F.col("id") % 60
+    key = F.when(lot < 20, -1).when(lot < 23, -2).otherwise(F.col("id"))
+    lines = spark.range(600_000).select(key.alias("key"))
+    salted = lines.select("key", HotKeys(lines, ["key"]).salts.alias("salts")).where("salts > 1")
+    salts = dict(salted.coalesce(1).distinct().collect())
+    assert salts == {-1: 1000, -2: pytest.approx(200, rel=0.2)}
+
+
+def test_without_rows_no_key_is_salted(spark):
+    salts = HotKeys(spark.range(0), ["id"]).salts
+    assert rows(spark.range(2).select(salts)) == [(1,), (1,)]

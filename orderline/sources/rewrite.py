@@ -14,12 +14,16 @@ from pyspark.sql import functions as F
 
 from orderline.errors import OrderlineError
 from orderline.schema import FACT, TABLE_COLUMNS
+from orderline.session import smaller_splits
 from orderline.sources import files
 from orderline.sources.tables import MONTH, TableFolder, with_month
 from orderline.sources.workspace import unique_name
 
 KEPT = "kept"
 
+# A writing task sorts its lines by month, and they then take over ten times their stored size.
+_SORTED_SPLIT_BYTES = 16 << 20
+
 
 def rewrite(folder: TableFolder, name: str, rows: DataFrame) -> DataFrame:
     """Replace a table, and return `rows` as stored beside it until the next rewrite.
@@ -42,7 +46,8 @@ def exchange_fact_files(folder: TableFolder, old: Collection[str], lines: DataFr
     if not folder[FACT].where(~F.col("_metadata.file_path").contains(f"/{MONTH}=")).isEmpty():
         raise OrderlineError(f"{table} is not stored by order month")
     pending = f"{folder.path}/pending/{run}"
-    with_month(lines).write.parquet(pending, partitionBy=["change", MONTH])
+    with smaller_splits(spark, _SORTED_SPLIT_BYTES):
+        with_month(lines).write.parquet(pending, partitionBy=["change", MONTH])
 
     moves = []
     for path in files.matches(spark, f"{pending}/*/*/part-*"):

@@ -6,9 +6,10 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from orderline.schema import FACT, STAGED
-from orderline.sources import files
+from orderline.sources import files, rewrite
 from orderline.warehouse import dimensions, fact, history, incremental, restatements, spellings
 from tests.support.builders import star, table
 from tests.support.compare import only, rows, values
@@ -184,6 +185,24 @@ def test_a_merge_writes_only_the_files_of_restated_lines_and_each_row_once(spark
     assert stored_rows() - before == 3
 
 
+def test_a_merge_rewrites_a_large_file_a_bounded_part_at_a_time(
+    spark, folder, configure, monkeypatch
+):
+    configure({"parquet.block.size": 20_000, "spark.sql.files.minPartitionNum": 1})
+    monkeypatch.setattr(rewrite, "_SORTED_SPLIT_BYTES", 20_000, raising=False)
+    ids = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(39_999)))
+    (_,) = folder.write(FACT, table(spark, FACT, {}).withColumn("line_id", ids)).inputFiles()
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+
+    merged = incremental.upsert_fact(folder, table(spark, FACT, {"line_id": 9}))
+
+    assert values(merged, "line_id") == list(range(40_000))
+    assert values(merged.where("change != 'kept'"), "line_id") == [9]
+    written = Path(folder.location(FACT)).rglob("*part-*.parquet")
+    assert max(pq.read_metadata(path).num_rows for path in written) < 10_000
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split
+
+
 def test_a_restatement_lists_each_value_that_differs(spark):
     restated = {"order_item_id": 1, "order_status": None, "order_profit_per_order": -0.5}
     staging = table(spark, STAGED, restated, {}, restated, {"order_item_id": 7, "type": "WIRE"})

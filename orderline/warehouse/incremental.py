@@ -21,6 +21,8 @@ from orderline.warehouse import dimensions
 from orderline.warehouse.fact import NATURAL_KEYS, build_fact, null_lookup_columns
 from orderline.warehouse.history import latest_descriptions
 
+_ROWS_PER_TASK = 1_000_000
+
 
 def update_star(warehouse: TableFolder, staging: DataFrame) -> DataFrame:
     """Merge staged lines into all dimensions and then the fact. Returns the merged fact."""
@@ -106,17 +108,24 @@ def upsert_fact(warehouse: TableFolder, lines: DataFrame) -> DataFrame:
     """
     fact, file = recovered(warehouse, FACT), F.col("_metadata.file_path")
     hot_ids = HotKeys(fact, ["line_id"])
-    placed = fact.select("line_id", file.alias("file"))
-    superseded = lookup(placed, lines.select("line_id"), ["line_id"], "left_semi", hot_ids)
+    # Every stored id may be shuffled and sorted, so a hash stands for the long path of its file.
+    # A file that shares its hash with a touched one is merely rewritten as it was.
+    placed, ids = fact.select("line_id", F.xxhash64(file).alias("file")), lines.select("line_id")
+    superseded = lookup(placed, ids, ["line_id"], "left_semi", hot_ids, _ROWS_PER_TASK)
     superseded = superseded.groupBy("line_id").agg(F.collect_set("file").alias("files"))
     superseded = materialize(superseded, "superseded_lines")
-    touched = [path for (path,) in superseded.select(F.explode("files")).distinct().collect()]
+    hashes = [own for (own,) in superseded.select(F.explode("files")).distinct().collect()]
+    affected = fact.where(F.xxhash64(file).isin(hashes))
+    touched = [path for (path,) in affected.select(file).distinct().collect()]
 
-    replaced = superseded.select("line_id", F.lit("replaced").alias("change"))
-    kept = lookup(fact.where(file.isin(touched)), replaced, ["line_id"], "left_anti", hot_ids)
+    replaced = superseded.select("line_id")
+    rewritten = fact.where(file.isin(touched))
+    kept = lookup(rewritten, replaced, ["line_id"], "left_anti", hot_ids, _ROWS_PER_TASK)
     if not fits_broadcast(replaced):
         kept = gathered_by_month(kept)
-    incoming = lookup(lines, replaced, ["line_id"], "left", hot_ids).fillna("inserted", "change")
+    changes = replaced.withColumn("change", F.lit("replaced"))
+    incoming = lookup(lines, changes, ["line_id"], "left", hot_ids, _ROWS_PER_TASK)
+    incoming = incoming.fillna("inserted", "change")
     written = kept.withColumn("change", F.lit(KEPT)).unionByName(gathered_by_month(incoming))
     return exchange_fact_files(warehouse, [unquote(path) for path in touched], written)
 

@@ -1,6 +1,7 @@
 """Jobs of several steps: what they store, and what happens when they stop or run twice."""
 
 import math
+import re
 from datetime import datetime
 
 import pytest
@@ -18,9 +19,11 @@ from orderline.sources.csv_files import write_clean_csv
 from orderline.sources.landed import ReadingRules
 from orderline.sources.tables import TableFolder
 from orderline.sources.workspace import unique_name
+from orderline.warehouse import incremental
 from orderline.warehouse.star import open_star
 from tests.support.builders import export_csv, landed_files, star, table
 from tests.support.compare import assert_same_result, duck, only, rows, values
+from tests.support.executions import executed_plans
 from tests.support.privacy import assert_no_personal_data
 
 # The bad quantity, time and header are made up for the tests.
@@ -221,3 +224,19 @@ def test_a_repeated_update_is_served_by_name_and_reports_unfit_amounts(spark, fo
         assert values(spark.table(f"{namespace}.dim_customer"), "customer_id") == [1, 8]
     assert rows((folder / "validation")["unfit_amounts"]) == [(2, "order_item_total", -math.inf)]
     assert "1 amounts do not fit" in caplog.text
+
+
+def test_a_large_update_joins_a_bounded_number_of_lines_per_task(
+    spark, folder, as_at_scale, monkeypatch
+):
+    tasks = spark.sparkContext.defaultParallelism + 9
+    monkeypatch.setattr(incremental, "_ROWS_PER_TASK", 10, raising=False)
+    stored = range(10 * tasks - 2)
+    folder.write(FACT, table(spark, FACT, *[{"line_id": n} for n in stored]))
+    with executed_plans(spark) as plans:
+        lines = table(spark, FACT, {"line_id": -1}, {"line_id": 0})
+        merged = incremental.upsert_fact(folder, lines)
+
+    kept = [(n, "kept") for n in stored[1:]]
+    assert rows(merged, "line_id", "change") == [(-1, "inserted"), (0, "replaced"), *kept]
+    assert re.search(rf"hashpartitioning\(line_id#\w+, _salt#\w+, {tasks}\)", "".join(plans))

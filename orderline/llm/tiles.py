@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderline.llm.batches import release_freed_memory
 from orderline.operators.joins import lookup
 from orderline.sources.tables import TableFolder
 
@@ -89,6 +90,7 @@ def map_tiles(
     def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.concat_batches([compare(_tile(blocks.values)) for blocks in batch["blocks"]])
+        release_freed_memory()
 
     return tiles.mapInArrow(compare_tiles, schema)
 

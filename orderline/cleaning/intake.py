@@ -35,10 +35,13 @@ class Intake:
         extras = [squeeze_whitespace(F.col(EXTRAS)[n]).alias(name) for n, name in enumerate(names)]
         return clean.select(*CLEAN_COLUMNS, *extras)
 
-    def findings(self) -> dict[str, DataFrame]:
-        """The tables `rejected_files`, `quarantined_records` and `unreadable_times`."""
-        times = unreadable_times(self.raw_lines())
-        return {**export.set_aside(self.parsed), "unreadable_times": times}
+    def findings(self, tally: DataFrame | None = None) -> dict[str, DataFrame]:
+        """The tables `rejected_files`, `quarantined_records` and `unreadable_times`.
+
+        `tally` may hold what `tally_records` gives for the records, if that is known already.
+        """
+        set_aside = export.set_aside(self.parsed if tally is None else tally)
+        return {**set_aside, "unreadable_times": unreadable_times(self.raw_lines())}
 
 
 @contextmanager

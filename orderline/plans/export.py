@@ -1,41 +1,65 @@
 """The jobs on a landed export: profile it, and clean it into CSV."""
 
 import logging
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from orderline.cleaning.findings import cleaning_summary
 from orderline.cleaning.intake import Intake, take_in
 from orderline.errors import OrderlineError
 from orderline.functions.numbers import total
-from orderline.operators.frames import columns_of_type, labelled, per_column, side_by_side
+from orderline.operators.frames import (
+    as_subquery,
+    columns_of_type,
+    labelled,
+    per_column,
+    side_by_side,
+)
 from orderline.profiling import columns, lines, redundancy, values
 from orderline.schema import RAW_COLUMNS, TWIN_OF_KEPT_COLUMN
 from orderline.session import map_concurrently, run_concurrently
 from orderline.sources.csv_files import CLEAN_CSV, read_clean_csv, write_clean_csv
-from orderline.sources.landed import PLAIN_RULES, ReadingRules, unexpected_columns
+from orderline.sources.landed import PLAIN_RULES, ReadingRules, tally_records, unexpected_columns
 from orderline.sources.tables import TableFolder, Tables
+from orderline.sources.workspace import materialize, materialize_together
 from orderline.validation.totals import verify_load
 
 log = logging.getLogger(__name__)
 
+Summary = Callable[[DataFrame], DataFrame]
+
 MAX_EXTRA_COLUMNS = 2000
 
 # The tables of a profile, and how each is made from the raw lines.
 PROFILES = {
     "numeric_summary": lambda raw: columns.describe_numeric(raw, lines.SUMMARY_PLACES),
-    "status_crosstab": lambda raw: values.crosstab(raw, "order_status", "delivery_status"),
-    "delivery_statuses": lambda raw: values.value_counts(raw, "delivery_status"),
+    "status_crosstab": partial(values.crosstab, down="order_status", across="delivery_status"),
+    "delivery_statuses": partial(values.value_counts, column="delivery_status"),
     "distinct_counts": lambda raw: columns.distinct_counts(raw, raw.columns),
     "columns": columns.profile_columns,
     "grain": lambda raw: values.check_grain(raw, "order_item_id"),
     "twin_columns": lambda raw: redundancy.compare_twins(raw, TWIN_OF_KEPT_COLUMN),
     "late_rule_agreement": lines.late_rule_agreement,
-    "line_shares": lines.line_shares,
-    "period": lines.timestamp_period_check,
+    "line_shares": lambda raw: as_subquery(lines.line_shares(raw)),
+    "period": lambda raw: as_subquery(lines.timestamp_period_check(raw)),
 }
 
+# Each set of totals takes one scan, as subqueries of one query. They are kept apart because a
+# single aggregate for both is so wide that it costs more than the second scan.
+_COLUMN_TOTALS = ("columns",)
+_LINE_TOTALS = ("twin_columns", "numeric_summary", "line_shares", "period")
+# These need only the number of lines for each combination of a few columns.
+_STATUS_PROFILES = ("status_crosstab", "delivery_statuses", "late_rule_agreement")
+_STATUS_COLUMNS = (
+    "order_status",
+    "delivery_status",
+    "days_for_shipping_real",
+    "days_for_shipment_scheduled",
+)
+
 
 def profile_export(
     landed: DataFrame, output: TableFolder, rules: ReadingRules = PLAIN_RULES
@@ -45,7 +69,7 @@ def profile_export(
     Personal columns are counted, but none of their values is in the profile.
     """
     with take_in(landed, rules, all_columns=True) as intake:
-        return _store_profile(intake, output)
+        return _store_profile(intake, output)["summary"]
 
 
 def clean_export(
@@ -57,7 +81,7 @@ def clean_export(
     of them holds personal data. A second run replaces them all.
     """
     with take_in(landed, rules) as intake:
-        return _store_clean_lines(intake, output)
+        return _store_clean_lines(intake, output)[CLEAN_CSV]
 
 
 def ingest_export(
@@ -70,15 +94,15 @@ def ingest_export(
     """
     profile = output / "profile"
     with take_in(landed, rules, all_columns=True) as intake:
-        _, clean = run_concurrently(
+        raw, clean = run_concurrently(
             output.spark,
-            lambda: _store_profile(intake, profile),
-            lambda: _store_clean_lines(intake, output),
+            lambda: _store_profile(intake, profile, sizes=_column_sizes),
+            lambda: _store_clean_lines(intake, output, sizes=_column_sizes),
         )
-        raw = intake.raw_lines().select(*RAW_COLUMNS)
+        clean_counts = columns.distinct_counts(clean[CLEAN_CSV], clean[CLEAN_CSV].columns)
         stages = {
-            "raw": _column_figures(raw, profile["distinct_counts"]),
-            "clean": _column_figures(clean, columns.distinct_counts(clean, clean.columns)),
+            "raw": _column_figures(raw["sizes"], raw["distinct_counts"]),
+            "clean": _column_figures(clean["sizes"], clean_counts),
         }
         return output.write("column_figures", labelled("stage", stages))
 
@@ -93,43 +117,79 @@ def find_extra_columns(landed: DataFrame, output: TableFolder) -> list[str]:
     return names
 
 
-def _store_profile(intake: Intake, output: TableFolder) -> DataFrame:
-    raw = intake.raw_lines().select(*RAW_COLUMNS)
-    stored = map_concurrently(output.spark, lambda n: output.write(n, PROFILES[n](raw)), PROFILES)
-    return output.write("summary", _profile_summary(stored))
+def _store_profile(intake: Intake, output: TableFolder, **further: Summary) -> Tables:
+    """Returns the stored tables, and any `further` totals, which share the scan for `columns`."""
+    spark, raw = output.spark, intake.raw_lines().select(*RAW_COLUMNS)
+
+    def store(name: str, rows: DataFrame = raw, **options: Column) -> DataFrame:
+        return output.write(name, PROFILES[name](rows, **options))
 
+    def store_totals(names: Sequence[str], **also: Summary) -> dict[str, DataFrame]:
+        wanted = {name: PROFILES[name] for name in names} | also
+        totals = materialize_together({name: of(raw) for name, of in wanted.items()}, "raw_totals")
+        return totals | output.write_all({name: totals[name] for name in names})
 
-def _store_clean_lines(intake: Intake, output: TableFolder) -> DataFrame:
-    _, findings, accepted = run_concurrently(
-        output.spark,
-        lambda: write_clean_csv(intake.clean_lines(), output),
-        lambda: output.write_all(intake.findings()),
-        intake.raw_lines().count,
+    def store_statuses() -> dict[str, DataFrame]:
+        counts = materialize(raw.groupBy(*_STATUS_COLUMNS).count(), "status_counts")
+        from_counts = partial(store, rows=counts, weight=F.col("count"))
+        return map_concurrently(spark, from_counts, _STATUS_PROFILES)
+
+    rest = [n for n in PROFILES if n not in _COLUMN_TOTALS + _LINE_TOTALS + _STATUS_PROFILES]
+    groups = run_concurrently(
+        spark,
+        lambda: store_totals(_COLUMN_TOTALS, **further),
+        lambda: store_totals(_LINE_TOTALS),
+        store_statuses,
+        lambda: map_concurrently(spark, store, rest),
+    )
+    stored = {name: table for group in groups for name, table in group.items()}
+    return stored | {"summary": output.write("summary", _profile_summary(stored))}
+
+
+def _store_clean_lines(intake: Intake, output: TableFolder, **further: Summary) -> Tables:
+    """Returns `clean_lines` as read back, and any `further` totals from the summary's scan."""
+
+    def store_findings() -> Row:
+        tally = materialize(tally_records(intake.parsed), "record_tally")
+        output.write_all(intake.findings(tally))
+        is_sound = F.isnull("problem")
+        return tally.agg(
+            total(F.when(is_sound, F.col("record_count"))).alias("rows_read"),
+            F.count_if(~is_sound & F.isnull("rejection")).alias("rows_quarantined"),
+        ).first()
+
+    _, records = run_concurrently(
+        output.spark, lambda: write_clean_csv(intake.clean_lines(), output), store_findings
     )
     written = read_clean_csv(output)
-    records = {"rows_read": accepted, "rows_quarantined": findings["quarantined_records"].count()}
     summary = (
         cleaning_summary(written)
         .withColumnRenamed("row_count", "rows_written")
-        .withColumns({name: F.lit(count).cast("bigint") for name, count in records.items()})
+        .withColumns({name: F.lit(n).cast("bigint") for name, n in records.asDict().items()})
     )
-    counts = output.write("summary", summary).first()
+    totals = {"summary": as_subquery(summary)} | {name: of(written) for name, of in further.items()}
+    totals = materialize_together(totals, "clean_totals")
+    counts = output.write("summary", totals["summary"]).first()
     log.info("Cleaned the export into %s: %s", output.path, counts.asDict())
     verify_load(CLEAN_CSV, counts.rows_read, counts.rows_written)
-    return written
+    return totals | {CLEAN_CSV: written}
 
 
-def _column_figures(rows: DataFrame, distinct_counts: DataFrame) -> DataFrame:
+def _column_sizes(rows: DataFrame) -> DataFrame:
     texts = columns_of_type(rows, "string")
 
     def sizes(name: str) -> dict[str, Column]:
         return {
             "row_count": F.count("*"),
-            "null_count": F.count_if(F.isnull(name)),
+            "null_count": F.count("*") - F.count(name),
             "text_chars": total(F.length(name)) if name in texts else F.lit(None).cast("bigint"),
         }
 
-    figures = per_column(rows, rows.columns, sizes).join(distinct_counts, "column_name")
+    return per_column(rows, rows.columns, sizes)
+
+
+def _column_figures(sizes: DataFrame, distinct_counts: DataFrame) -> DataFrame:
+    figures = sizes.join(distinct_counts, "column_name")
     return figures.select("column_name", "row_count", "null_count", "distinct_count", "text_chars")
 
 

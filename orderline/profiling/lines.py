@@ -38,14 +38,19 @@ _PLACES = {
 }
 
 
-def late_rule_agreement(raw: DataFrame, recorded: str = "delivery_status") -> DataFrame:
-    """Per non-null value that the source `recorded`, the lines that are late by their days."""
+def late_rule_agreement(
+    raw: DataFrame, recorded: str = "delivery_status", weight: Column | int = 1
+) -> DataFrame:
+    """Per non-null value that the source `recorded`, the lines that are late by their days.
+
+    A row stands for `weight` lines.
+    """
     return (
         raw.where(not_null(recorded))
         .groupBy(recorded)
         .agg(
-            F.count_if(_is_late()).alias("late_lines"),
-            F.count_if(~_is_late()).alias("not_late_lines"),
+            total(F.when(_is_late(), weight)).alias("late_lines"),
+            total(F.when(~_is_late(), weight)).alias("not_late_lines"),
         )
     )
 

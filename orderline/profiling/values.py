@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderline.functions.nulls import not_null
@@ -20,17 +20,20 @@ def check_grain(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
-def value_counts(rows: DataFrame, column: str) -> DataFrame:
-    """Rows per non-null value, most frequent first, ties by value."""
-    values = without_nan(rows.select(column)).where(not_null(column))
-    counts = values.groupBy(column).agg(F.count("*").alias("line_count"))
+def value_counts(rows: DataFrame, column: str, weight: Column | int = 1) -> DataFrame:
+    """Rows per non-null value, most frequent first, ties by value. A row counts `weight` times."""
+    values = without_nan(rows).where(not_null(column))
+    counts = values.groupBy(column).agg(total(F.lit(weight)).alias("line_count"))
     return sort_report(counts, [F.desc("line_count"), column])
 
 
-def crosstab(rows: DataFrame, down: str, across: str) -> DataFrame:
-    """Rows per pair of non-null values in long form, with 0 for pairs that never occur."""
-    pairs = without_nan(rows.select(down, across)).where(not_null(down, across))
-    counts = checkpoint(pairs.groupBy(down, across).agg(F.count("*").alias("line_count")))
+def crosstab(rows: DataFrame, down: str, across: str, weight: Column | int = 1) -> DataFrame:
+    """Rows per pair of non-null values in long form, with 0 for pairs that never occur.
+
+    A row counts `weight` times.
+    """
+    pairs = without_nan(rows).where(not_null(down, across))
+    counts = checkpoint(pairs.groupBy(down, across).agg(total(F.lit(weight)).alias("line_count")))
     headings = F.explode(counts.select(F.collect_set(across)).scalar()).alias(across)
     zeros = counts.select(down).distinct().select(down, headings, F.lit(0).alias("line_count"))
     return counts.union(zeros).groupBy(down, across).agg(F.sum("line_count").alias("line_count"))

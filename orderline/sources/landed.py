@@ -134,6 +134,18 @@ def accepted_records(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.isnull("problem")).drop(PART, "record_number", "rejection", "problem")
 
 
+def tally_records(parsed: DataFrame) -> DataFrame:
+    """All that `set_aside` needs of the records, each row with the `record_count` behind it.
+
+    The sound records of a file or part share one row. Every other row stays, also if it repeats.
+    """
+    is_sound, count = F.isnull("problem"), F.col("count")
+    number = F.when(~is_sound, F.col("record_number")).alias("record_number")
+    tally = parsed.groupBy(*_origin(parsed), number, "rejection", "problem").count()
+    counts = F.when(is_sound, F.array(count)).otherwise(F.array_repeat(F.lit(1), count.cast("int")))
+    return tally.withColumn("record_count", F.explode(counts)).drop("count")
+
+
 def quarantined_records(parsed: DataFrame) -> DataFrame:
     """Where in its file to find each unsound record, and what is wrong with it."""
     records, number = parsed.where(F.isnull("rejection")), F.col("record_number").cast("bigint")
@@ -141,7 +153,9 @@ def quarantined_records(parsed: DataFrame) -> DataFrame:
     if PART in parsed.columns:
         place = F.struct("file_id", PART).alias("place")
         before = F.sum("count").over(Window.partitionBy("file_id").orderBy(PART)) - F.col("count")
-        offsets = records.groupBy("file_id", PART).count().select(place, before.alias("before"))
+        size = F.sum("record_count") if "record_count" in parsed.columns else F.count("*")
+        sizes = records.groupBy("file_id", PART).agg(size.alias("count"))
+        offsets = sizes.select(place, before.alias("before"))
         unsound = unsound.select("*", place).join(offsets, "place")
         number += F.col("before")
     return unsound.select("file_id", number, "problem").toDF("file_id", "record_number", "reason")

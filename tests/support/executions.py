@@ -1,6 +1,7 @@
 """The plans that a piece of work really ran, read from the event log of the tests' session."""
 
 import json
+import re
 import uuid
 from contextlib import contextmanager
 from pathlib import Path
@@ -46,3 +47,9 @@ def scans_of(plans, table):
     """How many times the plans read a stored table."""
     lines = (line for plan in plans for line in plan.splitlines())
     return sum(line.startswith("Location:") and f"/{table}.parquet" in line for line in lines)
+
+
+def different_scans_of(plans, folder_name):
+    """The scans of a folder. A plan prints a shared subquery at every use, but runs it once."""
+    scan = rf"Output .*\nBatched: .*\nLocation: .*/{re.escape(folder_name)}]"
+    return sum(len(set(re.findall(scan, plan))) for plan in plans)

@@ -17,13 +17,14 @@ from orderline.schema import FACT, PRIMARY_KEYS, RAW, RAW_COLUMNS, STAGED, STAR_
 from orderline.sources import jdbc, rewrite
 from orderline.sources.csv_files import write_clean_csv
 from orderline.sources.landed import ReadingRules
+from orderline.sources.landing_folder import read_landing_folder
 from orderline.sources.tables import TableFolder
 from orderline.sources.workspace import unique_name
 from orderline.warehouse import incremental
 from orderline.warehouse.star import open_star
 from tests.support.builders import export_csv, landed_files, star, table
 from tests.support.compare import assert_same_result, duck, only, rows, values
-from tests.support.executions import executed_plans
+from tests.support.executions import different_scans_of, executed_plans
 from tests.support.privacy import assert_no_personal_data
 
 # The bad quantity, time and header are made up for the tests.
@@ -61,6 +62,37 @@ def test_cleaning_an_export_accounts_for_every_record_and_replaces_its_output(sp
     assert_no_personal_data(folder.path)
 
 
+def test_an_ingest_shares_its_scans_of_the_records_and_the_clean_files(spark, folder, tmp_path):
+    (tmp_path / "export.csv").write_bytes(EXPORTS[0])
+    parts = read_landing_folder(spark, str(tmp_path), lines_per_block=1.6)
+    with executed_plans(spark) as plans:
+        figures = export.ingest_export(parts, folder)
+
+    assert rows(figures.where("column_name = 'order_status'")) == [
+        ("clean", "order_status", 3, 0, 2, 24),
+        ("raw", "order_status", 3, 0, 2, 24),
+    ]
+    assert values(folder["quarantined_records"], "record_number") == [4]
+    assert rows(folder["summary"], "rows_read", "rows_quarantined", "rows_written") == [(3, 1, 3)]
+    assert different_scans_of(plans, "records.parquet") == 9
+    assert different_scans_of(plans, "clean_lines") == 2
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_each_profile_table_holds_what_its_own_function_gives(spark, folder, copies):
+    changes = [
+        {"order_item_id": 1},
+        {"order_item_id": 2, "days_for_shipping_real": 6, "benefit_per_order": 8.0},
+        {"order_item_id": 2, "days_for_shipping_real": None, "order_status": None},
+        {"order_item_id": None, "delivery_status": None, "order_profit_per_order": -1.0},
+        dict.fromkeys(RAW_COLUMNS),
+    ] * copies
+    export.profile_export(landed_files(spark, export_csv(*changes)), folder)
+    for name, profile in export.PROFILES.items():
+        alone = profile(table(spark, RAW, *changes))
+        assert (folder[name].dtypes, rows(folder[name])) == (alone.dtypes, rows(alone))
+
+
 def test_loading_twice_replaces_staging_and_a_wrong_count_stops_the_load(spark, folder):
     lines, namespace = table(spark, STAGED, {}, {}), unique_name("staging")
     write_clean_csv(lines, folder)

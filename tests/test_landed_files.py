@@ -66,6 +66,16 @@ def test_bad_records_are_set_aside_with_their_place_and_reason(spark):
     assert landed.accepted_records(parsed).count() == 1
 
 
+def test_a_tally_sets_aside_what_the_records_do_also_for_repeated_files(spark):
+    # The bad amount and header are made up for the test.
+    files = landed_files(spark, export_csv({}, {"sales": "?"}, {}), b"Order Id\n1\n", b"")
+    parsed = landed.parse_records(files.union(files))
+    tally = landed.tally_records(parsed)
+    assert values(tally, "record_count") == [1] * 6 + [4]
+    for name, found in landed.set_aside(parsed).items():
+        assert rows(landed.set_aside(tally)[name]) == rows(found)
+
+
 def test_a_stray_quote_is_plain_text(spark):
     content = export_csv({"product_name": "inch"}, {"product_name": "a, b"})
     records = accepted(spark, content.replace(b"inch", b'5" pipe'))

@@ -28,11 +28,11 @@ def update_published_star(
     merged = update_star(warehouse, staging)
     catalog.replace_namespace(warehouse, namespace, STAR_KEYS)
 
-    results = warehouse / "validation"
-    references = referential_integrity(warehouse).withColumn("passed", F.col("orphan_rows") == 0)
+    results, star = warehouse / "validation", {name: warehouse[name] for name in STAR_KEYS}
+    references = referential_integrity(star).withColumn("passed", F.col("orphan_rows") == 0)
     keys, references, _ = run_concurrently(
         warehouse.spark,
-        lambda: results.write("primary_keys", check_primary_keys(warehouse, STAR_KEYS)),
+        lambda: results.write("primary_keys", check_primary_keys(star, STAR_KEYS)),
         lambda: results.write("referential_integrity", references),
         lambda: report_unfit_amounts(staging, warehouse),
     )

@@ -4,9 +4,10 @@ Every job here leaves the same tables when it is run again, also after a stop. O
 may write to a warehouse.
 """
 
+from functools import cache
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderline.functions.nulls import not_null
@@ -18,7 +19,7 @@ from orderline.sources.rewrite import KEPT, exchange_fact_files, recovered, rewr
 from orderline.sources.tables import TableFolder, gathered_by_month
 from orderline.sources.workspace import materialize
 from orderline.warehouse import dimensions
-from orderline.warehouse.fact import NATURAL_KEYS, build_fact, null_lookup_columns
+from orderline.warehouse.fact import LOOKUP_COLUMNS, NATURAL_KEYS, build_fact, null_lookup_columns
 from orderline.warehouse.history import latest_descriptions
 
 _ROWS_PER_TASK = 1_000_000
@@ -81,18 +82,18 @@ def merge_fact_lines(warehouse: TableFolder, staging: DataFrame) -> DataFrame:
     Both surrogate-key dimensions are extended first. Lines that cannot be merged go to the table
     `quarantined_lines`. Returns what `upsert_fact` does.
     """
-    judged, geography, shipping = run_concurrently(
+    judged, (geography, shipping) = run_concurrently(
         warehouse.spark,
         lambda: _with_merge_problem(staging),
-        lambda: extend_dimension(warehouse, "dim_geography", staging),
-        lambda: extend_dimension(warehouse, "dim_shipping", staging),
+        lambda: _extend_dimensions(warehouse, staging),
     )
-    unsound = judged.where(not_null("reason")).select(*staging.columns, "reason")
-    sound = judged.where(F.isnull("reason"))
+    is_plain = F.isnull("reason") & F.isnull("versions")
+    exceptions = materialize(judged.where(~is_plain), "unsound_or_repeated_lines")
+    unsound = exceptions.where(not_null("reason")).select(*staging.columns, "reason")
 
     # Only the few lines that come more than once need the shuffle that removes repeats.
-    single = build_fact(sound.where(F.isnull("versions")), geography, shipping)
-    repeated = build_fact(sound.where(not_null("versions")), geography, shipping)
+    single = build_fact(judged.where(is_plain), geography, shipping)
+    repeated = build_fact(exceptions.where(F.isnull("reason")), geography, shipping)
     lines, _ = run_concurrently(
         warehouse.spark,
         lambda: materialize(single.union(repeated.distinct()), "incoming_lines"),
@@ -106,28 +107,54 @@ def upsert_fact(warehouse: TableFolder, lines: DataFrame) -> DataFrame:
 
     Returns the merged fact with each row's `change`: kept, replaced or inserted.
     """
-    fact, file = recovered(warehouse, FACT), F.col("_metadata.file_path")
+    fact, file = recovered(warehouse, FACT), _file_hash("_metadata.file_path")
     hot_ids = HotKeys(fact, ["line_id"])
+    # No join below has more rows than the fact and the lines together.
+    most_rows = cache(lambda: hot_ids.row_count + lines.count())
+
+    def join_by_id(rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
+        return lookup(rows, table, ["line_id"], how, hot_ids, _ROWS_PER_TASK, most_rows)
+
     # Every stored id may be shuffled and sorted, so a hash stands for the long path of its file.
     # A file that shares its hash with a touched one is merely rewritten as it was.
-    placed, ids = fact.select("line_id", F.xxhash64(file).alias("file")), lines.select("line_id")
-    superseded = lookup(placed, ids, ["line_id"], "left_semi", hot_ids, _ROWS_PER_TASK)
+    placed, ids = fact.select("line_id", file.alias("file")), lines.select("line_id")
+    superseded = join_by_id(placed, ids, "left_semi")
     superseded = superseded.groupBy("line_id").agg(F.collect_set("file").alias("files"))
     superseded = materialize(superseded, "superseded_lines")
     hashes = [own for (own,) in superseded.select(F.explode("files")).distinct().collect()]
-    affected = fact.where(F.xxhash64(file).isin(hashes))
-    touched = [path for (path,) in affected.select(file).distinct().collect()]
 
     replaced = superseded.select("line_id")
-    rewritten = fact.where(file.isin(touched))
-    kept = lookup(rewritten, replaced, ["line_id"], "left_anti", hot_ids, _ROWS_PER_TASK)
+    kept = join_by_id(fact.where(file.isin(hashes)), replaced, "left_anti")
     if not fits_broadcast(replaced):
         kept = gathered_by_month(kept)
     changes = replaced.withColumn("change", F.lit("replaced"))
-    incoming = lookup(lines, changes, ["line_id"], "left", hot_ids, _ROWS_PER_TASK)
-    incoming = incoming.fillna("inserted", "change")
+    incoming = join_by_id(lines, changes, "left").fillna("inserted", "change")
     written = kept.withColumn("change", F.lit(KEPT)).unionByName(gathered_by_month(incoming))
-    return exchange_fact_files(warehouse, [unquote(path) for path in touched], written)
+    return exchange_fact_files(warehouse, _files_with_hash(fact, hashes), written)
+
+
+def _extend_dimensions(warehouse: TableFolder, staging: DataFrame) -> list[DataFrame]:
+    """`extend_dimension` for the destinations and the modes, from one pass over the lines."""
+    found = staging.groupingSets([list(key) for key in NATURAL_KEYS.values()], *LOOKUP_COLUMNS)
+    is_mode = (F.grouping("shipping_mode") == 0).alias("is_mode")
+    members = materialize(found.agg(is_mode), "staged_members")
+    return run_concurrently(
+        warehouse.spark,
+        lambda: extend_dimension(warehouse, "dim_geography", members.where("NOT is_mode")),
+        lambda: extend_dimension(warehouse, "dim_shipping", members.where("is_mode")),
+    )
+
+
+def _file_hash(path: str) -> Column:
+    """A hash of a fact file's month folder and name, which a scan and a listing spell alike."""
+    return F.xxhash64(F.substring_index(path, "/", -2))
+
+
+def _files_with_hash(fact: DataFrame, hashes: list[int]) -> list[str]:
+    """The paths behind some values of `_file_hash`, found without opening a file."""
+    listed = F.split(F.lit("\n".join(fact.inputFiles())), "\n")
+    paths = fact.sparkSession.tvf.explode(listed).toDF("path")
+    return [unquote(path) for (path,) in paths.where(_file_hash("path").isin(hashes)).collect()]
 
 
 def _with_merge_problem(staging: DataFrame) -> DataFrame:

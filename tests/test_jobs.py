@@ -6,6 +6,7 @@ from datetime import datetime
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from orderline import plain_sql
 from orderline.cleaning.intake import take_in
@@ -24,7 +25,7 @@ from orderline.warehouse import incremental
 from orderline.warehouse.star import open_star
 from tests.support.builders import export_csv, landed_files, star, table
 from tests.support.compare import assert_same_result, duck, only, rows, values
-from tests.support.executions import different_scans_of, executed_plans
+from tests.support.executions import different_scans_of, executed_plans, scans_of
 from tests.support.privacy import assert_no_personal_data
 
 # The bad quantity, time and header are made up for the tests.
@@ -258,6 +259,36 @@ def test_a_repeated_update_is_served_by_name_and_reports_unfit_amounts(spark, fo
     assert "1 amounts do not fit" in caplog.text
 
 
+def test_a_large_merge_shares_its_scans_of_the_fact_and_of_staging(spark, folder, as_at_scale):
+    stored = star(spark, {}).tables
+    ids = F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(60_000)))
+    folder.write_all(stored | {FACT: stored[FACT].withColumn("line_id", ids)})
+    arrived = [{"order_item_id": line} for line in (0, 1, 1, None, None)]
+    lines = folder.write(STAGED, table(spark, STAGED, *arrived))
+    with executed_plans(spark) as plans:
+        merged = incremental.merge_fact_lines(folder, lines)
+
+    changes = dict(rows(merged.groupBy("change").count()))
+    assert changes == {"inserted": 1, "kept": 59_999, "replaced": 1}
+    assert rows(folder["quarantined_lines"], "order_item_id", "reason") == [(None, "no line id")]
+    # One of the fact's scans only tests the paths of its files, and opens none.
+    # Three of those of staging look for hot keys, since nothing is broadcast.
+    assert (scans_of(plans, FACT), scans_of(plans, STAGED)) == (4, 7)
+
+
+def test_a_merge_finds_its_files_under_any_folder_name_and_takes_empty_tables(spark, folder):
+    warehouse = folder / "50% more+ lines"
+    warehouse.write_all(star(spark).tables)
+    undated = {"order_item_id": 2, "order_ts": None}
+    for arrived, changes in [
+        ([{}, undated], ["inserted", "inserted"]),
+        ([], ["kept", "kept"]),
+        ([undated, undated], ["kept", "replaced"]),
+    ]:
+        merged = incremental.merge_fact_lines(warehouse, table(spark, STAGED, *arrived))
+        assert rows(merged, "line_id", "change") == list(enumerate(changes, 1))
+
+
 def test_a_large_update_joins_a_bounded_number_of_lines_per_task(
     spark, folder, as_at_scale, monkeypatch
 ):

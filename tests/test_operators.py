@@ -205,6 +205,11 @@ def test_only_hot_keys_are_salted_and_each_by_its_share(spark, configure):
     assert salts == {-1: 1000, -2: pytest.approx(200, rel=0.2)}
 
 
+@pytest.mark.parametrize("count", [0, 7, 600_000])
+def test_the_search_for_hot_keys_tells_about_how_many_rows_there_are(spark, count):
+    assert HotKeys(spark.range(count), ["id"]).row_count == pytest.approx(count, rel=0.05)
+
+
 def test_without_rows_no_key_is_salted(spark):
     salts = HotKeys(spark.range(0), ["id"]).salts
     assert rows(spark.range(2).select(salts)) == [(1,), (1,)]

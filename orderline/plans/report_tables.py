@@ -4,7 +4,7 @@ Fourteen tables come from four passes over the fact. Eleven of them are made fro
 order blocks (see `orderline.operators.measures`), and the category ranking from the profit table.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,14 +13,17 @@ from orderline.errors import ControlTotalError
 from orderline.functions.numbers import total
 from orderline.functions.times import period_start
 from orderline.operators.frames import labelled
+from orderline.operators.joins import fits_broadcast
 from orderline.operators.measures import add_up, blocks_by_grain
 from orderline.reports import markets, order_size, overview, profit, service, statuses, trends
 from orderline.schema import MONEY_TOTAL
-from orderline.session import map_concurrently, run_concurrently
+from orderline.session import map_concurrently, run_concurrently, smaller_partitions
 from orderline.sources.tables import TableFolder, Tables
 from orderline.sources.workspace import temporary_folder
 from orderline.warehouse.star import Star
 
+Grains = Mapping[str, Sequence[str]]
+
 # The tables that each page shows.
 PAGES = {
     1: ("executive_summary",),
@@ -46,6 +49,10 @@ _GRAINS = {
     "status": ("order_status", "delivery_status", "has_delivery"),
 }
 
+# Spark sizes tasks by shuffled bytes. Bitmaps are about a quarter of a block, so they get smaller
+# partitions, lest a task hold more of them than it would of whole blocks.
+_BITMAP_PARTITION_FACTOR = 4
+
 # The headline figures that several tables show, and the rows of each that add up to them.
 _HEADLINES = {
     "executive_summary": (
@@ -61,17 +68,18 @@ _HEADLINES = {
 
 def refresh_report_tables(star: Star, output: TableFolder) -> DataFrame:
     """Replace the report tables, confirm that they agree, and return each one's page and size."""
-    spark = output.spark
+    spark, grains = output.spark, _grains(star)
     with temporary_folder(spark, "report_blocks") as scratch:
         blocks, customers, profits, margins = run_concurrently(
             spark,
-            lambda: _stored_blocks(star, scratch),
+            lambda: _stored_blocks(star, grains, scratch),
             lambda: scratch.write("customers", star.customers()),
             lambda: output.write("profit_distribution", profit.profit_distribution(star)),
             lambda: output.write("margin_vs_service", service.margin_vs_service(star)),
         )
-        reports = _derived_reports(star, blocks, customers, profits)
-        stored = map_concurrently(spark, lambda name: output.write(name, reports[name]()), reports)
+        reports = _derived_reports(star, grains, blocks, customers, profits)
+        with smaller_partitions(spark, _BITMAP_PARTITION_FACTOR):
+            stored = map_concurrently(spark, lambda n: output.write(n, reports[n]()), reports)
 
     stored |= {"profit_distribution": profits, "margin_vs_service": margins}
     confirm_headlines(stored)
@@ -99,21 +107,30 @@ def confirm_headlines(reports: Tables) -> None:
         raise ControlTotalError(f"The report pages disagree on {', '.join(figures)}")
 
 
-def _stored_blocks(star: Star, scratch: TableFolder) -> DataFrame:
-    lines = star.lines(*[name for names in _GRAINS.values() for name in names])
-    blocks = blocks_by_grain(lines.withColumn("order_date", period_start("order_date")), _GRAINS)
+def _grains(star: Star) -> Grains:
+    """Customers that are too many to broadcast are joined to their blocks, and not to the lines.
+
+    That join would shuffle every line, and scatter the neighbouring orders that share a block.
+    """
+    segments = star.tables["dim_customer"].select("customer_id", "segment")
+    return _GRAINS if fits_broadcast(segments) else _GRAINS | {"segment": ("customer_id",)}
+
+
+def _stored_blocks(star: Star, grains: Grains, scratch: TableFolder) -> DataFrame:
+    lines = star.lines(*[name for names in grains.values() for name in names])
+    blocks = blocks_by_grain(lines.withColumn("order_date", period_start("order_date")), grains)
     blocks.write.parquet(scratch.location("blocks"), partitionBy="grain")
     return scratch.spark.read.schema(blocks.schema).parquet(scratch.location("blocks"))
 
 
 def _derived_reports(
-    star: Star, blocks: DataFrame, customers: DataFrame, profits: DataFrame
+    star: Star, grains: Grains, blocks: DataFrame, customers: DataFrame, profits: DataFrame
 ) -> dict[str, Callable[[], DataFrame]]:
     """The reports that need not read the fact again."""
 
     def by(grain: str) -> Star:
         own = blocks.where(F.col("grain") == grain)
-        others = [name for other, names in _GRAINS.items() if other != grain for name in names]
+        others = [name for other, names in grains.items() if other != grain for name in names]
         return Star(star.tables, own.drop("grain", *others))
 
     categories = profits.groupBy("category").agg(*add_up(["line_count", "profit"]))

@@ -72,6 +72,18 @@ def test_passes_over_the_fact(spark, sample_dir, name, passes):
     assert scans_of(plans, FACT) == passes
 
 
+def test_report_tables_shuffle_only_the_bitmaps_of_stored_blocks(spark, sample_dir, as_at_scale):
+    with executed_plans(spark) as plans:
+        QUERIES["refresh_report_tables"](spark, sample_dir)
+    by_block = r"\) Exchange\nInput (.*)\nArguments: hashpartitioning\(.*_block#"
+    shuffles = [re.findall(by_block, own) for own in plans if scans_of([own], "blocks")]
+    assert max(map(len, shuffles)) == 1
+    assert not re.search(r"sum#|net_sales#", str(shuffles))
+
+    (making_blocks,) = [own for own in plans if "/blocks.parquet" in own and scans_of([own], FACT)]
+    assert not scans_of([making_blocks], "dim_customer")
+
+
 def test_running_totals_shuffle_their_rows_once(spark, as_at_scale):
     with executed_plans(spark) as plans:
         running_totals(spark.range(1000), ["id"], {"ids": F.col("id")}).collect()

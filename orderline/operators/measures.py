refresh_report_tables: shuffle sums per group, not per block

Symptom: Refreshing the reports from a 38 MB star of 1,741,921 lines shuffled 153 MB.
Evidence: The event log shows 87.5 MB in the stage that builds the order blocks. Each of its 809,309 rows carried eight sums, though only the order bitmaps are needed per block.
Fix: Sums are added up per report group in a pass of their own, and block rows hold only bitmaps. The customer list now comes from those sums, so the fact is still read four times. The smaller partitions for bitmaps now cover the building of the blocks too.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 822 -> 666 s, shuffle 2.77 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.82 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 508 -> 340 MB; at 6 GB of input CPU 3733 -> 2916 s, shuffle 39.15 -> 9.18 GB, spill 4.03 -> 0.00 GB, read 5.06 -> 5.71 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 1414 -> 806 MB; with hot keys, at 1 GB of input CPU 705 -> 806 s, shuffle 2.76 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.82 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 508 -> 340 MB.

@@ -22,6 +22,8 @@ from orderline.functions.numbers import percent, ratio
 from orderline.operators.frames import named
 from orderline.schema import MONEY_TOTAL
 
+Grains = Mapping[str, Sequence[str]]
+
 MONEY_MEASURES = ("gross_sales", "discount", "net_sales", "profit")
 LINE_MEASURES = ("line_count", "late_lines", "loss_lines", "units", *MONEY_MEASURES)
 ORDER_COUNTS = ("order_count", "eligible_orders", "late_orders")
@@ -116,22 +118,30 @@ def summarize_rollup(lines: DataFrame, levels: Sequence[str]) -> DataFrame:
     return with_margin(blocks.groupBy("depth", *levels).agg(*add_up(), *_order_counts()))
 
 
-def blocks_by_grain(lines: DataFrame, grains: Mapping[str, Sequence[str]]) -> DataFrame:
-    """From one pass, the blocks for several sets of attributes, each under its name in `grain`.
+def blocks_by_grain(
+    lines: DataFrame, grains: Grains, finer_sums: Grains | None = None
+) -> DataFrame:
+    """The blocks for several sets of attributes, each under its name in `grain`.
 
-    A block keeps one of its `order_id` values, which is null only for the lines without an order.
+    Only the bitmaps need a row per block. The sums come from a pass of their own, in rows per
+    group, or per group of `finer_sums` for the grains named there. Either kind of row keeps one of
+    its `order_id` values, which is null only for the lines without an order.
     """
+    lines = _with_order_block(lines).withColumn("_has_order", not_null("order_id"))
+    bitmaps = _by_grain(lines, grains, "_block", _block_measures()).drop(*LINE_MEASURES)
+    sums = _by_grain(lines, {**grains, **(finer_sums or {})}, "_has_order", line_sums())
+    return bitmaps.unionByName(sums.drop("_has_order"), allowMissingColumns=True)
+
+
+def _by_grain(lines: DataFrame, grains: Grains, key: str, measures: Sequence[Column]) -> DataFrame:
     attributes = sorted({name for names in grains.values() for name in names})
     masks = {
         grain: sum(1 << bit for bit, name in enumerate(reversed(attributes)) if name not in names)
         for grain, names in grains.items()
     }
     grain = F.coalesce(*[F.when(F.grouping_id() == mask, name) for name, mask in masks.items()])
-    return (
-        _with_order_block(lines)
-        .groupingSets([["_block", *names] for names in grains.values()], "_block", *attributes)
-        .agg(grain.alias("grain"), F.min("order_id").alias("order_id"), *_block_measures())
-    )
+    groups = lines.groupingSets([[key, *names] for names in grains.values()], key, *attributes)
+    return groups.agg(grain.alias("grain"), F.min("order_id").alias("order_id"), *measures)
 
 
 def _blocks(lines: DataFrame, by: Sequence[str], *counts: Column) -> DataFrame:

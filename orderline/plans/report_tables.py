@@ -4,17 +4,18 @@ Fourteen tables come from four passes over the fact. Eleven of them are made fro
 order blocks (see `orderline.operators.measures`), and the category ranking from the profit table.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderline.errors import ControlTotalError
+from orderline.functions.nulls import not_null
 from orderline.functions.numbers import total
 from orderline.functions.times import period_start
 from orderline.operators.frames import labelled
 from orderline.operators.joins import fits_broadcast
-from orderline.operators.measures import add_up, blocks_by_grain
+from orderline.operators.measures import Grains, add_up, blocks_by_grain
 from orderline.reports import markets, order_size, overview, profit, service, statuses, trends
 from orderline.schema import MONEY_TOTAL
 from orderline.session import map_concurrently, run_concurrently, smaller_partitions
@@ -22,8 +23,6 @@ from orderline.sources.tables import TableFolder, Tables
 from orderline.sources.workspace import temporary_folder
 from orderline.warehouse.star import Star
 
-Grains = Mapping[str, Sequence[str]]
-
 # The tables that each page shows.
 PAGES = {
     1: ("executive_summary",),
@@ -69,17 +68,20 @@ _HEADLINES = {
 def refresh_report_tables(star: Star, output: TableFolder) -> DataFrame:
     """Replace the report tables, confirm that they agree, and return each one's page and size."""
     spark, grains = output.spark, _grains(star)
-    with temporary_folder(spark, "report_blocks") as scratch:
-        blocks, customers, profits, margins = run_concurrently(
+    with (
+        temporary_folder(spark, "report_blocks") as scratch,
+        smaller_partitions(spark, _BITMAP_PARTITION_FACTOR),
+    ):
+        blocks, profits, margins = run_concurrently(
             spark,
             lambda: _stored_blocks(star, grains, scratch),
-            lambda: scratch.write("customers", star.customers()),
             lambda: output.write("profit_distribution", profit.profit_distribution(star)),
             lambda: output.write("margin_vs_service", service.margin_vs_service(star)),
         )
+        customer_sums = blocks.where((F.col("grain") == "segment") & not_null("line_count"))
+        customers = scratch.write("customers", Star(star.tables, customer_sums).customers())
         reports = _derived_reports(star, grains, blocks, customers, profits)
-        with smaller_partitions(spark, _BITMAP_PARTITION_FACTOR):
-            stored = map_concurrently(spark, lambda n: output.write(n, reports[n]()), reports)
+        stored = map_concurrently(spark, lambda name: output.write(name, reports[name]()), reports)
 
     stored |= {"profit_distribution": profits, "margin_vs_service": margins}
     confirm_headlines(stored)
@@ -118,7 +120,10 @@ def _grains(star: Star) -> Grains:
 
 def _stored_blocks(star: Star, grains: Grains, scratch: TableFolder) -> DataFrame:
     lines = star.lines(*[name for names in grains.values() for name in names])
-    blocks = blocks_by_grain(lines.withColumn("order_date", period_start("order_date")), grains)
+    lines = lines.withColumn("order_date", period_start("order_date"))
+    # Sums per customer also tell who the customers are, which saves a pass over the fact.
+    per_customer = {"segment": sorted({"customer_id", *grains["segment"]})}
+    blocks = blocks_by_grain(lines, grains, per_customer)
     blocks.write.parquet(scratch.location("blocks"), partitionBy="grain")
     return scratch.spark.read.schema(blocks.schema).parquet(scratch.location("blocks"))
 

@@ -28,6 +28,13 @@ def test_blocks_add_up_like_their_lines(spark, folder, changes):
             assert (found.dtypes, rows(found)) == (expected.dtypes, rows(expected))
 
 
+def test_sums_are_stored_per_group_and_not_per_block(spark):
+    lines = table(spark, FACT, *[{"order_id": 64 * block} for block in range(5)])
+    blocks = blocks_by_grain(lines, {"status": ["order_status"]}).collect()
+    assert [row.line_count for row in blocks if row.line_count] == [5]
+    assert [row.net_sales for row in blocks if row.order_count] == [None] * 5
+
+
 def test_customers_that_are_not_broadcast_give_the_same_segments(spark, folder, as_at_scale):
     shop = star(spark, *ODD_LINES, dim_customer=[{}, {}, {"segment": None}])
     setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
